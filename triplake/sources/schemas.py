@@ -1,0 +1,64 @@
+"""The column names and types of delivered files and stored tables."""
+
+from collections.abc import Iterable, Mapping
+
+# Every known trip column with the one type that it is stored under, whatever type a file gives it.
+TRIP_COLUMNS = {
+    "trip_ref": "bigint",
+    "source_file": "string",
+    "pickup_datetime": "timestamp_ntz",
+    "dropoff_datetime": "timestamp_ntz",
+    "passenger_count": "double",
+    "trip_distance": "double",
+    "fare_amount": "double",
+    "total_amount": "double",
+    "pu_location_id": "bigint",
+    "do_location_id": "bigint",
+    "vendor_id": "bigint",
+    "rate_code": "int",
+    "store_and_fwd_flag": "string",
+    "payment_type": "int",
+    "extra": "double",
+    "mta_tax": "double",
+    "tip_amount": "double",
+    "tolls_amount": "double",
+    "improvement_surcharge": "double",
+    "congestion_surcharge": "double",
+    "airport_fee": "double",
+    "trip_type": "int",
+    "dispatch_note": "string",
+    "lpep_pickup_datetime": "timestamp_ntz",
+    "lpep_dropoff_datetime": "timestamp_ntz",
+}
+
+# The columns that cleaning adds to a trip.
+DERIVED_COLUMNS = {
+    "trip_duration": "double",
+    "pickup_hour": "int",
+    "taxi_type": "string",
+    "year": "int",
+    "month": "int",
+}
+
+# The six figures kept for each period.
+MEASURE_COLUMNS = {
+    "total_trips": "bigint",
+    "avg_distance": "double",
+    "avg_fare": "double",
+    "total_revenue": "double",
+    "max_distance": "double",
+    "min_distance": "double",
+}
+
+
+def ddl(columns: Mapping[str, str], names: Iterable[str] | None = None) -> str:
+    """A schema string for all of ``columns``, or for those in ``names``."""
+    return ", ".join(f"{name} {columns[name]}" for name in names or columns)
+
+
+PERIOD = "year int, month int, taxi_type string"
+RAW_TRIPS = ddl(TRIP_COLUMNS)
+CLEAN_TRIPS = ddl(TRIP_COLUMNS | DERIVED_COLUMNS)
+STORED_METRICS = f"object_key string, written_at timestamp_ntz, {PERIOD}, {ddl(MEASURE_COLUMNS)}"
+LISTING = "object_key string, size_bytes bigint, modified_at timestamp_ntz"
+MESSAGES = "message_key string, enqueued_at timestamp_ntz, body string"
