@@ -3,8 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import write_awkward_export
 from triplake.operators.joins import BROADCAST_LIMIT_SETTING
 from triplake.session import open_session
+from triplake.sources.lake import Lake
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +18,10 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
+            # The tests are many tiny jobs, which never run long enough to repay the optimizing compiler.
+            "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # A zone with daylight saving, so that any result that depends on the zone shows up.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
@@ -31,6 +37,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_export(spark, tmp_path_factory) -> Path:
+    return write_awkward_export(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    return Lake(spark, str(tmp_path / "lake"))
+
+
 @pytest.fixture
 def nothing_fits_broadcast(spark):
     """Send every join down the path that it takes when its smaller side is too large."""

@@ -10,3 +10,10 @@ from triplake.plans import all_plans, sql
 def test_plan_matches_its_sql(spark, data_root, name):
     folder = data_root / "sf0.01"
     assert_matches_sql(all_plans()[name](spark, str(folder)), name, folder)
+
+
+@pytest.mark.parametrize("name", sql.plans_with_sql())
+def test_plan_matches_its_sql_on_awkward_rows_without_broadcasts(
+    spark, awkward_export, nothing_fits_broadcast, name
+):
+    assert_matches_sql(all_plans()[name](spark, str(awkward_export)), name, awkward_export)

@@ -29,6 +29,11 @@ def block_start(seconds: Column | str, length: int) -> Column:
     return seconds - F.pmod(seconds, F.lit(length))
 
 
+def hour_start(time: Column | str) -> Column:
+    """The time cut to the whole hour."""
+    return at_second(block_start(whole_seconds(time), HOUR))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact time from ``start`` to ``end``, as a decimal number of seconds."""
     return (end - start).cast("decimal(20,6)")

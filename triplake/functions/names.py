@@ -35,16 +35,13 @@ def base_name(path: Column) -> Column:
 
 def taxi_type(name: Column) -> Column:
     """The first service that the name mentions, in any case."""
-    # Most rows come from files that start with the first service, and need no lower-casing.
-    found = F.when(name.startswith(TAXI_TYPES[0]), TAXI_TYPES[0])
-    for service in TAXI_TYPES:
-        found = found.when(F.lower(name).contains(service), service)
-    return found.otherwise(OTHER_TYPE)
+    mentioned = (F.when(F.lower(name).contains(service), service) for service in TAXI_TYPES)
+    return F.coalesce(*mentioned, F.lit(OTHER_TYPE))
 
 
 def has_period(name: Column) -> Column:
     """Whether the name holds a year and month, even an impossible one such as 2024-13."""
-    return month_start(name).isNotNull() | name.rlike(PERIOD_PATTERN)
+    return name.rlike(PERIOD_PATTERN)
 
 
 def file_year(name: Column) -> Column:
@@ -67,21 +64,8 @@ def file_period(name: Column) -> list[Column]:
 
 
 def month_start(name: Column) -> Column:
-    """The first day of the month in the name; null if it holds none or an impossible one.
-
-    This runs once per trip, and a pattern search costs more than all other cleaning together.
-    Standard names hold the month at a known place, so only the others are searched.
-    """
-    standard = [_month_after(name, service + NAME_INFIX) for service in TAXI_TYPES]
-    return F.coalesce(*standard, F.regexp_extract(name, PERIOD_PATTERN, 0).try_cast("date"))
-
-
-def _month_after(name: Column, prefix: str) -> Column:
-    # A date cast also takes signs, blanks and one-digit months. Fixing the hyphen's place and the
-    # length, and appending the day, leaves exactly four digits, a hyphen and two digits.
-    start = len(prefix) + 1
-    fits = name.startswith(prefix) & name.endswith(NAME_SUFFIX) & (name.substr(start + 4, 1) == "-")
-    return F.when(fits, F.concat(name.substr(start, 7), F.lit("-01")).try_cast("date"))
+    """The first day of the month in the name; null if it holds none or an impossible one."""
+    return F.regexp_extract(name, PERIOD_PATTERN, 0).try_cast("date")
 
 
 def standard_file_name() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions import names
 from triplake.functions.names import PERIOD
-from triplake.operators import cleaning, joins, layout, metrics
+from triplake.operators import joins, layout, metrics
 from triplake.sources import storage
 from triplake.sources.deliveries import SPARK_ERRORS, Intake, ParquetFiles, TripSource
 from triplake.sources.lake import Lake
@@ -24,20 +24,31 @@ log = logging.getLogger(__name__)
 SUCCEEDED, EMPTY, FAILED = "succeeded", "empty", "failed"
 
 
-def process_trips(spark: SparkSession, paths: Iterable[str], lake_root: str) -> dict[str, str]:
+def process_trips(
+    spark: SparkSession, paths: Iterable[str], lake_root: str, quarantine: bool = False
+) -> dict[str, str]:
     """The batch job: append the clean trips of the files at ``paths``, and their monthly metrics.
 
     A file with no period in its name or without a required column is refused before anything is
-    written, and the others are loaded. Returns the refused paths with the reason for each.
+    written, and the others are loaded. Returns the refused paths with the reason for each. With
+    ``quarantine``, the rows that cleaning drops are kept in the lake's quarantine table.
     """
     lake = Lake(spark, lake_root)
     intake = ParquetFiles(spark).read(paths)
+    refused = report_refused(intake)
+    trips = intake.clean_trips()
+    if quarantine:
+        lake.quarantine.append(intake.rejected_trips())
+    lake.trips.append(trips)
+    lake.metrics.append(metrics.monthly_metrics(trips))
+    return refused
+
+
+def report_refused(intake: Intake) -> dict[str, str]:
+    """Log and return the reason for each path of `ParquetFiles` that was left out."""
     refused = {row.input_path: row.error for row in intake.refused.collect()}
     for path, error in refused.items():
         log.warning("Refused %s: %s", path, error)
-    trips = cleaning.clean_trips(intake.trips)
-    lake.trips.append(trips)
-    lake.metrics.append(metrics.monthly_metrics(trips))
     return refused
 
 
@@ -59,11 +70,11 @@ def replace_periods(lake: Lake, trips: DataFrame, periods: Sequence[Row]) -> Dat
     per_file = storage.checkpoint(trips.groupBy(*PERIOD, "source_file").agg(*metrics.measures()))
     filled = set(per_file.select(*PERIOD).distinct().collect())
     emptied = [period for period in periods if period not in filled]
-    lake.metrics.clear(emptied)
-    lake.trips.clear(emptied)
     if filled:
         lake.trips.replace(trips)
         lake.metrics.replace(per_file.groupBy(*PERIOD).agg(*metrics.merged_measures()))
+    lake.metrics.clear(emptied)
+    lake.trips.clear(emptied)
     return per_file
 
 
@@ -95,7 +106,7 @@ def run_jobs(
 
 def _store(lake: Lake, intake: Intake, journal: Journal | None, label: str) -> DataFrame:
     periods = covered_periods(intake.files)
-    trips = cleaning.clean_trips(intake.trips)
+    trips = intake.clean_trips()
     if journal and journal.holds(label):
         trips = layout.union_layouts([journal.read(), trips])
     elif journal and (stored := lake.trips.present(periods)):
@@ -117,8 +128,3 @@ def _outcomes(jobs: DataFrame, intake: Intake, per_file: DataFrame) -> DataFrame
         .otherwise(SUCCEEDED)
     )
     return counted.select("input_path", outcome.alias("outcome"), "error")
-
-
-def quarantine_rejected(lake: Lake, raw: DataFrame) -> None:
-    """Append the rows that cleaning drops, whole and with their reason, to the quarantine table."""
-    lake.quarantine.append(cleaning.rejected_trips(raw))

@@ -1,6 +1,6 @@
 """The rules that a trip must pass, and the columns derived from it.
 
-All functions take normalized rows with a ``source_file`` column, as a batch or as a stream.
+``raw`` stands for normalized rows with a ``source_file`` that is never null, as a batch or a stream.
 """
 
 from functools import reduce
@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions import clock, names
+from triplake.functions.names import PERIOD
+from triplake.operators.joins import join_lookup
 
 # Trips must be shorter than this many miles.
 DISTANCE_LIMIT = 100
@@ -19,21 +21,41 @@ DEFAULT_PASSENGERS = 1
 # The rules in the order in which a rejected row is held against them.
 REASONS = ("file_name", "period", "duration", "distance", "fare", "total")
 
+_NAME_CHECKS = ("_dated", "_in_period")
 
-def trip_seconds() -> Column:
-    """How long a trip took, with both times cut to whole seconds first."""
-    return clock.whole_seconds("dropoff_datetime") - clock.whole_seconds("pickup_datetime")
 
+def read_file_names(raw: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Prepare rows for the `rules` by holding each against the name of its file.
+
+    Adds ``taxi_type``, and the ``year`` and ``month`` of the rows that pass the period rule.
 
-def in_file_period() -> Column:
-    """Whether the pickup lies in the month that the file is named for."""
-    return names.month_start(F.col("source_file")) == F.trunc("pickup_datetime", "month")
+    Searching a name for every row costs more than all other cleaning together, so a batch has each
+    name read once and joined to its rows. The names are those in the ``source_file`` of ``files``,
+    and rows of other files drop out. Without ``files``, a scan of that one column finds them.
+    """
+    name, pickup = F.col("source_file"), F.col("pickup_datetime")
+    if raw.isStreaming:
+        in_period = names.month_start(name) == F.trunc(pickup, "month")
+        checks = {"_dated": names.has_period(name), "_in_period": in_period}
+        return raw.withColumns({"taxi_type": names.taxi_type(name)} | pickup_month() | checks)
+
+    start = names.month_start(name).cast("timestamp_ntz")
+    end = start + F.make_ym_interval(months=F.lit(1))
+    distinct = (raw if files is None else files).select(name).distinct()
+    months = distinct.select(name, *names.file_period(name), start.alias("_start"), end.alias("_end"))
+    in_period = (pickup >= F.col("_start")) & (pickup < F.col("_end"))
+    checks = {"_dated": F.col("year").isNotNull(), "_in_period": in_period}
+    return join_lookup(raw, months, ["source_file"], "inner").withColumns(checks).drop("_start", "_end")
 
 
 def rules(distance_limit: float = DISTANCE_LIMIT) -> dict[str, Column]:
-    """The conditions on a row's values, by reason. Null fails; NaN exceeds every number."""
+    """The condition for each of the `REASONS`, on rows of `read_file_names`.
+
+    Null fails a rule, and NaN exceeds every number. The bounds on numbers reach the Parquet scan.
+    """
     return {
-        "period": in_file_period(),
+        "file_name": F.col("_dated"),
+        "period": F.col("_in_period"),
         "duration": trip_seconds() > 0,
         "distance": (F.col("trip_distance") > 0) & (F.col("trip_distance") < distance_limit),
         "fare": F.col("fare_amount") > 0,
@@ -42,29 +64,19 @@ def rules(distance_limit: float = DISTANCE_LIMIT) -> dict[str, Column]:
 
 
 def is_clean(distance_limit: float = DISTANCE_LIMIT) -> Column:
-    """Whether the row passes every rule. The bounds on numbers reach the Parquet scan."""
-    return reduce(and_, reversed(rules(distance_limit).values()))
+    """Whether a row of `read_file_names` passes every rule; null where a value is missing."""
+    # No row is in the period of a name that has none, so the rule on names is implied.
+    return reduce(and_, (rule for reason, rule in rules(distance_limit).items() if reason != "file_name"))
 
 
 def rejection_reason() -> Column:
-    """The first rule that the row fails, or null for a clean trip."""
-    failed = {reason: ~rule.eqNullSafe(True) for reason, rule in rules().items()}
-    # A name without a period fails the period rule too, so only those rows need their name checked.
-    unnamed = ~names.has_period(F.col("source_file"))
-    reason = F.when(failed.pop("period"), F.when(unnamed, "file_name").otherwise("period"))
-    for name, condition in failed.items():
-        reason = reason.when(condition, name)
-    return reason
-
-
-def derived_columns() -> dict[str, Column]:
-    """The columns that a clean trip gains; ``trip_duration`` is in minutes."""
-    return {
-        "trip_duration": trip_seconds() / clock.MINUTE,
-        "pickup_hour": F.hour("pickup_datetime"),
-        "taxi_type": names.taxi_type(F.col("source_file")),
-        **pickup_month(),
-    }
+    """The first rule that a row of `read_file_names` fails, or null for a clean trip."""
+    return F.coalesce(*(F.when(~rule.eqNullSafe(True), reason) for reason, rule in rules().items()))
+
+
+def trip_seconds() -> Column:
+    """How long a trip took, with both times cut to whole seconds first."""
+    return clock.whole_seconds("dropoff_datetime") - clock.whole_seconds("pickup_datetime")
 
 
 def pickup_month() -> dict[str, Column]:
@@ -72,6 +84,11 @@ def pickup_month() -> dict[str, Column]:
     return {"year": F.year("pickup_datetime"), "month": F.month("pickup_datetime")}
 
 
+def trip_times() -> dict[str, Column]:
+    """The ``trip_duration`` in minutes, and the ``pickup_hour``."""
+    return {"trip_duration": trip_seconds() / clock.MINUTE, "pickup_hour": F.hour("pickup_datetime")}
+
+
 def default_passenger_count(trips: DataFrame) -> DataFrame:
     """Add ``passenger_count``, with the default party size, to a layout that lacks it."""
     if "passenger_count" in trips.columns:
@@ -84,12 +101,18 @@ def fill_passenger_count(trips: DataFrame) -> DataFrame:
     return default_passenger_count(trips).fillna({"passenger_count": DEFAULT_PASSENGERS})
 
 
-def clean_trips(raw: DataFrame, distance_limit: float = DISTANCE_LIMIT) -> DataFrame:
-    """The rows that pass every rule, repeats included, with derived columns and party sizes."""
-    kept = raw.where(is_clean(distance_limit)).withColumns(derived_columns())
-    return fill_passenger_count(kept)
+def clean_trips(
+    raw: DataFrame, files: DataFrame | None = None, distance_limit: float = DISTANCE_LIMIT
+) -> DataFrame:
+    """The rows that pass every rule, repeats included, with their period, times and party size.
+
+    See `read_file_names` for ``files``.
+    """
+    kept = read_file_names(raw, files).where(is_clean(distance_limit)).drop(*_NAME_CHECKS)
+    return fill_passenger_count(kept.withColumns(trip_times()))
 
 
-def rejected_trips(raw: DataFrame) -> DataFrame:
+def rejected_trips(raw: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """The rows that `clean_trips` drops, unchanged, with the ``reason``."""
-    return raw.where(~is_clean().eqNullSafe(True)).withColumn("reason", rejection_reason())
+    dropped = read_file_names(raw, files).where(~is_clean().eqNullSafe(True))
+    return dropped.withColumn("reason", rejection_reason()).drop(*PERIOD, *_NAME_CHECKS)

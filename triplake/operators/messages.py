@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions import names
-from triplake.operators.cleaning import is_clean
+from triplake.operators import cleaning
 
 MESSAGE_SUFFIX = ".json"
 
@@ -84,7 +84,8 @@ def repeated_load_inflation(messages: DataFrame, raw: DataFrame) -> DataFrame:
         .groupBy(names.base_name(F.col("input_path")).alias("source_file"))
         .agg(F.count("*").alias("loads"))
     )
-    files = raw.groupBy("source_file").agg(F.count(F.when(is_clean(), 1)).alias("clean_trips"))
+    clean = F.count_if(cleaning.is_clean()).alias("clean_trips")
+    files = cleaning.read_file_names(raw).groupBy("source_file").agg(clean)
     appended = F.col("loads") * F.col("clean_trips")
     return loads.join(files, "source_file").withColumns(
         {"appended_trips": appended, "surplus_trips": appended - F.col("clean_trips")}

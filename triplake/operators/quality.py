@@ -13,6 +13,7 @@ from triplake.functions.names import PERIOD
 from triplake.operators import cleaning, joins, metrics
 from triplake.operators.ranks import exact_percentiles
 from triplake.operators.zones import ROUTE, with_route
+from triplake.sources.storage import checkpoint
 
 PROFILED_COLUMNS = ("passenger_count", "trip_distance", "fare_amount", "total_amount")
 DISTANCE_LIMITS = (25, 50, 100, 200, 1_000_000)
@@ -27,7 +28,8 @@ TRIP_IDENTITY = ("taxi_type", *_TIMES, *ROUTE, *_AMOUNTS)
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
     """Per file, how many rows each rule was the first to reject, and how many were kept."""
     reason = F.col("reason")
-    counts = raw.groupBy("source_file", cleaning.rejection_reason().alias("reason")).count()
+    judged = cleaning.read_file_names(raw).withColumn("reason", cleaning.rejection_reason())
+    counts = judged.groupBy("source_file", "reason").count()
 
     def rows_where(condition):
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -68,14 +70,11 @@ def stray_trips(raw: DataFrame) -> DataFrame:
     A twin is a row with the same times and amounts that does lie in its own file's month.
     """
     twin = (*_TIMES, *_AMOUNTS)
-    at_home = cleaning.in_file_period().eqNullSafe(True)
-    strays = joins.measure(
-        raw.where(F.col("pickup_datetime").isNotNull() & ~at_home)
-        .where(names.has_period(F.col("source_file")))
-        .groupBy("source_file", *twin)
-        .count()
-    ).rows
-    twins = joins.possible_matches(raw.where(at_home).select(*twin), strays, twin).distinct()
+    rows, rules = cleaning.read_file_names(raw), cleaning.rules()
+    at_home = rules["period"].eqNullSafe(True)
+    misplaced = rows.where(rules["file_name"] & F.col("pickup_datetime").isNotNull() & ~at_home)
+    strays = checkpoint(misplaced.groupBy("source_file", *twin).count())
+    twins = joins.possible_matches(rows.where(at_home).select(*twin), strays, twin).distinct()
     counts = strays.withColumn("strays", F.col("count")).unionByName(
         joins.without(strays, twins, twin).withColumn("lost", F.col("count")),
         allowMissingColumns=True,
@@ -123,7 +122,7 @@ def match_reversals(raw: DataFrame) -> DataFrame:
         *(F.when(F.col("may_match"), F.col(name)).alias(name) for name in key),
         total.alias("charged"),
     )
-    period = {name: value for name, value in cleaning.derived_columns().items() if name in PERIOD}
+    period = cleaning.pickup_month() | {"taxi_type": names.taxi_type(F.col("source_file"))}
     entries = charge_rows.unionByName(reversals.withColumns(period), allowMissingColumns=True)
     groups = entries.groupBy(*PERIOD, *key).agg(
         F.count("charged").alias("trips"),

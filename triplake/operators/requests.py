@@ -145,6 +145,11 @@ def trigger_report() -> dict[str, Column]:
     }
 
 
+def needs_processing() -> Column:
+    """Whether the row's period is archived and has no output."""
+    return F.col("archive_exists") & ~F.col("output_exists")
+
+
 def archive_jobs(periods: DataFrame, lake_root: str) -> DataFrame:
     """A job for each period of `with_holdings` that is archived and has no output.
 
@@ -152,7 +157,7 @@ def archive_jobs(periods: DataFrame, lake_root: str) -> DataFrame:
     """
     name = names.standard_file_name()
     delivery = F.sha1(F.concat_ws("@", name, F.col("archived_at").cast("string")))
-    return periods.where(F.col("archive_exists") & ~F.col("output_exists")).select(
+    return periods.where(needs_processing()).select(
         names.under("archive-", delivery).alias("message_id"),
         names.under(lake_root + names.ARCHIVE_PREFIX, name).alias("input_path"),
         clock.in_utc(F.current_timestamp()).alias("enqueued_at"),

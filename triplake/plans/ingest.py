@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from triplake.functions import names
 from triplake.functions.names import PERIOD
 from triplake.jobs import loading, repair, serving, summaries
-from triplake.operators import cleaning, listings, quality, requests
+from triplake.operators import listings, quality, requests
 from triplake.operators.metrics import MEASURES
-from triplake.sources.deliveries import LandingTables, ParquetFiles
+from triplake.sources.deliveries import Intake, LandingTables, ParquetFiles
 from triplake.sources.export import Export
 from triplake.sources.lake import Lake
 from triplake.sources.queues import TableQueue
@@ -26,8 +26,7 @@ def process_trip_files(spark: SparkSession, folder: str) -> DataFrame:
 def store_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Store the clean trips of all layouts under one schema, and return the table's main columns."""
     lake = _new_lake(spark)
-    intake = ParquetFiles(spark).read(Export(spark, folder).trip_paths())
-    lake.trips.append(cleaning.clean_trips(intake.trips))
+    lake.trips.append(_intake(Export(spark, folder)).clean_trips())
     return lake.trips.read().select(
         "trip_ref", *PERIOD, "pickup_datetime", "dropoff_datetime", "pickup_hour", "trip_duration",
         "passenger_count", "trip_distance", "fare_amount", "total_amount", "pu_location_id",
@@ -38,7 +37,7 @@ def store_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Store every row that cleaning drops, and return each with the first rule that it fails."""
     lake = _new_lake(spark)
-    loading.quarantine_rejected(lake, Export(spark, folder).raw_trips())
+    lake.quarantine.append(_intake(Export(spark, folder)).rejected_trips())
     return lake.quarantine.read().select(
         "source_file", "trip_ref", "pickup_datetime", "dropoff_datetime", "trip_distance",
         "fare_amount", "total_amount", "reason",
@@ -96,14 +95,14 @@ def backfill_whole_archive(spark: SparkSession, folder: str) -> DataFrame:
 def reprocess_and_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Reload all trip files over the exported metrics, and return the table with what changed."""
     export = Export(spark, folder)
-    return repair.reprocess_files(_restored_lake(export), ParquetFiles(spark).read(export.trip_paths()))
+    return repair.reprocess_files(_restored_lake(export), _intake(export))
 
 
 def resume_stopped_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the months that have trip files but no metrics, and return their measures."""
     export = Export(spark, folder)
     unfinished = listings.half_loaded_periods(export.read("processed_files"), export.read("stored_metrics"))
-    return repair.finish_periods(_new_lake(spark), unfinished, export.raw_trips())
+    return repair.finish_periods(_new_lake(spark), unfinished, _intake(export))
 
 
 def compact_stored_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,6 +117,10 @@ def lookup_period_metrics(
     return serving.lookup_metrics(_restored_lake(Export(spark, folder)), year, month, taxi_type)
 
 
+def _intake(export: Export) -> Intake:
+    return ParquetFiles(export.spark).read(export.trip_paths())
+
+
 def _new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, new_folder(spark, "lake"))
 

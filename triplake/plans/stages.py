@@ -14,7 +14,7 @@ _ROW = ("source_file", "trip_ref")
 def scan_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Read the trip files, each with its own schema, and count the rows that each one delivers."""
     intake = ParquetFiles(spark).read(Export(spark, folder).trip_paths())
-    return intake.trips.groupBy("source_file").agg(F.count("*").alias("raw_rows"))
+    return intake.rows.groupBy("source_file").agg(F.count("*").alias("raw_rows"))
 
 
 def normalize_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +24,7 @@ def normalize_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_taxi_type(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered row with the service that its file is named for."""
-    return _derived(spark, folder, "taxi_type")
+    return cleaning.read_file_names(Export(spark, folder).raw_trips()).select(*_ROW, "taxi_type")
 
 
 def extract_file_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +64,8 @@ def fill_passenger_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_file_period(spark: SparkSession, folder: str) -> DataFrame:
     """The rows whose pickup lies in the month of their file."""
-    return _passing(spark, folder, "period", "pickup_datetime")
+    rows = cleaning.read_file_names(Export(spark, folder).raw_trips())
+    return rows.where(cleaning.rules()["period"]).select(*_ROW, "pickup_datetime")
 
 
 def filter_positive_duration(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +94,8 @@ def monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _derived(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return Export(spark, folder).raw_trips().withColumns(cleaning.derived_columns()).select(*_ROW, *columns)
+    derived = cleaning.pickup_month() | cleaning.trip_times()
+    return Export(spark, folder).raw_trips().withColumns(derived).select(*_ROW, *columns)
 
 
 def _passing(spark: SparkSession, folder: str, rule: str, *columns: str) -> DataFrame:

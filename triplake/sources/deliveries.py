@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triplake.functions import names
-from triplake.operators import joins, layout
+from triplake.operators import cleaning, joins, layout
 from triplake.sources import schemas, storage
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -36,14 +36,20 @@ _PLAIN_NAME = re.compile(r"[A-Za-z0-9._-]+")
 class Intake:
     """The files that one load takes in.
 
-    ``trips`` are their normalized rows, ``files`` has the ``source_file`` of each, also of those
-    without rows, and ``refused`` has the ``input_path`` and ``error`` of the paths left out.
+    ``files`` has the ``source_file`` of each, also of those without rows. Their normalized rows are
+    among ``rows``. ``refused`` has the ``input_path`` and ``error`` of the paths that were left out.
     """
 
-    trips: DataFrame
     files: DataFrame
+    rows: DataFrame
     refused: DataFrame
 
+    def clean_trips(self) -> DataFrame:
+        return cleaning.clean_trips(self.rows, self.files)
+
+    def rejected_trips(self) -> DataFrame:
+        return cleaning.rejected_trips(self.rows, self.files)
+
 
 class TripSource(Protocol):
     def fetch(self, jobs: DataFrame, verify: bool = False) -> Intake:
@@ -125,8 +131,8 @@ class ParquetFiles:
         for bundle in bundles:
             file_names = file_names.union(bundle.select("source_file"))
         return Intake(
-            trips=layout.union_layouts(scans or [storage.no_rows(self.spark, schemas.RAW_TRIPS)]),
-            files=file_names.distinct(),
+            files=storage.checkpoint(file_names.distinct()) if bundles else file_names,
+            rows=layout.union_layouts(scans or [storage.no_rows(self.spark, schemas.RAW_TRIPS)]),
             refused=self._table(
                 input_path=[file.path for file in refused], error=[file.error for file in refused]
             ),
@@ -136,10 +142,11 @@ class ParquetFiles:
         first = group[0]
         paths = [storage.literal(file.path) for file in group]
         rows = self.spark.read.schema(first.schema).parquet(*paths)
-        if not first.is_bundle:
+        if first.is_bundle:
+            name = F.coalesce("source_file", F.lit(""))
+        else:
             name = F.lit(first.name) if len(group) == 1 else F.col("_metadata.file_name")
-            rows = rows.withColumn("source_file", name)
-        return layout.normalize_columns(rows)
+        return layout.normalize_columns(rows.withColumn("source_file", name))
 
     def _table(self, **columns: list[str]) -> DataFrame:
         texts = {name: pa.array(values, pa.string()) for name, values in columns.items()}
@@ -165,12 +172,11 @@ class LandingTables:
             named = joins.join_lookup(named, self._catalog_errors(), ["source_file"])
             error = error.when(F.col("listed").isNull(), NO_SUCH_FILE).otherwise(F.col("column_error"))
         checked = named.withColumn("error", error)
-
-        files = joins.measure(checked.where(F.col("error").isNull()).select(name).distinct())
+        accepted = F.col("error").isNull()
         return Intake(
-            trips=joins.join_lookup(self.trips, files, ["source_file"], "left_semi"),
-            files=files.rows,
-            refused=checked.where(F.col("error").isNotNull()).select("input_path", "error"),
+            files=storage.checkpoint(checked.where(accepted).select(name).distinct()),
+            rows=self.trips,
+            refused=checked.where(~accepted).select("input_path", "error"),
         )
 
     def _catalog_errors(self) -> DataFrame:

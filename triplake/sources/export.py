@@ -38,11 +38,8 @@ SCHEMAS = {
     "stored_metrics": schemas.STORED_METRICS,
     "output_files": schemas.LISTING,
     "processed_files": schemas.LISTING,
-    "stat_requests": f"request_id bigint, requested_at timestamp_ntz, viewer_id bigint, {schemas.PERIOD}",
-    "raw_arrivals": (
-        "event_id bigint, event_time timestamp_ntz, event_name string, object_key string, "
-        "size_bytes bigint"
-    ),
+    "stat_requests": schemas.REQUESTS,
+    "raw_arrivals": schemas.NOTIFICATIONS,
     "queue_messages": schemas.MESSAGES,
 }
 

@@ -71,7 +71,7 @@ class MessageLag(MergingJob):
         )
         super().__init__(arrivals.unionByName(jobs, allowMissingColumns=True), folder)
 
-    def summarize(self, batch: DataFrame) -> DataFrame:
+    def as_table_rows(self, batch: DataFrame) -> DataFrame:
         return batch.withColumn("day", F.col("event_time").cast("date"))
 
     def touched(self, changes: DataFrame) -> Column:

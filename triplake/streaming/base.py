@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,8 +57,8 @@ class MergingJob(StreamingJob):
         self.journal = Journal(self.spark, f"{self.folder}/journal")
 
     @abstractmethod
-    def summarize(self, batch: DataFrame) -> DataFrame:
-        """The batch as rows of the table."""
+    def as_table_rows(self, batch: DataFrame) -> DataFrame:
+        """The batch in the columns of the table, not merged yet."""
 
     @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -66,23 +66,24 @@ class MergingJob(StreamingJob):
 
     def touched(self, changes: DataFrame) -> Column:
         """A condition on the partition column that holds for all rows that ``changes`` affect."""
-        values = changes.select(self.partition_column).distinct().collect()
-        return F.col(self.partition_column).isin([row[0] for row in values])
+        return F.col(self.partition_column).isin([value for (value,) in self._partitions_of(changes)])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.summarize(batch)
+        changes = self.merge(self.as_table_rows(batch))
         if batch_id == 0:
-            self.table.replace(self.merge(changes))
+            self.table.replace(changes)
             return
 
         changes = storage.checkpoint(changes)
-        touched, label = self.touched(changes), f"batch-{batch_id}"
-        stored = self.table.read().where(touched)
+        label = f"batch-{batch_id}"
+        stored = self.table.read().where(self.touched(changes))
         if not self.journal.holds(label):
             self.journal.record(label, self.merge(stored.unionByName(changes)))
         merged = self.journal.read()
 
-        partitions = stored.select(self.partition_column).distinct()
-        vacated = partitions.join(merged.select(self.partition_column).distinct(), self.partition_column, "left_anti")
-        self.table.clear(vacated.collect())
+        self.table.clear(self._partitions_of(stored) - self._partitions_of(merged))
         self.table.replace(merged)
+
+    def _partitions_of(self, rows: DataFrame) -> set[Row]:
+        """A partition is a day or a month, so there are never many."""
+        return set(rows.select(self.partition_column).distinct().collect())

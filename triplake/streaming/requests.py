@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from triplake.functions import clock
 from triplake.functions.names import PERIOD
-from triplake.operators.requests import period_holdings
+from triplake.operators.joins import join_lookup, measure
+from triplake.operators.requests import needs_processing, period_holdings
 from triplake.sources import schemas
 from triplake.sources.lake import Inventory
 from triplake.streaming.base import MergingJob
@@ -30,7 +31,7 @@ class RequestSessions(MergingJob):
         known = requests.where(F.col("viewer_id").isNotNull())
         super().__init__(known.select("viewer_id", "requested_at", *PERIOD), folder)
 
-    def summarize(self, batch: DataFrame) -> DataFrame:
+    def as_table_rows(self, batch: DataFrame) -> DataFrame:
         # Requests in the same half hour always share a session. Combining them first leaves even an
         # automated viewer with a number of rows that the calendar bounds.
         slot = clock.block_start(clock.whole_seconds("requested_at"), SESSION_GAP_SECONDS)
@@ -82,24 +83,21 @@ class CollapsedTriggers(MergingJob):
 
     def __init__(self, requests: DataFrame, inventory: Inventory, folder: str):
         super().__init__(requests.select("request_id", "requested_at", *PERIOD), folder)
-        self.wanted = period_holdings(inventory).where(F.col("archive_exists") & ~F.col("output_exists"))
+        self.wanted = measure(period_holdings(inventory).where(needs_processing()).select(*PERIOD))
 
-    def summarize(self, batch: DataFrame) -> DataFrame:
-        hour = clock.block_start(clock.whole_seconds("requested_at"), clock.HOUR)
-        hourly = batch.groupBy(*PERIOD, hour.alias("hour")).agg(
-            F.min(F.struct("requested_at", "request_id")).alias("first"), F.count("*").alias("requests")
-        )
-        return (
-            hourly.join(self.wanted, list(PERIOD), "left_semi")
-            .withColumn("hour_start", clock.at_second("hour"))
-            .withColumn("month_start", F.trunc("hour_start", "month"))
-            .drop("hour")
+    def as_table_rows(self, batch: DataFrame) -> DataFrame:
+        return join_lookup(batch, self.wanted, PERIOD, "left_semi").select(
+            *PERIOD,
+            clock.hour_start("requested_at").alias("hour_start"),
+            F.struct("requested_at", "request_id").alias("first"),
+            F.lit(1).alias("requests"),
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("month_start", *PERIOD, "hour_start").agg(
+        hours = rows.groupBy(*PERIOD, "hour_start").agg(
             F.min("first").alias("first"), F.sum("requests").alias("requests")
         )
+        return hours.withColumn("month_start", F.trunc("hour_start", "month"))
 
     def result(self) -> DataFrame:
         """Each trigger with the request that caused it and the number that it stands in for."""

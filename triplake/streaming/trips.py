@@ -51,7 +51,7 @@ class FileQualityAlerts(StreamingJob):
 
     def __init__(self, raw: DataFrame, folder: str, one_in: int = 5):
         rows, rejected = F.col("raw_rows"), F.col("rejected_rows")
-        counts = raw.groupBy("source_file").agg(
+        counts = cleaning.read_file_names(raw).groupBy("source_file").agg(
             F.count("*").alias("raw_rows"),
             F.count_if(~cleaning.is_clean().eqNullSafe(True)).alias("rejected_rows"),
         )
@@ -79,23 +79,22 @@ class HourlyZoneDemand(MergingJob):
     partition_column = "month_start"
 
     def __init__(self, raw: DataFrame, folder: str):
-        hour = clock.block_start(clock.whole_seconds("pickup_datetime"), clock.HOUR)
-        pickups = cleaning.clean_trips(raw).select(hour.alias("hour"), "pu_location_id", "total_amount")
+        pickups = cleaning.clean_trips(raw).select("pickup_datetime", "pu_location_id", "total_amount")
         super().__init__(pickups, folder)
 
-    def summarize(self, batch: DataFrame) -> DataFrame:
-        return (
-            batch.groupBy("hour", "pu_location_id")
-            .agg(*trips_and_revenue())
-            .withColumn("hour_start", clock.at_second("hour"))
-            .withColumn("month_start", F.trunc("hour_start", "month"))
-            .drop("hour")
+    def as_table_rows(self, batch: DataFrame) -> DataFrame:
+        return batch.select(
+            clock.hour_start("pickup_datetime").alias("hour_start"),
+            "pu_location_id",
+            F.lit(1).alias("total_trips"),
+            F.col("total_amount").alias("total_revenue"),
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("month_start", "hour_start", "pu_location_id").agg(
+        hours = rows.groupBy("hour_start", "pu_location_id").agg(
             F.sum("total_trips").alias("total_trips"), F.sum("total_revenue").alias("total_revenue")
         )
+        return hours.withColumn("month_start", F.trunc("hour_start", "month"))
 
     def result(self) -> DataFrame:
         return self.table.read().drop(self.partition_column)
