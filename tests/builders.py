@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from triplake import schemas
 from triplake.operators import cleaning
-from triplake.sources import schemas
 
 NAN = float("nan")
 INF = float("inf")

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             # The tests are many tiny jobs, which never run long enough to repay the optimizing compiler.
             "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
+            # Without checksum files, writing many tiny files takes half the time.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.codegen.cache.maxEntries": "2000",
             # A zone with daylight saving, so that any result that depends on the zone shows up.
             "spark.sql.session.timeZone": "America/New_York",

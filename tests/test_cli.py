@@ -1,8 +1,8 @@
 from datetime import datetime
 
 from tests.builders import rows_of, trip, write_table, write_trip_file
+from triplake import schemas
 from triplake.cli import main
-from triplake.sources import schemas
 
 
 def test_a_month_is_asked_for_processed_and_served(spark, tmp_path, capsys):

@@ -1,5 +1,6 @@
 """The batch job, from real files to a lake."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -96,3 +97,14 @@ def test_metrics_files_with_only_the_measures_are_dated_by_storage(spark, tmp_pa
 
     assert row.object_key == "output/taxis/year=2024/month=1/taxi_type=yellow/old.parquet"
     assert row.written_at is not None and row.total_trips == 1
+
+
+def test_the_leftovers_of_a_killed_load_are_never_committed(spark, tmp_path, lake):
+    path = write_trip_file(tmp_path / "yellow_2024-01.parquet", [trip()])
+    loading.process_trips(spark, [path], str(tmp_path / "other"))
+    finished_task = tmp_path / "lake/processed/taxis/_temporary/0/task_202601010000_0001_m_000000"
+    shutil.copytree(tmp_path / "other/processed/taxis", finished_task)
+
+    loading.process_trips(spark, [path], lake.root)
+
+    assert lake.trips.read().count() == 1

@@ -4,8 +4,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.builders import frame
+from triplake import schemas
 from triplake.operators import messages
-from triplake.sources import schemas
 
 # Made-up message bodies, most of them damaged on purpose.
 BODIES = [

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import rows_of, trip, write_trip_file
+from triplake import storage
 from triplake.operators import joins, metrics
 from triplake.plans import all_plans, audits, dashboard, reports
-from triplake.sources import storage
 from triplake.sources.deliveries import ParquetFiles
 from triplake.sources.export import Export
 

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_tables
 from tests.builders import rows_of, stop_once, trip, write_table
 from tests.compare import assert_matches_sql
-from triplake.sources import schemas, storage
+from triplake import schemas, storage
 from triplake.sources.export import SCHEMAS, TRIP_LAYOUTS, Export
 from triplake.sources.lake import Lake
 from triplake.sources.queues import FolderQueue, TableQueue

@@ -9,19 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake import schemas, storage
 from triplake.functions import names
 from triplake.functions.names import PERIOD
 from triplake.jobs import loading, repair, serving
 from triplake.operators import dashboard, metrics, requests
 from triplake.plans import all_plans
 from triplake.session import open_session
-from triplake.sources import schemas, storage
 from triplake.sources.deliveries import ParquetFiles
 from triplake.sources.lake import Lake
 from triplake.sources.queues import FolderQueue, JobQueue, TableQueue
 from triplake.streaming.arrivals import ArrivalAnnouncer
 from triplake.streaming.base import StreamingJob
 from triplake.streaming.consumer import QueueConsumer
+from triplake.streaming.on_demand import serve_on_demand
 
 
 def load(spark: SparkSession, args: Namespace) -> int:
@@ -66,7 +67,7 @@ def answer(spark: SparkSession, args: Namespace) -> None:
     """Answer a Parquet table of requests, each with a year, month and taxi_type."""
     asked = spark.read.parquet(args.requests)
     if args.process:
-        _emit(serving.serve_on_demand(asked, _consumer(spark, args)), args)
+        _emit(serve_on_demand(asked, _consumer(spark, args)), args)
     else:
         _emit(serving.answer_requests(asked, Lake(spark, args.lake)), args)
 

@@ -11,10 +11,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from triplake import storage
 from triplake.functions import names
 from triplake.functions.names import PERIOD
 from triplake.operators import joins, layout, metrics
-from triplake.sources import storage
 from triplake.sources.deliveries import SPARK_ERRORS, Intake, ParquetFiles, TripSource
 from triplake.sources.lake import Lake
 from triplake.sources.table import Journal

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.operators import cleaning, estimates, quality
-from triplake.sources.schemas import DERIVED_COLUMNS, TRIP_COLUMNS, ddl
+from triplake.schemas import DERIVED_COLUMNS, TRIP_COLUMNS, ddl
 from triplake.sources.table import PartitionedTable, PeriodTable
 
 

@@ -14,7 +14,7 @@ from triplake.models.features import band, log_miles
 from triplake.operators.joins import join_lookup
 from triplake.operators.ranks import exact_percentiles
 from triplake.operators.zones import ROUTE
-from triplake.sources.storage import checkpoint
+from triplake.storage import checkpoint
 
 # The deviation given to a fare that is no finite number, and the most that any check can give.
 MAX_DEVIATION = 50.0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.operators.zones import pickup_zones
-from triplake.sources.storage import checkpoint
+from triplake.storage import checkpoint
 
 # A borough's own weekday pattern counts as much as the city's once it rests on this many trips.
 _PRIOR_TRIPS = 500

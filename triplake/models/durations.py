@@ -1,20 +1,21 @@
 """Predict how long a trip takes from its distance, its pickup zone and the time of the week."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions import clock
-from triplake.models.features import band, log_miles
-from triplake.sources.storage import checkpoint
+from triplake.models.features import band, log_miles, one_hot, pickup_zone
+from triplake.operators.joins import join_lookup
+from triplake.storage import checkpoint
 
 # Longer trips are meters left running. They are learnt as if they had ended here.
 _LONGEST_MINUTES = 180.0
 
 _CATEGORIES = ("zone", "time_of_week")
-_POWERS = {f"miles_{power}": power for power in (1, 2, 3)}
+_POWERS = ("log_miles", "log_miles_squared", "log_miles_cubed")
 
 
 class DurationModel:
@@ -36,7 +37,7 @@ class DurationModel:
         if cells.isEmpty():
             return None
         stages = [
-            FeatureHasher(inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, outputCol="kinds", numFeatures=512),
+            one_hot(_CATEGORIES, "kinds", slots=512),
             VectorAssembler(inputCols=[*_POWERS, "kinds"], outputCol="features"),
             LinearRegression(weightCol="weight", regParam=1e-3, solver="normal"),
         ]
@@ -51,16 +52,26 @@ class DurationModel:
         self.pipeline.save(path)
 
     def predict(self, trips: DataFrame) -> DataFrame:
-        """Add ``predicted_minutes``. Only the pickup time, pickup zone and distance are looked at."""
-        scored = self.pipeline.transform(trips.withColumns(_categories() | _powers(log_miles())))
-        minutes = F.least(F.greatest(F.exp("prediction"), F.lit(1 / clock.MINUTE)), F.lit(_LONGEST_MINUTES))
-        return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
+        """Add ``predicted_minutes``. Only the pickup time, pickup zone and distance are looked at.
+
+        The model is additive, so the pipeline scores each pair of zone and time once, at one mile,
+        and the effect of the distance is added per trip by plain arithmetic.
+        """
+        trips_by_kind = trips.withColumns(_categories())
+        kinds = trips_by_kind.select(*_CATEGORIES).distinct().withColumns(_powers(F.lit(0.0)))
+        at_one_mile = self.pipeline.transform(kinds).select(*_CATEGORIES, "prediction")
+        slopes = self.pipeline.stages[-1].coefficients.toArray().tolist()
+        distance_effect = sum(power * slope for power, slope in zip(_powers(log_miles()).values(), slopes))
+        minutes = F.exp(F.col("prediction") + distance_effect)
+        plausible = F.least(F.greatest(minutes, F.lit(1 / clock.MINUTE)), F.lit(_LONGEST_MINUTES))
+        scored = join_lookup(trips_by_kind, at_one_mile, _CATEGORIES)
+        return scored.select(*trips.columns, plausible.alias("predicted_minutes"))
 
 
 def _categories() -> dict[str, Column]:
     weekend = (F.weekday("pickup_datetime") >= 5).cast("int")
-    return {"zone": F.col("pu_location_id"), "time_of_week": weekend * 24 + F.hour("pickup_datetime")}
+    return {"zone": pickup_zone(), "time_of_week": weekend * 24 + F.hour("pickup_datetime")}
 
 
 def _powers(x: Column) -> dict[str, Column]:
-    return {name: x**power for name, power in _POWERS.items()}
+    return dict(zip(_POWERS, (x, x * x, x * x * x)))

@@ -1,16 +1,31 @@
 """Features that several models share."""
 
+from collections.abc import Sequence
+
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shorter distances are meter noise, and would stretch the logarithmic scale without limit.
 _LEAST_MILES = 0.01
 
+_NO_ZONE = -(2**63)
+
 
 def log_miles() -> Column:
     return F.ln(F.greatest("trip_distance", F.lit(_LEAST_MILES)))
 
 
+def pickup_zone() -> Column:
+    """The pickup zone as a join key: trips without one share a zone of their own."""
+    return F.coalesce("pu_location_id", F.lit(_NO_ZONE))
+
+
+def one_hot(columns: Sequence[str], output: str, slots: int) -> FeatureHasher:
+    """Encode categories by hashing, which takes no pass to fit and accepts unseen and null values."""
+    return FeatureHasher(inputCols=columns, categoricalCols=columns, outputCol=output, numFeatures=slots)
+
+
 def band(value: Column, width: float) -> Column:
     """The number of the interval of ``width`` that holds ``value``."""
     return F.floor(value / width)

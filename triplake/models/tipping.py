@@ -2,21 +2,19 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.models.features import band, log_miles
-from triplake.operators import joins
-from triplake.operators.zones import pickup_zones
-from triplake.sources.storage import checkpoint
+from triplake.models.features import band, log_miles, one_hot, pickup_zone
+from triplake.operators.joins import join_lookup
+from triplake.storage import checkpoint
 
 # The payment type of cards, the only one whose tips are recorded.
 CARD = 1
 
 _AREAS = ("borough", "service_zone")
-_OWN = ("pu_location_id", "part_of_day", "distance_band")
+_KIND = ("zone", "part_of_day", "distance_band")
 
 
 def card_trips(trips: DataFrame) -> DataFrame:
@@ -29,42 +27,44 @@ def card_trips(trips: DataFrame) -> DataFrame:
 class TippingModel:
     """A logistic regression. A zone with few trips falls back on its borough and service zone."""
 
-    def __init__(self, pipeline: PipelineModel | None, areas: joins.Measured):
+    def __init__(self, pipeline: PipelineModel | None, zones: DataFrame):
         self.pipeline = pipeline
-        self.areas = areas
+        self.zones = zones
 
     @classmethod
     def fit(cls, trips: DataFrame, zones: DataFrame) -> "TippingModel":
         """Learn from the rows of `card_trips`."""
-        areas = joins.measure(pickup_zones(zones, *_AREAS))
-        cells = (
-            trips.withColumns(_features())
-            .groupBy(*_OWN, F.col("tipped").cast("double").alias("label"))
-            .agg(F.count("*").alias("weight"))
-        )
-        cells = checkpoint(joins.join_lookup(cells, areas, ["pu_location_id"]))
+        label = F.col("tipped").cast("double").alias("label")
+        cells = trips.withColumns(_kind()).groupBy(*_KIND, label).agg(F.count("*").alias("weight"))
+        cells = checkpoint(_with_areas(cells, zones))
         trip_count = cells.select(F.sum("weight")).first()[0]
         if not trip_count:
-            return cls(None, areas)
-
-        inputs = [*_OWN, *_AREAS]
-        stages = [
-            FeatureHasher(inputCols=inputs, categoricalCols=inputs, outputCol="features", numFeatures=4096),
-            # The penalty is that of a fixed prior on each effect, so it fades as trips accumulate.
-            LogisticRegression(
-                family="binomial", weightCol="weight", regParam=5 / trip_count, standardization=False, maxIter=25
-            ),
-        ]
-        return cls(Pipeline(stages=stages).fit(cells), areas)
+            return cls(None, zones)
+
+        # The penalty is that of a fixed prior on each effect, so it fades as trips accumulate.
+        regression = LogisticRegression(
+            family="binomial", weightCol="weight", regParam=5 / trip_count, standardization=False, maxIter=25
+        )
+        stages = [one_hot((*_KIND, *_AREAS), "features", slots=4096), regression]
+        return cls(Pipeline(stages=stages).fit(cells), zones)
 
     def predict(self, trips: DataFrame) -> DataFrame:
-        """Add ``tip_probability``, which is one half if there was nothing to learn from."""
+        """Add ``tip_probability``, which is one half if there was nothing to learn from.
+
+        The pipeline scores each kind of trip once, and the trips look up their kind.
+        """
         if self.pipeline is None:
             return trips.withColumn("tip_probability", F.lit(0.5))
-        located = joins.join_lookup(trips.withColumns(_features()), self.areas, ["pu_location_id"])
-        chance = vector_to_array("probability")[1]
-        return self.pipeline.transform(located).select(*trips.columns, chance.alias("tip_probability"))
+        trips_by_kind = trips.withColumns(_kind())
+        kinds = _with_areas(trips_by_kind.select(*_KIND).distinct(), self.zones)
+        chance = vector_to_array("probability")[1].alias("tip_probability")
+        chances = self.pipeline.transform(kinds).select(*_KIND, chance)
+        return join_lookup(trips_by_kind, chances, _KIND).select(*trips.columns, "tip_probability")
+
+
+def _kind() -> dict[str, Column]:
+    return dict(zip(_KIND, (pickup_zone(), band(F.hour("pickup_datetime"), 3), band(log_miles(), 0.7))))
 
 
-def _features() -> dict[str, Column]:
-    return {"part_of_day": band(F.hour("pickup_datetime"), 3), "distance_band": band(log_miles(), 0.7)}
+def _with_areas(kinds: DataFrame, zones: DataFrame) -> DataFrame:
+    return kinds.join(zones.select(F.col("location_id").alias("zone"), *_AREAS), "zone", "left")

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.sources import storage
-from triplake.sources.table import quoted
+from triplake import storage
+from triplake.schemas import quoted
 
 BROADCAST_LIMIT_SETTING = "spark.triplake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024

@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.sources.schemas import DERIVED_COLUMNS, TRIP_COLUMNS
-from triplake.sources.table import quoted
+from triplake.schemas import DERIVED_COLUMNS, TRIP_COLUMNS, quoted
 
 # The required columns, each with the names that a file may give it, in order of preference.
 REQUIRED_COLUMNS = {

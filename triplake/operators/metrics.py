@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions import names
 from triplake.functions.names import PERIOD
-from triplake.sources.schemas import MEASURE_COLUMNS
+from triplake.schemas import MEASURE_COLUMNS
 
 MEASURES = tuple(MEASURE_COLUMNS)
 

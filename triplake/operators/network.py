@@ -11,7 +11,7 @@ from triplake.operators import cleaning
 from triplake.operators.joins import Measured, measure
 from triplake.operators.ranks import exact_percentiles
 from triplake.operators.zones import ROUTE, route_counts, with_route
-from triplake.sources.storage import checkpoint
+from triplake.storage import checkpoint
 
 _STEPS_PER_CHECKPOINT = 8
 
@@ -34,18 +34,14 @@ def flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-8) -
     shares = moves.rows.where(F.col("origin").isNull()).select(
         F.col("destination").alias("location_id"), F.col("chance").alias("share")
     )
-    while True:
-        before = shares
+    moved = 1.0
+    while moved >= tolerance:
+        # Where all moves fit a broadcast, the far fewer zones fit one task and need no shuffles.
+        before = shares = shares.coalesce(1) if moves.fits_broadcast else shares
         for _ in range(_STEPS_PER_CHECKPOINT):
             shares = _step(shares, moves)
-        both = shares.unionByName(before.withColumnRenamed("share", "before"), allowMissingColumns=True)
-        shares = checkpoint(
-            both.groupBy("location_id").agg(F.sum("share").alias("share"), F.sum("before").alias("before"))
-        )
-        moved = F.sum(F.abs(F.col("share") - F.coalesce("before", F.lit(0.0))))
-        if (shares.select(moved).first()[0] or 0.0) < tolerance:
-            break
-        shares = shares.drop("before")
+        shares = checkpoint(shares)
+        moved = _distance(shares, before)
     zones = shares.where(F.col("location_id").isNotNull())
     score = F.col("share") / zones.select(F.sum("share")).scalar()
     return zones.select("location_id", score.alias("score"))
@@ -70,6 +66,11 @@ def _step(shares: DataFrame, moves: Measured) -> DataFrame:
     )
 
 
+def _distance(shares: DataFrame, before: DataFrame) -> float:
+    changes = shares.union(before.withColumn("share", -F.col("share"))).groupBy("location_id").sum("share")
+    return changes.select(F.sum(F.abs("sum(share)"))).first()[0] or 0.0
+
+
 def travel_times(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     """The quickest chain of legs between any two zones, and the fewest legs that achieve it.
 

@@ -5,7 +5,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions import clock, names
@@ -13,7 +13,7 @@ from triplake.functions.names import PERIOD
 from triplake.operators import cleaning, joins, metrics
 from triplake.operators.ranks import exact_percentiles
 from triplake.operators.zones import ROUTE, with_route
-from triplake.sources.storage import checkpoint
+from triplake.storage import checkpoint
 
 PROFILED_COLUMNS = ("passenger_count", "trip_distance", "fare_amount", "total_amount")
 DISTANCE_LIMITS = (25, 50, 100, 200, 1_000_000)
@@ -178,24 +178,52 @@ def fare_outliers(trips: DataFrame, factor: float = 4, min_trips: int = 10) -> D
 
 
 def pickup_gaps(trips: DataFrame) -> DataFrame:
-    """Per period, the days without pickups and the longest silence between two pickups."""
-    # Whatever its number of trips, a period has at most a month's seconds to put in order.
-    second, previous = F.col("second"), F.col("previous")
-    seconds = trips.select(*PERIOD, clock.whole_seconds("pickup_datetime").alias("second")).distinct()
-    steps = seconds.withColumn("previous", F.lag(second).over(Window.partitionBy(*PERIOD).orderBy(second)))
+    """Per period, the days without pickups and the longest silence between two pickups.
 
-    opens_day = ~clock.block_start(second, clock.DAY).eqNullSafe(clock.block_start(previous, clock.DAY))
+    Pickups are shuffled as one row per minute, with a bit for each of its seconds, so a period has
+    at most 44,640 rows to put in order however many trips it has.
+    """
+    second, first, last, before = map(F.col, ("second", "first", "last", "before"))
+    minutes = (
+        trips.withColumn("second", clock.whole_seconds("pickup_datetime"))
+        .groupBy(*PERIOD, clock.block_start(second, clock.MINUTE))
+        .agg(
+            F.min(second).alias("first"),
+            F.max(second).alias("last"),
+            F.bit_or(F.expr("shiftleft(1L, int(pmod(second, 60)))")).alias("seconds"),
+        )
+    )
+    period = Window.partitionBy(*PERIOD)
+    steps = minutes.withColumn("before", F.lag(last).over(period.orderBy(first)))
+    steps = steps.withColumn("longest_between", F.max(first - before).over(period))
+
+    # The bits are spelled out only where a gap inside the minute could be the longest.
+    worth_a_look = (last > first) & (last - first >= F.coalesce("longest_between", F.lit(0)))
+    between = F.when(first - before == F.col("longest_between"), _gap(before, first - before))
+    longest = F.min(F.least(between, F.when(worth_a_look, _longest_gap_within(first, F.col("seconds")))))
+
+    opens_day = ~clock.block_start(first, clock.DAY).eqNullSafe(clock.block_start(before, clock.DAY))
     days_in_month = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
-    longest_first = F.struct((previous - second).alias("rank"), previous, second)
-    longest = F.min(F.when(previous.isNotNull(), longest_first))
     return steps.groupBy(*PERIOD).agg(
         (days_in_month - F.count_if(opens_day)).cast("int").alias("empty_days"),
-        clock.at_second(longest["previous"]).alias("gap_start"),
-        clock.at_second(longest["second"]).alias("gap_end"),
-        (longest["second"] - longest["previous"]).alias("gap_seconds"),
+        clock.at_second(longest.start).alias("gap_start"),
+        clock.at_second(longest.start - longest.shortness).alias("gap_end"),
+        (-longest.shortness).alias("gap_seconds"),
     )
 
 
+def _gap(start: Column, seconds: Column) -> Column:
+    """A gap in a form whose least value is the longest gap, and of equal ones the earliest."""
+    return F.struct((-seconds).cast("long").alias("shortness"), start.alias("start"))
+
+
+def _longest_gap_within(first: Column, seconds: Column) -> Column:
+    from_first_to_last = F.btrim(F.reverse(F.bin(seconds)), F.lit("0"))
+    silence = F.array_max(F.split(from_first_to_last, "1"))
+    place = F.position(F.concat(F.lit("1"), silence, F.lit("1")), from_first_to_last)
+    return _gap(first + place - 1, F.length(silence) + 1)
+
+
 def distance_drift(trips: DataFrame) -> DataFrame:
     """Per period, how much its whole-mile distribution of distances overlaps the month before's."""
     bins = trips.groupBy(*PERIOD, F.floor("trip_distance").alias("mile")).count()

@@ -5,6 +5,7 @@ multiplies its requests and each request needs a single lookup. Text is matched
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from triplake.functions import clock, names
 from triplake.functions.names import PERIOD
 from triplake.operators.joins import join_lookup
 from triplake.operators.metrics import MEASURES, current_metrics
-from triplake.sources.lake import Inventory
 
 # The years that the dashboard offers.
 SELECTABLE_YEARS = range(2015, 2026)
@@ -30,6 +30,30 @@ NOT_ARCHIVED = "The file is not in the archive."
 _FLAGS = ("archive_exists", "output_exists")
 
 
+@dataclass(frozen=True)
+class Inventory:
+    """What a lake holds, as far as answering requests goes.
+
+    ``archive`` has a row per original (``file_name``, ``size_bytes``, ``modified_at``), ``output``
+    a row per object of the metrics zone (``object_key``, ...), and ``metrics`` the stored rows.
+    """
+
+    archive: DataFrame
+    output: DataFrame
+    metrics: DataFrame
+
+    def after(self, earlier: "Inventory | None") -> "Inventory":
+        """This inventory laid over an earlier one, whose metrics count for other periods only."""
+        if earlier is None:
+            return self
+        older_metrics = earlier.metrics.join(self.metrics, list(PERIOD), "left_anti")
+        return Inventory(
+            archive=self.archive.unionByName(earlier.archive.select(*self.archive.columns)),
+            output=self.output.unionByName(earlier.output),
+            metrics=self.metrics.unionByName(older_metrics),
+        )
+
+
 def lake_keys(lake_root: str) -> dict[str, Column]:
     """The keys of the row's period: its original, its place in the raw zone and its metrics."""
     name, prefix = names.standard_file_name(), names.output_prefix()

@@ -12,8 +12,9 @@ from triplake.sources.deliveries import Intake, LandingTables, ParquetFiles
 from triplake.sources.export import Export
 from triplake.sources.lake import Lake
 from triplake.sources.queues import TableQueue
-from triplake.sources.storage import new_folder
+from triplake.storage import new_folder
 from triplake.streaming.consumer import QueueConsumer
+from triplake.streaming.on_demand import serve_on_demand
 
 
 def process_trip_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +82,7 @@ def on_demand_metrics(spark: SparkSession, folder: str) -> DataFrame:
     queue = TableQueue(spark, lake.root + names.QUEUE_PREFIX)
     consumer = QueueConsumer(lake, queue, LandingTables(export.raw_trips()))
     asked = export.read("stat_requests").where(F.col("taxi_type").isin(*names.TAXI_TYPES))
-    answers = serving.serve_on_demand(asked, consumer, history=export.inventory())
+    answers = serve_on_demand(asked, consumer, history=export.inventory())
     return answers.select("request_id", *PERIOD, "status", *MEASURES)
 
 

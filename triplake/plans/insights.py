@@ -11,7 +11,7 @@ from triplake.models.durations import DurationModel
 from triplake.operators import estimates, network
 from triplake.operators.zones import ROUTE
 from triplake.sources.export import METERED_LAYOUTS, Export
-from triplake.sources.storage import new_folder
+from triplake.storage import new_folder
 
 # Models learn from the trips before this day and are applied to the rest.
 TRAINING_END = date(2025, 7, 1)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from triplake.sources.export import Export
 from triplake.sources.lake import Lake
 from triplake.sources.queues import TableQueue
-from triplake.sources.storage import new_folder
+from triplake.storage import new_folder
 from triplake.streaming import arrivals, requests, trips
 
 

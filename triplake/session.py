@@ -9,8 +9,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Let Spark drop the checkpoints of interim results once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Let a task write the few periods that it holds side by side, instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python line behind every column takes longer than building the plans themselves.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

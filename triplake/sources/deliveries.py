@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from triplake import schemas, storage
 from triplake.functions import names
 from triplake.operators import cleaning, joins, layout
-from triplake.sources import schemas, storage
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triplake import schemas, storage
 from triplake.operators import cleaning, layout
-from triplake.sources import schemas, storage
-from triplake.sources.lake import Inventory
+from triplake.operators.requests import Inventory
 
 # The root that the paths in an export's queue messages start with, unless another one is given.
 DEFAULT_LAKE_ROOT = "s3a://lake.example/"

@@ -1,42 +1,17 @@
 """The lake: the archive of original files, the table of clean trips and the table of metrics."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from triplake import schemas, storage
 from triplake.functions import clock, names
 from triplake.functions.names import PERIOD
 from triplake.operators.layout import separate_types
-from triplake.sources import schemas, storage
+from triplake.operators.requests import Inventory
 from triplake.sources.table import PartitionedTable, PeriodTable
 
 
-@dataclass(frozen=True)
-class Inventory:
-    """What a lake holds, as far as answering requests goes.
-
-    ``archive`` has a row per original (``file_name``, ``size_bytes``, ``modified_at``), ``output``
-    a row per object of the metrics zone (``object_key``, ...), and ``metrics`` the stored rows.
-    """
-
-    archive: DataFrame
-    output: DataFrame
-    metrics: DataFrame
-
-    def after(self, earlier: "Inventory | None") -> "Inventory":
-        """This inventory laid over an earlier one, whose metrics count for other periods only."""
-        if earlier is None:
-            return self
-        older_metrics = earlier.metrics.join(self.metrics, list(PERIOD), "left_anti")
-        return Inventory(
-            archive=self.archive.unionByName(earlier.archive.select(*self.archive.columns)),
-            output=self.output.unionByName(earlier.output),
-            metrics=self.metrics.unionByName(older_metrics),
-        )
-
-
 class Lake:
     """The tables and zones under one root, which may be any Hadoop URI.
 

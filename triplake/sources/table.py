@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from triplake import storage
 from triplake.functions.names import PERIOD
-from triplake.sources import storage
+from triplake.schemas import quoted
 
 Partition = Mapping[str, Any] | Row
 
@@ -53,7 +54,7 @@ class PartitionedTable:
         return self._complete(scan).selectExpr(*map(quoted, schema.names))
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        storage.appending(self._writer(rows)).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` fall into, and leave all others alone."""
@@ -135,8 +136,3 @@ class Journal:
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(storage.literal(self.path))
-
-
-def quoted(name: str) -> str:
-    """A column name as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"

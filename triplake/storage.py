@@ -1,10 +1,11 @@
 """Paths on any Hadoop file system, and the folder that the cluster shares for interim results."""
 
 import re
+import secrets
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -51,6 +52,15 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a writer append its own rows and no others.
+
+    A job that is killed leaves its finished tasks' files in a temporary folder of the table, and the
+    next job would commit them with its own. An attempt number of its own gives it another folder.
+    """
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes every new file, however old its modification time is."""
     reader = spark.readStream.option("maxFileAge", "36500d")

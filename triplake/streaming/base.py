@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from triplake.sources import storage
+from triplake import storage
 from triplake.sources.table import Journal, ShuffledTable
 
 POLL_INTERVAL = "10 seconds"

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triplake import schemas
 from triplake.functions import clock
 from triplake.functions.names import PERIOD
 from triplake.operators.joins import join_lookup, measure
-from triplake.operators.requests import needs_processing, period_holdings
-from triplake.sources import schemas
-from triplake.sources.lake import Inventory
+from triplake.operators.requests import Inventory, needs_processing, period_holdings
 from triplake.streaming.base import MergingJob
 
 SESSION_GAP_SECONDS = 30 * clock.MINUTE

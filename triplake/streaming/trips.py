@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplake import storage
 from triplake.functions import clock
 from triplake.functions.names import PERIOD
 from triplake.jobs.summaries import distinct_trips_table
 from triplake.operators import cleaning, joins, metrics, quality
 from triplake.operators.quality import TRIP_IDENTITY
 from triplake.operators.trends import trips_and_revenue
-from triplake.sources import storage
 from triplake.sources.lake import Lake
 from triplake.sources.table import PartitionedTable
 from triplake.streaming.base import MergingJob, StreamingJob
