@@ -23,7 +23,7 @@ def test_a_month_is_asked_for_processed_and_served(spark, tmp_path, capsys):
 def test_an_announced_file_is_loaded(spark, tmp_path, lake):
     key = "raw/taxis/yellow_tripdata_2024-01.parquet"
     write_trip_file(tmp_path / "lake" / key, [trip()])
-    event = {"event_id": 1, "event_time": datetime(2026, 1, 1), "event_name": "ObjectCreated:Put", "object_key": key}
+    event = dict(event_id=1, event_time=datetime(2026, 1, 1), event_name="ObjectCreated:Put", object_key=key)
     write_table(tmp_path / "events/1.parquet", schemas.NOTIFICATIONS, [event])
 
     main(["announce", lake.root, str(tmp_path / "events"), "--drain", "--queue-format", "parquet"])
@@ -38,6 +38,13 @@ def test_a_refused_file_makes_the_load_fail_after_the_others_are_stored(spark, t
     assert lake.trips.read().count() == 1
 
 
+def test_a_report_covers_the_chosen_stored_trips(spark, tmp_path, lake):
+    files = [write_trip_file(tmp_path / f"yellow_{year}-01.parquet", [trip(f"{year}-01-15")]) for year in (2023, 2024)]
+    main(["load", lake.root, *files])
+    main(["report", lake.root, "duration_percentiles", "--where", "year = 2024", "--output", str(tmp_path / "out")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "year", "p50_minutes") == [(2024, 10.0)]
+
+
 def test_plans_are_listed_and_run(spark, tmp_path, data_root, capsys):
     main(["plans"])
     assert "monthly_growth" in capsys.readouterr().out

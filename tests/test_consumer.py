@@ -21,7 +21,8 @@ def queue(tmp_path) -> Path:
 @pytest.fixture
 def start(spark, lake, queue):
     """Makes a consumer that knows nothing but what is in the lake, as after a restart."""
-    return lambda **options: QueueConsumer(lake, FolderQueue(spark, str(queue), **options), ParquetFiles(spark))
+    source = ParquetFiles(spark)
+    return lambda **options: QueueConsumer(lake, FolderQueue(spark, str(queue), **options), source)
 
 
 def totals(lake) -> list[tuple]:
@@ -97,6 +98,30 @@ def test_a_file_replaces_its_own_rows_and_keeps_those_of_others(tmp_path, lake,
     write_message(queue / "5.json", write_trip_file(first, [trip(fare_amount=0.0)]))
     start().drain()
     assert totals(lake) == []
+    assert lake.inventory().output.isEmpty()
+
+
+def test_trips_that_another_program_stored_give_way_to_a_load(tmp_path, lake, queue, start):
+    partition = tmp_path / "lake/processed/taxis/taxi_type=yellow/year=2024/month=1"
+    write_trip_file(partition / "part-0.parquet", [trip(passenger_count=1)] * 5)
+    write_message(queue / "1.json", write_trip_file(tmp_path / "yellow_2024-01.parquet", [trip()] * 2))
+    start().drain()
+    assert totals(lake) == [(1, 2)]
+
+
+def test_a_failure_is_retried_once_and_a_success_never(tmp_path, lake, queue, start):
+    late = tmp_path / "yellow_2024-01.parquet"
+    write_message(queue / "1.json", str(late))
+    start().drain()
+    write_trip_file(late, [trip()])
+
+    for _ in range(2):
+        assert rows_of(start().retry_failed()) == [(str(late), "no such file")]
+    start().drain()
+
+    assert totals(lake) == [(1, 1)]
+    assert rows_of(start().ledger.read(), "outcome") == [("failed",), ("succeeded",)]
+    assert start().retry_failed().isEmpty()
 
 
 @pytest.mark.parametrize("stop_at", ["swap", "metrics", "ledger", "commit"])

@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import rows_of, trip, write_trip_file
+from tests.builders import frame, rows_of, trip, write_trip_file
 from triplake import storage
 from triplake.operators import joins, metrics
 from triplake.plans import all_plans, audits, dashboard, reports
-from triplake.sources.deliveries import ParquetFiles
+from triplake.sources.deliveries import LandingTables, ParquetFiles
 from triplake.sources.export import Export
 
 
@@ -41,14 +41,38 @@ def test_reports_stay_in_the_jvm_and_pair_no_rows(spark, data_root, capsys):
             assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", text), name
 
 
-def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, nothing_fits_broadcast, capsys):
-    rows = spark.range(0, 800, numPartitions=8).select(F.lit(1).alias("key"), "id")
-    lookup = spark.range(3).select(F.col("id").alias("key"), F.lit("found").alias("value"))
+def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, nothing_fits_broadcast):
+    rows = spark.range(0, 2400, numPartitions=24).select(
+        F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).cast("int").alias("key")
+    )
+    lookup = spark.range(2400).select(F.col("id").alias("key"), F.lit("found").alias("value"))
 
-    joined = joins.join_lookup(rows, lookup, ["key"])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = joins.join_lookup(rows, lookup, ["key"])
+        tasks = rows_of(joined.groupBy(F.spark_partition_id(), F.col("key") == 0, "value").count())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
 
-    assert rows_of(joined.groupBy("value").count()) == [("found", 800)]
-    assert re.search(r"hashpartitioning\([^\n]*_salt", physical_plan(joined, capsys))
+    assert sum(count for _, _, value, count in tasks if value == "found") == 2400
+    assert len([count for _, is_hot, _, count in tasks if is_hot]) > 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, nothing_fits_broadcast, how):
+    keys = [None] * 30 + ["hot"] * 30 + ["hot but unlisted"] * 30 + ["rare", "rare but unlisted"]
+    rows = frame(spark, "key string, id int", [{"key": key, "id": n} for n, key in enumerate(keys)])
+    lookup = frame(spark, "key string, value int", [{"key": key, "value": 1} for key in ("hot", "rare", None)])
+    salted = joins.join_lookup(rows.repartition(5), lookup, ["key"], how)
+    assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
+
+
+def test_a_job_for_one_file_lets_the_scan_skip_the_others(spark, data_root, capsys):
+    source = LandingTables(Export(spark, str(data_root / "sf0.001")).raw_trips())
+    jobs = frame(spark, "input_path string", [{"input_path": "raw/taxis/yellow_2024-01.parquet"}])
+    source.fetch(jobs).clean_trips().explain("formatted")
+    pushed = re.findall(r"PushedFilters: (.*)", capsys.readouterr().out)
+    assert len(pushed) == 3 and all("EqualTo(source_file,yellow_2024-01.parquet)" in line for line in pushed)
 
 
 def test_a_cluster_must_name_its_shared_folder():

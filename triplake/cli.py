@@ -1,4 +1,4 @@
-"""The command line: ``python -m triplake <command> ...``, or this package's ``__main__`` under spark-submit."""
+"""The command line: ``triplake <command> ...``, or the package's ``__main__.py`` under spark-submit."""
 
 import argparse
 import inspect
@@ -13,7 +13,8 @@ from triplake import schemas, storage
 from triplake.functions import names
 from triplake.functions.names import PERIOD
 from triplake.jobs import loading, repair, serving
-from triplake.operators import dashboard, metrics, requests
+from triplake.models import fares, segments
+from triplake.operators import dashboard, estimates, metrics, network, quality, requests, timeline, trends, zones
 from triplake.plans import all_plans
 from triplake.session import open_session
 from triplake.sources.deliveries import ParquetFiles
@@ -24,6 +25,35 @@ from triplake.streaming.base import StreamingJob
 from triplake.streaming.consumer import QueueConsumer
 from triplake.streaming.on_demand import serve_on_demand
 
+# The operators that need nothing but clean trips.
+REPORTS = {
+    operator.__name__: operator
+    for operator in (
+        metrics.monthly_metrics,
+        trends.monthly_growth,
+        trends.daily_trend,
+        trends.hour_weekday_profile,
+        trends.duration_percentiles,
+        trends.distance_band_fares,
+        trends.revenue_by_payment_type,
+        trends.longest_trips,
+        quality.pickup_gaps,
+        quality.distance_drift,
+        quality.fare_outliers,
+        timeline.peak_concurrent_trips,
+        timeline.next_pickup_wait,
+        timeline.shareable_trips,
+        zones.frequent_routes,
+        network.flow_rank,
+        network.travel_times,
+        network.catchments,
+        estimates.approx_quantiles,
+        estimates.stratified_sample,
+        fares.fit_tariffs,
+        segments.segment_trips,
+    )
+}
+
 
 def load(spark: SparkSession, args: Namespace) -> int:
     """Clean trip files and append their trips and monthly metrics to the lake."""
@@ -43,11 +73,17 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     _run_stream(_consumer(spark, args), args)
 
 
+def retry(spark: SparkSession, args: Namespace) -> None:
+    """Queue the files again whose latest job failed."""
+    _emit(_consumer(spark, args).retry_failed(), args)
+
+
 def announce(spark: SparkSession, args: Namespace) -> None:
     """Send a queue message for each storage notification of a new raw file."""
     lake = Lake(spark, args.lake)
     notifications = storage.parquet_stream(spark, args.notifications, schemas.NOTIFICATIONS)
-    _run_stream(ArrivalAnnouncer(notifications, _queue(lake, args), lake.root, lake.state_folder("announcer")), args)
+    folder = lake.state_folder("announcer")
+    _run_stream(ArrivalAnnouncer(notifications, _queue(lake, args), lake.root, folder), args)
 
 
 def ask(spark: SparkSession, args: Namespace) -> None:
@@ -84,11 +120,22 @@ def resume(spark: SparkSession, args: Namespace) -> None:
     _emit(repair.resume_stopped_loads(Lake(spark, args.lake)), args)
 
 
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Queue the months again that got an archived file after their metrics were written."""
+    lake = Lake(spark, args.lake)
+    _emit(repair.queue_stale_periods(lake, lake.list_archive(), _queue(lake, args)), args)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Leave only the newest row of each month in the metrics table."""
     _emit(repair.compact_metrics(Lake(spark, args.lake)), args)
 
 
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Report on the trips that the lake has stored."""
+    _emit(REPORTS[args.name](Lake(spark, args.lake).trips.read().where(args.where)), args)
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made plan over an export of the lake."""
     _emit(all_plans()[args.plan](spark, args.export), args)
@@ -155,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     add(load, lake, paths).add_argument("--quarantine", action="store_true", help="keep the rejected rows")
     add(reprocess, lake, paths, result)
     add(consume, lake, queue, stream)
+    add(retry, lake, queue, result)
     add(announce, lake, queue, stream).add_argument("notifications", help="folder of Parquet notifications")
     asking = add(ask, lake, queue)
     for name, kind in zip(PERIOD, (int, int, str)):
@@ -166,7 +214,11 @@ def _parser() -> argparse.ArgumentParser:
     filling.add_argument("--first-year", type=int, default=requests.SELECTABLE_YEARS[0])
     filling.add_argument("--last-year", type=int, default=requests.SELECTABLE_YEARS[-1])
     add(resume, lake, result)
+    add(refresh, lake, queue, result)
     add(compact, lake, result)
+    reporting = add(report, lake, result)
+    reporting.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    reporting.add_argument("--where", default="true", help="a SQL condition on the trips, such as year = 2024")
     running = add(run, result)
     running.add_argument("plan", choices=all_plans(), metavar="plan", help="one of those that `plans` lists")
     running.add_argument("export", help="folder of exported tables")

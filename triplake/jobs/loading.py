@@ -109,14 +109,26 @@ def _store(lake: Lake, intake: Intake, journal: Journal | None, label: str) -> D
     trips = intake.clean_trips()
     if journal and journal.holds(label):
         trips = layout.union_layouts([journal.read(), trips])
-    elif journal and (stored := lake.trips.present(periods)):
-        # Rows of unknown origin are replaced, as they may stem from the very same files.
-        earlier = lake.trips.read(stored).where(F.col("source_file").isNotNull())
-        others = joins.join_lookup(earlier, intake.files, ["source_file"], "left_anti")
+    elif journal and (others := _trips_of_other_files(lake, periods, intake.files)) is not None:
         trips = layout.union_layouts([journal.record(label, others), trips])
     return replace_periods(lake, trips, periods)
 
 
+def _trips_of_other_files(lake: Lake, periods: Sequence[Row], files: DataFrame) -> DataFrame | None:
+    """The stored trips of ``periods`` that did not come from ``files``, if there are any.
+
+    Most periods have one file, so only the names are read at first. Rows of unknown origin do not
+    count, as they may stem from the very same files.
+    """
+    if not (stored := lake.trips.present(periods)):
+        return None
+    origins = lake.trips.read(stored).select(*PERIOD, "source_file").dropna().distinct()
+    others = storage.checkpoint(origins.join(files, "source_file", "left_anti"))
+    if not (shared := others.select(*PERIOD).distinct().collect()):
+        return None
+    return joins.join_lookup(lake.trips.read(shared), others.select("source_file"), ["source_file"], "left_semi")
+
+
 def _outcomes(jobs: DataFrame, intake: Intake, per_file: DataFrame) -> DataFrame:
     named = jobs.join(intake.refused, "input_path", "left").withColumn(
         "source_file", names.base_name(F.col("input_path"))

@@ -15,9 +15,9 @@ from triplake.schemas import quoted
 
 BROADCAST_LIMIT_SETTING = "spark.triplake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 32
 
 _ROW_OVERHEAD_BYTES = 24
+_MOST_LISTED_VALUES = 500
 
 
 @dataclass(frozen=True)
@@ -49,17 +49,46 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` without sending all rows of a key to one task.
 
-    A lookup that is too large to broadcast is copied `SALTS` times, and each input partition of
-    ``rows`` meets one copy. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    If the lookup is too large to broadcast, the keys of ``rows`` are counted first. Each hot one is
+    then spread over as many tasks as its share calls for, and only its lookup row is copied.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
     if lookup.fits_broadcast:
         return rows.join(lookup.hinted(), list(on), how)
+
+    # Equal keys must have equal hashes on both sides, even if their types differ.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    hot = F.broadcast(_hot_keys(rows, key))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key == F.col("_hot"), "left").withColumn("_salt", salt).drop(*hot.columns)
+
     # Unlike a random number, the partition is the same when a lost task is run again, and unlike a
     # hash of the row it also splits exact copies.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    spread = with_salt(rows, F.spark_partition_id() % salts)
+    copies = with_salt(lookup.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
+    """The keys with more than one task's share of the rows, of which there are fewer than tasks."""
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    counts = storage.checkpoint(rows.groupBy(key.alias("_hot")).count())
+    salts = F.ceil(F.col("count") * tasks / counts.select(F.sum("count")).scalar()).cast("int")
+    return storage.checkpoint(counts.select("_hot", salts.alias("_salts")).where(F.col("_salts") > 1))
+
+
+def narrow(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """Prepare ``rows`` for a join with ``others``, by dropping rows that cannot match if that is cheap.
+
+    A few values are spelled out in a filter, which unlike a join lets a Parquet scan skip the row
+    groups that hold none of them.
+    """
+    values = [value for (value,) in others.select(column).take(_MOST_LISTED_VALUES + 1)]
+    return rows.where(F.col(column).isin(values)) if len(values) <= _MOST_LISTED_VALUES else rows
 
 
 def flag_possible_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions import names
+from triplake.functions import clock, names
 from triplake.operators import cleaning
 
 MESSAGE_SUFFIX = ".json"
@@ -16,6 +16,16 @@ _EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def job(kind: str, input_path: Column, occasion: Column) -> list[Column]:
+    """The columns that a queue needs to send a job, which it then does once per path and occasion."""
+    identity = F.sha1(F.concat_ws("@", input_path, occasion.cast("string")))
+    return [
+        names.under(f"{kind}-", identity).alias("message_id"),
+        input_path.alias("input_path"),
+        clock.in_utc(F.current_timestamp()).alias("enqueued_at"),
+    ]
+
+
 def route_messages(messages: DataFrame) -> DataFrame:
     """Add each message's ``route``, and its ``input_path`` if that is `RUNNABLE`.
 

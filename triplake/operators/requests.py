@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from triplake.functions import clock, names
 from triplake.functions.names import PERIOD
 from triplake.operators.joins import join_lookup
+from triplake.operators.messages import job
 from triplake.operators.metrics import MEASURES, current_metrics
 
 # The years that the dashboard offers.
@@ -179,13 +180,8 @@ def archive_jobs(periods: DataFrame, lake_root: str) -> DataFrame:
 
     The message id stands for one delivery of one file, so a queue takes each delivery only once.
     """
-    name = names.standard_file_name()
-    delivery = F.sha1(F.concat_ws("@", name, F.col("archived_at").cast("string")))
-    return periods.where(needs_processing()).select(
-        names.under("archive-", delivery).alias("message_id"),
-        names.under(lake_root + names.ARCHIVE_PREFIX, name).alias("input_path"),
-        clock.in_utc(F.current_timestamp()).alias("enqueued_at"),
-    )
+    original = names.under(lake_root + names.ARCHIVE_PREFIX, names.standard_file_name())
+    return periods.where(needs_processing()).select(*job("archive", original, F.col("archived_at")))
 
 
 def request_grid(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from triplake.functions import names
 from triplake.functions.names import PERIOD
 from triplake.jobs import loading, repair, serving, summaries
-from triplake.operators import listings, quality, requests
+from triplake.operators import listings, metrics, quality, requests
 from triplake.operators.metrics import MEASURES
 from triplake.sources.deliveries import Intake, LandingTables, ParquetFiles
 from triplake.sources.export import Export
@@ -103,7 +103,18 @@ def resume_stopped_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the months that have trip files but no metrics, and return their measures."""
     export = Export(spark, folder)
     unfinished = listings.half_loaded_periods(export.read("processed_files"), export.read("stored_metrics"))
-    return repair.finish_periods(_new_lake(spark), unfinished, _intake(export))
+    return repair.finish_periods(_new_lake(spark), unfinished, export.raw_trips())
+
+
+def refresh_stale_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload the months that got a file after their metrics were written, and show what they hold now."""
+    export = Export(spark, folder)
+    lake, archive = _restored_lake(export), export.read("archive_files")
+    queue = TableQueue(spark, lake.root + names.QUEUE_PREFIX)
+    stale = repair.queue_stale_periods(lake, archive, queue)
+    QueueConsumer(lake, queue, LandingTables(export.raw_trips(), catalog=archive)).drain()
+    refreshed = stale.join(metrics.current_metrics(lake.metrics.read()), list(PERIOD), "left")
+    return refreshed.select(*PERIOD, "newest_file", *MEASURES)
 
 
 def compact_stored_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,6 +130,15 @@ archive_checks AS (
   ] IF name IS NOT NULL] AS missing_columns
   FROM archive_columns
 ),
+archive_periods AS (
+  SELECT file_name, modified_at,
+    TRY_CAST(regexp_extract(file_name, '([0-9]{4})-([0-9]{2})', 1) AS INTEGER) AS year,
+    TRY_CAST(regexp_extract(file_name, '([0-9]{4})-([0-9]{2})', 2) AS INTEGER) AS month,
+    CASE WHEN contains(lower(file_name), 'yellow') THEN 'yellow'
+         WHEN contains(lower(file_name), 'green') THEN 'green'
+         ELSE 'unknown' END AS taxi_type
+  FROM archive_files
+),
 trip_files AS (
   SELECT size_bytes, part.t AS taxi_type, TRY_CAST(part.y AS INTEGER) AS year,
     TRY_CAST(part.m AS INTEGER) AS month, part.name

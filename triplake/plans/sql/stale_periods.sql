@@ -1,14 +1,5 @@
-WITH files AS (
-  SELECT file_name, modified_at,
-    TRY_CAST(regexp_extract(file_name, '([0-9]{4})-([0-9]{2})', 1) AS INTEGER) AS year,
-    TRY_CAST(regexp_extract(file_name, '([0-9]{4})-([0-9]{2})', 2) AS INTEGER) AS month,
-    CASE WHEN contains(lower(file_name), 'yellow') THEN 'yellow'
-         WHEN contains(lower(file_name), 'green') THEN 'green'
-         ELSE 'unknown' END AS taxi_type
-  FROM archive_files
-)
 SELECT year, month, taxi_type, written_at AS last_written_at, count(*) AS newer_files,
   first(file_name ORDER BY modified_at DESC, file_name DESC) AS newest_file,
   max(modified_at) AS newest_modified_at
-FROM newest_metrics JOIN files USING (year, month, taxi_type)
+FROM newest_metrics JOIN archive_periods USING (year, month, taxi_type)
 WHERE modified_at > written_at GROUP BY ALL

@@ -173,9 +173,10 @@ class LandingTables:
             error = error.when(F.col("listed").isNull(), NO_SUCH_FILE).otherwise(F.col("column_error"))
         checked = named.withColumn("error", error)
         accepted = F.col("error").isNull()
+        files = storage.checkpoint(checked.where(accepted).select(name).distinct())
         return Intake(
-            files=storage.checkpoint(checked.where(accepted).select(name).distinct()),
-            rows=self.trips,
+            files=files,
+            rows=joins.narrow(self.trips, files, "source_file"),
             refused=checked.where(~accepted).select("input_path", "error"),
         )
 

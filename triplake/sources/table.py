@@ -64,8 +64,9 @@ class PartitionedTable:
     def clear(self, partitions: Iterable[Partition]) -> None:
         """Overwrite partitions with no rows, which `replace` cannot do."""
         for partition in self.present(partitions):
-            nothing = storage.no_rows(self.spark, self.schema).drop(*self.partition_by)
-            nothing.write.mode("overwrite").parquet(self._folder(partition))
+            # A partitioned write of no rows makes no file, so the folder does not look filled.
+            nothing = storage.no_rows(self.spark, self.schema).write.partitionBy(*self.partition_by)
+            nothing.option("partitionOverwriteMode", "static").parquet(self._folder(partition), "overwrite")
 
     def _complete(self, scan: DataFrame) -> DataFrame:
         """Hook for filling in what older files lack."""
