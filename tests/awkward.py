@@ -92,7 +92,9 @@ def _trips(draw, prefix: str, count: int, copies: int = 0, whole_passengers: boo
             dropoff: _mostly(draw, (start + timedelta(seconds=seconds),), (None,)),
             "pu_location_id": draw.choice(_ZONES),
             "do_location_id": draw.choice(_ZONES),
-            "trip_distance": _mostly(draw, (0.5, 1, 2, 4.99, 20, 25, 99.99), (0, -0.0, -1, 100, 200, NAN, None)),
+            "trip_distance": _mostly(
+                draw, (0.5, 1, 2, 4.99, 20, 25, 99.99), (0, -0.0, -1, 100, 200, NAN, None)
+            ),
             "fare_amount": _mostly(draw, (10, 10, 10, 2.5, 2.4, 40, 41), (0, -10, None, *wild)),
             "total_amount": _mostly(draw, (12.5, 0.1, 70.3), (0, -12.5, None, *wild)),
             "passenger_count": draw.choice((0, 1, 2, None) if whole_passengers else (0, 1, 1.5, NAN, None)),
@@ -131,7 +133,10 @@ def _archive(draw: random.Random) -> list[dict]:
 
     def columns():
         names = [name for name in usual if draw.random() > 0.05] + draw.sample(optional, 3)
-        return [{"column_name": name, "column_type": draw.choice(("double", "double", "int", None))} for name in names]
+        return [
+            {"column_name": name, "column_type": draw.choice(("double", "double", "int", None))}
+            for name in names
+        ]
 
     return [
         {
@@ -191,7 +196,9 @@ def _processed(draw: random.Random) -> list[dict]:
         + draw.choice(names).format(number)
         for number in range(300)
     ]
-    return _listing(draw, [*keys, "processed/job.json", "processed/taxis/taxi_type=green/year=2024/month=01/a.parquet"])
+    return _listing(
+        draw, [*keys, "processed/job.json", "processed/taxis/taxi_type=green/year=2024/month=01/a.parquet"]
+    )
 
 
 def _requests(draw: random.Random) -> list[dict]:
@@ -199,7 +206,11 @@ def _requests(draw: random.Random) -> list[dict]:
     return [
         _period(draw)
         | _mostly(draw, ({},), odd)
-        | {"request_id": number, "requested_at": _time(draw), "viewer_id": draw.choice((7, 7, 7, 1, 2, 3, 4, 5, None))}
+        | {
+            "request_id": number,
+            "requested_at": _time(draw),
+            "viewer_id": draw.choice((7, 7, 7, 1, 2, 3, 4, 5, None)),
+        }
         for number in range(600)
     ]
 

@@ -12,9 +12,38 @@ JANUARY = "yellow_tripdata_2024-01.parquet"
 # Rows on the edges of the rules, each with the rule that rejects it.
 EDGE_ROWS = [
     (None, trip("2024-01-15 08:00:00", 630)),
-    (None, trip("2024-01-31 23:59:59", passenger_count=None, trip_distance=99.99, fare_amount=200, total_amount=250)),
-    (None, trip("2024-01-01 00:00:00", 172_800, passenger_count=0, trip_distance=0.01, fare_amount=3, total_amount=1)),
-    (None, trip("2024-01-10 10:00:00.9", 0.2, passenger_count=NAN, trip_distance=1.5, fare_amount=7, total_amount=8.5)),
+    (
+        None,
+        trip(
+            "2024-01-31 23:59:59",
+            passenger_count=None,
+            trip_distance=99.99,
+            fare_amount=200,
+            total_amount=250,
+        ),
+    ),
+    (
+        None,
+        trip(
+            "2024-01-01 00:00:00",
+            172_800,
+            passenger_count=0,
+            trip_distance=0.01,
+            fare_amount=3,
+            total_amount=1,
+        ),
+    ),
+    (
+        None,
+        trip(
+            "2024-01-10 10:00:00.9",
+            0.2,
+            passenger_count=NAN,
+            trip_distance=1.5,
+            fare_amount=7,
+            total_amount=8.5,
+        ),
+    ),
     ("duration", trip("2024-01-10 10:00:00.1", 0.8)),
     ("duration", trip(seconds=-300)),
     ("duration", trip(dropoff_datetime=None)),

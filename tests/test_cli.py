@@ -39,10 +39,14 @@ def test_a_refused_file_makes_the_load_fail_after_the_others_are_stored(spark, t
 
 
 def test_a_report_covers_the_chosen_stored_trips(spark, tmp_path, lake):
-    files = [write_trip_file(tmp_path / f"yellow_{year}-01.parquet", [trip(f"{year}-01-15")]) for year in (2023, 2024)]
+    files = [
+        write_trip_file(tmp_path / f"yellow_{year}-01.parquet", [trip(f"{year}-01-15")])
+        for year in (2023, 2024)
+    ]
     main(["load", lake.root, *files])
-    main(["report", lake.root, "duration_percentiles", "--where", "year = 2024", "--output", str(tmp_path / "out")])
-    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "year", "p50_minutes") == [(2024, 10.0)]
+    output = str(tmp_path / "out")
+    main(["report", lake.root, "duration_percentiles", "--where", "year = 2024", "--output", output])
+    assert rows_of(spark.read.parquet(output), "year", "p50_minutes") == [(2024, 10.0)]
 
 
 def test_plans_are_listed_and_run(spark, tmp_path, data_root, capsys):

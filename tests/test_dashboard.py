@@ -39,7 +39,9 @@ def expected_payload(answer: dict, keys: dict) -> dict | None:
         return period | measures if answer["has_metrics"] else None
     if answer["status"] == "processing_triggered":
         message = "The file was handed over for processing."
-        return {"success": True, "message": message, "source": keys["archive_key"], "destination": keys["raw_key"]}
+        return {
+            "success": True, "message": message, "source": keys["archive_key"], "destination": keys["raw_key"]
+        }
     searched = {name: keys[name] for name in ("file_name", "archive_key", "raw_key", "output_prefix")}
     return period | searched | {"archive_exists": False, "output_exists": False}
 

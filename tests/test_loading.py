@@ -1,8 +1,6 @@
 """The batch job, from real files to a lake."""
 
 import shutil
-from pathlib import Path
-
 import pyarrow.parquet as pq
 
 from tests.builders import rows_of, trip, write_trip_file
@@ -14,13 +12,21 @@ from triplake.sources.lake import Lake
 def test_files_of_differing_layouts_read_back_with_one_schema(spark, tmp_path, lake):
     paths = [
         write_trip_file(tmp_path / "yellow_tripdata_2024-01.parquet", [trip(Airport_fee=1.75, surge=2)]),
-        write_trip_file(tmp_path / "yellow_tripdata_2024-02.parquet", [trip("2024-02-01", airport_fee=1, surge=1.5)]),
-        write_trip_file(tmp_path / "green_tripdata_2024-01.parquet", [trip(passenger_count=3, trip_type=2)], "lpep"),
-        write_trip_file(tmp_path / "shuttle_2024-01.parquet", [trip(year="own")], without=("passenger_count",)),
+        write_trip_file(
+            tmp_path / "yellow_tripdata_2024-02.parquet", [trip("2024-02-01", airport_fee=1, surge=1.5)]
+        ),
+        write_trip_file(
+            tmp_path / "green_tripdata_2024-01.parquet", [trip(passenger_count=3, trip_type=2)], "lpep"
+        ),
+        write_trip_file(
+            tmp_path / "shuttle_2024-01.parquet", [trip(year="own")], without=("passenger_count",)
+        ),
     ]
     assert loading.process_trips(spark, paths, lake.root) == {}
 
-    columns = (*PERIOD, "passenger_count", "airport_fee", "trip_type", "surge", "surge_double", "year_delivered")
+    columns = (
+        *PERIOD, "passenger_count", "airport_fee", "trip_type", "surge", "surge_double", "year_delivered"
+    )
     expected = [
         (2024, 1, "green", 3.0, None, 2, None, None, None),
         (2024, 1, "unknown", 1.0, None, None, None, None, "own"),
@@ -35,7 +41,9 @@ def test_files_of_differing_layouts_read_back_with_one_schema(spark, tmp_path, l
 
 def test_a_column_that_changes_type_between_runs_loses_nothing(spark, tmp_path, lake):
     for month, value in (("01", 7), ("02", "seven"), ("03", 8)):
-        path = write_trip_file(tmp_path / f"yellow_2024-{month}.parquet", [trip(f"2024-{month}-05", code=value)])
+        path = write_trip_file(
+            tmp_path / f"yellow_2024-{month}.parquet", [trip(f"2024-{month}-05", code=value)]
+        )
         loading.process_trips(spark, [path], lake.root)
     stored = rows_of(lake.trips.read(), "month", "code", "code_string")
     assert stored == [(1, 7, None), (2, None, "seven"), (3, 8, None)]
@@ -66,14 +74,21 @@ def test_nothing_is_stored_if_no_trip_is_clean(spark, tmp_path, lake):
 
 
 def test_a_file_is_known_by_the_last_piece_of_its_path(spark, tmp_path, lake):
-    names = ["línea ñ+%20 2024-01.parquet", "green[1]{a}*_2024-01.parquet", "a_2024-01.parquet", "b_2024-01.parquet"]
+    names = [
+        "línea ñ+%20 2024-01.parquet",
+        "green[1]{a}*_2024-01.parquet",
+        "a_2024-01.parquet",
+        "b_2024-01.parquet",
+    ]
     paths = [write_trip_file(tmp_path / "yellow 2020-05" / name, [trip()]) for name in names]
-    folder = Path(write_trip_file(tmp_path / "yellow_2024-01.parquet" / "part-00001-26.parquet", [trip()])).parent
+    folder = tmp_path / "yellow_2024-01.parquet"
+    write_trip_file(folder / "part-00001-26.parquet", [trip()])
 
     loading.process_trips(spark, [*paths, str(folder)], lake.root)
 
     assert {row.source_file for row in lake.trips.read().collect()} == {*names, folder.name}
-    assert rows_of(lake.metrics.read(), "taxi_type", "total_trips") == [("green", 1), ("unknown", 3), ("yellow", 1)]
+    stored = rows_of(lake.metrics.read(), "taxi_type", "total_trips")
+    assert stored == [("green", 1), ("unknown", 3), ("yellow", 1)]
 
 
 def test_loading_again_appends_and_the_newest_metrics_count(spark, tmp_path, lake):

@@ -27,11 +27,15 @@ BODIES = [
 TEXT = st.text(st.characters(exclude_categories=["Cs"]), max_size=5)
 VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | TEXT,
-    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.just("input_path") | TEXT, inner, max_size=2),
+    lambda inner: (
+        st.lists(inner, max_size=2) | st.dictionaries(st.just("input_path") | TEXT, inner, max_size=2)
+    ),
     max_leaves=4,
 )
 DOCUMENTS = (st.fixed_dictionaries({"input_path": VALUES}) | VALUES).map(json.dumps)
-CUT_OR_EXTENDED = st.builds(lambda text, cut, tail: text[: len(text) - cut] + tail, DOCUMENTS, st.integers(0, 2), TEXT)
+CUT_OR_EXTENDED = st.builds(
+    lambda text, cut, tail: text[: len(text) - cut] + tail, DOCUMENTS, st.integers(0, 2), TEXT
+)
 
 
 def by_the_book(body: str) -> tuple[str, str | None]:

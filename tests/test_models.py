@@ -49,13 +49,22 @@ def test_durations_of_later_trips_are_predicted_twice_as_well_as_by_the_median(s
 
 
 def test_a_saved_duration_model_scores_odd_trips_like_the_fitted_one(spark, tmp_path):
-    training = [trip(seconds=240 * miles, trip_distance=miles, pu_location_id=miles % 3) for miles in range(1, 40)]
+    training = [
+        trip(seconds=240 * miles, trip_distance=miles, pu_location_id=miles % 3) for miles in range(1, 40)
+    ]
     fitted = DurationModel.fit(clean_frame(spark, training))
     fitted.save(str(tmp_path / "model"))
-    odd = [trip(trip_distance=1e-300, pu_location_id=None), trip("2030-06-01", trip_distance=99.99, pu_location_id=999)]
-    new = clean_frame(spark, [*odd, trip(trip_distance=10, seconds=1), trip(trip_distance=10, fare_amount=NAN)])
+    odd = [
+        trip(trip_distance=1e-300, pu_location_id=None),
+        trip("2030-06-01", trip_distance=99.99, pu_location_id=999),
+    ]
+    new = clean_frame(
+        spark, [*odd, trip(trip_distance=10, seconds=1), trip(trip_distance=10, fare_amount=NAN)]
+    )
 
-    minutes = [row.predicted_minutes for row in DurationModel.load(str(tmp_path / "model")).predict(new).collect()]
+    minutes = [
+        row.predicted_minutes for row in DurationModel.load(str(tmp_path / "model")).predict(new).collect()
+    ]
 
     assert minutes == [row.predicted_minutes for row in fitted.predict(new).collect()]
     assert all(0 < value < INF for value in minutes)
@@ -71,10 +80,14 @@ def test_tipped_trips_get_the_higher_probability(spark, export):
     assert scored.tip_probability.mean() == pytest.approx(scored.tipped.mean(), abs=0.03)
 
 
-@pytest.mark.parametrize("seen_tips, bounds", [((), (0.5, 0.5)), ((2.0, 3.0), (0.5, 1)), ((0.0, 2.0), (0.4, 0.6))])
+@pytest.mark.parametrize(
+    "seen_tips, bounds", [((), (0.5, 0.5)), ((2.0, 3.0), (0.5, 1)), ((0.0, 2.0), (0.4, 0.6))]
+)
 def test_tipping_copes_with_little_to_learn_from(spark, seen_tips, bounds):
     def cards(tips, **values):
-        return tipping.card_trips(clean_frame(spark, [trip(payment_type=1, tip_amount=tip, **values) for tip in tips]))
+        return tipping.card_trips(
+            clean_frame(spark, [trip(payment_type=1, tip_amount=tip, **values) for tip in tips])
+        )
 
     model = tipping.TippingModel.fit(cards(seen_tips), frame(spark, SCHEMAS["taxi_zones"], []))
     scored = model.predict(cards((0.0, 5.0, NAN, None), pu_location_id=None)).collect()
@@ -89,17 +102,25 @@ def test_the_forecast_beats_repeating_the_last_week(spark, export, start):
     result = demand.forecast_pickups(daily, start, 28).toPandas()
 
     assert len(result) == 28 * counts.index.get_level_values(0).nunique()
-    assert list(result.actual_trips) == [counts.get(key, 0) for key in zip(result.borough, result.pickup_date)]
+    assert list(result.actual_trips) == [
+        counts.get(key, 0) for key in zip(result.borough, result.pickup_date)
+    ]
     last_week = [start + timedelta((day - start).days % 7 - 7) for day in result.pickup_date]
     repeated = pd.Series([counts.get(key, 0) for key in zip(result.borough, last_week)])
-    assert ((result.forecast_trips - result.actual_trips) ** 2).mean() < ((repeated - result.actual_trips) ** 2).mean()
+    error = ((result.forecast_trips - result.actual_trips) ** 2).mean()
+    assert error < ((repeated - result.actual_trips) ** 2).mean()
 
 
 def test_the_forecast_looks_past_missing_months_and_not_ahead(spark):
     start = date(2025, 12, 1)
     days = [start + timedelta(offset) for offset in range(-182, 31)]
     rows = [
-        {"borough": "North", "taxi_type": service, "pickup_date": day, "trips": trips if day < start else 9999}
+        {
+            "borough": "North",
+            "taxi_type": service,
+            "pickup_date": day,
+            "trips": trips if day < start else 9999,
+        }
         for service, trips in (("yellow", 100), ("green", 20))
         for day in days
         if (service, day.month) != ("yellow", 11)
@@ -133,7 +154,12 @@ def test_segments_are_a_k_means_solution(export):
 
 @pytest.mark.parametrize(
     "distances, count",
-    [([2.5] * 3, 1), ([0.1] * 7 + [3.0, 50.0], 3), ([2.5 + step / 1000 for step in range(9)], 5), ([1e-300, 1e-200], 2)],
+    [
+        ([2.5] * 3, 1),
+        ([0.1] * 7 + [3.0, 50.0], 3),
+        ([2.5 + step / 1000 for step in range(9)], 5),
+        ([1e-300, 1e-200], 2),
+    ],
 )
 def test_segments_of_few_or_close_points(spark, distances, count):
     trips = clean_frame(spark, [trip(trip_distance=distance) for distance in distances])
@@ -147,7 +173,9 @@ def test_planted_oddities_score_highest_and_for_the_right_reason(spark):
         miles = (1 + 2 * abs(start - end)) * draw.lognormvariate(0, 0.1)
         seconds = 240 * miles * draw.lognormvariate(0, 0.15)
         fare = 3 + 2.5 * miles
-        return trip(seconds=seconds, trip_distance=miles, fare_amount=fare, pu_location_id=start, do_location_id=end) | values
+        return trip(
+            seconds=seconds, trip_distance=miles, fare_amount=fare, pu_location_id=start, do_location_id=end
+        ) | values
 
     rows = [ordinary(draw.randint(1, 4), draw.randint(1, 4)) for _ in range(6000)]
     rows += [ordinary(1, 2, pu_location_id=None) for _ in range(5)]
@@ -165,6 +193,7 @@ def test_planted_oddities_score_highest_and_for_the_right_reason(spark):
 
     ranked = scored.orderBy(F.desc("anomaly_score")).collect()
     assert len(ranked) == len(rows) and all(0 <= row.anomaly_score < INF for row in ranked)
-    assert {row.trip_ref: row.main_reason for row in ranked[:4]} == {ref: why for ref, (why, _) in planted.items()}
+    reasons = {row.trip_ref: row.main_reason for row in ranked[:4]}
+    assert reasons == {ref: why for ref, (why, _) in planted.items()}
     assert rows_of(scored.where("trip_ref = 5"), "main_reason") == [("route",)]
     assert 5 in [row.trip_ref for row in ranked[: len(rows) // 100]]

@@ -62,7 +62,9 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, nothing_fits_
 def test_a_salted_join_equals_a_plain_one(spark, nothing_fits_broadcast, how):
     keys = [None] * 30 + ["hot"] * 30 + ["hot but unlisted"] * 30 + ["rare", "rare but unlisted"]
     rows = frame(spark, "key string, id int", [{"key": key, "id": n} for n, key in enumerate(keys)])
-    lookup = frame(spark, "key string, value int", [{"key": key, "value": 1} for key in ("hot", "rare", None)])
+    lookup = frame(
+        spark, "key string, value int", [{"key": key, "value": 1} for key in ("hot", "rare", None)]
+    )
     salted = joins.join_lookup(rows.repartition(5), lookup, ["key"], how)
     assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
 

@@ -24,8 +24,12 @@ JOBS = {
     ),
     "stream_hourly_zone_demand": lambda export, work: trips.HourlyZoneDemand(export.raw_trip_stream(), work),
     "stream_distinct_trips": lambda export, work: trips.DistinctTrips(export.raw_trip_stream(), work),
-    "stream_file_quality_alerts": lambda export, work: trips.FileQualityAlerts(export.raw_trip_stream(), work),
-    "stream_request_sessions": lambda export, work: requests.RequestSessions(export.stream("stat_requests"), work),
+    "stream_file_quality_alerts": lambda export, work: trips.FileQualityAlerts(
+        export.raw_trip_stream(), work
+    ),
+    "stream_request_sessions": lambda export, work: requests.RequestSessions(
+        export.stream("stat_requests"), work
+    ),
     "stream_collapse_triggers": lambda export, work: requests.CollapsedTriggers(
         export.stream("stat_requests"), export.inventory(), work
     ),
@@ -39,7 +43,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_that_are_each_written_twice_give_the_batch_result(spark, tmp_path, monkeypatch, name):
+def test_shuffled_batches_that_are_each_written_twice_give_the_batch_result(
+    spark, tmp_path, monkeypatch, name
+):
     tables, parts = awkward_tables(seed=1), 3
     for table, rows in tables.items():
         random.Random(2).shuffle(rows)
@@ -51,7 +57,9 @@ def test_shuffled_batches_that_are_each_written_twice_give_the_batch_result(spar
 
     for part in range(parts):
         for table in STREAMED:
-            write_table(tmp_path / f"{table}.parquet/{part}.parquet", SCHEMAS[table], tables[table][part::parts])
+            write_table(
+                tmp_path / f"{table}.parquet/{part}.parquet", SCHEMAS[table], tables[table][part::parts]
+            )
         job = restarted()
         stop_once(monkeypatch, job, "write_batch", after=True)
         with pytest.raises(StreamingQueryException):
@@ -127,7 +135,9 @@ def test_an_alert_is_withdrawn_when_the_file_recovers(spark, tmp_path):
 def test_announcements_become_one_message_file_per_event(spark, tmp_path):
     feed = Feed(spark, tmp_path / "in", schemas.NOTIFICATIONS)
     queue = FolderQueue(spark, str(tmp_path / "queue"))
-    created = {"event_time": datetime(2026, 1, 1), "event_name": "ObjectCreated:Put", "object_key": "raw/taxis/a"}
+    created = {
+        "event_time": datetime(2026, 1, 1), "event_name": "ObjectCreated:Put", "object_key": "raw/taxis/a"
+    }
     for ids in ((1, 1, 2), (2, 3)):
         feed.add(*(created | {"event_id": event_id} for event_id in ids))
         arrivals.ArrivalAnnouncer(feed.stream(), queue, "s3a://made-up/", str(tmp_path / "work")).drain()

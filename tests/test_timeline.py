@@ -61,7 +61,9 @@ def test_partners_share_a_route_and_start_within_five_minutes(trips, rides):
     expected = []
     for zone in {ride[2] for ride in rides}:
         own = list(enumerate(ride for ride in rides if ride[2] == zone))
-        pairs = [(i, j) for (i, a), (j, b) in combinations(own, 2) if a[3] == b[3] and abs(a[0] - b[0]) <= 300]
+        pairs = [
+            (i, j) for (i, a), (j, b) in combinations(own, 2) if a[3] == b[3] and abs(a[0] - b[0]) <= 300
+        ]
         expected.append((zone, len(own), len({i for pair in pairs for i in pair}), len(pairs)))
     assert_same_rows(timeline.shareable_trips(trips).collect(), expected)
 

@@ -13,8 +13,8 @@ from triplake import schemas, storage
 from triplake.functions import names
 from triplake.functions.names import PERIOD
 from triplake.jobs import loading, repair, serving
-from triplake.models import fares, segments
-from triplake.operators import dashboard, estimates, metrics, network, quality, requests, timeline, trends, zones
+from triplake.jobs.reporting import REPORTS, report_on_lake
+from triplake.operators import dashboard, metrics, requests
 from triplake.plans import all_plans
 from triplake.session import open_session
 from triplake.sources.deliveries import ParquetFiles
@@ -25,35 +25,6 @@ from triplake.streaming.base import StreamingJob
 from triplake.streaming.consumer import QueueConsumer
 from triplake.streaming.on_demand import serve_on_demand
 
-# The operators that need nothing but clean trips.
-REPORTS = {
-    operator.__name__: operator
-    for operator in (
-        metrics.monthly_metrics,
-        trends.monthly_growth,
-        trends.daily_trend,
-        trends.hour_weekday_profile,
-        trends.duration_percentiles,
-        trends.distance_band_fares,
-        trends.revenue_by_payment_type,
-        trends.longest_trips,
-        quality.pickup_gaps,
-        quality.distance_drift,
-        quality.fare_outliers,
-        timeline.peak_concurrent_trips,
-        timeline.next_pickup_wait,
-        timeline.shareable_trips,
-        zones.frequent_routes,
-        network.flow_rank,
-        network.travel_times,
-        network.catchments,
-        estimates.approx_quantiles,
-        estimates.stratified_sample,
-        fares.fit_tariffs,
-        segments.segment_trips,
-    )
-}
-
 
 def load(spark: SparkSession, args: Namespace) -> int:
     """Clean trip files and append their trips and monthly metrics to the lake."""
@@ -133,7 +104,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Report on the trips that the lake has stored."""
-    _emit(REPORTS[args.name](Lake(spark, args.lake).trips.read().where(args.where)), args)
+    _emit(report_on_lake(Lake(spark, args.lake), args.name, args.where), args)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -218,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     add(compact, lake, result)
     reporting = add(report, lake, result)
     reporting.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
-    reporting.add_argument("--where", default="true", help="a SQL condition on the trips, such as year = 2024")
+    reporting.add_argument("--where", default="true", help="a SQL condition on the trips: year = 2024")
     running = add(run, result)
     running.add_argument("plan", choices=all_plans(), metavar="plan", help="one of those that `plans` lists")
     running.add_argument("export", help="folder of exported tables")

@@ -1 +1 @@
-"""Batch jobs that change a lake: loading files, filling in missing months and repairing it."""
+"""Batch jobs on a lake: loading files, filling in missing months, repairing it and reporting on it."""

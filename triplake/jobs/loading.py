@@ -126,7 +126,7 @@ def _trips_of_other_files(lake: Lake, periods: Sequence[Row], files: DataFrame)
     others = storage.checkpoint(origins.join(files, "source_file", "left_anti"))
     if not (shared := others.select(*PERIOD).distinct().collect()):
         return None
-    return joins.join_lookup(lake.trips.read(shared), others.select("source_file"), ["source_file"], "left_semi")
+    return joins.join_lookup(lake.trips.read(shared), others.drop(*PERIOD), ["source_file"], "left_semi")
 
 
 def _outcomes(jobs: DataFrame, intake: Intake, per_file: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ def _checks() -> dict[str, tuple[Column, Column, Column]]:
 def learn_norms(trips: DataFrame) -> DataFrame:
     """The size, median and spread of every peer group, from one scan of the clean trips."""
     entries = [
-        F.struct(F.lit(place).alias("check"), a.alias("a"), b.alias("b"), band(value, _BIN_WIDTH).alias("bin"))
+        F.struct(
+            F.lit(place).alias("check"), a.alias("a"), b.alias("b"), band(value, _BIN_WIDTH).alias("bin")
+        )
         for place, (a, b, value) in enumerate(_checks().values())
     ]
     binned = trips.select(F.inline(F.array(*entries))).dropna()

@@ -57,13 +57,15 @@ def _centres_from_histogram(points: DataFrame, segments: int) -> np.ndarray:
     if len(cells) <= segments:
         return places
 
-    generator = np.random.default_rng(0)
-    starts = (generator.choice(len(cells), segments, replace=False, p=weights / weights.sum()) for _ in range(8))
+    generator, chances = np.random.default_rng(0), weights / weights.sum()
+    starts = (generator.choice(len(cells), segments, replace=False, p=chances) for _ in range(8))
     fits = [_weighted_k_means(places, weights, places[start]) for start in starts]
     return min(fits, key=lambda fit: fit[0])[1]
 
 
-def _weighted_k_means(places: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+def _weighted_k_means(
+    places: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[float, np.ndarray]:
     """The summed squared distances and the centres that Lloyd's algorithm settles on."""
     cost = np.inf
     while True:

@@ -77,15 +77,16 @@ def stratified_sample(
     lined_up = trips.select(*PERIOD, *columns, F.pmod(order, F.lit(buckets)).alias("bucket"))
     period, count = Window.partitionBy(*PERIOD), F.col("count")
 
-    # Place j of k drawn from n is (start + j * n) div k, for a start from 0 to n - 1.
-    drawn = F.expr(
-        "((first + count) * k - start + n - 1) div n - (first * k - start + n - 1) div n"
-    )
+    # Place j of k drawn from n is (start + j * n) div k, for a start from 0 to n - 1. This counts the
+    # drawn places among the ``count`` that begin at ``first``.
+    drawn = F.expr("((first + count) * k - start + n - 1) div n - (first * k - start + n - 1) div n")
     chosen = (
         lined_up.groupBy(*PERIOD, "bucket")
         .count()
-        .withColumns({"n": F.sum(count).over(period), "first": F.sum(count).over(period.orderBy("bucket")) - count})
-        .withColumns({"k": F.least("n", F.lit(size)), "start": F.pmod(F.xxhash64(F.lit(seed), *PERIOD), "n")})
+        .withColumn("first", F.sum(count).over(period.orderBy("bucket")) - count)
+        .withColumn("n", F.sum(count).over(period))
+        .withColumn("k", F.least("n", F.lit(size)))
+        .withColumn("start", F.pmod(F.xxhash64(F.lit(seed), *PERIOD), "n"))
         .where(drawn > 0)
         .drop("count")
     )

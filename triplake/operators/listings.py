@@ -12,7 +12,8 @@ SMALL_FILE_BYTES = 32 * 1024 * 1024
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _NUMBER = "(0|[1-9][0-9]*)"
-_TRIP_FILE = rf"(?s)^{names.TRIPS_PREFIX}taxi_type=([^/]*)/year={_NUMBER}/month={_NUMBER}/(.*)"
+_PARTITION = rf"\A{names.TRIPS_PREFIX}taxi_type=([^/]*)/year={_NUMBER}/month={_NUMBER}\z"
+_PARTITION_DEPTH = names.TRIPS_PREFIX.count("/") + len(PERIOD)
 
 
 def lake_inventory(archive: DataFrame, processed: DataFrame, output: DataFrame) -> DataFrame:
@@ -47,16 +48,19 @@ def _number(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(r"\A[0-9]{1,9}\z")).cast("int")
 
 
-def _trip_files(processed: DataFrame) -> DataFrame:
-    """The Parquet objects in partitions of the trips table; ``name`` is the path below it."""
-    parts = [F.regexp_extract("object_key", _TRIP_FILE, group) for group in range(1, 5)]
-    return processed.where(F.col("object_key").endswith(names.NAME_SUFFIX)).select(
-        parts[1].try_cast("int").alias("year"),
-        parts[2].try_cast("int").alias("month"),
-        parts[0].alias("taxi_type"),
-        parts[3].alias("name"),
-        "size_bytes",
-    )
+def _partition_folder() -> Column:
+    return F.substring_index("object_key", "/", _PARTITION_DEPTH)
+
+
+def _per_partition(processed: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate the Parquet objects at any depth below each partition of the trips table."""
+    parquet = processed.where(F.col("object_key").endswith(names.NAME_SUFFIX))
+    folders = parquet.groupBy(_partition_folder().alias("folder")).agg(*aggregates)
+    taxi_type, year, month = (F.regexp_extract("folder", _PARTITION, group) for group in (1, 2, 3))
+    period = F.struct(year.try_cast("int"), month.try_cast("int"), taxi_type)
+    # Exploding one item keeps the filter from being pushed down, where it would parse every key.
+    parsed = folders.select(F.inline(F.array(period)).alias(*PERIOD), *folders.columns[1:])
+    return parsed.dropna(subset=list(PERIOD))
 
 
 def compaction_plan(
@@ -64,16 +68,12 @@ def compaction_plan(
 ) -> DataFrame:
     """Per partition of the trips table: its data files, and whether fewer would do."""
     size = F.col("size_bytes")
-    partitions = (
-        _trip_files(processed)
-        .where((size > 0) & F.col("name").rlike(r"\A[^_./][^/]*\z"))
-        .groupBy(*PERIOD)
-        .agg(
-            F.count("*").alias("files"),
-            F.count_if(size < small_bytes).alias("small_files"),
-            F.sum(size).alias("total_bytes"),
-        )
-        .dropna(subset=list(PERIOD))
+    name = F.substr("object_key", F.length(_partition_folder()) + 2)
+    partitions = _per_partition(
+        processed.where((size > 0) & name.rlike(r"\A[^_./][^/]*\z")),
+        F.count("*").alias("files"),
+        F.count_if(size < small_bytes).alias("small_files"),
+        F.sum(size).alias("total_bytes"),
     )
     target = F.expr(f"(total_bytes + {target_bytes - 1}) div {target_bytes}")
     needed = (F.col("files") > target) & (F.col("small_files") >= 2)
@@ -82,9 +82,8 @@ def compaction_plan(
 
 def half_loaded_periods(processed: DataFrame, stored: DataFrame) -> DataFrame:
     """The periods that have trip files but no metrics row, with their ``leftover_files``."""
-    periods = _trip_files(processed).groupBy(*PERIOD).agg(F.count("*").alias("leftover_files"))
-    measured = stored.select(*PERIOD).distinct()
-    return periods.dropna(subset=list(PERIOD)).join(measured, list(PERIOD), "left_anti")
+    periods = _per_partition(processed, F.count("*").alias("leftover_files"))
+    return periods.join(stored.select(*PERIOD).distinct(), list(PERIOD), "left_anti")
 
 
 def schema_drift(catalog: DataFrame) -> DataFrame:

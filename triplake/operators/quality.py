@@ -97,7 +97,9 @@ def deduplicate_trips(trips: DataFrame) -> DataFrame:
     return (
         in_time_order(per_file)
         .groupBy(*TRIP_IDENTITY)
-        .agg(F.min("trip_ref").alias("trip_ref"), F.sum("copies").alias("copies"), F.count("*").alias("files"))
+        .agg(
+            F.min("trip_ref").alias("trip_ref"), F.sum("copies").alias("copies"), F.count("*").alias("files")
+        )
     )
 
 

@@ -40,7 +40,8 @@ def response_payloads_json(spark: SparkSession, folder: str) -> DataFrame:
 def format_kpi_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """The six measures as report texts, for each request whose month is stored."""
     export = Export(spark, folder)
-    return dashboard.kpi_tiles(_requests(export), export.read("stored_metrics")).select("request_id", *MEASURES)
+    tiles = dashboard.kpi_tiles(_requests(export), export.read("stored_metrics"))
+    return tiles.select("request_id", *MEASURES)
 
 
 def chart_metric_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,10 +76,13 @@ def predict_card_tipping(spark: SparkSession, folder: str, training_end: date =
     )
 
 
-def forecast_daily_trips(spark: SparkSession, folder: str, start: date = FORECAST_START, days: int = 31) -> DataFrame:
+def forecast_daily_trips(
+    spark: SparkSession, folder: str, start: date = FORECAST_START, days: int = 31
+) -> DataFrame:
     """Forecast a month of daily pickups per borough, beside what happened."""
     export = Export(spark, folder)
-    return demand.forecast_pickups(demand.daily_pickups(export.clean_trips(), export.read("taxi_zones")), start, days)
+    daily = demand.daily_pickups(export.clean_trips(), export.read("taxi_zones"))
+    return demand.forecast_pickups(daily, start, days)
 
 
 def segment_trips(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ _SHARED = "shared_tables"
 
 def plans_with_sql() -> list[str]:
     """The names of the plans whose result SQL can state."""
-    stems = (path.name.removesuffix(".sql") for path in files(__name__).iterdir() if path.name.endswith(".sql"))
-    return sorted(stem for stem in stems if stem != _SHARED)
+    statements = (path.name for path in files(__name__).iterdir() if path.name.endswith(".sql"))
+    return sorted({name.removesuffix(".sql") for name in statements} - {_SHARED})
 
 
 def statement(plan: str) -> str:

@@ -32,17 +32,20 @@ def stream_monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Keep running pickups and revenue per zone and clock hour."""
-    return _drained(trips.HourlyZoneDemand(Export(spark, folder).raw_trip_stream(), new_folder(spark, "demand")))
+    raw = Export(spark, folder).raw_trip_stream()
+    return _drained(trips.HourlyZoneDemand(raw, new_folder(spark, "demand")))
 
 
 def stream_distinct_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Store each arriving trip once, and count what is stored per month and service."""
-    return _drained(trips.DistinctTrips(Export(spark, folder).raw_trip_stream(), new_folder(spark, "distinct")))
+    raw = Export(spark, folder).raw_trip_stream()
+    return _drained(trips.DistinctTrips(raw, new_folder(spark, "distinct")))
 
 
 def stream_file_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep an alert for every file that loses more than a fifth of its rows in cleaning."""
-    return _drained(trips.FileQualityAlerts(Export(spark, folder).raw_trip_stream(), new_folder(spark, "alerts")))
+    raw = Export(spark, folder).raw_trip_stream()
+    return _drained(trips.FileQualityAlerts(raw, new_folder(spark, "alerts")))
 
 
 def stream_request_sessions(spark: SparkSession, folder: str) -> DataFrame:

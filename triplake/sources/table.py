@@ -108,7 +108,8 @@ class PeriodTable(PartitionedTable):
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
         # Writing tiny files is mostly waiting for storage, which several tasks do better than one.
-        return rows.repartition(min(self.spark.sparkContext.defaultParallelism, 64), *PERIOD)
+        # Asked for the bare period, Spark would reuse the aggregation's shuffle and merge its tasks.
+        return rows.repartition(min(self.spark.sparkContext.defaultParallelism, 64), F.hash(*PERIOD))
 
 
 class Journal:

@@ -80,7 +80,8 @@ class MessageLag(MergingJob):
         return super().touched(changes.select(F.explode(reach).alias("day")))
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        events = rows.groupBy("object_key", "event_time", "event_id", "day").agg(F.min("match").alias("match"))
+        copies = rows.groupBy("object_key", "event_time", "event_id", "day")
+        events = copies.agg(F.min("match").alias("match"))
 
         # A file's events are ordered an hour at a time, so a busy file is spread over many tasks.
         # Those early in an hour are also shown to the hour before.
