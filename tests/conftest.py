@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # The tests are many tiny jobs, which never run long enough to repay the optimizing compiler.
             "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # What Java 17 picks on a machine without a locale, so that any text that depends on it shows up.
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
             "spark.driver.memory": "4g",
             # Without checksum files, writing many tiny files takes half the time.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

@@ -1,6 +1,7 @@
 """The batch job, from real files to a lake."""
 
 import shutil
+
 import pyarrow.parquet as pq
 
 from tests.builders import rows_of, trip, write_trip_file

@@ -13,7 +13,9 @@ BODIES = [
     '{"input\\u005fpath": "l\\u00ednea\\/b"}', '{"input_path": "a", "input_path": "b"}',
     '{"x": {"a": 1, "a": 2}, "input_path": "0"}', '{"x": "' + "y" * 60_000 + '", "input_path": "a"}',
     "{}", '{"Input_Path": "a"}', '{"job": {"input_path": "a"}}', '{"seal": 5, "input_path": "a"}',
-    '{"seal": {"a": []}, "input_path": "a"}',
+    '{"seal": {"a": []}, "input_path": "a"}', '{"input_path": "línea €"}',
+    '{"input_path": "\\ud83d\\ude95"}', '{"input_path": "é", "input_path": "ü"}',
+    '{"input_path": {"é": 1, "ü": 2}}',
     *(
         f'{{"input_path": {value}}}'
         for value in 'null false true 0 -0 0.00 -0.0 0e5 5 1e999 "" [] {} [0] {"a":1} NaN 01'.split()

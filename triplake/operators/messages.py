@@ -46,14 +46,19 @@ def route_messages(messages: DataFrame) -> DataFrame:
     first, second = F.get("items", 0), F.get("items", 1)
     is_object = first.isNotNull() & second.seal.eqNullSafe(seal)
     text = F.coalesce(F.to_json(first.input_path), F.lit("null"))
+    # Spark decodes a variant's text with the JVM's default character set, which may be ASCII and then
+    # fails on an object's keys. So only quoted values are asked for their type (infinity is quoted
+    # too), and the path itself is read as plain text.
+    quoted = F.when(text.startswith('"'), first.input_path)
+    path = F.from_json("body", "input_path string").input_path
     route = (
         F.when(~is_object, MALFORMED)
         .when(text.isin(*_EMPTY_VALUES), SKIPPED)
-        .when(F.schema_of_variant(first.input_path) == "STRING", RUNNABLE)
+        .when(F.schema_of_variant(quoted) == "STRING", RUNNABLE)
         .otherwise(MALFORMED)
     )
-    path = F.when(F.col("route") == RUNNABLE, first.input_path.cast("string"))
-    return parsed.withColumn("route", route).withColumn("input_path", path).drop("body", "items")
+    routed = parsed.withColumn("route", route)
+    return routed.withColumn("input_path", F.when(F.col("route") == RUNNABLE, path)).drop("body", "items")
 
 
 def acknowledged_key() -> Column:
