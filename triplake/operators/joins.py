@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from triplake import storage
 from triplake.schemas import quoted
@@ -34,16 +35,28 @@ class Measured:
 
 
 def measure(rows: DataFrame) -> Measured:
-    """Compute a table of flat columns once, and find out whether it may be broadcast."""
+    """Compute a table once, and find out whether it may be broadcast."""
     rows = storage.checkpoint(rows)
-    sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))] + [
-        f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in rows.dtypes if kind == "string"
-    ]
+    sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))]
+    sizes += [_extra_bytes(quoted(field.name), field.dataType) for field in rows.schema]
     count, size = rows.selectExpr("count(*)", f"coalesce(sum({' + '.join(sizes)}), 0)").first()
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
     return Measured(rows, count, size <= int(limit))
 
 
+def _extra_bytes(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes besides its own slot in a row."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        parts = [_extra_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind]
+        return " + ".join([str(8 + 8 * len(parts)), *parts])
+    if isinstance(kind, ArrayType):
+        item = _extra_bytes("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 16L, (total, item) -> total + 8 + {item}), 0)"
+    return "0"
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import re
 import secrets
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -81,14 +80,14 @@ def parquet_stream(
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which all executors can reach.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Where that is unset, a new folder in the warehouse takes its place until the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="triplake-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/interim-{uuid.uuid4().hex}"
+        make_folder(spark, folder)
+        _remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -105,6 +104,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spill(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, which suits large tables that are read a few columns at a time."""
+    path = new_folder(rows.sparkSession, "spill")
+    rows.write.option("compression", "zstd").parquet(path)
+    _remove_at_exit(rows.sparkSession, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
