@@ -1,0 +1,107 @@
+"""The tokens that language models score, and the smoothed unigram model that serves as their baseline.
+
+A text is lowered in A to Z and split at ASCII white space. Its tokens are those words and then one end.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from triplake import storage
+from triplake.llm import tasks
+
+WORD_END, TEXT_END = b" ", b"\n"
+SMOOTHING = 0.5
+
+CHUNK_BYTES = 8 << 20
+_LONGEST_FREQUENT_TOKEN = 64
+
+
+def token_stream(text: bytes) -> bytes:
+    """The tokens of a text in a row: each word with `WORD_END` after it, and then `TEXT_END`."""
+    return WORD_END.join([*text.lower().split(), TEXT_END])
+
+
+def token_ends(stream: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((stream == ord(WORD_END)) | (stream == ord(TEXT_END))) + 1
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The ``counts`` of all ``distinct`` training tokens, which add up to ``total``.
+
+    The most frequent ones are also at hand as ``frequent``, with ``token`` and ``count``.
+    """
+
+    counts: DataFrame
+    total: int
+    distinct: int
+    frequent: pa.Table
+
+
+def count_tokens(docs: DataFrame, max_frequent: int = 200_000) -> Vocabulary:
+    """Count every token of ``docs``. ``max_frequent`` bounds what is broadcast, and changes no score."""
+
+    def count(batches):
+        for _, texts in tasks.chunks(batches, CHUNK_BYTES):
+            yield pc.value_counts(_tokens(list(map(token_stream, texts)))).flatten()
+
+    partial = tasks.map_batches(docs.select(tasks.text_bytes()), count, "token binary, count long")
+    counts = storage.spill(partial.groupBy("token").agg(F.sum("count").alias("count")))
+    total, distinct = counts.select(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    # Fewer than a hundred times `max_frequent` tokens can be this common, so the sort stays small.
+    common = counts.where(F.col("count") * 100 * max_frequent > total)
+    common = common.where(F.length("token") <= _LONGEST_FREQUENT_TOKEN).orderBy(F.desc("count"), "token")
+    return Vocabulary(counts, total, distinct, common.limit(max_frequent).toArrow())
+
+
+class FrequentTokens:
+    """The first half of unigram scoring, which runs in each task: it looks up the frequent tokens."""
+
+    SCHEMA = "n_tokens long, n_known long, log_counts double, rare array<binary>"
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._tokens = vocabulary.frequent["token"].combine_chunks()
+        self._counts = np.append(vocabulary.frequent["count"].to_numpy(), 0)
+
+    def look_up(self, streams: list[bytes]) -> list:
+        tokens, sizes = _tokens(streams), np.array([stream.count(WORD_END) + 1 for stream in streams])
+        counts = self._counts[pc.index_in(tokens, value_set=self._tokens).fill_null(-1).to_numpy()]
+        starts, is_rare = np.cumsum(sizes) - sizes, counts == 0
+        n_rare = np.add.reduceat(is_rare, starts, dtype=np.int64)
+        rare = pa.ListArray.from_arrays(np.append(0, np.cumsum(n_rare)), tokens.filter(is_rare))
+        return [sizes, sizes - n_rare, np.add.reduceat(np.log10(counts + SMOOTHING), starts), rare]
+
+
+def finish_scores(looked_up: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The second half: join the rare tokens, none of which is a hot key, with their counts.
+
+    In place of the columns of `FrequentTokens`, the rows get ``n_tokens``, ``n_known`` and
+    ``base_score``, their log10 probability.
+    """
+    rows = storage.spill(looked_up.withColumn("number", F.monotonically_increasing_id()))
+    # A rare token has so far been scored as unknown. Those that training has seen get the difference.
+    rare = rows.select("number", F.explode("rare").alias("token")).join(vocabulary.counts, "token")
+    gains = rare.groupBy("number").agg(
+        F.count("*").alias("n_rare_known"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain")
+    )
+    denominator = float(np.log10(vocabulary.total + SMOOTHING * (vocabulary.distinct + 1)))
+    log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0))
+    scores = {
+        "n_known": F.col("n_known") + F.coalesce("n_rare_known", F.lit(0)),
+        "base_score": log_counts - F.col("n_tokens") * denominator,
+    }
+    scored = rows.join(gains, "number", "left").withColumns(scores)
+    return scored.drop("number", "log_counts", "rare", "n_rare_known", "gain")
+
+
+def _tokens(streams: list[bytes]) -> pa.Array:
+    """The tokens of all streams, each with its end mark."""
+    data = b"".join(streams)
+    offsets = np.append(0, token_ends(np.frombuffer(data, np.uint8))).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
