@@ -5,6 +5,7 @@ import itertools
 import json
 import operator
 import os
+import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # The words of a ByteLevel pre-tokenizer that splits by itself.
 _BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_BEYOND_LATIN = re.compile(r"[^\x00-\u02ff\u2000-\u2064]")
 _CACHED_WORDS = 1 << 18
 _LONGEST_CACHED_WORD = 64
 _TOKENS_PER_STEP = 1 << 14
@@ -50,6 +53,8 @@ class Tokenizer:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._word = _word_pattern(description["pre_tokenizer"])
         self._normalizers = _steps(description["normalizer"], "normalizers")
+        without_vocabulary = description | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        self._splitter = tokenizers.Tokenizer.from_str(json.dumps(without_vocabulary))
         self.transducer = MergeTransducer(
             [vocabulary[letter] for letter in letters],
             [vocabulary[letter + suffix] for letter in letters],
@@ -82,8 +87,7 @@ class Tokenizer:
     def encode(self, text: str) -> Iterator[bytes]:
         """The token ids of one word after another, as packed 32-bit integers."""
         parts = self._added_pattern.split(text)
-        words = (map(operator.itemgetter(0), self._word.finditer(self._normalize(part))) for part in parts[0::2])
-        ordinary = (map(self._known_words.__getitem__, part) for part in words)
+        ordinary = (map(self._known_words.__getitem__, self._words(part)) for part in parts[0::2])
         special = ([array("i", [self._added[part]]).tobytes()] for part in parts[1::2])
         pairs = itertools.zip_longest(ordinary, special, fillvalue=())
         return itertools.chain.from_iterable(itertools.chain.from_iterable(pairs))
@@ -99,13 +103,21 @@ class Tokenizer:
     def _known_words(self) -> dict[str, bytes]:
         return _WordCache(self.transducer)
 
+    def _words(self, text: str) -> Iterator[str]:
+        if not _BEYOND_LATIN.search(text):
+            return map(operator.itemgetter(0), self._word.finditer(self._normalize(text)))
+        # Out there, what is a letter and how it composes depends on the Unicode version, so the file's
+        # own library finds the words. It is several times slower.
+        if self._splitter.normalizer:
+            text = self._splitter.normalizer.normalize_str(text)
+        return (text[start:end] for _, (start, end) in self._splitter.pre_tokenizer.pre_tokenize_str(text))
+
     def _normalize(self, text: str) -> str:
         for step in self._normalizers:
             if step["type"] in ("NFC", "NFD", "NFKC", "NFKD"):
                 text = unicodedata.normalize(step["type"], text)
             elif step["type"] == "Lowercase":
-                # Letters are lowered one by one, so a sigma at the end of a word is no special case.
-                text = text.replace("Σ", "σ").lower()
+                text = text.lower()
             elif step["type"] == "Replace":
                 pattern = step["pattern"].get("Regex") or regex.escape(step["pattern"]["String"])
                 text = regex.sub(pattern, step["content"].replace("\\", "\\\\"), text)
