@@ -70,8 +70,8 @@ def _parts(said: DataFrame, turns_per_part: int) -> DataFrame:
     rows of one number by their hash.
     """
     number = F.coalesce("turn", F.lit(-(2**63)))
-    ranged = said.withColumns({"number": number, "range": F.try_subtract(number, F.pmod(number, F.lit(turns_per_part)))})
-    ranged = ranged.withColumn("range", F.coalesce("range", "number"))
+    range_start = F.coalesce(F.try_subtract(number, F.pmod(number, F.lit(turns_per_part))), number)
+    ranged = said.withColumns({"number": number, "range": range_start})
     sizes = ranged.groupBy("dialogue", "range", "number").count()
     ranges = sizes.groupBy("dialogue", "range").agg(F.sum("count").alias("rows"))
     crowded = sizes.join(ranges.where(F.col("rows") > turns_per_part), ["dialogue", "range"], "left_semi")

@@ -133,7 +133,7 @@ def _verified(aligned: DataFrame, seeding: Seeding) -> DataFrame:
     needed = F.least(length, F.lit(seeding.window))
     allowed = F.get(F.array(*(F.lit(seeding.tolerance(n)) for n in range(seeding.window + 1))), needed)
     fences = F.concat(F.array(F.lit(-1)), F.array_compact(differing), F.array(length))
-    compared = aligned.select("doc_id", "item_id", "shift", needed.alias("needed"), allowed.alias("allowed"), fences.alias("fences"))
+    compared = aligned.withColumns({"needed": needed, "allowed": allowed, "fences": fences})
 
     # A stretch begins after a substitution and ends before the one that would be one too many.
     stretches = compared.select("*", F.posexplode_outer("fences").alias("number", "fence"))

@@ -72,7 +72,7 @@ def strip_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_fragments:
     name = tasks.unused_name(docs, "spans")
     whole = F.size(name) == 0
     pieces = F.transform(_kept_pieces(F.col(name)), lambda piece: F.make_valid_utf8(piece.cast("string")))
-    pieces = F.transform(pieces, lambda piece: F.regexp_replace(piece, r"\A�{1,3}|�\z", ""))
+    pieces = F.transform(pieces, lambda piece: F.regexp_replace(piece, r"\A\uFFFD{1,3}|\uFFFD\z", ""))
     text = F.when(whole, F.col("text")).otherwise(F.array_join(pieces, ""))
     stripped = _with_spans(docs, name, min_length, max_fragments).withColumn("text", text)
     return stripped.where(whole | F.col("text").rlike(r"\S")).drop(name)
@@ -190,7 +190,8 @@ def _fragments(
         owners = np.searchsorted(text_starts, firsts + slab_start, "right") - 1
         real = (firsts + slab_start < window_ends[owners]) & (firsts < stops)
         at = chosen[firsts[real]]
-        yield owners[real], firsts[real] + slab_start, stops[real] + slab_start + min_length - 1, at + slab_start, hashes[at]
+        positions = slab_start + np.array([firsts[real], stops[real] + min_length - 1, at])
+        yield owners[real], *positions, hashes[at]
         if is_last:
             return
         slab_start += int(stops[-1])
