@@ -64,15 +64,18 @@ def render_chatml(rotated: DataFrame) -> DataFrame:
 
 
 def _parts(said: DataFrame, turns_per_part: int) -> DataFrame:
-    """The sorted ``turns`` of each range of turn numbers.
+    """The sorted ``turns`` of each short dialogue, and of each range of turn numbers in a long one.
 
     Repeated numbers can put any number of rows into a range. Such a range is split by number, and the
     rows of one number by their hash.
     """
+    long = said.groupBy("dialogue").agg(F.count("*").alias("length")).where(F.col("length") > turns_per_part)
     number = F.coalesce("turn", F.lit(-(2**63)))
     range_start = F.coalesce(F.try_subtract(number, F.pmod(number, F.lit(turns_per_part))), number)
-    ranged = said.withColumns({"number": number, "range": range_start})
-    sizes = ranged.groupBy("dialogue", "range", "number").count()
+    is_long = F.col("length").isNotNull()
+    ranged = joins.join_lookup(said, long, ["dialogue"])
+    ranged = ranged.withColumns({"number": number, "range": F.when(is_long, range_start)})
+    sizes = ranged.where(is_long).groupBy("dialogue", "range", "number").count()
     ranges = sizes.groupBy("dialogue", "range").agg(F.sum("count").alias("rows"))
     crowded = sizes.join(ranges.where(F.col("rows") > turns_per_part), ["dialogue", "range"], "left_semi")
     shards = crowded.select("dialogue", "number", F.ceil(F.col("count") / turns_per_part).alias("shards"))
