@@ -44,7 +44,7 @@ def test_overlaps_equal_brute_force_on_a_tiny_vocabulary(spark, request, broadca
         request.getfixturevalue("nothing_fits_broadcast")
     rng = random.Random(7)
     items = [" ".join(rng.choices("ab", k=size)) for size in (3, 7, 9, 11, 12, 13, 14, 20)]
-    texts = [" ".join(rng.choices("aabbc", k=rng.randint(0, 40))) for _ in range(60)]
+    texts = [" ".join(rng.choices("aaaabbbbc", k=rng.randint(0, 60))) for _ in range(60)]
     found = benchmark_overlaps(documents(spark, texts), benchmark(spark, *items)).collect()
     expected = {
         (doc, item)

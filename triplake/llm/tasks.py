@@ -59,7 +59,9 @@ def map_batches(rows: DataFrame, function: Callable, schema: str | StructType) -
             yield pa.record_batch(list(columns), schema=target)
 
     _ship_package(rows.sparkSession)
-    return rows.mapInArrow(run, fields)
+    # Spark looks the columns up by name here, and stumbles over dots and backticks.
+    names = [name if name.isidentifier() else f"column {number}" for number, name in enumerate(rows.columns)]
+    return rows.toDF(*names).mapInArrow(run, fields)
 
 
 def annotate(
