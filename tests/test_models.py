@@ -71,6 +71,18 @@ def test_a_saved_duration_model_scores_odd_trips_like_the_fitted_one(spark, tmp_
     assert minutes[2] == minutes[3] == pytest.approx(40, rel=0.1)
 
 
+def test_trips_of_many_hours_are_learned_and_predicted_in_full(spark):
+    trips = clean_frame(spark, [trip(seconds=300 * miles, trip_distance=miles) for miles in range(1, 100)])
+    (longest,) = DurationModel.fit(trips).predict(trips.where("trip_distance = 90")).collect()
+    assert longest.predicted_minutes == pytest.approx(450, rel=0.1)
+
+
+def test_a_tipping_fit_that_does_not_converge_is_refused(export):
+    trips = tipping.card_trips(export.clean_trips())
+    with pytest.raises(RuntimeError, match="did not converge"):
+        tipping.TippingModel.fit(trips, export.read("taxi_zones"), max_iterations=2)
+
+
 def test_tipped_trips_get_the_higher_probability(spark, export):
     scored = insights.predict_card_tipping(spark, export.folder).toPandas()
     tipped, untipped = scored.tipped.sum(), (~scored.tipped).sum()
@@ -133,6 +145,40 @@ def test_the_forecast_looks_past_missing_months_and_not_ahead(spark):
     assert [row.forecast_trips for row in result] == pytest.approx([120] * 31, rel=0.05)
 
 
+def test_the_forecast_is_the_same_at_any_scale_and_counts_old_history(spark):
+    start = date(2025, 12, 1)
+    sparse = [("North", start - timedelta(age)) for age in range(1, 300, 3)] + [("Old", start - timedelta(200))]
+
+    def forecast(scale):
+        rows = [{"borough": name, "taxi_type": "green", "pickup_date": day, "trips": scale} for name, day in sparse]
+        daily = frame(spark, "borough string, taxi_type string, pickup_date date, trips bigint", rows)
+        return dict(demand.forecast_pickups(daily, start, 7).groupBy("borough").avg("forecast_trips").collect())
+
+    small, large = forecast(1), forecast(100)
+    assert small["North"] == pytest.approx(1 / 3, rel=0.05) and small["Old"] > 0
+    assert large == pytest.approx({name: 100 * level for name, level in small.items()})
+
+
+def test_the_forecast_plan_beats_the_last_week_of_november(spark, export):
+    daily = demand.daily_pickups(export.clean_trips(), export.read("taxi_zones")).toPandas()
+    counts = daily.groupby(["borough", "pickup_date"]).trips.sum()
+    rows = insights.forecast_daily_trips(spark, export.folder).collect()
+    naive = [counts.get((row.borough, date(2025, 11, 24 + row.pickup_date.weekday())), 0) for row in rows]
+    errors = [(row.forecast_trips - row.actual_trips, guess - row.actual_trips) for row, guess in zip(rows, naive)]
+    own, repeated = np.square(errors).sum(axis=0)
+    assert len(rows) == 31 * daily.borough.nunique() and own < repeated
+
+
+def test_the_fare_plan_fits_each_year_and_service_by_least_squares(spark, export):
+    trips = export.clean_trips().where("trip_duration <= 180 AND fare_amount < double('inf')").toPandas()
+    rows = insights.fit_fare_model(spark, export.folder).collect()
+    for row in rows:
+        own = trips[(trips.year == row.year) & (trips.taxi_type == row.taxi_type)]
+        inputs = np.column_stack([np.ones(len(own)), own.trip_distance, own.trip_duration])
+        assert row[2:6] == pytest.approx((len(own), *np.linalg.lstsq(inputs, own.fare_amount, rcond=None)[0]))
+    assert len(rows) >= 6
+
+
 def assert_is_a_k_means_solution(result, trips, count):
     points = np.log(trips.select("trip_distance", "trip_duration").toPandas().to_numpy())
     centres = np.array([(row.log_distance, row.log_minutes) for row in result])
@@ -147,9 +193,8 @@ def assert_is_a_k_means_solution(result, trips, count):
     assert distances.min(axis=1).sum() <= 0.2 * ((points - points.mean(axis=0)) ** 2).sum() + 1e-20
 
 
-def test_segments_are_a_k_means_solution(export):
-    trips = export.clean_trips()
-    assert_is_a_k_means_solution(segments.segment_trips(trips).collect(), trips, 5)
+def test_segments_are_a_k_means_solution(spark, export):
+    assert_is_a_k_means_solution(insights.segment_trips(spark, export.folder).collect(), export.clean_trips(), 5)
 
 
 @pytest.mark.parametrize(
@@ -166,6 +211,22 @@ def test_segments_of_few_or_close_points(spark, distances, count):
     assert_is_a_k_means_solution(segments.segment_trips(trips).collect(), trips, count)
 
 
+def test_an_absurd_distance_on_a_rare_route_is_found_and_worse_trips_rank_higher(spark):
+    rows = [trip(trip_distance=2 + step / 100) for step in range(100)]
+    rows += [trip(trip_ref=1, do_location_id=77, trip_distance=95.0)]
+    rows += [trip(trip_ref=power, fare_amount=10.0**power) for power in (20, 40)]
+    trips = clean_frame(spark, rows)
+    ranked = anomalies.score_trips(trips, anomalies.learn_norms(trips)).orderBy(F.desc("anomaly_score")).take(3)
+    assert [(row.trip_ref, row.main_reason) for row in ranked] == [(40, "fare"), (20, "fare"), (1, "distance")]
+    assert ranked[0].anomaly_score > 1.9 * ranked[1].anomaly_score
+
+
+def test_the_anomaly_plan_scores_every_trip_and_day_long_ones_high(spark, export):
+    scored = insights.score_unusual_trips(spark, export.folder).toPandas()
+    assert len(scored) == export.clean_trips().count() and np.isfinite(scored.anomaly_score).all()
+    assert scored.anomaly_score[scored.trip_duration > 1000].median() > scored.anomaly_score.quantile(0.98)
+
+
 def test_planted_oddities_score_highest_and_for_the_right_reason(spark):
     draw = random.Random(0)
 

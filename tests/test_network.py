@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from tests.builders import clean_frame, rows_of, trip
+from tests.compare import query
 from triplake.operators import network
+from triplake.plans import insights, sql
 
 
 def random_rides(seed: int) -> list[tuple]:
@@ -83,6 +85,10 @@ def test_catchments_are_the_connected_sets(spark, seed):
     ring = [(200 + step, 200 + (step + 1) % 33, 60) for step in range(33)]
     tail = [(300 + step, 301 + step, 60) for step in range(40)] + [(340, 220, 60)]
     rides = random_rides(seed) + ring + tail
+    assert rows_of(network.catchments(as_trips(spark, rides))) == connected_sets(rides)
+
+
+def connected_sets(rides) -> list[tuple]:
     counts = Counter(ride[:2] for ride in located(rides) if ride[0] != ride[1])
     main = dict.fromkeys({zone for route in counts for zone in route})
     for (start, end), _ in sorted(counts.items(), key=lambda item: (item[1], -item[0][1])):
@@ -91,6 +97,13 @@ def test_catchments_are_the_connected_sets(spark, seed):
     for start, end in main.items():
         joined = members[start] | members.get(end, set())
         members.update(dict.fromkeys(joined, joined))
+    return sorted(((zone, main[zone], min(members[zone]), len(members[zone])) for zone in main), key=repr)
+
 
-    expected = [(zone, main[zone], min(members[zone]), len(members[zone])) for zone in main]
-    assert rows_of(network.catchments(as_trips(spark, rides))) == sorted(expected, key=repr)
+def test_the_zone_plans_equal_brute_force_on_an_export(spark, data_root):
+    folder = data_root / "sf0.01"
+    trips = query(folder, sql.complete("SELECT pu_location_id, do_location_id, seconds FROM clean_trips"))
+    rides = [tuple(row.values()) for row in trips.to_pylist()]
+    assert_is_stationary(insights.zone_flow_rank(spark, str(folder)), rides)
+    assert rows_of(insights.zone_travel_times(spark, str(folder))) == quickest_chains(rides)
+    assert rows_of(insights.zone_catchments(spark, str(folder))) == connected_sets(rides)

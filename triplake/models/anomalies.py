@@ -3,21 +3,22 @@
 A trip is held against its peers three times: its distance against the trips of its route, its
 duration against trips of similar distance, and its fare against trips of similar distance and
 duration. Each deviation is taken on a logarithmic scale, from the peers' median and in units of
-their spread, so the odd trips among the peers do not blur the yardstick. A fourth term says how
-rarely trips from its pickup zone go to its dropoff zone.
+their spread, so the odd trips among the peers do not blur the yardstick. A trip with too few peers
+is held against a wider group: its pickup zone or distance alone, and then all trips. A fourth term says
+how rarely trips from its pickup zone go to its dropoff zone.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplake.models.features import band, log_miles
+from triplake.models.features import band
 from triplake.operators.joins import join_lookup
 from triplake.operators.ranks import exact_percentiles
 from triplake.operators.zones import ROUTE
 from triplake.storage import checkpoint
 
-# The deviation given to a fare that is no finite number, and the most that any check can give.
-MAX_DEVIATION = 50.0
+# The deviation given to a fare that is no finite number.
+NO_NUMBER_DEVIATION = 50.0
 
 _BIN_WIDTH = 0.02
 _PEER_WIDTH = 0.25
@@ -31,25 +32,33 @@ _QUARTILE_RANGE = 1.349
 
 def _checks() -> dict[str, tuple[Column, Column, Column]]:
     """For each check, the two keys of a trip's peer group and the value that is compared."""
-    minutes, fare = F.ln("trip_duration"), F.col("fare_amount")
-    similar_distance = band(log_miles(), _PEER_WIDTH)
+    miles, minutes, fare = F.ln("trip_distance"), F.ln("trip_duration"), F.col("fare_amount")
+    similar_distance = band(miles, _PEER_WIDTH)
     return {
-        "distance": (*map(F.col, ROUTE), log_miles()),
+        "distance": (*map(F.col, ROUTE), miles),
         "duration": (similar_distance, F.lit(0).cast("long"), minutes),
         "fare": (similar_distance, band(minutes, _PEER_WIDTH), F.when(fare < float("inf"), F.ln(fare))),
     }
 
 
 def learn_norms(trips: DataFrame) -> DataFrame:
-    """The size, median and spread of every peer group, from one scan of the clean trips."""
+    """The size, median and spread of every peer group, from one scan of the clean trips.
+
+    A group's ``width`` is 0 if it has both keys, 1 if only ``a``, and 3 if it is all trips.
+    """
     entries = [
         F.struct(
             F.lit(place).alias("check"), a.alias("a"), b.alias("b"), band(value, _BIN_WIDTH).alias("bin")
         )
         for place, (a, b, value) in enumerate(_checks().values())
     ]
-    binned = trips.select(F.inline(F.array(*entries))).dropna()
-    quartiles = exact_percentiles(binned, ("check", "a", "b"), "bin", {"low": 25, "middle": 50, "high": 75})
+    binned = trips.select(F.inline(F.array(*entries))).dropna(subset="bin").groupBy("check", "a", "b", "bin").count()
+    widths = [["check", "bin", *keys] for keys in (("a", "b"), ("a",), ())]
+    counts = binned.groupingSets(widths, "check", "bin", "a", "b").agg(
+        F.grouping_id().alias("width"), F.sum("count").alias("trips")
+    )
+    percents = {"low": 25, "middle": 50, "high": 75}
+    quartiles = exact_percentiles(counts, ("check", "width", "a", "b"), "bin", percents, weight="trips")
 
     check = F.get(F.array(*map(F.lit, _PRIOR_SPREAD)), F.col("check"))
     prior = F.get(F.array(*map(F.lit, _PRIOR_SPREAD.values())), F.col("check"))
@@ -57,6 +66,7 @@ def learn_norms(trips: DataFrame) -> DataFrame:
     peers = F.col("n")
     return quartiles.select(
         check.alias("check"),
+        "width",
         "a",
         "b",
         peers.alias("peers"),
@@ -68,21 +78,24 @@ def learn_norms(trips: DataFrame) -> DataFrame:
 def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, the length of the four deviations, and the ``main_reason`` for it.
 
-    A check that the trip has too few peers for, or lacks the zones for, counts as no deviation.
+    Only a check that has too few peers among all trips counts as no deviation.
     """
     norms = checkpoint(norms)
+    usable = norms.withColumn("norm", F.when(F.col("peers") >= _MIN_PEERS, F.struct("median", "spread")))
+    overall = {row.check: row.norm for row in usable.where("width = 3").collect()}
     scored = trips
     for check, (a, b, value) in _checks().items():
-        own = norms.where(F.col("check") == check).drop("check")
-        if check == "distance":
-            own = _with_route_rarity(own)
-        usual = F.when(F.col("peers") >= _MIN_PEERS, F.abs(value - F.col("median")) / F.col("spread"))
-        deviation = F.when(value.isNull(), MAX_DEVIATION).otherwise(F.coalesce(usual, F.lit(0.0)))
-        scored = (
-            join_lookup(scored.withColumns({"a": a, "b": b}), own, ("a", "b"))
-            .withColumn(f"{check}_deviation", F.least(deviation, F.lit(MAX_DEVIATION)))
-            .drop("a", "b", "peers", "median", "spread")
+        own = usable.where(F.col("check") == check)
+        wide = own.where("width = 1").select("a", F.col("norm").alias("wide"))
+        narrow = own.where("width = 0").dropna(subset=["a", "b"]).select("a", "b", "peers", "norm")
+        narrow = _with_route_rarity(narrow) if check == "distance" else narrow
+        scored = join_lookup(join_lookup(scored.withColumns({"a": a, "b": b}), narrow, ("a", "b")), wide, ("a",))
+        widest = overall.get(check) or {"median": None, "spread": None}
+        median, spread = (
+            F.coalesce(f"norm.{name}", f"wide.{name}", F.lit(widest[name])) for name in ("median", "spread")
         )
+        deviation = F.when(value.isNull(), NO_NUMBER_DEVIATION).otherwise(F.abs(value - median) / spread)
+        scored = scored.withColumn(f"{check}_deviation", deviation).drop("a", "b", "peers", "norm", "wide")
 
     deviations = {name: F.coalesce(f"{name}_deviation", F.lit(0.0)) for name in (*_PRIOR_SPREAD, "route")}
     largest = F.greatest(*deviations.values())

@@ -10,6 +10,8 @@ from triplake.storage import checkpoint
 
 # A borough's own weekday pattern counts as much as the city's once it rests on this many trips.
 _PRIOR_TRIPS = 500
+# A service's level fades once all its delivered days together weigh about this much.
+_PRIOR_DAYS = 0.25
 
 
 def daily_pickups(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -21,49 +23,43 @@ def daily_pickups(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return located.groupBy("borough", "taxi_type", "pickup_date").agg(F.sum("count").alias("trips"))
 
 
-def forecast_pickups(daily: DataFrame, start: date, days: int, level_days: int = 91) -> DataFrame:
+def forecast_pickups(daily: DataFrame, start: date, days: int, half_life_days: float = 45) -> DataFrame:
     """Forecast ``days`` days from ``start`` out of the earlier `daily_pickups`, beside the actuals.
 
-    The forecast is a borough's level over the last ``level_days`` days times its weekday pattern.
-    Thirteen weeks average out noise and the swings from month to month, yet follow growth.
+    The forecast is a borough's level times its weekday pattern. The level is a mean over all history, in
+    which a day counts half as much as one ``half_life_days`` later. That averages out noise and the
+    swings from month to month, yet follows growth.
     """
     daily = checkpoint(daily)
     day = F.col("pickup_date")
     history = daily.where(day < start).withColumn("weekday", F.weekday(day))
-    levels = _levels(history.where(day >= start - timedelta(level_days)))
+    levels = _levels(history, start, half_life_days)
 
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
     forecast = (
         _weekday_patterns(history)
-        .join(levels, "borough", "left")
+        .join(levels, "borough")
         .withColumn("pickup_date", F.explode(horizon))
         .where(F.weekday(day) == F.col("weekday"))
-        .withColumn("forecast_trips", F.coalesce("level", F.lit(0.0)) * F.col("factor"))
+        .withColumn("forecast_trips", F.col("level") * F.col("factor"))
     )
     actual = daily.where(day >= start).groupBy("borough", day).agg(F.sum("trips").alias("actual_trips"))
     compared = forecast.join(actual, ["borough", "pickup_date"], "left").fillna(0, ["actual_trips"])
     return compared.select("borough", day, "actual_trips", "forecast_trips")
 
 
-def _levels(recent: DataFrame) -> DataFrame:
-    """Each borough's mean daily trips, summed over services.
+def _levels(history: DataFrame, start: date, half_life_days: float) -> DataFrame:
+    """Each borough's weighted mean of daily trips, summed over services.
 
-    A service's mean leaves out the months that were never delivered and, for a busy service, single
-    days without any trip. For a small service an empty day is more likely real.
+    A service's mean runs over all days of the months that it was delivered for, and over no others.
     """
-    month = F.trunc("pickup_date", "month")
-    spans = recent.groupBy("taxi_type", month.alias("month")).agg(
-        F.sum("trips").alias("trips"),
-        F.count_distinct("pickup_date").alias("active"),
-        (F.datediff(F.max("pickup_date"), F.min("pickup_date")) + 1).alias("span"),
-    )
-    busy = F.col("trips") >= F.col("active") * 5
-    covered = spans.groupBy("taxi_type").agg(
-        F.sum(F.when(busy, F.col("active")).otherwise(F.col("span"))).alias("days")
-    )
-    return recent.join(covered, "taxi_type").groupBy("borough").agg(
-        F.sum(F.col("trips") / F.col("days")).alias("level")
-    )
+    day = F.col("pickup_date")
+    weight = F.pow(0.5, F.datediff(F.lit(start), day) / half_life_days)
+    months = history.select("taxi_type", F.trunc(day, "month").alias("month")).distinct()
+    calendar = months.withColumn("pickup_date", F.explode(F.sequence("month", F.last_day("month"))))
+    covered = calendar.where(day < start).groupBy("taxi_type").agg((F.sum(weight) + _PRIOR_DAYS).alias("days"))
+    level = F.sum(F.col("trips") * weight / F.col("days"))
+    return history.join(covered, "taxi_type").groupBy("borough").agg(level.alias("level"))
 
 
 def _weekday_patterns(history: DataFrame) -> DataFrame:

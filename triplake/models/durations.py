@@ -6,20 +6,19 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions import clock
 from triplake.models.features import band, log_miles, one_hot, pickup_zone
 from triplake.operators.joins import join_lookup
 from triplake.storage import checkpoint
 
-# Longer trips are meters left running. They are learnt as if they had ended here.
-_LONGEST_MINUTES = 180.0
-
 _CATEGORIES = ("zone", "time_of_week")
 _POWERS = ("log_miles", "log_miles_squared", "log_miles_cubed")
 
 
 class DurationModel:
-    """A ridge regression of the logarithm of the duration, so that its effects multiply."""
+    """A ridge regression of the logarithm of the duration, so that its effects multiply.
+
+    The logarithm also keeps the odd meter that ran for a day from pulling its neighbours along.
+    """
 
     def __init__(self, pipeline: PipelineModel):
         self.pipeline = pipeline
@@ -27,7 +26,7 @@ class DurationModel:
     @classmethod
     def fit(cls, trips: DataFrame) -> "DurationModel | None":
         """Learn from clean trips; without any there is no model."""
-        label = F.ln(F.least("trip_duration", F.lit(_LONGEST_MINUTES)))
+        label = F.ln("trip_duration")
         cells = checkpoint(
             trips.withColumns(_categories())
             .groupBy(*_CATEGORIES, band(log_miles(), 0.25))
@@ -63,9 +62,8 @@ class DurationModel:
         slopes = self.pipeline.stages[-1].coefficients.toArray().tolist()
         distance_effect = sum(power * slope for power, slope in zip(_powers(log_miles()).values(), slopes))
         minutes = F.exp(F.col("prediction") + distance_effect)
-        plausible = F.least(F.greatest(minutes, F.lit(1 / clock.MINUTE)), F.lit(_LONGEST_MINUTES))
         scored = join_lookup(trips_by_kind, at_one_mile, _CATEGORIES)
-        return scored.select(*trips.columns, plausible.alias("predicted_minutes"))
+        return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
 
 
 def _categories() -> dict[str, Column]:

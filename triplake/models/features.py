@@ -6,14 +6,15 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shorter distances are meter noise, and would stretch the logarithmic scale without limit.
-_LEAST_MILES = 0.01
+# The meter's resolution, in miles.
+_METER_STEP = 0.01
 
 _NO_ZONE = -(2**63)
 
 
 def log_miles() -> Column:
-    return F.ln(F.greatest("trip_distance", F.lit(_LEAST_MILES)))
+    """The distance on a logarithmic scale that turns linear below what a meter can measure."""
+    return F.ln(F.col("trip_distance") + _METER_STEP)
 
 
 def pickup_zone() -> Column:

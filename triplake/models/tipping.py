@@ -13,6 +13,9 @@ from triplake.storage import checkpoint
 # The payment type of cards, the only one whose tips are recorded.
 CARD = 1
 
+_TOLERANCE = 1e-6
+_MAX_ITERATIONS = 2000
+
 _AREAS = ("borough", "service_zone")
 _KIND = ("zone", "part_of_day", "distance_band")
 
@@ -32,8 +35,8 @@ class TippingModel:
         self.zones = zones
 
     @classmethod
-    def fit(cls, trips: DataFrame, zones: DataFrame) -> "TippingModel":
-        """Learn from the rows of `card_trips`."""
+    def fit(cls, trips: DataFrame, zones: DataFrame, max_iterations: int = _MAX_ITERATIONS) -> "TippingModel":
+        """Learn from the rows of `card_trips`. Raises ``RuntimeError`` if the fit does not converge."""
         label = F.col("tipped").cast("double").alias("label")
         cells = trips.withColumns(_kind()).groupBy(*_KIND, label).agg(F.count("*").alias("weight"))
         cells = checkpoint(_with_areas(cells, zones))
@@ -43,10 +46,18 @@ class TippingModel:
 
         # The penalty is that of a fixed prior on each effect, so it fades as trips accumulate.
         regression = LogisticRegression(
-            family="binomial", weightCol="weight", regParam=5 / trip_count, standardization=False, maxIter=25
+            family="binomial",
+            weightCol="weight",
+            regParam=5 / trip_count,
+            standardization=False,
+            tol=_TOLERANCE,
+            maxIter=max_iterations,
         )
         stages = [one_hot((*_KIND, *_AREAS), "features", slots=4096), regression]
-        return cls(Pipeline(stages=stages).fit(cells), zones)
+        pipeline = Pipeline(stages=stages).fit(cells)
+        if pipeline.stages[-1].summary.totalIterations >= max_iterations:
+            raise RuntimeError(f"The tipping model did not converge in {max_iterations} iterations")
+        return cls(pipeline, zones)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``tip_probability``, which is one half if there was nothing to learn from.

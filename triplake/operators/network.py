@@ -36,8 +36,7 @@ def flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-8) -
     )
     moved = 1.0
     while moved >= tolerance:
-        # Where all moves fit a broadcast, the far fewer zones fit one task and need no shuffles.
-        before = shares = shares.coalesce(1) if moves.fits_broadcast else shares
+        before = shares
         for _ in range(_STEPS_PER_CHECKPOINT):
             shares = _step(shares, moves)
         shares = checkpoint(shares)

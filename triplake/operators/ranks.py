@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], weight: str | None = None
 ) -> DataFrame:
     """Per group, its size ``n`` and a column for each entry of ``percents``.
 
     Percentile p is the value at position ``p * n / 100``, rounded up, in ascending order. Rows are
     first counted per value, so only a group's distinct values, such as whole seconds or amounts in
-    cents, meet in one task, however many rows it has.
+    cents, meet in one task, however many rows it has. A row stands for ``weight`` rows, if that is given.
     """
     group = Window.partitionBy(*keys)
     up_to_here = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     positions = (
         rows.groupBy(*keys, value)
-        .count()
+        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
         .withColumns({"last": F.sum("count").over(up_to_here), "n": F.sum("count").over(group)})
     )
     picks = [
