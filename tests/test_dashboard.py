@@ -19,6 +19,7 @@ def test_two_decimals_rounds_the_binary_value_like_python(spark):
         *(eighths / 8 for eighths in range(64)),
         *(draw.uniform(-1, 1) * 10 ** draw.randint(-5, 18) for _ in range(3000)),
         -0.0, 5e-324, 70011409.26, 1234567890123456.75, 2.0**62, 1e22, NAN, INF, -INF,
+        2.0**63, -(2.0**63), 1e23, 1.7976931348623157e308, *(draw.random() * 10**power for power in range(19, 308)),
     ]
     numbers = frame(spark, "value double", [{"value": value} for value in [*values, None]])
     texts = [row[0] for row in numbers.select(formats.two_decimals(F.col("value"))).collect()]

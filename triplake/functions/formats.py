@@ -15,17 +15,16 @@ def two_decimals(value: Column) -> Column:
     """A double with exactly two decimals, rounded from its binary value with halves to even.
 
     Spark formats the shortest decimal text of a double, which loses the cents of large amounts, so
-    the whole part and the fraction are converted separately. From 2**63 on, only the first 17
-    digits are exact.
+    the whole part and the fraction are converted separately. A whole part beyond a long is
+    spelled out by an arbitrary-precision decimal.
     """
     size = F.abs(value)
     fraction = size % 1
     # The double nearest to 0.005 lies just above it, yet Java's formatter takes it for a tie.
     cents = F.when(fraction == 0.005, "0.01").otherwise(_formatted(fraction)).cast("decimal(3,2)")
     exact = ((size - fraction).cast("long").cast("decimal(19,0)") + cents).cast("string")
-    digits = (
-        F.when(size == float("inf"), "inf").when(size < 2.0**63, exact).otherwise(_formatted(size))
-    )
+    huge = F.concat(F.reflect(F.lit("scala.math.BigDecimal"), F.lit("exact"), size), F.lit(".00"))
+    digits = F.when(size == float("inf"), "inf").when(size < 2.0**63, exact).otherwise(huge)
     sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
     return (
         F.when(value.isNull(), NO_VALUE).when(F.isnan(value), "nan").otherwise(F.concat(sign, digits))
