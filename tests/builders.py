@@ -1,6 +1,8 @@
 """Small inputs for the tests. Every trip, file and message here is made up."""
 
 import json
+import uuid
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -78,6 +80,21 @@ def files_under(folder: Path) -> dict[str, bytes]:
     return {str(path): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def jobs_started(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs ``action`` starts, in any thread."""
+
+    def next_job_id() -> int:
+        group = uuid.uuid4().hex
+        spark.sparkContext.setJobGroup(group, "marker")
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    before = next_job_id()
+    action()
+    return next_job_id() - before - 1
+
+
 class Stop(Exception):
     """Stands for the process being killed."""
 

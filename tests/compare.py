@@ -22,7 +22,11 @@ def query(folder: Path, statement: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, plan: str, folder: Path) -> None:
-    actual, expected = result.toArrow(), query(folder, sql.statement(plan))
+    assert_matches_statement(result, sql.statement(plan), folder)
+
+
+def assert_matches_statement(result: DataFrame, statement: str, folder: Path) -> None:
+    actual, expected = result.toArrow(), query(folder, statement)
     assert actual.column_names == expected.column_names
     assert _types(actual) == _types(expected)
     assert_same_rows(_tuples(actual), _tuples(expected))

@@ -7,10 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from tests.builders import rows_of, stop_once, trip, write_message, write_trip_file
+from tests.builders import files_under, frame, jobs_started, rows_of, stop_once, trip, write_message, write_trip_file
+from triplake import schemas
+from triplake.jobs import loading, serving
 from triplake.sources.deliveries import ParquetFiles
+from triplake.sources.objects import ObjectStore
 from triplake.sources.queues import FolderQueue
-from triplake.streaming.consumer import QueueConsumer
+from triplake.streaming.consumer import QueueConsumer, message_files
 
 
 @pytest.fixture
@@ -98,7 +101,79 @@ def test_a_file_replaces_its_own_rows_and_keeps_those_of_others(tmp_path, lake,
     write_message(queue / "5.json", write_trip_file(first, [trip(fare_amount=0.0)]))
     start().drain()
     assert totals(lake) == []
-    assert lake.inventory().output.isEmpty()
+    asked = frame(lake.spark, schemas.PERIOD, [{"year": 2024, "month": 1, "taxi_type": "yellow"}])
+    assert rows_of(serving.answer_requests(asked, lake), "output_exists") == [(False,)]
+    assert lake.list_data_files("output/").isEmpty()
+
+
+def test_empty_and_hidden_messages_count_and_consumed_ones_leave_the_queue(tmp_path, lake, queue, start):
+    hidden = write_trip_file(tmp_path / "yellow_2024-02.parquet", [trip("2024-02-01")])
+    write_message(queue / "ok.json", write_trip_file(tmp_path / "yellow_2024-01.parquet", [trip()]))
+    for name in ("_under.json", "_retry/deep.json", ".dot.json", "a b+%.json", "queue/x.json", "processed/x.json"):
+        write_message(queue / name, hidden)
+    (queue / "empty.json").touch()
+    (queue / "note.txt").write_text("no message")
+
+    for _ in range(2):
+        start(files_per_batch=5).drain()
+
+    assert totals(lake) == [(1, 1), (2, 1)] and start().ledger.read().count() == 8
+    assert rows_of(message_files(start()), "object_key", "message_key", "outcome") == [
+        ("processed/.dot.json", "queue/.dot.json", "ran"),
+        ("processed/_retry/deep.json", "queue/_retry/deep.json", "ran"),
+        ("processed/_under.json", "queue/_under.json", "ran"),
+        ("processed/a b+%.json", "queue/a b+%.json", "ran"),
+        ("processed/ok.json", "queue/ok.json", "ran"),
+        ("processed/processed/x.json", "queue/queue/x.json", "ran"),
+        ("queue/empty.json", "queue/empty.json", "malformed"),
+        ("queue/note.txt", "queue/note.txt", "ignored"),
+    ]
+    write_message(queue / "empty.json", "")
+    start().drain()
+    assert list(files_under(queue)) == [str(queue / "note.txt")]
+
+
+def test_a_stop_between_two_moves_loses_no_message(tmp_path, lake, queue, start, monkeypatch):
+    for name in "abc":
+        write_message(queue / f"{name}.json", write_trip_file(tmp_path / f"{name}_2024-01.parquet", [trip()]))
+    stop_once(monkeypatch, ObjectStore, "move", after=True)
+    with pytest.raises(StreamingQueryException):
+        start().drain()
+    write_message(queue / "c.json", write_trip_file(tmp_path / "later_2024-01.parquet", [trip()]))
+
+    start().drain()
+
+    assert totals(lake) == [(1, 4)] and start().ledger.read().count() == 4 and not files_under(queue)
+
+
+def test_consumed_messages_cost_a_send_and_a_trigger_nothing(spark, tmp_path, lake, queue, start, monkeypatch):
+    for number in range(200):
+        write_message(queue / f"old-{number}.json", "")
+    start().drain()
+    consumer, probed = start(), []
+    original = ObjectStore._path
+    monkeypatch.setattr(ObjectStore, "_path", lambda store, key: probed.append(key) or original(store, key))
+
+    assert jobs_started(spark, consumer.drain) == 0
+    consumer.queue.send(spark.sql("SELECT explode(array('old-7', 'new')) AS message_id, '' AS input_path"))
+
+    assert list(files_under(queue)) == [str(queue / "new.json")] and len(probed) < 15
+
+
+def test_many_paths_are_loaded_in_passes(tmp_path, lake, queue, start, monkeypatch):
+    monkeypatch.setattr(loading, "PATHS_PER_PASS", 2)
+    for number, month in enumerate((1, 1, 2, 3)):
+        path = write_trip_file(tmp_path / f"yellow_2024-0{month}_{number}.parquet", [trip(f"2024-0{month}-09")])
+        write_message(queue / f"{number}.json", path)
+    start().drain()
+    assert totals(lake) == [(1, 2), (2, 1), (3, 1)]
+    assert rows_of(start().ledger.read(), "outcome") == [("succeeded",)] * 4
+
+
+def test_a_path_that_gives_way_to_another_of_its_name_is_logged(spark, tmp_path, caplog):
+    paths = [write_trip_file(tmp_path / folder / "yellow_2024-01.parquet", [trip()]) for folder in "ab"]
+    assert ParquetFiles(spark).fetch(paths).rows.count() == 1
+    assert f"{paths[0]} is superseded by {paths[1]}" in caplog.text
 
 
 def test_trips_that_another_program_stored_give_way_to_a_load(tmp_path, lake, queue, start):
@@ -167,9 +242,10 @@ def test_a_watching_consumer_picks_up_later_messages(tmp_path, lake, queue, star
     try:
         path = write_trip_file(tmp_path / "yellow_2024-01.parquet", [trip()])
         write_message(tmp_path / "outbox.json", path)
+        queue.mkdir(parents=True, exist_ok=True)
         (tmp_path / "outbox.json").rename(queue / "1.json")
         deadline = time.monotonic() + 120
-        while not any(progress.numInputRows for progress in query.recentProgress):
+        while not (tmp_path / "lake/processed/1.json").exists():
             assert query.isActive and time.monotonic() < deadline
             time.sleep(0.2)
     finally:

@@ -32,6 +32,26 @@ def test_quantiles_lie_within_one_percent_in_rank(spark):
         assert first - 301 <= len(distances) * row.pct / 100 <= last + 301
 
 
+def test_the_quantile_and_sample_plans_keep_their_error_bounds(spark, data_root):
+    folder = data_root / "sf0.01"
+    groups = query(folder, sql.statement("store_clean_trips")).to_pandas().groupby(["year", "month", "taxi_type"])
+    periods = dict(iter(groups))
+
+    def ranks(row, column, value):
+        values = periods[row.year, row.month, row.taxi_type][column].dropna()
+        return (values < value).sum(), (values <= value).sum(), len(values)
+
+    for row in insights.approx_trip_quantiles(spark, str(folder)).collect():
+        below, up_to, count = ranks(row, row.measure, row.value)
+        assert below < up_to and below - 0.01 * count <= count * row.pct / 100 <= up_to + 0.01 * count + 1
+
+    sample = insights.stratified_trip_sample(spark, str(folder)).collect()
+    assert len(sample) == groups.size().clip(upper=100).sum()
+    for column in ("pickup_datetime", "trip_distance"):
+        shares = [(below + up_to) / 2 / count for below, up_to, count in (ranks(r, column, r[column]) for r in sample)]
+        assert abs(sum(shares) / len(shares) - 0.5) <= 1.5 / len(shares) ** 0.5
+
+
 def test_route_counts_are_within_five_percent(spark, data_root):
     folder = data_root / "sf0.1"
     routes, trips = defaultdict(set), Counter()

@@ -4,9 +4,11 @@ import shutil
 
 import pyarrow.parquet as pq
 
-from tests.builders import rows_of, trip, write_trip_file
+from tests.builders import NAN, rows_of, trip, write_trip_file
 from triplake.functions.names import PERIOD
 from triplake.jobs import loading, serving
+from triplake.operators import layout
+from triplake.sources.deliveries import ParquetFiles
 from triplake.sources.lake import Lake
 
 
@@ -50,6 +52,40 @@ def test_a_column_that_changes_type_between_runs_loses_nothing(spark, tmp_path,
     assert stored == [(1, 7, None), (2, None, "seven"), (3, 8, None)]
 
 
+def test_odd_values_in_known_columns_are_stored_as_delivered(spark, tmp_path, lake):
+    usual = write_trip_file(tmp_path / "yellow_2024-01.parquet", [trip(trip_ref=0, rate_code=1, payment_type=2)])
+    odd = [
+        trip("2024-02-01", trip_ref=ref, rate_code=rate, payment_type=payment, vendor_id=[ref])
+        for ref, (rate, payment) in enumerate([(NAN, "CSH"), (1.7, "01"), (5.0, "3")], 1)
+    ]
+    paths = [usual, write_trip_file(tmp_path / "yellow_2024-02.parquet", odd)]
+    assert loading.process_trips(spark, paths, lake.root) == {}
+
+    trips = lake.trips.read()
+    rates, payments = (layout.delivered_values(trips, name, "string") for name in ("rate_code", "payment_type"))
+    assert rows_of(trips, "trip_ref", rates, payments, "rate_code", "payment_type", "vendor_id_array_bigint") == [
+        (0, "1", "2", 1, 2, None),
+        (1, "NaN", "CSH", None, None, [1]),
+        (2, "1.7", "01", None, None, [2]),
+        (3, "5.0", "3", 5, 3, [3]),
+    ]
+    assert dict(spark.read.parquet(lake.trips.path).dtypes) == dict(trips.dtypes)
+
+
+def test_a_source_file_column_names_a_file_only_in_a_bundle(spark, tmp_path, lake):
+    paths = [str(tmp_path / name) for name in ("yellow_nodate.parquet", "yellow_2024-01.parquet")]
+    for path in paths:
+        rows = pq.read_table(write_trip_file(tmp_path / "rows.parquet", [trip()] * 2))
+        pq.write_table(rows.append_column("source_file", [["green_2024-01.parquet", "undated"]]), path)
+
+    assert loading.process_trips(spark, paths, lake.root).keys() == {paths[0]}
+    stored = rows_of(lake.trips.read(), "taxi_type", "source_file_delivered")
+    assert stored == [("yellow", "green_2024-01.parquet"), ("yellow", "undated")]
+
+    bundle = ParquetFiles(spark).read_bundles(paths[:1])
+    assert bundle.refused.keys() == {"undated"} and rows_of(bundle.clean_trips(), "taxi_type") == [("green",)]
+
+
 def test_unusable_files_are_refused_and_the_rest_is_loaded(spark, tmp_path, lake):
     undated = write_trip_file(tmp_path / "2024-01" / "yellow_2024-1.parquet", [trip()])
     no_fare = write_trip_file(tmp_path / "green_2024-01.parquet", [trip()], without=("fare_amount",))

@@ -1,15 +1,13 @@
 """What must hold for the plans to work on a cluster."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, rows_of, trip, write_trip_file
-from triplake import storage
-from triplake.operators import joins, metrics
-from triplake.plans import all_plans, audits, dashboard, reports
+from tests.builders import frame, jobs_started, rows_of, trip, write_trip_file
+from triplake.operators import joins, metrics, quality
+from triplake.plans import all_plans, audits, dashboard, ingest, reports
 from triplake.sources.deliveries import LandingTables, ParquetFiles
 from triplake.sources.export import Export
 
@@ -20,15 +18,20 @@ def physical_plan(result, capsys) -> str:
 
 
 def test_metrics_read_six_columns_push_their_bounds_and_shuffle_once(spark, data_root, capsys):
-    trips = Export(spark, str(data_root / "sf0.001")).clean_trips()
-    plan = physical_plan(metrics.monthly_metrics(trips), capsys)
+    source = LandingTables(Export(spark, str(data_root / "sf0.001")).raw_trips())
+    plans = []
+    # With the files' names given, nothing runs beforehand, so the plan shows all of the work.
+    names = [f"yellow_tripdata_2024-0{month}.parquet" for month in (1, 2)]
+    assert jobs_started(spark, lambda: plans.append(metrics.monthly_metrics(source.fetch(names).clean_trips()))) == 0
+    plan = physical_plan(plans[0], capsys)
     assert [schema.count(":") for schema in re.findall(r"ReadSchema: (.*)", plan)] == [6, 6, 6]
     assert plan.count("LessThan(trip_distance,100.0)") == plan.count("GreaterThan(fare_amount,0.0)") == 3
     assert plan.count("hashpartitioning") == 1 and "regexp" not in plan
 
 
 def test_files_of_one_schema_share_a_scan_and_are_cleaned_without_a_shuffle(spark, tmp_path, capsys):
-    paths = [write_trip_file(tmp_path / f"yellow_2024-0{month}.parquet", [trip()]) for month in range(1, 6)]
+    names = [f"{start}_2024-01.parquet" for start in ("yellow", "green", "two words", "a+b", "50%")]
+    paths = [write_trip_file(tmp_path / name, [trip()]) for name in names]
     plan = physical_plan(ParquetFiles(spark).read(paths).clean_trips(), capsys)
     assert plan.count("ReadSchema") == 1 and "hashpartitioning" not in plan
 
@@ -71,14 +74,31 @@ def test_a_salted_join_equals_a_plain_one(spark, nothing_fits_broadcast, how):
 
 def test_a_job_for_one_file_lets_the_scan_skip_the_others(spark, data_root, capsys):
     source = LandingTables(Export(spark, str(data_root / "sf0.001")).raw_trips())
-    jobs = frame(spark, "input_path string", [{"input_path": "raw/taxis/yellow_2024-01.parquet"}])
-    source.fetch(jobs).clean_trips().explain("formatted")
+    source.fetch(["raw/taxis/yellow_2024-01.parquet"]).clean_trips().explain("formatted")
     pushed = re.findall(r"PushedFilters: (.*)", capsys.readouterr().out)
     assert len(pushed) == 3 and all("EqualTo(source_file,yellow_2024-01.parquet)" in line for line in pushed)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    session = SimpleNamespace(conf={}, sparkContext=context)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.shared_folder(session)
+def test_deduplication_shuffles_each_trip_once(spark, data_root, capsys):
+    plan = physical_plan(quality.deduplicate_trips(Export(spark, str(data_root / "sf0.001")).clean_trips()), capsys)
+    assert plan.count("hashpartitioning") == 1 and "rangepartitioning" not in plan
+
+
+def test_the_prefilter_drops_most_rows_however_many_keys_there_are(spark, nothing_fits_broadcast):
+    keys, rows = spark.range(0, 6_000_000, 2), spark.range(200_000)
+    passed = dict(joins.possible_matches(rows, keys, ["id"]).groupBy(F.col("id") % 2).count().collect())
+    assert passed[0] == 100_000 and passed[1] < 1_000
+
+
+@pytest.mark.parametrize("plan, most", [(ingest.drain_job_queue, 19), (ingest.on_demand_metrics, 32)])
+def test_a_queue_batch_starts_few_jobs(spark, data_root, plan, most):
+    assert jobs_started(spark, lambda: plan(spark, str(data_root / "sf0.001")).collect()) <= most
+
+
+def test_the_size_of_a_lookup_counts_what_its_lists_hold(spark):
+    spark.conf.set(joins.BROADCAST_LIMIT_SETTING, "10000")
+    try:
+        fits = [joins.measure(spark.range(2).selectExpr(f"sequence(id, {n}) AS ids")).fits_broadcast for n in (9, 900)]
+    finally:
+        spark.conf.unset(joins.BROADCAST_LIMIT_SETTING)
+    assert fits == [True, False]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.builders import rows_of, stop_once, trip, write_table
+from tests.builders import files_under, rows_of, stop_once, trip, write_table
 from tests.compare import assert_matches_sql
 from triplake import schemas, storage
 from triplake.sources.export import SCHEMAS, TRIP_LAYOUTS, Export
@@ -98,6 +98,50 @@ def test_a_late_request_joins_two_sessions_across_midnight(spark, tmp_path):
     assert sessions_after(0) == [(3, 1)]
 
 
+@pytest.mark.parametrize("kind", ["sessions", "lag"])
+def test_a_late_row_leaves_the_files_of_other_days_and_keys_alone(spark, tmp_path, kind):
+    def row(day: int, key: int, minute: int = 0) -> dict:
+        time = datetime(2026, 1, day, 12, minute)
+        arrival = {"event_id": day * 1000 + key * 10 + minute, "event_name": "ObjectCreated:Put"}
+        return arrival | {"event_time": time, "object_key": f"raw/taxis/{key}", "requested_at": time, "viewer_id": key}
+
+    work = str(tmp_path / "work")
+    feed = Feed(spark, tmp_path / "in", schemas.REQUESTS if kind == "sessions" else schemas.NOTIFICATIONS)
+    if kind == "sessions":
+        job = requests.RequestSessions(feed.stream(), work)
+    else:
+        job = arrivals.MessageLag(feed.stream(), Feed(spark, tmp_path / "no", schemas.MESSAGES).stream(), "/", work)
+    for days in ((1, 2), (3,)):
+        feed.add(*(row(day, key) for day in days for key in range(20)))
+        job.drain()
+    before = files_under(tmp_path / "work/table")
+
+    feed.add(row(1, 7, minute=5))
+    job.drain()
+
+    changed = {path.rpartition("/")[0] for path, _ in before.items() ^ files_under(tmp_path / "work/table").items()}
+    assert len(changed) == 1 and len(before) >= 12 and job.result().count() == 60 + (kind == "lag")
+
+
+def test_a_send_reads_only_the_days_of_its_own_events(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "in", schemas.NOTIFICATIONS)
+    queue = TableQueue(spark, str(tmp_path / "queue"))
+    announcer = arrivals.ArrivalAnnouncer(feed.stream(), queue, "s3a://made-up/", str(tmp_path / "work"))
+    created = {"event_name": "ObjectCreated:Put", "object_key": "raw/taxis/a"}
+    events = [created | {"event_id": day, "event_time": datetime(2026, 1, day)} for day in (1, 5, 9)]
+    feed.add(*events[:2])
+    announcer.drain()
+    (unrelated,) = (tmp_path / "queue/event_day=2026-01-05").glob("*.parquet")
+    content = unrelated.read_bytes()
+    unrelated.write_text("made-up text in place of Parquet")
+
+    feed.add(events[0], events[2])
+    announcer.drain()
+
+    unrelated.write_bytes(content)
+    assert rows_of(arrivals.announcements(queue), "event_id") == [(1,), (5,), (9,)]
+
+
 def test_a_merge_that_loses_its_partition_is_repeated_from_the_journal(spark, tmp_path, monkeypatch):
     feed = Feed(spark, tmp_path / "in", schemas.RAW_TRIPS)
     job = trips.HourlyZoneDemand(feed.stream(), str(tmp_path / "work"))

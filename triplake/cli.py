@@ -60,13 +60,12 @@ def announce(spark: SparkSession, args: Namespace) -> None:
 def ask(spark: SparkSession, args: Namespace) -> None:
     """Show one month's metrics, or queue its original if they are missing."""
     lake = Lake(spark, args.lake)
-    request = spark.range(1).select(*(F.lit(getattr(args, name)).alias(name) for name in PERIOD))
-    serving.trigger_missing_periods(request, lake.inventory(), _queue(lake, args), lake.root)
-    response = dashboard.format_kpis(dashboard.with_payloads(serving.answer_requests(request, lake))).first()
+    answered = serving.serve_request(lake, _queue(lake, args), args.year, args.month, args.taxi_type)
+    response = dashboard.format_kpis(dashboard.with_payloads(answered)).first()
     print(f"{response.status}: {response.message}")
     if response.has_metrics:
         print(*(f"{name:<14} {response[name]}" for name in metrics.MEASURES), sep="\n")
-        dashboard.preview_metrics(request, lake.metrics.read([response])).orderBy("row_rank").show()
+        dashboard.preview_metrics(answered.select(*PERIOD), lake.metrics.read([response])).orderBy("row_rank").show()
     print(response.payload or "The month has output, but no metrics could be read from it.")
 
 
@@ -97,9 +96,14 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     _emit(repair.queue_stale_periods(lake, lake.list_archive(), _queue(lake, args)), args)
 
 
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take the trips of delivered files out of the lake, and correct the metrics of their months."""
+    _emit(repair.withdraw_files(Lake(spark, args.lake), args.names).where(F.col("action") != "kept"), args)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Leave only the newest row of each month in the metrics table."""
-    _emit(repair.compact_metrics(Lake(spark, args.lake)), args)
+    """Leave only the newest row of each month in the metrics table, or merge the trips' small files."""
+    _emit((repair.compact_trips if args.trips else repair.compact_metrics)(Lake(spark, args.lake)), args)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -186,7 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     filling.add_argument("--last-year", type=int, default=requests.SELECTABLE_YEARS[-1])
     add(resume, lake, result)
     add(refresh, lake, queue, result)
-    add(compact, lake, result)
+    add(withdraw, lake, result).add_argument("names", nargs="+", help="names of files, without folders")
+    add(compact, lake, result).add_argument("--trips", action="store_true", help="compact the trips table")
     reporting = add(report, lake, result)
     reporting.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     reporting.add_argument("--where", default="true", help="a SQL condition on the trips: year = 2024")

@@ -6,7 +6,9 @@ less than holding on to the cleaned rows.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from triplake import storage
 from triplake.functions import names
 from triplake.functions.names import PERIOD
 from triplake.operators import joins, layout, metrics
-from triplake.sources.deliveries import SPARK_ERRORS, Intake, ParquetFiles, TripSource
+from triplake.sources.deliveries import SPARK_ERRORS, Intake, ParquetFiles, TripSource, file_name
 from triplake.sources.lake import Lake
 from triplake.sources.table import Journal
 
@@ -23,6 +25,9 @@ log = logging.getLogger(__name__)
 
 SUCCEEDED, EMPTY, FAILED = "succeeded", "empty", "failed"
 
+# Planning a scan needs its paths in the Spark driver. More than about this many take several passes.
+PATHS_PER_PASS = 10_000
+
 
 def process_trips(
     spark: SparkSession, paths: Iterable[str], lake_root: str, quarantine: bool = False
@@ -33,8 +38,11 @@ def process_trips(
     written, and the others are loaded. Returns the refused paths with the reason for each. With
     ``quarantine``, the rows that cleaning drops are kept in the lake's quarantine table.
     """
-    lake = Lake(spark, lake_root)
-    intake = ParquetFiles(spark).read(paths)
+    return append_intake(Lake(spark, lake_root), ParquetFiles(spark).read(paths), quarantine)
+
+
+def append_intake(lake: Lake, intake: Intake, quarantine: bool = False) -> dict[str, str]:
+    """`process_trips` for files that have been taken in already."""
     refused = report_refused(intake)
     trips = intake.clean_trips()
     if quarantine:
@@ -45,20 +53,16 @@ def process_trips(
 
 
 def report_refused(intake: Intake) -> dict[str, str]:
-    """Log and return the reason for each path of `ParquetFiles` that was left out."""
-    refused = {row.input_path: row.error for row in intake.refused.collect()}
-    for path, error in refused.items():
+    """Log and return the reason for each path that was left out."""
+    for path, error in intake.refused.items():
         log.warning("Refused %s: %s", path, error)
-    return refused
+    return intake.refused
 
 
 def covered_periods(files: DataFrame) -> list[Row]:
-    """The periods that the names in ``source_file`` stand for.
-
-    They make a short list: a name has four digits for the year, and only real months count.
-    """
-    periods = files.select(*names.file_period(F.col("source_file")))
-    return periods.where(F.col("month").between(1, 12)).distinct().collect()
+    """The periods that the names in ``source_file`` stand for, also impossible ones such as 2024-13."""
+    periods = files.select(*names.file_period(F.col("source_file"))).collect()
+    return sorted({period for period in periods if period.year is not None})
 
 
 def replace_periods(lake: Lake, trips: DataFrame, periods: Sequence[Row]) -> DataFrame:
@@ -67,8 +71,9 @@ def replace_periods(lake: Lake, trips: DataFrame, periods: Sequence[Row]) -> Dat
     A period without any loses what it had. Repeating the call changes nothing. Returns the measures
     of each period and ``source_file``.
     """
-    per_file = storage.checkpoint(trips.groupBy(*PERIOD, "source_file").agg(*metrics.measures()))
-    filled = set(per_file.select(*PERIOD).distinct().collect())
+    measured = trips.groupBy(*PERIOD, "source_file").agg(*metrics.measures())
+    per_file = storage.local_table(lake.spark, measured.schema, measured.collect())
+    filled = set(per_file.select(*PERIOD).collect())
     emptied = [period for period in periods if period not in filled]
     if filled:
         lake.trips.replace(trips)
@@ -87,21 +92,40 @@ def run_jobs(
     ``error``. The files replace their periods. With a ``journal``, they replace only their own
     earlier rows and other files' trips stay; a repeated call must then have the same ``label``.
     """
-    jobs = storage.checkpoint(jobs.groupBy("input_path").agg(F.max("enqueued_at").alias("enqueued_at")))
+    latest = jobs.groupBy("input_path").agg(F.max("enqueued_at").alias("enqueued_at"))
+    if len(some := latest.take(PATHS_PER_PASS + 1)) <= PATHS_PER_PASS:
+        return _run_pass(lake, source, some, journal, label)
+    passes = _passes(storage.checkpoint(latest), journal, label)
+    return storage.spill_all(_run_pass(lake, source, some, journal, name) for some, name in passes)
+
+
+def _passes(jobs: DataFrame, journal: Journal | None, label: str) -> Iterator[tuple[list[Row], str]]:
+    """The jobs in parts with a label each. All files of a period are in the same part."""
+    count = math.ceil(jobs.count() / PATHS_PER_PASS)
+    part = F.pmod(F.xxhash64(*names.file_period(names.base_name(F.col("input_path")))), F.lit(count))
+    labels = {f"{label}-pass-{number}": number for number in range(count)}
+    # The journal holds one entry, so a pass that was stopped must finish before another one starts.
+    stopped = [name for name in labels if journal and (journal.holds(name) or journal.holds(f"{name}-sifted"))]
+    for name in dict.fromkeys([*stopped, *labels]):
+        yield jobs.where(part == labels[name]).collect(), name
+
+
+def _run_pass(lake: Lake, source: TripSource, jobs: list[Row], journal: Journal | None, label: str) -> DataFrame:
+    paths = [path for path, _ in sorted(jobs, key=lambda job: (job.enqueued_at or datetime.min, job.input_path))]
     sifted = f"{label}-sifted"
     intake = None
     if not (journal and journal.holds(sifted)):
-        intake = source.fetch(jobs)
+        intake = source.fetch(paths)
         try:
-            return _outcomes(jobs, intake, _store(lake, intake, journal, label))
+            return _outcomes(paths, intake, _store(lake, intake, journal, label))
         except SPARK_ERRORS:
             # Damage inside a file shows only when it is read. If no file is to blame, storage or
             # the cluster is, and the jobs must not be recorded as failed.
-            suspect, intake = intake, source.fetch(jobs, verify=True)
-            if intake.refused.count() == suspect.refused.count():
+            suspect, intake = intake, source.fetch(paths, verify=True)
+            if len(intake.refused) == len(suspect.refused):
                 raise
-    intake = intake or source.fetch(jobs, verify=True)
-    return _outcomes(jobs, intake, _store(lake, intake, journal, sifted))
+    intake = intake or source.fetch(paths, verify=True)
+    return _outcomes(paths, intake, _store(lake, intake, journal, sifted))
 
 
 def _store(lake: Lake, intake: Intake, journal: Journal | None, label: str) -> DataFrame:
@@ -129,14 +153,12 @@ def _trips_of_other_files(lake: Lake, periods: Sequence[Row], files: DataFrame)
     return joins.join_lookup(lake.trips.read(shared), others.drop(*PERIOD), ["source_file"], "left_semi")
 
 
-def _outcomes(jobs: DataFrame, intake: Intake, per_file: DataFrame) -> DataFrame:
-    named = jobs.join(intake.refused, "input_path", "left").withColumn(
-        "source_file", names.base_name(F.col("input_path"))
-    )
-    counted = joins.join_lookup(named, per_file.select("source_file", "total_trips"), ["source_file"])
-    outcome = (
-        F.when(F.col("error").isNotNull(), FAILED)
-        .when(F.col("total_trips").isNull(), EMPTY)
-        .otherwise(SUCCEEDED)
-    )
-    return counted.select("input_path", outcome.alias("outcome"), "error")
+def _outcomes(paths: Sequence[str], intake: Intake, per_file: DataFrame) -> DataFrame:
+    stored = {name for (name,) in per_file.select("source_file").collect()}
+    rows = [
+        (path, FAILED, intake.refused[path])
+        if path in intake.refused
+        else (path, SUCCEEDED if file_name(path) in stored else EMPTY, None)
+        for path in paths
+    ]
+    return storage.local_table(per_file.sparkSession, "input_path string, outcome string, error string", rows)

@@ -1,23 +1,36 @@
 """Store tables that are derived from clean trips. A run replaces the periods that its trips cover."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triplake.operators import cleaning, estimates, quality
 from triplake.schemas import DERIVED_COLUMNS, TRIP_COLUMNS, ddl
 from triplake.sources.table import PartitionedTable, PeriodTable
 
+_PARTITIONS = ("taxi_type", "year", "month")
+
 
 def distinct_trips_table(spark: SparkSession, path: str, *counts: str) -> PartitionedTable:
     """A table with one row per distinct trip, and the whole-number columns ``counts``."""
-    types = TRIP_COLUMNS | DERIVED_COLUMNS | dict.fromkeys(counts, "bigint")
-    columns = (*quality.TRIP_IDENTITY, "trip_ref", *counts, "year", "month")
-    return PartitionedTable(spark, path, ddl(types, columns), ("taxi_type", "year", "month"))
+    types = TRIP_COLUMNS | DERIVED_COLUMNS | {"pickup_day": "date"} | dict.fromkeys(counts, "bigint")
+    columns = (*quality.TRIP_IDENTITY, "trip_ref", *counts, "pickup_day", "year", "month")
+    return PartitionedTable(spark, path, ddl(types, columns), _PARTITIONS)
+
+
+def day_partitions() -> dict[str, Column]:
+    """The columns by which a reader of distinct trips skips folders, and row groups within them."""
+    return cleaning.pickup_month() | {"pickup_day": F.col("pickup_datetime").cast("date")}
+
+
+def in_day_order(trips: DataFrame) -> DataFrame:
+    """Extend the sort that a partitioned write needs anyway, so that a row group holds few days."""
+    return trips.sortWithinPartitions(*_PARTITIONS, "pickup_day")
 
 
 def store_distinct_trips(trips: DataFrame, path: str) -> PartitionedTable:
     """Store each distinct trip once, with the number of its ``copies`` and ``files``."""
     table = distinct_trips_table(trips.sparkSession, path, "copies", "files")
-    table.replace(quality.deduplicate_trips(trips).withColumns(cleaning.pickup_month()))
+    table.replace(in_day_order(quality.deduplicate_trips(trips).withColumns(day_partitions())))
     return table
 
 

@@ -6,6 +6,7 @@ key. The other side is broadcast only after its size has been measured.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,14 @@ BROADCAST_LIMIT_SETTING = "spark.triplake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 24
-_MOST_LISTED_VALUES = 500
+# The Bloom filter has 64 bits in each of at most this many rows, which bounds its broadcast at about 32 MB.
+_FILTER_WORDS = 1 << 20
+_BITS_PER_KEY = 4
 
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed table of known size."""
+    """A table of known size that need not be computed again."""
 
     rows: DataFrame
     count: int
@@ -36,10 +39,14 @@ class Measured:
 
 def measure(rows: DataFrame) -> Measured:
     """Compute a table once, and find out whether it may be broadcast."""
-    rows = storage.checkpoint(rows)
     sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))]
     sizes += [_extra_bytes(quoted(field.name), field.dataType) for field in rows.schema]
-    count, size = rows.selectExpr("count(*)", f"coalesce(sum({' + '.join(sizes)}), 0)").first()
+    if storage.is_local(rows):
+        row_sizes = [size for (size,) in rows.selectExpr(" + ".join(sizes)).collect()]
+        count, size = len(row_sizes), sum(row_sizes)
+    else:
+        rows = storage.checkpoint(rows)
+        count, size = rows.selectExpr("count(*)", f"coalesce(sum({' + '.join(sizes)}), 0)").first()
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
     return Measured(rows, count, size <= int(limit))
 
@@ -94,27 +101,21 @@ def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
     return storage.checkpoint(counts.select("_hot", salts.alias("_salts")).where(F.col("_salts") > 1))
 
 
-def narrow(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """Prepare ``rows`` for a join with ``others``, by dropping rows that cannot match if that is cheap.
-
-    A few values are spelled out in a filter, which unlike a join lets a Parquet scan skip the row
-    groups that hold none of them.
-    """
-    values = [value for (value,) in others.select(column).take(_MOST_LISTED_VALUES + 1)]
-    return rows.where(F.col(column).isin(values)) if len(values) <= _MOST_LISTED_VALUES else rows
-
-
 def flag_possible_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """Add ``may_match``, false only for rows whose key certainly does not occur in ``others``.
 
-    Rows that cannot match need not be shuffled. The test is a broadcast of key hashes; if those are
-    too many, every row may match.
+    Rows that cannot match need not be shuffled. The test is a Bloom filter of fixed size, so it lets more
+    rows through as keys are added: about 3% of the others at 8 million keys, and 20% at 16 million.
     """
-    hashes = measure(others.select(F.xxhash64(*on).alias("_hash")).distinct())
-    if not hashes.fits_broadcast:
-        return rows.withColumn("may_match", F.lit(True))
-    flagged = rows.join(hashes.hinted(), F.xxhash64(*on) == F.col("_hash"), "left")
-    return flagged.withColumn("may_match", F.col("_hash").isNotNull()).drop("_hash")
+    key = F.xxhash64(*on)
+    word = F.pmod(key, F.lit(_FILTER_WORDS))
+    one = F.lit(1).cast("long")
+    places = (F.shiftright(key, 58 - 6 * number).bitwiseAND(63) for number in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    mask = reduce(lambda found, bit: found.bitwiseOR(bit), bits)
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    flagged = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return flagged.withColumn("may_match", F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)).drop(*words.columns)
 
 
 def possible_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:

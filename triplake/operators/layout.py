@@ -18,9 +18,19 @@ REQUIRED_COLUMNS = {
     "total_amount": ("total_amount",),
 }
 OPTIONAL_COLUMN = "passenger_count"
+# The suffix of a delivered column whose name the library needs for one of its own.
+DELIVERED = "_delivered"
 
 _RESERVED = {*REQUIRED_COLUMNS, OPTIONAL_COLUMN, *DERIVED_COLUMNS}
-_WIDER = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "float": "double"}
+_WIDER = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "float": "double", "void": "string"}
+# For each stored type, the other types that it holds every value of.
+_HOLDS = {
+    "int": {"tinyint", "smallint"},
+    "bigint": {"tinyint", "smallint", "int"},
+    "double": {"tinyint", "smallint", "int", "float"},
+    "timestamp_ntz": {"timestamp", "date"},
+}
+_NUMBER = re.compile(r"tinyint|smallint|int|bigint|float|double|decimal.*")
 
 
 class MissingColumnsError(ValueError):
@@ -46,21 +56,55 @@ def match_columns(available: Sequence[str]) -> dict[str, str]:
 def normalize_columns(raw: DataFrame) -> DataFrame:
     """Give a file's columns their standard names and types, and keep all other columns.
 
-    A column that is not the source of a standard one but bears its name gets the suffix
-    ``_delivered``. Raises `MissingColumnsError` without reading any rows.
+    No delivered value is lost or makes this fail. If a known column comes in a type that does not fit its
+    standard one, it is kept as ``<name>_<type>``, and the standard column has the values that convert
+    exactly. A column that is not the source of a standard one but bears its name gets the suffix
+    `DELIVERED`. Raises `MissingColumnsError` without reading any rows.
     """
     standard = match_columns(raw.columns) | {OPTIONAL_COLUMN: OPTIONAL_COLUMN}
-    columns = []
+    taken = {name.lower() for name in raw.columns}
+    columns = {}
     for own_name, own_type in raw.dtypes:
-        name = standard.get(own_name, own_name)
+        name, value = standard.get(own_name, own_name), quoted(own_name)
         if own_name not in standard and name.lower() in _RESERVED:
-            name += "_delivered"
+            name = _unused(name + DELIVERED, taken)
         elif name.lower() in TRIP_COLUMNS:
             name = name.lower()
-        wanted = TRIP_COLUMNS.get(name) or _WIDER.get(own_type)
-        value = f"CAST({quoted(own_name)} AS {wanted})" if wanted else quoted(own_name)
-        columns.append(f"{value} AS {quoted(name)}")
-    return raw.selectExpr(*columns)
+        widened = f"CAST({value} AS {_WIDER[own_type]})" if own_type in _WIDER else value
+        wanted = TRIP_COLUMNS.get(name)
+        is_measure = own_name in standard and wanted == "double" and _NUMBER.fullmatch(own_type)
+        if wanted is None:
+            columns[name] = widened
+        elif own_type in (wanted, "void", *_HOLDS.get(wanted, ())) or is_measure:
+            columns[name] = f"CAST({value} AS {wanted})"
+        else:
+            columns[name] = _converted(value, own_type, wanted, exactly=own_name not in standard)
+            columns[_unused(_typed_name(name, _WIDER.get(own_type, own_type)), taken)] = widened
+    return raw.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))
+
+
+def delivered_values(trips: DataFrame, name: str, kind: str) -> Column:
+    """What the files delivered for the column ``name``, in whatever type, as the type ``kind``."""
+    variants = [column for column, own_type in trips.dtypes if column == _typed_name(name, own_type)]
+    return F.coalesce(*(F.col(quoted(column)).try_cast(kind) for column in (*variants, name)))
+
+
+def _converted(value: str, own_type: str, wanted: str, exactly: bool) -> str:
+    """SQL for ``value`` as ``wanted``, or null where that fails or, if ``exactly``, would alter it."""
+    if "string" not in (own_type, wanted) and not (_NUMBER.fullmatch(own_type) and _NUMBER.fullmatch(wanted)):
+        return f"CAST(NULL AS {wanted})"
+    cast = f"try_cast({value} AS {wanted})"
+    return f"if(try_cast({cast} AS {own_type}) = {value}, {cast}, NULL)" if exactly and wanted != "string" else cast
+
+
+def _typed_name(name: str, kind: str) -> str:
+    return name + "_" + re.sub(r"\W+", "_", kind).strip("_")
+
+
+def _unused(name: str, taken: set[str]) -> str:
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def separate_types(rows: DataFrame, types: dict[str, str]) -> DataFrame:
@@ -68,11 +112,11 @@ def separate_types(rows: DataFrame, types: dict[str, str]) -> DataFrame:
 
     ``types`` maps lower-case names to their types and is extended with the columns of ``rows``.
     """
-    renamed = {}
+    renamed, taken = {}, {name.lower() for name in rows.columns}
     for name, own_type in rows.dtypes:
-        if types.setdefault(name.lower(), own_type) != own_type:
-            renamed[name] = name + "_" + re.sub(r"\W+", "_", own_type).strip("_")
-            types.setdefault(renamed[name].lower(), own_type)
+        new_name = name
+        while types.setdefault(new_name.lower(), own_type) != own_type:
+            renamed[name] = new_name = _unused(_typed_name(new_name, own_type), taken)
     return rows.withColumnsRenamed(renamed) if renamed else rows
 
 

@@ -23,6 +23,7 @@ _AMOUNTS = ("trip_distance", "fare_amount", "total_amount")
 
 # Clean trips that are equal in these columns are copies of one trip.
 TRIP_IDENTITY = ("taxi_type", *_TIMES, *ROUTE, *_AMOUNTS)
+HOUR_NUMBER = "pickup_hour_number"
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
@@ -89,23 +90,20 @@ def stray_trips(raw: DataFrame) -> DataFrame:
 def deduplicate_trips(trips: DataFrame) -> DataFrame:
     """One row per distinct trip, with its least ``trip_ref`` and its ``copies`` and ``files``.
 
-    The result is laid out by service and time, so it can be written by period without a shuffle.
+    Trips are shuffled once, by service and pickup hour, which both groupings and a write by period reuse.
     """
-    per_file = trips.groupBy(*TRIP_IDENTITY, "source_file").agg(
+    hours = by_pickup_hour(trips.select(*TRIP_IDENTITY, "source_file", "trip_ref"))
+    per_file = hours.groupBy(HOUR_NUMBER, *TRIP_IDENTITY, "source_file").agg(
         F.min("trip_ref").alias("trip_ref"), F.count("*").alias("copies")
     )
-    return (
-        in_time_order(per_file)
-        .groupBy(*TRIP_IDENTITY)
-        .agg(
-            F.min("trip_ref").alias("trip_ref"), F.sum("copies").alias("copies"), F.count("*").alias("files")
-        )
-    )
+    totals = F.min("trip_ref").alias("trip_ref"), F.sum("copies").alias("copies"), F.count("*").alias("files")
+    return per_file.groupBy(HOUR_NUMBER, *TRIP_IDENTITY).agg(*totals).drop(HOUR_NUMBER)
 
 
-def in_time_order(trips: DataFrame) -> DataFrame:
-    """Split trips into even ranges of service and time, so that a task holds few periods."""
-    return trips.repartitionByRange("taxi_type", *_TIMES)
+def by_pickup_hour(trips: DataFrame) -> DataFrame:
+    """Bring all copies of a trip together, under `HOUR_NUMBER`. Even the busiest month is some 700 keys."""
+    hour = F.floor(clock.whole_seconds("pickup_datetime") / clock.HOUR)
+    return trips.withColumn(HOUR_NUMBER, hour).repartition("taxi_type", HOUR_NUMBER)
 
 
 def match_reversals(raw: DataFrame) -> DataFrame:

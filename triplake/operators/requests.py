@@ -135,6 +135,11 @@ def resolve_requests(requests: DataFrame, inventory: Inventory) -> DataFrame:
         .join(metrics, [*PERIOD, "output_exists"], "left")
         .select(*PERIOD, *_FLAGS, "has_metrics", *MEASURES)
     )
+    return with_status(join_lookup(requests, answers, PERIOD).fillna(False, [*_FLAGS, "has_metrics"]))
+
+
+def with_status(answered: DataFrame) -> DataFrame:
+    """Add the ``status`` and ``message`` that follow from ``output_exists`` and ``archive_exists``."""
     status = (
         F.when(F.col("output_exists"), READY)
         .when(F.col("archive_exists"), TRIGGERED)
@@ -143,7 +148,6 @@ def resolve_requests(requests: DataFrame, inventory: Inventory) -> DataFrame:
     message = F.coalesce(
         *(F.when(F.col("status") == code, text) for code, text in STATUS_MESSAGES.items())
     )
-    answered = join_lookup(requests, answers, PERIOD).fillna(False, [*_FLAGS, "has_metrics"])
     return answered.withColumn("status", status).withColumn("message", message)
 
 

@@ -20,7 +20,7 @@ from triplake.streaming.on_demand import serve_on_demand
 def process_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     """Run the batch job over all trip files into an empty lake, and return the stored metrics."""
     lake = _new_lake(spark)
-    loading.process_trips(spark, Export(spark, folder).trip_paths(), lake.root)
+    loading.append_intake(lake, _intake(Export(spark, folder)))
     return lake.metrics.read().select(*PERIOD, *MEASURES)
 
 
@@ -130,7 +130,7 @@ def lookup_period_metrics(
 
 
 def _intake(export: Export) -> Intake:
-    return ParquetFiles(export.spark).read(export.trip_paths())
+    return ParquetFiles(export.spark).read_bundles(export.trip_paths())
 
 
 def _new_lake(spark: SparkSession) -> Lake:

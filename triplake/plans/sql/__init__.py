@@ -17,7 +17,12 @@ def plans_with_sql() -> list[str]:
 
 def statement(plan: str) -> str:
     """The complete statement for ``plan``."""
-    return f"WITH\n{_read(_SHARED)}SELECT * FROM (\n{_read(plan)})"
+    return complete(_read(plan))
+
+
+def complete(query: str) -> str:
+    """``query`` with the common table expressions in front that it may use."""
+    return f"WITH\n{_read(_SHARED)}SELECT * FROM (\n{query})"
 
 
 def _read(stem: str) -> str:

@@ -13,7 +13,7 @@ _ROW = ("source_file", "trip_ref")
 
 def scan_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Read the trip files, each with its own schema, and count the rows that each one delivers."""
-    intake = ParquetFiles(spark).read(Export(spark, folder).trip_paths())
+    intake = ParquetFiles(spark).read_bundles(Export(spark, folder).trip_paths())
     return intake.rows.groupBy("source_file").agg(F.count("*").alias("raw_rows"))
 
 

@@ -4,14 +4,14 @@
 a ``source_file`` column. Both refuse an unusable file with a reason and go on with the others.
 """
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,9 @@ from pyspark.sql.types import StructType
 
 from triplake import schemas, storage
 from triplake.functions import names
-from triplake.operators import cleaning, joins, layout
+from triplake.operators import cleaning, layout
+
+log = logging.getLogger(__name__)
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -28,8 +30,6 @@ NO_PERIOD = "the file name holds no year and month"
 NO_SUCH_FILE = "no such file"
 
 _FOOTER_READERS = 16
-# Names that Spark's file metadata reports as they are; it percent-encodes the others.
-_PLAIN_NAME = re.compile(r"[A-Za-z0-9._-]+")
 
 
 @dataclass(frozen=True)
@@ -37,12 +37,12 @@ class Intake:
     """The files that one load takes in.
 
     ``files`` has the ``source_file`` of each, also of those without rows. Their normalized rows are
-    among ``rows``. ``refused`` has the ``input_path`` and ``error`` of the paths that were left out.
+    among ``rows``. ``refused`` has the reason for each path that was left out.
     """
 
     files: DataFrame
     rows: DataFrame
-    refused: DataFrame
+    refused: dict[str, str]
 
     def clean_trips(self) -> DataFrame:
         return cleaning.clean_trips(self.rows, self.files)
@@ -52,25 +52,24 @@ class Intake:
 
 
 class TripSource(Protocol):
-    def fetch(self, jobs: DataFrame, verify: bool = False) -> Intake:
-        """Take in the files of ``jobs``, which has each ``input_path`` once, with ``enqueued_at``.
+    def fetch(self, paths: Sequence[str], verify: bool = False) -> Intake:
+        """Take in the files at ``paths``, which are distinct and in the order in which they were asked for.
 
         A file is known by its name. With ``verify``, files are also checked for damaged contents.
         """
 
 
+def file_name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
 @dataclass(frozen=True)
 class _File:
     path: str
     schema: StructType | None = None
     is_folder: bool = False
-    is_bundle: bool = False
     error: str | None = None
 
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
 
 class ParquetFiles:
     """Reads each file with its own schema, and scans files of equal schema together."""
@@ -79,78 +78,84 @@ class ParquetFiles:
         self.spark = spark
 
     def read(self, paths: Iterable[str]) -> Intake:
-        """Take in every usable path once.
+        """Take in every usable path once."""
+        return self._intake(self._inspect_all(dict.fromkeys(paths)))
+
+    def read_bundles(self, paths: Iterable[str]) -> Intake:
+        """Take in tables whose ``source_file`` column says which monthly file each row belongs to.
 
-        Besides monthly files, a path may be a *bundle*: a file or folder with no period in its name
-        whose ``source_file`` column says which monthly file each row belongs to.
+        Files in them whose name holds no period are reported as refused, and have no clean trips.
         """
-        return self._intake(self._inspect_all(dict.fromkeys(paths), bundles=True, verify=False))
-
-    def fetch(self, jobs: DataFrame, verify: bool = False) -> Intake:
-        """Of several usable paths with the same file name, the one asked for last is read."""
-        # Planning a scan needs its paths in any case, and a queue bounds how many come at once.
-        paths = [job.input_path for job in jobs.orderBy("enqueued_at", "input_path").collect()]
-        files = self._inspect_all(paths, bundles=False, verify=verify)
-        latest = {file.name: file for file in files if not file.error}
+        name = F.coalesce("source_file", F.lit(""))
+        tables = (self.spark.read.parquet(storage.literal(path)) for path in paths)
+        rows = layout.union_layouts([layout.normalize_columns(one.withColumn("source_file", name)) for one in tables])
+        found = [one for (one,) in rows.select("source_file").distinct().collect()]
+        return Intake(_names_table(self.spark, found), rows, {one: NO_PERIOD for one in found if not _is_dated(one)})
+
+    def fetch(self, paths: Sequence[str], verify: bool = False) -> Intake:
+        """Of several usable paths with the same file name, only the one asked for last is read.
+
+        The others are logged as superseded, and share its outcome.
+        """
+        files = self._inspect_all(paths)
+        if verify:
+            files = [file for file in files if file.error] + self._verified([f for f in files if not f.error])
+        latest = {file_name(file.path): file for file in files if not file.error}
+        for file in files:
+            if not file.error and (winner := latest[file_name(file.path)]) is not file:
+                log.warning("%s is superseded by %s, which has the same name", file.path, winner.path)
         return self._intake([*latest.values(), *(file for file in files if file.error)])
 
-    def _inspect_all(self, paths: Iterable[str], bundles: bool, verify: bool) -> list[_File]:
+    def _inspect_all(self, paths: Iterable[str]) -> list[_File]:
         with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-            return list(pool.map(lambda path: self._inspect(path, bundles, verify), paths))
+            return list(pool.map(self._inspect, paths))
 
-    def _inspect(self, path: str, bundles: bool, verify: bool) -> _File:
-        dated = re.search(names.PERIOD_PATTERN, _File(path).name) is not None
-        if not dated and not bundles:
+    def _inspect(self, path: str) -> _File:
+        if not _is_dated(file_name(path)):
             return _File(path, error=NO_PERIOD)
         try:
             if not storage.exists(self.spark, path):
                 return _File(path, error=NO_SUCH_FILE)
-            rows = self.spark.read.parquet(storage.literal(path))
-            if not dated and "source_file" not in rows.columns:
-                return _File(path, error=NO_PERIOD)
-            normalized = layout.normalize_columns(rows)
-            if verify:
-                normalized.write.format("noop").mode("append").save()
-            return _File(path, rows.schema, storage.is_folder(self.spark, path), is_bundle=not dated)
+            schema = self.spark.read.parquet(storage.literal(path)).schema
+            layout.match_columns(schema.names)
+            return _File(path, schema, storage.is_folder(self.spark, path))
         except (layout.MissingColumnsError, *SPARK_ERRORS) as problem:
             return _File(path, error=_first_cause(problem))
 
+    def _verified(self, files: list[_File]) -> list[_File]:
+        """``files``, with an error on those that cannot be read to the end. Halving finds them in few jobs."""
+        try:
+            self._rows(files).write.format("noop").mode("append").save()
+            return files
+        except SPARK_ERRORS as problem:
+            if len(files) == 1:
+                return [replace(files[0], error=_first_cause(problem))]
+        half = len(files) // 2
+        return self._verified(files[:half]) + self._verified(files[half:])
+
     def _intake(self, files: Sequence[_File]) -> Intake:
         usable = [file for file in files if not file.error]
-        refused = [file for file in files if file.error]
-        bundles = [self._scan([file]) for file in usable if file.is_bundle]
-        monthly = [file for file in usable if not file.is_bundle]
+        taken = _names_table(self.spark, {file_name(file.path) for file in usable})
+        return Intake(taken, self._rows(usable), {file.path: file.error for file in files if file.error})
 
+    def _rows(self, files: Sequence[_File]) -> DataFrame:
         groups = defaultdict(list)
-        for file in monthly:
-            shares_scan = not file.is_folder and _PLAIN_NAME.fullmatch(file.name)
-            groups[file.schema.json() if shares_scan else file.path].append(file)
-        scans = bundles + [self._scan(group) for group in groups.values()]
-
-        file_names = self._table(source_file=[file.name for file in monthly])
-        for bundle in bundles:
-            file_names = file_names.union(bundle.select("source_file"))
-        return Intake(
-            files=storage.checkpoint(file_names.distinct()) if bundles else file_names,
-            rows=layout.union_layouts(scans or [storage.no_rows(self.spark, schemas.RAW_TRIPS)]),
-            refused=self._table(
-                input_path=[file.path for file in refused], error=[file.error for file in refused]
-            ),
-        )
+        for file in files:
+            groups[file.path if file.is_folder else file.schema.json()].append(file)
+        scans = [self._scan(group) for group in groups.values()]
+        return layout.union_layouts(scans or [storage.no_rows(self.spark, schemas.RAW_TRIPS)])
 
     def _scan(self, group: Sequence[_File]) -> DataFrame:
         first = group[0]
-        paths = [storage.literal(file.path) for file in group]
-        rows = self.spark.read.schema(first.schema).parquet(*paths)
-        if first.is_bundle:
-            name = F.coalesce("source_file", F.lit(""))
-        else:
-            name = F.lit(first.name) if len(group) == 1 else F.col("_metadata.file_name")
-        return layout.normalize_columns(rows.withColumn("source_file", name))
-
-    def _table(self, **columns: list[str]) -> DataFrame:
-        texts = {name: pa.array(values, pa.string()) for name, values in columns.items()}
-        return self.spark.createDataFrame(pa.table(texts))
+        rows = self.spark.read.schema(first.schema).parquet(*(storage.literal(file.path) for file in group))
+        name = F.col("_metadata.file_name")
+        if len(group) == 1:
+            name = F.lit(file_name(first.path))
+        elif not all(re.fullmatch(r"[A-Za-z0-9._-]+", file_name(file.path)) for file in group):
+            # Spark percent-encodes the name but leaves a plus as it is, which a decoder takes for a space.
+            name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        own = {column: column + layout.DELIVERED for column in rows.columns if column.lower() == "source_file"}
+        return layout.normalize_columns(rows.withColumnsRenamed(own).withColumn("source_file", name))
 
 
 class LandingTables:
@@ -164,23 +169,20 @@ class LandingTables:
         self.trips = trips
         self.catalog = catalog
 
-    def fetch(self, jobs: DataFrame, verify: bool = False) -> Intake:
-        name = F.col("source_file")
-        named = jobs.withColumn("source_file", names.base_name(F.col("input_path")))
-        error = F.when(~names.has_period(name), NO_PERIOD)
+    def fetch(self, paths: Sequence[str], verify: bool = False) -> Intake:
+        errors = {name: None if _is_dated(name) else NO_PERIOD for name in map(file_name, paths)}
         if self.catalog is not None:
-            named = joins.join_lookup(named, self._catalog_errors(), ["source_file"])
-            error = error.when(F.col("listed").isNull(), NO_SUCH_FILE).otherwise(F.col("column_error"))
-        checked = named.withColumn("error", error)
-        accepted = F.col("error").isNull()
-        files = storage.checkpoint(checked.where(accepted).select(name).distinct())
+            dated = [name for name, error in errors.items() if not error]
+            errors |= dict.fromkeys(dated, NO_SUCH_FILE) | dict(self._catalog_errors(dated).collect())
+        accepted = [name for name, error in errors.items() if not error]
         return Intake(
-            files=files,
-            rows=joins.narrow(self.trips, files, "source_file"),
-            refused=checked.where(~accepted).select("input_path", "error"),
+            files=_names_table(self.trips.sparkSession, accepted),
+            # Unlike a join, a filter lets the scan skip the row groups of other files.
+            rows=self.trips.where(F.col("source_file").isin(accepted)),
+            refused={path: error for path in paths if (error := errors[file_name(path)])},
         )
 
-    def _catalog_errors(self) -> DataFrame:
+    def _catalog_errors(self, wanted: list[str]) -> DataFrame:
         missing = layout.missing_columns()
         message = F.concat(
             F.lit("missing columns: "),
@@ -188,11 +190,16 @@ class LandingTables:
             F.lit("; available: "),
             F.concat_ws(", ", "file_columns.column_name"),
         )
-        return self.catalog.select(
-            F.col("file_name").alias("source_file"),
-            F.lit(True).alias("listed"),
-            F.when(F.size(missing) > 0, message).alias("column_error"),
-        )
+        listed = self.catalog.where(F.col("file_name").isin(wanted))
+        return listed.select("file_name", F.when(F.size(missing) > 0, message))
+
+
+def _is_dated(name: str) -> bool:
+    return re.search(names.PERIOD_PATTERN, name) is not None
+
+
+def _names_table(spark: SparkSession, file_names: Iterable[str]) -> DataFrame:
+    return storage.local_table(spark, "source_file string", [(name,) for name in file_names])
 
 
 def _first_cause(problem: Exception) -> str:

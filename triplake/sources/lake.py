@@ -1,5 +1,7 @@
 """The lake: the archive of original files, the table of clean trips and the table of metrics."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,7 +11,8 @@ from triplake.functions import clock, names
 from triplake.functions.names import PERIOD
 from triplake.operators.layout import separate_types
 from triplake.operators.requests import Inventory
-from triplake.sources.table import PartitionedTable, PeriodTable
+from triplake.sources.objects import ObjectStore
+from triplake.sources.table import Partition, PartitionedTable, PeriodTable
 
 
 class Lake:
@@ -20,7 +23,8 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = storage.qualified(spark, root).rstrip("/") + "/"
+        self.objects = ObjectStore(spark, root)
+        self.root = self.objects.root
         self.trips = TripsTable(
             spark,
             self.root + names.TRIPS_PREFIX,
@@ -35,16 +39,20 @@ class Lake:
             ("reason",),
             extras_path=self.root + "schemas/quarantine",
         )
-        self.metrics = MetricsTable(spark, self.root)
+        self.metrics = MetricsTable(self.objects)
 
     def state_folder(self, job: str) -> str:
         """Where a job keeps its checkpoint and journal."""
         return f"{self.root}state/{job}"
 
     def list_files(self, prefix: str) -> DataFrame:
-        """The files under ``prefix`` at any depth, without reading them.
+        """Every object under ``prefix``, whatever its size or name. An empty folder's key ends in a slash."""
+        return self.objects.listing(self.objects.walk(prefix))
+
+    def list_data_files(self, prefix: str) -> DataFrame:
+        """The files under ``prefix`` that a scan would read, listed by Spark's tasks as a large table needs.
 
-        Like every Spark scan, this leaves out empty files and names that start with ``_`` or ``.``.
+        That leaves out empty files and names that start with ``_`` or ``.``.
         """
         if not storage.exists(self.spark, self.root + prefix):
             return storage.no_rows(self.spark, schemas.LISTING)
@@ -58,7 +66,7 @@ class Lake:
     def list_archive(self) -> DataFrame:
         """The files directly in the archive folder."""
         name = _after(F.col("object_key"), names.ARCHIVE_PREFIX)
-        files = self.list_files(names.ARCHIVE_PREFIX).where(~name.contains("/"))
+        files = self.list_files(names.ARCHIVE_PREFIX).where((name != "") & ~name.contains("/"))
         return files.select(name.alias("file_name"), "size_bytes", "modified_at")
 
     def inventory(self) -> Inventory:
@@ -87,6 +95,14 @@ class TripsTable(PartitionedTable):
         extras = reader.parquet(storage.literal(self._extras_path)).schema
         return StructType(self._declared.fields + extras.fields)
 
+    def read_every_column(self, partitions: Iterable[Partition]) -> DataFrame:
+        """``partitions`` with the columns that other programs have put into their files, too."""
+        partitions = self.present(partitions)
+        if partitions:
+            folders = [storage.literal(self.folder(one)) for one in partitions]
+            self._prepare(self.spark.read.option("mergeSchema", True).option("basePath", self.path).parquet(*folders))
+        return self.read(partitions)
+
     def _prepare(self, rows: DataFrame) -> DataFrame:
         types = {field.name.lower(): field.dataType.simpleString() for field in self.schema}
         known = set(types)
@@ -104,8 +120,14 @@ class MetricsTable(PeriodTable):
     Files that hold only the six measures get their ``written_at`` and ``object_key`` from storage.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root + names.METRICS_PREFIX, schemas.STORED_METRICS)
+    def __init__(self, objects: ObjectStore):
+        super().__init__(objects.spark, objects.root + names.METRICS_PREFIX, schemas.STORED_METRICS)
+        self._objects = objects
+
+    def clear(self, partitions: Iterable[Partition]) -> None:
+        """Retire the partitions' folders. Even an empty one would make its month look ready."""
+        for partition in self.present(partitions):
+            self._objects.retire(self.folder(partition).removeprefix(self._objects.root))
 
     def _complete(self, scan: DataFrame) -> DataFrame:
         below_table = F.substring_index("_metadata.file_path", "/", -len(PERIOD) - 1)

@@ -34,18 +34,26 @@ class PartitionedTable:
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
 
+    def folder(self, partition: Partition) -> str:
+        values = (
+            _ENCODED.sub(lambda found: f"%{ord(found[0]):02X}", str(partition[name]))
+            or "__HIVE_DEFAULT_PARTITION__"
+            for name in self.partition_by
+        )
+        return "/".join([self.path, *map("{}={}".format, self.partition_by, values)])
+
     def present(self, partitions: Iterable[Partition]) -> list[Partition]:
         """Those of ``partitions`` that have a folder."""
         if not self.exists():
             return []
-        return [one for one in partitions if storage.exists(self.spark, self._folder(one))]
+        return [one for one in partitions if storage.exists(self.spark, self.folder(one))]
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The whole table, or only ``partitions``, in which case no other folder is even listed."""
         if partitions is None:
             folders = [self.path] if self.exists() else []
         else:
-            folders = [self._folder(one) for one in self.present(partitions)]
+            folders = [self.folder(one) for one in self.present(partitions)]
         schema = self.schema
         if not folders:
             return storage.no_rows(self.spark, schema)
@@ -64,9 +72,8 @@ class PartitionedTable:
     def clear(self, partitions: Iterable[Partition]) -> None:
         """Overwrite partitions with no rows, which `replace` cannot do."""
         for partition in self.present(partitions):
-            # A partitioned write of no rows makes no file, so the folder does not look filled.
             nothing = storage.no_rows(self.spark, self.schema).write.partitionBy(*self.partition_by)
-            nothing.option("partitionOverwriteMode", "static").parquet(self._folder(partition), "overwrite")
+            nothing.option("partitionOverwriteMode", "static").parquet(self.folder(partition), "overwrite")
 
     def _complete(self, scan: DataFrame) -> DataFrame:
         """Hook for filling in what older files lack."""
@@ -80,14 +87,6 @@ class PartitionedTable:
         rows = self._prepare(rows)
         return rows.to(self.schema).write.partitionBy(*self.partition_by)
 
-    def _folder(self, partition: Partition) -> str:
-        values = (
-            _ENCODED.sub(lambda found: f"%{ord(found[0]):02X}", str(partition[name]))
-            or "__HIVE_DEFAULT_PARTITION__"
-            for name in self.partition_by
-        )
-        return "/".join([self.path, *map("{}={}".format, self.partition_by, values)])
-
 
 class ShuffledTable(PartitionedTable):
     """A table for rows that arrive in no useful order, as they do after a join or aggregation.

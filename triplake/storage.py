@@ -3,10 +3,12 @@
 import re
 import secrets
 import uuid
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -51,6 +53,19 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def local_table(spark: SparkSession, schema: str | StructType, rows: Sequence[Sequence]) -> DataFrame:
+    """A short list as a table. Spark evaluates projections of it on the spot, without starting a job."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not rows:
+        return no_rows(spark, fields)
+    return spark.createDataFrame(pa.table(list(zip(*rows)), schema=to_arrow_schema(fields)), fields)
+
+
+def is_local(rows: DataFrame) -> bool:
+    """Whether ``rows`` are a `local_table`, or a projection or filter of one, and so cost nothing to collect."""
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
+
+
 def appending(writer: DataFrameWriter) -> DataFrameWriter:
     """Make a writer append its own rows and no others.
 
@@ -60,21 +75,19 @@ def appending(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A stream reader that takes every new file, however old its modification time is."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
 def parquet_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a Parquet file, or a folder of them, which need not exist yet."""
+    """Stream a Parquet file, or those at any depth of a folder, which need not exist yet.
+
+    Every new file is taken, however old its modification time is.
+    """
     # A stream insists on an existing folder unless its path is a pattern, so this is a pattern that
     # matches only the path itself.
     parent, _, name = path.rstrip("/").rpartition("/")
     pattern = f"{literal(parent)}/{{{literal(name)}}}"
-    return file_stream(spark, files_per_batch).schema(schema).parquet(pattern)
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", recursiveFileLookup=True)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(pattern)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -106,8 +119,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def spill(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet, which suits large tables that are read a few columns at a time."""
-    path = new_folder(rows.sparkSession, "spill")
-    rows.write.option("compression", "zstd").parquet(path)
+    return spill_all([rows])
+
+
+def spill_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables of the same schema, written one after another and read back."""
+    path = None
+    for rows in tables:
+        path = path or new_folder(rows.sparkSession, "spill")
+        rows.write.option("compression", "zstd").parquet(path, "append")
     _remove_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 

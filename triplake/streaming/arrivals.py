@@ -1,6 +1,6 @@
 """From storage notifications to job messages, and a check that none goes missing on the way."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions import clock, names
@@ -25,6 +25,7 @@ class ArrivalAnnouncer(StreamingJob):
             names.under(_ID_PREFIX, F.col("event_id").cast("string")).alias("message_id"),
             names.under(lake_root, "object_key").alias("input_path"),
             F.col("event_time").alias("enqueued_at"),
+            F.col("event_time").cast("date").alias("event_day"),
         )
         super().__init__(jobs, folder)
         self.queue = queue
@@ -49,18 +50,20 @@ class MessageLag(MergingJob):
     """Matches each arrival with the first message for its file in the ten minutes that follow.
 
     A join of the two streams would need a watermark to give up on an arrival, and would pair every
-    arrival of a busy file with all its nearby messages. Instead both are kept in one table by day,
-    and each arrival takes the next message in order of time. A late message corrects the match.
+    arrival of a busy file with all its nearby messages. Instead both are kept in one table by day
+    and bucket of files, and each arrival takes the next message in time. A late message corrects the match.
     """
 
     # Rows without an event id are messages, and are their own match.
     schema = (
         "object_key string, event_time timestamp_ntz, event_id bigint, "
-        "match struct<enqueued_at: timestamp_ntz, message_key: string>, day date"
+        "match struct<enqueued_at: timestamp_ntz, message_key: string>, day date, bucket int"
     )
-    partition_column = "day"
+    partition_by = ("day", "bucket")
+    key = ("object_key",)
 
-    def __init__(self, notifications: DataFrame, queued: DataFrame, lake_root: str, folder: str):
+    def __init__(self, notifications: DataFrame, queued: DataFrame, lake_root: str, folder: str, buckets: int = 4):
+        self.buckets = buckets
         arrivals = messages.new_raw_files(notifications).select("object_key", "event_time", "event_id")
         path = F.col("input_path")
         jobs = messages.route_messages(queued).where(path.startswith(lake_root + names.RAW_PREFIX))
@@ -72,15 +75,16 @@ class MessageLag(MergingJob):
         super().__init__(arrivals.unionByName(jobs, allowMissingColumns=True), folder)
 
     def as_table_rows(self, batch: DataFrame) -> DataFrame:
-        return batch.withColumn("day", F.col("event_time").cast("date"))
+        bucket = F.pmod(F.hash("object_key"), F.lit(self.buckets))
+        return batch.withColumns({"day": F.col("event_time").cast("date"), "bucket": bucket})
 
-    def touched(self, changes: DataFrame) -> Column:
+    def touched(self, changes: DataFrame) -> DataFrame:
         lag = clock.duration(MAX_LAG_SECONDS)
         reach = F.array(F.col("event_time") - lag, F.col("event_time") + lag).cast("array<date>")
-        return super().touched(changes.select(F.explode(reach).alias("day")))
+        return changes.select(F.explode(reach).alias("day"), "bucket")
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        copies = rows.groupBy("object_key", "event_time", "event_id", "day")
+        copies = rows.groupBy("object_key", "event_time", "event_id", *self.partition_by)
         events = copies.agg(F.min("match").alias("match"))
 
         # A file's events are ordered an hour at a time, so a busy file is spread over many tasks.

@@ -2,11 +2,11 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
 
 from triplake import storage
+from triplake.operators import joins
 from triplake.sources.table import Journal, ShuffledTable
 
 POLL_INTERVAL = "10 seconds"
@@ -49,11 +49,13 @@ class MergingJob(StreamingJob):
     """
 
     schema: str
-    partition_column: str
+    partition_by: tuple[str, ...]
+    # Columns without nulls. Stored rows whose values of them are not in a batch are copied, not merged.
+    key: tuple[str, ...] = ()
 
     def __init__(self, stream: DataFrame, folder: str):
         super().__init__(stream, folder)
-        self.table = ShuffledTable(self.spark, f"{self.folder}/table", self.schema, [self.partition_column])
+        self.table = ShuffledTable(self.spark, f"{self.folder}/table", self.schema, self.partition_by)
         self.journal = Journal(self.spark, f"{self.folder}/journal")
 
     @abstractmethod
@@ -64,9 +66,9 @@ class MergingJob(StreamingJob):
     def merge(self, rows: DataFrame) -> DataFrame:
         """Combine stored and new rows into the rows that take their place."""
 
-    def touched(self, changes: DataFrame) -> Column:
-        """A condition on the partition column that holds for all rows that ``changes`` affect."""
-        return F.col(self.partition_column).isin([value for (value,) in self._partitions_of(changes)])
+    def touched(self, changes: DataFrame) -> DataFrame:
+        """Rows whose partition columns name every partition that ``changes`` affect."""
+        return changes
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changes = self.merge(self.as_table_rows(batch))
@@ -74,16 +76,27 @@ class MergingJob(StreamingJob):
             self.table.replace(changes)
             return
 
-        changes = storage.checkpoint(changes)
         label = f"batch-{batch_id}"
-        stored = self.table.read().where(self.touched(changes))
         if not self.journal.holds(label):
-            self.journal.record(label, self.merge(stored.unionByName(changes)))
-        merged = self.journal.read()
-
-        self.table.clear(self._partitions_of(stored) - self._partitions_of(merged))
+            self.journal.record(label, self._merged(storage.checkpoint(changes)))
+        journal = self.journal.read()
+        merged = journal.where("is_row").drop("is_row")
+        self.table.clear(self._partitions_of(journal) - self._partitions_of(merged))
         self.table.replace(merged)
 
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        """The new rows of the touched partitions, and a marker for each, in case it is left without rows."""
+        touched = storage.checkpoint(self.touched(changes).select(*self.partition_by).distinct())
+        stored = self.table.read(touched.collect())
+        if self.key:
+            keys = joins.measure(changes.select(*self.key).distinct())
+            affected, others = (joins.join_lookup(stored, keys, self.key, how) for how in ("left_semi", "left_anti"))
+            rows = self.merge(affected.unionByName(changes)).unionByName(others)
+        else:
+            rows = self.merge(stored.unionByName(changes))
+        markers = touched.selectExpr("*", "false AS is_row")
+        return rows.selectExpr("*", "true AS is_row").unionByName(markers, allowMissingColumns=True)
+
     def _partitions_of(self, rows: DataFrame) -> set[Row]:
-        """A partition is a day or a month, so there are never many."""
-        return set(rows.select(self.partition_column).distinct().collect())
+        """A partition is a day or a month, in one of a few buckets, so there are never many."""
+        return set(rows.select(*self.partition_by).distinct().collect())

@@ -1,6 +1,6 @@
 """Tables that stay current while dashboard requests arrive."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake import schemas
@@ -17,16 +17,19 @@ class RequestSessions(MergingJob):
     """Groups each viewer's requests into visits with no pause of more than 30 minutes.
 
     The table has a row per session and period asked for, under the day on which the session ends so
-    far. Every session stays open to late requests, which may extend it or join it to the next.
+    far and one of ``buckets`` of viewers. Every session stays open to late requests, which may extend
+    it or join it to the next; only the partitions of the sessions within their reach are rewritten.
     """
 
     schema = (
         "viewer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-        f"{schemas.PERIOD}, requests bigint, end_day date"
+        f"{schemas.PERIOD}, requests bigint, end_day date, bucket int"
     )
-    partition_column = "end_day"
+    partition_by = ("end_day", "bucket")
+    key = ("viewer_id",)
 
-    def __init__(self, requests: DataFrame, folder: str):
+    def __init__(self, requests: DataFrame, folder: str, buckets: int = 4):
+        self.buckets = buckets
         known = requests.where(F.col("viewer_id").isNotNull())
         super().__init__(known.select("viewer_id", "requested_at", *PERIOD), folder)
 
@@ -39,11 +42,19 @@ class RequestSessions(MergingJob):
             F.max("requested_at").alias("session_end"),
             F.count("*").alias("requests"),
         )
-        return self._with_end_day(spans.drop("slot"))
-
-    def touched(self, changes: DataFrame) -> Column:
-        reach = F.min("session_start") - clock.duration(SESSION_GAP_SECONDS)
-        return F.col("end_day") >= F.lit(changes.select(reach.cast("date")).first()[0])
+        return self._placed(spans.drop("slot"))
+
+    def touched(self, changes: DataFrame) -> DataFrame:
+        gap = clock.duration(SESSION_GAP_SECONDS)
+        start, end = F.col("session_start"), F.col("session_end")
+        reach = changes.groupBy("viewer_id").agg((F.min(start) - gap).alias("since"), (F.max(end) + gap).alias("until"))
+        reach = measure(reach)
+        # A session that reaches back to a late request may end on any later day. Those days are only
+        # searched, on three columns.
+        first_day = reach.rows.select(F.min("since").cast("date")).first()[0]
+        later = self.table.read().where(F.col("end_day") >= F.lit(first_day))
+        near = join_lookup(later, reach, self.key, "inner").where((end >= F.col("since")) & (start <= F.col("until")))
+        return near.select(*self.partition_by).union(changes.select(*self.partition_by))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("viewer_id").orderBy("session_start", "session_end")
@@ -58,16 +69,16 @@ class RequestSessions(MergingJob):
             "session_end": F.max("session_end").over(session),
         }
         merged = numbered.withColumns(bounds).groupBy("viewer_id", *bounds, *PERIOD)
-        return self._with_end_day(merged.agg(F.sum("requests").alias("requests")))
+        return self._placed(merged.agg(F.sum("requests").alias("requests")))
 
     def result(self) -> DataFrame:
         """One row per session, open ones included."""
         sessions = self.table.read().groupBy("viewer_id", "session_start", "session_end")
         return sessions.agg(F.sum("requests").alias("requests"), F.count("*").alias("distinct_periods"))
 
-    @staticmethod
-    def _with_end_day(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("end_day", F.col("session_end").cast("date"))
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.hash("viewer_id"), F.lit(self.buckets))
+        return rows.withColumns({"end_day": F.col("session_end").cast("date"), "bucket": bucket})
 
 
 class CollapsedTriggers(MergingJob):
@@ -78,7 +89,7 @@ class CollapsedTriggers(MergingJob):
         "first struct<requested_at: timestamp_ntz, request_id: bigint>, requests bigint, "
         "month_start date"
     )
-    partition_column = "month_start"
+    partition_by = ("month_start",)
 
     def __init__(self, requests: DataFrame, inventory: Inventory, folder: str):
         super().__init__(requests.select("request_id", "requested_at", *PERIOD), folder)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from triplake import storage
 from triplake.functions import clock
 from triplake.functions.names import PERIOD
-from triplake.jobs.summaries import distinct_trips_table
+from triplake.jobs.summaries import day_partitions, distinct_trips_table, in_day_order
 from triplake.operators import cleaning, joins, metrics, quality
 from triplake.operators.quality import TRIP_IDENTITY
 from triplake.operators.trends import trips_and_revenue
@@ -76,7 +76,7 @@ class HourlyZoneDemand(MergingJob):
         "hour_start timestamp_ntz, pu_location_id bigint, total_trips bigint, total_revenue double, "
         "month_start date"
     )
-    partition_column = "month_start"
+    partition_by = ("month_start",)
 
     def __init__(self, raw: DataFrame, folder: str):
         pickups = cleaning.clean_trips(raw).select("pickup_datetime", "pu_location_id", "total_amount")
@@ -97,13 +97,13 @@ class HourlyZoneDemand(MergingJob):
         return hours.withColumn("month_start", F.trunc("hour_start", "month"))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop(self.partition_column)
+        return self.table.read().drop(*self.partition_by)
 
 
 class DistinctTrips(StreamingJob):
     """Stores each clean trip once, however late a copy of it comes.
 
-    The stored table is the only memory: a batch is checked against the periods that it falls into,
+    The stored table is the only memory: a batch is checked against the days that it falls on,
     and what they lack is appended. A repeated batch finds its own trips there and adds nothing.
     """
 
@@ -112,13 +112,19 @@ class DistinctTrips(StreamingJob):
         self.table = distinct_trips_table(self.spark, f"{self.folder}/table")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.groupBy(*TRIP_IDENTITY).agg(F.min("trip_ref").alias("trip_ref"))
-        new = new.withColumns(cleaning.pickup_month())
+        hours = quality.by_pickup_hour(batch).groupBy(quality.HOUR_NUMBER, *TRIP_IDENTITY)
+        new = hours.agg(F.min("trip_ref").alias("trip_ref")).withColumns(day_partitions())
         if self.table.exists():
             new = storage.checkpoint(new)
-            stored = self.table.read(new.select(*PERIOD).distinct().collect())
-            new = joins.without(new, joins.possible_matches(stored, new, TRIP_IDENTITY), TRIP_IDENTITY)
-        self.table.append(quality.in_time_order(new))
+            days = new.select(*PERIOD, "pickup_day").distinct().collect()
+            stored = self.table.read({day[:3]: day for day in days}.values())
+            stored = stored.where(F.col("pickup_day").isin({day.pickup_day for day in days}))
+            repeats = storage.checkpoint(joins.possible_matches(stored.select(*TRIP_IDENTITY), new, TRIP_IDENTITY))
+            flagged = joins.flag_possible_matches(new, repeats, TRIP_IDENTITY)
+            # Only the few trips that may be stored already are shuffled a second time.
+            unseen = joins.without(flagged.where("may_match"), repeats, TRIP_IDENTITY)
+            new = flagged.where("NOT may_match").union(unseen)
+        self.table.append(in_day_order(new))
 
     def result(self) -> DataFrame:
         """The number and revenue of the stored trips, per period."""
