@@ -19,8 +19,10 @@ NODES = 255
 GATES = 8
 # The contexts are the last 2 bytes, the last 5 bytes, the word so far, and the byte that a match expects.
 TABLE_BITS = (18, 22, 22, 16)
+
+_PLACE_BITS = 19
 # Contexts start afresh after so many bytes of one text, which bounds the memory that it takes.
-SEGMENT_BYTES = 1 << 19
+SEGMENT_BYTES = 1 << _PLACE_BITS
 
 
 class CodeTree:
@@ -35,7 +37,7 @@ class CodeTree:
             nodes = [(0, len(left), len(left) + len(right)), *left_nodes, *shifted]
             heapq.heappush(forest, (count + more, left + right, nodes))
         _, leaves, nodes = forest[0]
-        self.leaf_of = np.argsort(leaves).astype(np.uint16)
+        self.leaf_of = np.argsort(leaves).astype(np.uint8)
         self.nodes = np.array(nodes)
 
 
@@ -58,13 +60,16 @@ class SortedBytes:
     def __init__(self, segments: list[bytes], tree: CodeTree):
         data = np.frombuffer(b"".join(segments), np.uint8)
         gates, contexts = _contexts(data, np.array([len(segment) for segment in segments]))
-        keys = gates.astype(np.uint16) << 8 | tree.leaf_of[data]
-        self.places = np.argsort(keys, kind="stable")
-        self.slots = [
-            (context.take(self.places) * GOLDEN >> np.uint64(64 - bits)).view(np.int64)
-            for context, bits in zip(contexts, TABLE_BITS)
-        ]
-        bounds = np.append(0, np.cumsum(np.bincount(keys, minlength=GATES << 8)))
+        # Sorting numbers that carry their place in the low bits is several times faster than an argsort.
+        keys = (gates.astype(np.uint32) << 8 | tree.leaf_of.take(data)) << _PLACE_BITS
+        keys = np.sort(keys | np.arange(len(data), dtype=np.uint32))
+        self.places = (keys & SEGMENT_BYTES - 1).astype(np.intp)
+        self.slots = []
+        for context, bits in zip(contexts, TABLE_BITS):
+            context *= GOLDEN
+            context >>= np.uint64(64 - bits)
+            self.slots.append(context.astype(np.uint32).take(self.places).astype(np.intp))
+        bounds = np.searchsorted(keys, np.arange((GATES << 8) + 1, dtype=np.uint32) << _PLACE_BITS)
         self._bounds = bounds[(np.arange(GATES) << 8)[:, None, None] + tree.nodes]
 
     def decisions(self) -> Iterator[Decisions]:
@@ -97,12 +102,13 @@ def _contexts(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, list[np.
     segments, depths = ragged_range(np.minimum(sizes, 8))
     history[segment_starts[segments] + depths] &= ~(~np.uint64(0) >> (8 * depths).astype(np.uint64))
 
-    word_starts = np.union1d(segment_starts, token_ends(data[:-1]))
+    is_start = np.zeros(len(data), bool)
+    is_start[segment_starts] = is_start[token_ends(data[:-1])] = True
+    word_starts = np.flatnonzero(is_start)
     word_sizes = np.diff(word_starts, append=len(data))
     spans = Spans(data)
-    own_starts = np.repeat(word_starts, word_sizes)
-    prefixes = spans.between(own_starts, slice(0, len(data)))
-    gates = np.minimum(np.arange(len(data)) - own_starts, 5)
+    prefixes = spans.prefixes(word_starts, word_sizes)
+    gates = np.minimum(np.arange(len(data), dtype=np.int32) - np.repeat(word_starts.astype(np.int32), word_sizes), 5)
 
     # A match expects the word that followed the last two words when they came up before.
     word_segments = np.searchsorted(segment_starts, word_starts, "right")
@@ -121,7 +127,8 @@ def _contexts(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, list[np.
 def _matches(words: np.ndarray, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words whose two predecessors came up before, what followed them last, and if four did."""
     pairs = Spans(words).windows(2)[:-1]
-    order = np.argsort(pairs, kind="stable")
+    low_bits = np.uint64(SEGMENT_BYTES - 1)
+    order = (np.sort(pairs & ~low_bits | np.arange(len(pairs), dtype=np.uint64)) & low_bits).view(np.int64)
     repeats = pairs[order[1:]] == pairs[order[:-1]]
     matched, earlier = order[1:][repeats] + 2, order[:-1][repeats] + 2
     inside = segments[matched] == segments[matched - 2]

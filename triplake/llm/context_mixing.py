@@ -12,6 +12,7 @@ the match context goes on learning from the text's own past.
 
 import functools
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,10 +24,11 @@ from triplake.llm.bit_contexts import GATES, NODES, TABLE_BITS, CodeTree, Decisi
 
 _INPUTS = len(TABLE_BITS) + 1
 _TUNING_SHARE = 16
-_BATCH_BITS = 1024
+# Batches start small and grow with the bits that a gate and node have seen.
+_FIRST_BATCH, _LARGEST_BATCH = 256, 16_384
 _COUNT_PRIOR = 0.2
 # Logits are stored as bytes, in steps of one twelfth.
-_LOGIT_STEP = 1 / 12
+_LOGIT_STEPS = 12
 _MAX_LOGIT = 16
 _MAP_BUCKETS = 2 * _MAX_LOGIT + 1
 _MAP_PRIOR = 20.0
@@ -51,9 +53,11 @@ class MixingModel:
             for decisions in run.decisions():
                 where = decisions.gate, decisions.node
                 mixed = _mixed(self.weights[where], _inputs(self.logits, run, decisions))
-                mixed += self.corrections[where].take(_buckets(mixed))
+                mixed += self.corrections[where].take(_buckets(mixed), mode="clip")
                 mixed[decisions.first_one - decisions.rows.start :] *= -1
-                costs[decisions.rows] += np.log1p(np.exp(mixed))
+                np.exp(mixed, out=mixed)
+                mixed += 1
+                costs[decisions.rows] += np.log(mixed, out=mixed)
             totals += np.bincount(owners.take(run.places), costs, len(streams))
         return totals / math.log(2)
 
@@ -114,11 +118,21 @@ class _Lessons:
         self._precisions = np.zeros((GATES, NODES, _INPUTS, _INPUTS))
         self._pulls = np.zeros((GATES, NODES, _INPUTS))
         self._errors, self._variances = np.zeros((2, GATES, NODES, _MAP_BUCKETS))
+        self._seen = Counter()
         self.arrays = [self._precisions, self._pulls, self._errors, self._variances]
 
     def learn(self, where: tuple[int, int], inputs: np.ndarray, bits: np.ndarray) -> None:
+        """Predict and then learn these decisions, a batch at a time."""
+        start = 0
+        while start < len(bits):
+            batch = slice(start, start + min(max(self._seen[where], _FIRST_BATCH), _LARGEST_BATCH))
+            self._step(where, inputs[:, batch], bits[batch])
+            self._seen[where] += len(bits[batch])
+            start = batch.stop
+
+    def _step(self, where: tuple[int, int], inputs: np.ndarray, bits: np.ndarray) -> None:
         weights = self.weights(where)
-        mixed = _mixed(weights, inputs)
+        mixed, inputs = _mixed(weights, inputs), inputs / _LOGIT_STEPS
         ones = 1 / (1 + np.exp(-mixed.astype(float)))
         errors, variances, buckets = bits - ones, ones * (1 - ones), _buckets(mixed)
         self._errors[where] += np.bincount(buckets, errors, _MAP_BUCKETS)
@@ -148,12 +162,10 @@ def _tune(tree: CodeTree, logits, batches) -> list[np.ndarray]:
     counts, lessons = _no_counts(np.uint32), _Lessons()
     for run in _runs(tree, batches):
         for decisions in run.decisions():
-            inputs = _inputs(logits.value, run, decisions)
-            in_text_order = np.argsort(run.places[decisions.rows], kind="stable")
-            for start in range(0, len(in_text_order), _BATCH_BITS):
-                batch = in_text_order[start : start + _BATCH_BITS]
-                bits = batch >= decisions.first_one - decisions.rows.start
-                lessons.learn((decisions.gate, decisions.node), inputs[:, batch], bits)
+            in_text_order = np.argsort(run.places[decisions.rows].astype(np.int32))
+            inputs = _inputs(logits.value, run, decisions).take(in_text_order, axis=1)
+            bits = in_text_order >= decisions.first_one - decisions.rows.start
+            lessons.learn((decisions.gate, decisions.node), inputs, bits)
             _add_counts(counts, run, decisions)
     return [*counts, *lessons.arrays]
 
@@ -178,22 +190,25 @@ def _add_counts(counts: list[np.ndarray], run: SortedBytes, decisions: Decisions
 def _logits(counts: list[np.ndarray]) -> list[np.ndarray]:
     """A slot that has seen nothing has the logit 0, and so no say in the mix."""
     logits = (np.log((ones + _COUNT_PRIOR) / (zeros + _COUNT_PRIOR)) for zeros, ones in counts)
-    return [np.clip(np.rint(table / _LOGIT_STEP), -127, 127).astype(np.int8) for table in logits]
+    return [np.clip(np.rint(table * _LOGIT_STEPS), -127, 127).astype(np.int8) for table in logits]
 
 
 def _inputs(logits: list[np.ndarray], run: SortedBytes, decisions: Decisions) -> np.ndarray:
-    inputs = np.ones((_INPUTS, decisions.rows.stop - decisions.rows.start), np.float32)
+    """A row of stored logits for each predictor, and a last one of the logit 1 for the bias."""
+    inputs = np.empty((_INPUTS, decisions.rows.stop - decisions.rows.start), np.int8)
+    inputs[-1] = _LOGIT_STEPS
     for row, table, slots in zip(inputs, logits, run.slots):
-        np.multiply(table[decisions.node :].take(slots[decisions.rows]), np.float32(_LOGIT_STEP), out=row)
+        table[decisions.node :].take(slots[decisions.rows], out=row, mode="clip")
     return inputs
 
 
 def _mixed(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    return np.einsum("i,ij->j", weights, inputs).clip(-_MAX_LOGIT, _MAX_LOGIT)
+    mixed = (weights / _LOGIT_STEPS) @ inputs.astype(np.float32)
+    return mixed.clip(-_MAX_LOGIT, _MAX_LOGIT, out=mixed)
 
 
 def _buckets(mixed: np.ndarray) -> np.ndarray:
-    return (mixed + _MAX_LOGIT).astype(np.intp)
+    return (mixed + _MAX_LOGIT).astype(np.int32).astype(np.intp)
 
 
 def _byte_counts(vocabulary: unigram.Vocabulary) -> np.ndarray:

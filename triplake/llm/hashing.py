@@ -41,6 +41,12 @@ class Spans:
     def between(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
 
+    def prefixes(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For pieces that cover the sequence, an unscrambled hash of what precedes each symbol in its piece."""
+        hashes = self._sums[:-1] - np.repeat(self._sums[starts], sizes)
+        hashes *= np.repeat(self._inverses[starts], sizes)
+        return hashes
+
     def windows(self, length: int) -> np.ndarray:
         """The hash of every span of ``length`` symbols, in order."""
         count = max(len(self._sums) - length, 0)
