@@ -138,14 +138,16 @@ def _search(sources: DataFrame, min_length: int, anchor_sizes: Sequence[int], ma
         inner = inner.dropDuplicates(_FRAGMENT).select(*_FRAGMENT, "copies", "data").toDF(*sources.columns)
         found = found.union(_search(storage.spill(inner), min_length, anchor_sizes[1:], max_fragments))
 
-    placed = joins.join_lookup(places.select(*_SOURCE, "start", *_FRAGMENT), found, _FRAGMENT, "inner")
+    # Nothing downstream reuses this join's partitioning, so Spark is free to split a much-copied fragment.
+    placed = places.select(*_SOURCE, "start", *_FRAGMENT).join(found, _FRAGMENT)
     return placed.select(*_SOURCE, (F.col("start") + F.col("offset")).alias("start"), "length", "repeat_id")
 
 
 def _with_bytes(fragments: DataFrame, sources: DataFrame) -> DataFrame:
     """The fragments with their ``data``. A source that is there twice gives its fragments twice."""
     wanted = F.collect_list(F.struct(*_FRAGMENT, "start", "size", "lead", "copies")).alias("wanted")
-    joined = joins.join_lookup(sources.drop("copies"), fragments.groupBy(*_SOURCE).agg(wanted), _SOURCE, "inner")
+    holders = joins.possible_matches(sources.drop("copies"), fragments, _SOURCE)
+    joined = holders.join(fragments.groupBy(*_SOURCE).agg(wanted), _SOURCE)
     data = F.substring("data", F.col("start") + 1, F.col("size"))
     return joined.select("data", F.inline("wanted")).select(*_FRAGMENT, data.alias("data"), "lead", "copies")
 
