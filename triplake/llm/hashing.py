@@ -10,7 +10,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _BASE = 0xD6E8FEB86659FD93
-_CACHED_POWERS = 1 << 21
+_LEAST_POWERS = 1 << 17
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -32,7 +32,7 @@ class Spans:
     """Polynomial hashes of any spans of a sequence. A span's hash does not depend on where it lies."""
 
     def __init__(self, symbols: np.ndarray):
-        powers, self._inverses = _powers(max(len(symbols) + 1, _CACHED_POWERS))
+        powers, self._inverses = _powers(max(1 << len(symbols).bit_length(), _LEAST_POWERS))
         self._sums = np.zeros(len(symbols) + 1, np.uint64)
         np.add(symbols, np.uint64(1), out=self._sums[1:])
         self._sums[1:] *= powers[: len(symbols)]
@@ -75,7 +75,7 @@ def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
     return np.split(words.hashes, np.searchsorted(words.starts, text_ends))[: len(texts)]
 
 
-@functools.lru_cache(maxsize=1)
+@functools.lru_cache(maxsize=3)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     bases = _BASE, pow(_BASE, -1, 1 << 64)
     return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in bases)

@@ -57,6 +57,8 @@ def map_batches(rows: DataFrame, function: Callable, schema: str | StructType) -
     def run(batches):
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=target)
+        # The worker lives on for other stages, which should not pay for this one's buffers.
+        pa.default_memory_pool().release_unused()
 
     _ship_package(rows.sparkSession)
     # Spark looks the columns up by name here, and stumbles over dots and backticks.
