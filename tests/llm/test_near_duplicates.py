@@ -88,7 +88,7 @@ def test_bands_that_would_miss_pairs_are_refused():
         Similarity(bands=4, band_rows=16).least_shared_bands()
 
 
-def test_odd_rows_and_empty_tables(odd, no_documents):
+def test_odd_rows_and_empty_tables(odd, no_documents, nothing_fits_broadcast):
     assert classes(odd) == [0, 1, 1, 1, 4, 5, 6, 7, 8]
     kept = drop_near_duplicates(odd)
     assert kept.columns == odd.columns

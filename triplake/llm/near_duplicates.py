@@ -104,16 +104,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     classes = near_duplicate_classes(docs, similarity)
     special = joins.measure(classes.where("is_duplicate OR n_rows > 1").select("doc_id", "is_duplicate"))
-    columns = [F.col(quoted(name)) for name in docs.columns]
-    kept = joins.join_lookup(docs, special, ["doc_id"], "left_anti").select(*columns)
+    rows = docs.select("doc_id", F.struct(*map(quoted, docs.columns)).alias("row"))
+    kept = joins.join_lookup(rows, special, ["doc_id"], "left_anti")
     repeated = joins.measure(special.rows.where("NOT is_duplicate").select("doc_id"))
-    if not repeated.count:
-        return kept
-    versions = joins.join_lookup(docs, repeated, ["doc_id"], "left_semi")
-    first = versions.groupBy(F.col("doc_id").alias("id")).agg(
-        F.min_by(F.struct(*columns), tasks.text_bytes()).alias("row")
-    )
-    return kept.union(first.select("row.*"))
+    if repeated.count:
+        versions = joins.join_lookup(rows, repeated, ["doc_id"], "left_semi")
+        kept = kept.union(versions.groupBy("doc_id").agg(F.min_by("row", tasks.text_bytes("row.text"))))
+    return kept.select("row.*")
 
 
 def _sketch(similarity: Similarity, texts: list[bytes]) -> tuple[list, list]:

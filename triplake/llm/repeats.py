@@ -60,7 +60,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_fragments:
         "doc_id",
         F.length(tasks.text_bytes()).cast("long").alias("n_bytes"),
         spans.alias("spans"),
-        F.aggregate(_kept_pieces(spans), F.lit(b""), lambda kept, piece: F.concat(kept, piece)).alias("kept"),
+        F.array_join(_kept_pieces(spans), "").cast("binary").alias("kept"),
     )
 
 
@@ -71,7 +71,7 @@ def strip_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_fragments:
     """
     name = tasks.unused_name(docs, "spans")
     whole = F.size(name) == 0
-    pieces = F.transform(_kept_pieces(F.col(name)), lambda piece: F.make_valid_utf8(piece.cast("string")))
+    pieces = F.transform(_kept_pieces(F.col(name)), F.make_valid_utf8)
     pieces = F.transform(pieces, lambda piece: F.regexp_replace(piece, r"\A\uFFFD{1,3}|\uFFFD\z", ""))
     text = F.when(whole, F.col("text")).otherwise(F.array_join(pieces, ""))
     stripped = _with_spans(docs, name, min_length, max_fragments).withColumn("text", text)
@@ -103,10 +103,14 @@ def _merged(found: DataFrame) -> DataFrame:
 
 
 def _kept_pieces(spans: Column) -> Column:
-    data = tasks.text_bytes()
-    starts = F.array_prepend(spans["end"], 0)
-    ends = F.array_append(spans["start"], F.length(data))
-    return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start))
+    """The bytes between the spans, as strings that may begin or end inside a character."""
+
+    def cut(data: Column) -> Column:
+        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
+        return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+
+    # As the variable of a function the text is copied once, and not once for every span.
+    return F.transform(F.array(tasks.text_bytes()), cut)[0]
 
 
 def _occurrences(docs: DataFrame, min_length: int, max_fragments: int) -> DataFrame:
