@@ -52,11 +52,11 @@ class DecisionList:
 
     def rejecting_rule(self) -> Column:
         """The description of the rule that rejects a row of features, or null."""
-        verdict = F.when(F.lit(False), F.lit(None).cast("string"))
+        cases = F.when(F.lit(False), F.lit(None).cast("string"))
         for rule, description in zip(self.rules, self.descriptions()):
             tests = (condition.holds(F.col(condition.feature)) for condition in rule)
-            verdict = verdict.when(functools.reduce(operator.and_, tests), description)
-        return verdict
+            cases = cases.when(functools.reduce(operator.and_, tests), description)
+        return cases
 
 
 def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS) -> DecisionList:

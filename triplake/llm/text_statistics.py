@@ -14,6 +14,8 @@ from triplake.llm.hashing import Spans, word_hashes
 from triplake.operators import joins
 
 REPEAT_WINDOW = 8
+# Variety is measured within stretches of this many words, or it would fall with the length of any text.
+VARIETY_STRETCH = 128
 MAX_LABELLED_ROWS = 50_000
 
 # The bytes that each count takes in. A character is counted by its first byte.
@@ -26,8 +28,8 @@ _BYTE_CLASSES = {
     "n_sentence_marks": set(b".!?"),
 }
 _MEMBERSHIP = np.array([[byte in members for members in _BYTE_CLASSES.values()] for byte in range(256)], np.int64)
-_WORD_COUNTS = ("n_words", "n_distinct_words", "n_top_word", "n_stutters", "n_repeat_words")
-_LINE_COUNTS = ("n_lines", "n_dup_lines", "n_ended_lines")
+_WORD_COUNTS = ("n_words", "n_new_words", "n_top_word", "n_stutters", "n_repeat_words")
+_LINE_COUNTS = ("n_lines", "n_dup_lines")
 COUNTS = (*_BYTE_CLASSES, *_WORD_COUNTS, *_LINE_COUNTS)
 
 # Each feature is one count divided by another, or by 1 where that is 0.
@@ -39,12 +41,11 @@ _RATIOS = {
     "capital_share": ("n_capitals", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
     "punctuation_share": ("n_punctuation", "word_chars"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "new_word_share": ("n_new_words", "n_words"),
     "top_word_share": ("n_top_word", "n_words"),
     "stutter_share": ("n_stutters", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
-    "ended_line_share": ("n_ended_lines", "n_lines"),
 }
 FEATURES = ("log_words", *_RATIOS)
 
@@ -53,8 +54,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id``, the `COUNTS` and the `FEATURES` of each row. All are 0 for a null or blank text.
 
     Lines end at a line feed and count only if they have a word; ``n_dup_lines`` are equal to an earlier
-    one. ``n_repeat_words`` lie in a run of `REPEAT_WINDOW` words that the text has twice or more, and
-    ``n_stutters`` are equal to the word before.
+    one. ``n_repeat_words`` lie in a run of `REPEAT_WINDOW` words that the text has twice or more,
+    ``n_stutters`` are equal to the word before, and ``n_new_words`` are the first of their kind in their
+    `VARIETY_STRETCH`.
     """
     counted = tasks.annotate_ids(docs, _count, ", ".join(f"{name} long" for name in COUNTS))
     ratios = {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in _RATIOS.items()}
@@ -106,10 +108,11 @@ def _count_words(words: np.ndarray) -> tuple[int, ...]:
     repeated = np.flatnonzero(occurrences[window] > 1)
     covered = np.minimum(np.diff(repeated, append=len(words)), REPEAT_WINDOW).sum()
     stutters = np.count_nonzero(words[1:] == words[:-1])
-    return len(words), len(frequencies), frequencies.max(initial=0), stutters, covered
+    by_stretch = np.sort(words + (np.arange(len(words)) // VARIETY_STRETCH).astype(np.uint64))
+    new_words = len(words) - np.count_nonzero(by_stretch[1:] == by_stretch[:-1])
+    return len(words), new_words, frequencies.max(initial=0), stutters, covered
 
 
 def _count_lines(text: bytes) -> tuple[int, ...]:
     lines = [line for line in text.split(b"\n") if line.strip()]
-    ended = sum(line.rstrip().endswith((b".", b"!", b"?", b'"')) for line in lines)
-    return len(lines), len(lines) - len(set(lines)), ended
+    return len(lines), len(lines) - len(set(lines))
