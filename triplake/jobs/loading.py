@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 SUCCEEDED, EMPTY, FAILED = "succeeded", "empty", "failed"
 
-# Planning a scan needs its paths in the Spark driver. More than about this many take several passes.
+# Planning a scan needs its paths in one process. More than about this many take several passes.
 PATHS_PER_PASS = 10_000
 
 

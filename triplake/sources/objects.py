@@ -2,7 +2,7 @@
 
 Spark's scans pass over empty files and names that start with ``_`` or ``.``. For a queue, and for
 telling whether a month has output, every object counts, so these calls go to the file system itself.
-They run in the Spark driver, one object at a time, and suit zones whose size follows months or waiting
+They run in the calling process, one object at a time, and suit zones whose size follows months or waiting
 messages. Trips never come this way.
 """
 
