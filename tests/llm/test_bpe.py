@@ -30,7 +30,7 @@ def pair(request):
 
 
 def ids_of(tokenizer, text):
-    return array("i", b"".join(tokenizer.encode(text))).tolist()
+    return tokenizer.encode(["", text, "b <|endoftext|> 中 c"])[1].as_py()
 
 
 def merge_by_brute_force(tokens, merges):
@@ -54,6 +54,13 @@ def test_awkward_texts_and_very_long_words_match_the_library(pair, sample):
         assert one_by_one == library.decode(ids, skip_special_tokens=False)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text("aS'!1é \n\t\xa0\x1c\u2003", max_size=14))
+def test_any_mix_of_white_space_matches_the_library(pair, text):
+    own, library = pair
+    assert ids_of(own, text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_every_character_matches_the_library(pair):
     own, library = pair
     points = [point for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000 and point < 0x33500]
@@ -75,7 +82,9 @@ def test_the_lookahead_is_enough_for_any_merge_list(seed, count):
             tokens.append(merged)
     word = bytes(rng.choices(range(3), k=400))
     transducer = MergeTransducer(range(3), range(3), merges)
-    assert list(transducer.encode(word)) == merge_by_brute_force(list(word), merges)
+    words = [word, *(word[size : 2 * size] for size in range(1, 60, 3))]
+    encoded = [array("i", packed).tolist() for packed in transducer.encode_words(words)]
+    assert encoded == [merge_by_brute_force(list(one), merges) for one in words]
 
 
 def test_a_chain_of_merges_sets_the_lookahead():

@@ -1,14 +1,11 @@
 """Encode and decode texts with a byte-level BPE vocabulary from a ``tokenizer.json`` file."""
 
-import functools
 import itertools
 import json
-import operator
 import os
 import re
 import unicodedata
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -16,20 +13,25 @@ import pyarrow as pa
 import regex
 import tokenizers
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from triplake.llm import tasks
 from triplake.llm.transducer import IncrementalDecoder, MergeTransducer
-from triplake.schemas import quoted
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# The words of a ByteLevel pre-tokenizer that splits by itself.
+# The words of a ByteLevel pre-tokenizer that splits by itself, and those of one that drops white space.
 _BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_BEYOND_LATIN = re.compile(r"[^\x00-\u02ff\u2000-\u2064]")
-_CACHED_WORDS = 1 << 18
-_LONGEST_CACHED_WORD = 64
+_SPACELESS_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_BEYOND_LATIN = re.compile(r"[^\x00-˿ -⁤]")
+# White space other than one plain space, among the characters that are not beyond Latin.
+_ODD_SPACE = re.compile(r" [{0} ]+|[{0}][{0} ]*".format(r"\t-\r\x85\xa0 -     "))
+# The bytes in which no white space character ends.
+_ENDS_VISIBLY = np.ones(256, bool)
+_ENDS_VISIBLY[[chr(point).encode()[-1] for point in range(0x2065) if chr(point).isspace()]] = False
+_CHUNK_BYTES = 4 << 20
 _TOKENS_PER_STEP = 1 << 14
+_TEXT_LISTS = pa.list_(pa.string())
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -84,101 +86,114 @@ class Tokenizer:
         """Read the file where the application runs; the executors get the tokenizer by broadcast."""
         return cls(json.loads(Path(path).read_text(encoding="utf-8")))
 
-    def encode(self, text: str) -> Iterator[bytes]:
-        """The token ids of one word after another, as packed 32-bit integers."""
-        parts = self._added_pattern.split(text)
-        ordinary = (map(self._known_words.__getitem__, self._words(part)) for part in parts[0::2])
-        special = ([array("i", [self._added[part]]).tobytes()] for part in parts[1::2])
-        pairs = itertools.zip_longest(ordinary, special, fillvalue=())
-        return itertools.chain.from_iterable(itertools.chain.from_iterable(pairs))
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The token ids of each text. A word that the texts share is encoded once."""
+        parts = [self._added_pattern.split(text) for text in texts]
+        latin, others, added, kinds = [], [], [], []
+        for number, part in itertools.chain.from_iterable(map(enumerate, parts)):
+            kind = 2 if number % 2 else 1 if _BEYOND_LATIN.search(part) else 0
+            (latin, others, added)[kind].append(part)
+            kinds.append(kind)
+        encoded = [
+            _expanded(_spans([self._normalize(part).encode() for part in latin]), self._encode_spans),
+            _expanded(pa.array(map(self._library_words, others), _TEXT_LISTS), self._encode_words),
+            pa.array([[self._added[part]] for part in added], pa.list_(pa.int32())),
+        ]
+        in_order = pa.concat_arrays(encoded).take(np.argsort(np.argsort(kinds, kind="stable")))
+        return _regrouped(in_order, np.cumsum([0, *map(len, parts)]))
+
+    def decode(self, lists: pa.ListArray) -> list[str]:
+        """The text of each list of ids. A null list is empty, and null or unknown ids are skipped."""
+        decoder, texts = self.decoder(), []
+        for row in lists:
+            ids = np.zeros(0, int) if row.values is None else row.values.drop_null().to_numpy()
+            ids = ids[(ids >= 0) & (ids < len(self._spellings))]
+            steps = range(0, len(ids), _TOKENS_PER_STEP)
+            parts = [decoder.feed(ids[start : start + _TOKENS_PER_STEP].tolist()) for start in steps]
+            texts.append("".join(parts) + decoder.finish())
+        return texts
 
     def decoder(self) -> IncrementalDecoder:
         return IncrementalDecoder(self._spellings, self._separator)
 
-    @property
-    def size(self) -> int:
-        return len(self._spellings)
+    def _encode_spans(self, spans: pa.Array) -> pa.ListArray:
+        words = list(map(self._word.findall, spans.to_numpy(zero_copy_only=False)))
+        return _expanded(pa.array(words, _TEXT_LISTS), self._encode_words)
 
-    @functools.cached_property
-    def _known_words(self) -> dict[str, bytes]:
-        return _WordCache(self.transducer)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        ids = self.transducer.encode_words(words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
+        offsets = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), np.int32))
 
-    def _words(self, text: str) -> Iterator[str]:
-        if not _BEYOND_LATIN.search(text):
-            return map(operator.itemgetter(0), self._word.finditer(self._normalize(text)))
-        # Out there, what is a letter and how it composes depends on the Unicode version, so the file's
-        # own library finds the words. It is several times slower.
-        if self._splitter.normalizer:
-            text = self._splitter.normalizer.normalize_str(text)
-        return (text[start:end] for _, (start, end) in self._splitter.pre_tokenizer.pre_tokenize_str(text))
+    def _library_words(self, text: str) -> list[str]:
+        """The words as the file's own library finds them, which is several times slower.
+
+        Beyond Latin script, what is a letter and how it composes depends on the library's Unicode version.
+        """
+        text = self._splitter.normalizer.normalize_str(text) if self._splitter.normalizer else text
+        return [text[start:end] for _, (start, end) in self._splitter.pre_tokenizer.pre_tokenize_str(text)]
 
     def _normalize(self, text: str) -> str:
         for step in self._normalizers:
-            if step["type"] in ("NFC", "NFD", "NFKC", "NFKD"):
-                text = unicodedata.normalize(step["type"], text)
-            elif step["type"] == "Lowercase":
-                text = text.lower()
-            elif step["type"] == "Replace":
-                pattern = step["pattern"].get("Regex") or regex.escape(step["pattern"]["String"])
-                text = regex.sub(pattern, step["content"].replace("\\", "\\\\"), text)
-            else:
-                raise ValueError(f"The normalizer {step['type']} is not supported")
+            match step:
+                case {"type": "NFC"}:
+                    text = unicodedata.normalize("NFC", text)
+                case {"type": "Lowercase"}:
+                    text = text.lower()
+                case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+                    text = _ODD_SPACE.sub(" ", text)
+                case _:
+                    raise ValueError(f"The normalizer {step} is not supported")
         return text
 
 
-class _WordCache(dict):
-    """The packed ids of recent words. It starts afresh when it is full."""
-
-    def __init__(self, transducer: MergeTransducer):
-        self._transducer = transducer
-
-    def __missing__(self, word: str) -> bytes:
-        ids = array("i", self._transducer.encode(word.encode())).tobytes()
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
-
+def encode_texts(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False) -> DataFrame:
+    """``doc_id`` and ``token_ids`` of each row. A null or empty text has no tokens.
 
-def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``doc_id`` and ``token_ids`` of each row. A null or empty text has no tokens."""
+    With ``decode``, the same pass adds the text that the ids stand for as ``decoded``.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def encode(texts: list[bytes]) -> list[pa.Array]:
-        ids, offsets = bytearray(), [0]
-        for text in texts:
-            words = shared.value.encode(text.decode(errors="replace"))
-            while packed := b"".join(itertools.islice(words, _TOKENS_PER_STEP)):
-                ids += packed
-            offsets.append(len(ids) // 4)
-        return [pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))]
+    def encode(texts: list[bytes]) -> list:
+        ids = shared.value.encode([text.decode(errors="replace") for text in texts])
+        return [ids, shared.value.decode(ids)] if decode else [ids]
 
-    return tasks.annotate_ids(docs, encode, "token_ids array<int>")
+    return tasks.annotate_ids(docs, encode, "token_ids array<int>" + ", decoded string" * decode, _CHUNK_BYTES)
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``rows`` with the text of their ``token_ids`` in the column ``decoded``, which replaces any other.
-
-    A null list is an empty text. Ids that are null or outside the vocabulary are skipped.
-    """
+    """``rows`` with the `Tokenizer.decode` of their ``token_ids`` as ``decoded``, which replaces any other."""
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
     rows = rows.drop("decoded")
 
     def decode(batches):
-        decoder = shared.value.decoder()
         for batch in batches:
-            texts = []
-            for row in batch.column("token_ids"):
-                ids = np.zeros(0, int) if row.values is None else row.values.drop_null().to_numpy()
-                ids = ids[(ids >= 0) & (ids < shared.value.size)]
-                steps = range(0, len(ids), _TOKENS_PER_STEP)
-                parts = [decoder.feed(ids[start : start + _TOKENS_PER_STEP].tolist()) for start in steps]
-                texts.append("".join(parts) + decoder.finish())
-            yield [*batch.columns, texts]
+            yield [*batch.columns, shared.value.decode(batch.column("token_ids"))]
+
+    return tasks.map_batches(rows, decode, StructType(rows.schema.fields[:]).add("decoded", "string"))
+
+
+def _spans(texts: list[bytes]) -> pa.ListArray:
+    """Each text, cut before the spaces that follow a visible character. No word goes on past those."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    bounds = np.cumsum([0, *map(len, texts)])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == 0x20) & _ENDS_VISIBLY.take(data[:-1])
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    spans = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), spans)
+
+
+def _expanded(lists: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """For each list, the ids of all its texts in a row. ``encode`` sees every distinct text once."""
+    texts = lists.values.dictionary_encode()
+    return _regrouped(encode(texts.dictionary).take(texts.indices), lists.offsets)
+
 
-    schema = rows.select(*map(quoted, rows.columns), F.lit(None).cast("string").alias("decoded")).schema
-    return tasks.map_batches(rows, decode, schema)
+def _regrouped(lists: pa.ListArray, bounds) -> pa.ListArray:
+    """The lists between consecutive ``bounds``, each run joined into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
 def _byte_letters() -> list[str]:
@@ -198,6 +213,6 @@ def _word_pattern(pre_tokenizer: dict | None) -> regex.Pattern:
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ]:
+        ] if pattern == _SPACELESS_WORD:
             return regex.compile(pattern)
     raise ValueError("This pre-tokenizer is not supported")

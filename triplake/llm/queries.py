@@ -65,8 +65,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the number of its tokens and digests of their ids and of the decoded text."""
     tokenizer = bpe.Tokenizer.from_file(bpe.tokenizer_path(WORD_TOKENIZER))
-    encoded = bpe.encode_texts(read_table(spark, folder, "documents"), tokenizer)
-    return bpe.decode_tokens(encoded, tokenizer).select(
+    return bpe.encode_texts(read_table(spark, folder, "documents"), tokenizer, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -8,8 +8,15 @@ encoder holds a fixed number of bytes however long a word is.
 
 import codecs
 import heapq
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+
+_NO_TOKEN = -1
+# Words up to this long fit the buffer and are flushed whole, which many of them can do side by side.
+_SHORT_WORD = 48
+
 
 class MergeTransducer:
     """Encodes words by ``merges``, each a left, a right and a merged token id, best first.
@@ -19,7 +26,7 @@ class MergeTransducer:
 
     def __init__(self, inner: Sequence[int], final: Sequence[int], merges: Sequence[tuple[int, int, int]]):
         self._inner, self._final = list(inner), list(final)
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+        self._ranks = {left << 32 | right: rank for rank, (left, right, _) in enumerate(merges)}
         self._merged = [merged for _, _, merged in merges]
         self._sizes = dict.fromkeys([*inner, *final], 1)
         # How far left of the unread bytes a token of each kind can begin and still be in doubt.
@@ -31,7 +38,8 @@ class MergeTransducer:
             doubt[left] = doubt[merged] = max(doubt[left], self._sizes[left] + doubt[right])
         self.lookahead = max(doubt.values())
         # With room for the longest token besides, every refill emits something.
-        self.capacity = 2 * self.lookahead + max(self._sizes.values())
+        self.capacity = max(2 * self.lookahead + max(self._sizes.values()), _SHORT_WORD)
+        self._table = _MergeTable(self._ranks, self._merged)
 
     def encode(self, word: bytes) -> Iterator[int]:
         """The tokens of a word, from a buffer that never holds more than `capacity` of its bytes."""
@@ -46,28 +54,85 @@ class MergeTransducer:
         if done < len(word):
             yield from self._merge([*map(self._inner.__getitem__, word[done:-1]), self._final[word[-1]]])
 
-    def _merge(self, tokens: list) -> list[int]:
+    def encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        """What `encode` emits for each of these words, none of them empty, as packed 32-bit integers."""
+        packed, lanes = np.empty(len(words), object), defaultdict(list)
+        for number, word in enumerate(words):
+            if len(word) <= _SHORT_WORD:
+                lanes[len(word)].append(number)
+            else:
+                packed[number] = np.fromiter(self.encode(word), np.int32).tobytes()
+
+        # Each step makes one merge in every word of `size` tokens, which then joins the words one shorter.
+        inner, final = np.array(self._inner, np.int32), np.array(self._final, np.int32)
+        longest = max(lanes, default=0)
+        numbers, (tokens, ranks) = np.zeros(0, int), np.zeros((2, 0, longest), np.int32)
+        for size in range(longest, 0, -1):
+            data = np.frombuffer(b"".join(map(words.__getitem__, lanes[size])), np.uint8).reshape(-1, size)
+            fresh = np.column_stack([inner[data[:, :-1]], final[data[:, -1]]])
+            numbers, tokens = np.append(numbers, np.array(lanes[size], int)), np.vstack([tokens, fresh])
+            ranks = np.vstack([ranks, self._table.ranks_along(fresh)])
+            done = ranks.min(axis=1) == self._table.no_rank
+            packed[numbers[done]] = tokens[done].view(f"V{4 * size}").ravel().astype(object)
+            numbers, (tokens, ranks) = numbers[~done], self._table.merge_best(tokens[~done], ranks[~done])
+        return packed.tolist()
+
+    def _merge(self, tokens: list[int]) -> list[int]:
         """Apply the best and then leftmost merge for as long as there is one."""
-        rank_of, end = self._ranks.get, len(tokens)
-        queue = [(rank, at) for at, pair in enumerate(zip(tokens, tokens[1:])) if (rank := rank_of(pair)) is not None]
-        heapq.heapify(queue)
+        rank_of, end, push, pop = self._ranks.get, len(tokens), heapq.heappush, heapq.heappop
         # The extra place at the end also serves as the one before the start.
-        tokens.append(None)
+        tokens.append(_NO_TOKEN)
+        queue = [(rank, at) for at in range(end) if (rank := rank_of(tokens[at] << 32 | tokens[at + 1])) is not None]
+        heapq.heapify(queue)
         after, before = list(range(1, end + 2)), list(range(-1, end + 1))
         while queue:
-            rank, at = heapq.heappop(queue)
+            rank, at = pop(queue)
             right = after[at]
-            if rank_of((tokens[at], tokens[right])) != rank:
+            if rank_of(tokens[at] << 32 | tokens[right]) != rank:
                 continue
             merged = tokens[at] = self._merged[rank]
-            tokens[right] = None
+            tokens[right] = _NO_TOKEN
             left, right = before[at], after[right]
             after[at], before[right] = right, at
-            if (rank := rank_of((tokens[left], merged))) is not None:
-                heapq.heappush(queue, (rank, left))
-            if (rank := rank_of((merged, tokens[right]))) is not None:
-                heapq.heappush(queue, (rank, at))
-        return [token for token in tokens if token is not None]
+            if (rank := rank_of(tokens[left] << 32 | merged)) is not None:
+                push(queue, (rank, left))
+            if (rank := rank_of(merged << 32 | tokens[right])) is not None:
+                push(queue, (rank, at))
+        return [token for token in tokens if token != _NO_TOKEN]
+
+
+class _MergeTable:
+    """The merges as arrays, for rows of equally many tokens. A token's rank is that of it and the next."""
+
+    def __init__(self, ranks: dict[int, int], merged: list[int]):
+        self.no_rank = len(merged)
+        entries = sorted([*ranks.items(), (np.iinfo(np.int64).max, self.no_rank)])
+        self._pairs, self._ranks = np.array(entries).T.copy()
+        self._merged = np.array(merged, np.int32)
+
+    def ranks_along(self, tokens: np.ndarray) -> np.ndarray:
+        ranks = np.full_like(tokens, self.no_rank)
+        ranks[:, :-1] = self._rank(tokens[:, :-1], tokens[:, 1:])
+        return ranks
+
+    def merge_best(self, tokens: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and their ranks after the best and then leftmost merge in each."""
+        count, size = tokens.shape
+        rows, at = np.arange(count), ranks.argmin(axis=1)
+        tokens[rows, at] = self._merged[ranks[rows, at]]
+        stays = np.arange(size) != at[:, None] + 1
+        tokens, ranks = tokens[stays].reshape(count, size - 1), ranks[stays].reshape(count, size - 1)
+        ranks[rows, at] = self.no_rank
+        for place in (at - 1, at):
+            inside = (place >= 0) & (place < size - 2)
+            row, left = rows[inside], place[inside]
+            ranks[row, left] = self._rank(tokens[row, left], tokens[row, left + 1])
+        return tokens, ranks
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        found = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[found] == pairs, self._ranks[found], self.no_rank)
 
 
 class IncrementalDecoder:
