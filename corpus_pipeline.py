@@ -39,7 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``n_tokens`` of every document, and a digest of what they decode to."""
     tokenizer = bpe.Tokenizer.from_file(bpe.tokenizer_path(WORD_TOKENIZER))
-    return bpe.decode_tokens(bpe.encode_texts(docs, tokenizer), tokenizer).select(
+    return bpe.encode_texts(docs, tokenizer, decode=True).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
