@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplake import storage
 from triplake.operators import joins
 from triplake.schemas import quoted
 
@@ -64,10 +65,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeding: Seeding =
     items = joins.measure(items.distinct().withColumn("item", F.xxhash64("item_id", "spelled")))
     item_tokens = items.rows.select("item", F.split("spelled", " ").alias("tokens"))
     item_seeds = _seeds(item_tokens.withColumn("length", F.size("tokens")), seeding, "item_position")
-    item_seeds = item_seeds.where(F.col("item_position") + F.col("span") <= F.col("length")).drop("span")
+    item_seeds = joins.measure(item_seeds.where("item_position + span <= length").drop("span"))
 
     texts = docs.select(F.xxhash64("doc_id").alias("doc"), "doc_id", "text")
     doc_seeds = _seeds(texts.select("doc", _tokens().alias("tokens")), seeding, "position").drop("span")
+    if not item_seeds.fits_broadcast:
+        # The documents' seeds are many times their size, so only those that pass a filter are shuffled.
+        doc_seeds = storage.spill(joins.possible_matches(doc_seeds, item_seeds.rows, ["seed"]))
     hits = joins.join_lookup(doc_seeds, item_seeds, ["seed"], "inner")
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     diagonals = hits.select("doc", "item", "length", shift).distinct()
