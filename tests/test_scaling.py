@@ -1,11 +1,13 @@
 """What must hold for the plans to work on a cluster."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, jobs_started, rows_of, trip, write_trip_file
+from triplake import storage
 from triplake.operators import joins, metrics, quality
 from triplake.plans import all_plans, audits, dashboard, ingest, reports
 from triplake.sources.deliveries import LandingTables, ParquetFiles
@@ -90,11 +92,19 @@ def test_the_prefilter_drops_most_rows_however_many_keys_there_are(spark, nothin
     assert passed[0] == 100_000 and passed[1] < 1_000
 
 
-@pytest.mark.parametrize("plan, most", [(ingest.drain_job_queue, 19), (ingest.on_demand_metrics, 32)])
+@pytest.mark.parametrize("plan, most", [(ingest.drain_job_queue, 19), (ingest.on_demand_metrics, 30)])
 def test_a_queue_batch_starts_few_jobs(spark, data_root, plan, most):
     assert jobs_started(spark, lambda: plan(spark, str(data_root / "sf0.001")).collect()) <= most
 
 
+def test_without_a_shared_folder_interim_results_go_to_the_warehouse(spark, tmp_path):
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+    session = SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert [storage.shared_folder(session)] == chosen == list(map(str, tmp_path.iterdir()))
+
+
 def test_the_size_of_a_lookup_counts_what_its_lists_hold(spark):
     spark.conf.set(joins.BROADCAST_LIMIT_SETTING, "10000")
     try:
