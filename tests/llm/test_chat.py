@@ -18,7 +18,8 @@ def masked(row):
 
 
 def test_each_of_three_participants_becomes_the_assistant(spark):
-    turns = [(1, 3, "cy", "😀 no"), (1, 0, "system", "Plan."), (1, 1, "ann", "Tea?"), (1, 2, "bo", "Yes"), (1, 4, "ann", "Ok")]
+    turns = [(1, 3, "cy", "😀 no"), (1, 0, "system", "Plan."), (1, 1, "ann", "Tea?")]
+    turns += [(1, 2, "bo", "Yes"), (1, 4, "ann", "Ok")]
     views = {row.perspective: row for row in rendered(spark, turns)}
     assert {name: masked(row) for name, row in views.items()} == {"ann": ["Tea?", "Ok"], "bo": ["Yes"], "cy": ["😀 no"]}
     assert views["bo"].text == (

@@ -21,7 +21,8 @@ def classes_by_brute_force(texts):
         for shingle in bag:
             holders[shingle].append(number)
     roots = list(range(len(texts)))
-    for one, other in {pair for group in set(map(tuple, holders.values())) for pair in itertools.combinations(group, 2)}:
+    groups = set(map(tuple, holders.values()))
+    for one, other in {pair for group in groups for pair in itertools.combinations(group, 2)}:
         if 5 * (bags[one] & bags[other]).total() >= 4 * (bags[one] | bags[other]).total():
             low, high = sorted((roots[one], roots[other]))
             roots = [low if root == high else root for root in roots]

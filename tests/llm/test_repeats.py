@@ -33,8 +33,8 @@ def removal(rows):
 def test_the_interval_scan_gives_each_maximal_repeat_with_all_occurrences():
     rng = random.Random(2)
     for _ in range(300):
-        sides = {tuple("".join(rng.choices("ab", k=rng.randint(0, 4))) for _ in "lr") for _ in range(5)}
-        fragments = [Fragment(f"{left}ANCHOR{right}".encode(), len(left), rng.choice([1, 1, 2])) for left, right in sides]
+        sides = sorted({tuple("".join(rng.choices("ab", k=rng.randint(0, 4))) for _ in "lr") for _ in range(5)})
+        fragments = [Fragment(f"{lead}ANCHOR{tail}".encode(), len(lead), rng.randint(1, 2)) for lead, tail in sides]
         places = defaultdict(list)
         for index, (data, _, copies) in enumerate(fragments):
             for start in range(len(data)):

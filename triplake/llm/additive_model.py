@@ -56,7 +56,11 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """``doc_id`` and ``score``, the probability of quality 1, for each row. Null scores as an empty text."""
+    """``doc_id`` and ``score``, the probability of quality 1, for each row. Null scores as an empty text.
+
+    Every row, repeated or without an id, is scored on its whole text, and equal texts score the same.
+    Other columns are ignored, and no rows give none.
+    """
 
     def score(batches):
         for batch in batches:

@@ -150,7 +150,8 @@ class Tokenizer:
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False) -> DataFrame:
     """``doc_id`` and ``token_ids`` of each row. A null or empty text has no tokens.
 
-    With ``decode``, the same pass adds the text that the ids stand for as ``decoded``.
+    With ``decode``, the same pass adds the text that the ids stand for as ``decoded``. Every row,
+    repeated or without an id, is encoded whole. Other columns are ignored, and no rows give none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 

@@ -25,7 +25,8 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part:
 
     A null text is empty, a null or blank speaker is ``unknown``, and a null ``turn`` comes first. Turns with
     the same number are in a fixed but arbitrary order, and exact repeats of a row count once. Rows
-    without a ``conv_id`` form one dialogue. One that has only system turns has no perspective.
+    without a ``conv_id`` form one dialogue. One that has only system turns has no perspective. Texts stay
+    whole, other columns are ignored, and no rows give none.
     """
     name = F.coalesce(F.nullif(F.trim(F.col(speaker).cast("string")), F.lit("")), F.lit(UNKNOWN_SPEAKER))
     said = turns.select(

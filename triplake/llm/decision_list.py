@@ -69,7 +69,8 @@ def apply_quality_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """The `text_statistics` of each row, with ``base_failed``, the rejecting ``rule`` and ``kept``.
 
     Whatever was learned, a text fails with fewer than `MIN_WORDS` words, as a null one has, or with
-    more than `MAX_REPEAT_PERCENT` percent of them in repeated runs.
+    more than `MAX_REPEAT_PERCENT` percent of them in repeated runs. Every row, repeated or without an id, is
+    judged on its whole text. Other columns are ignored, and no rows give none.
     """
     words = F.col("n_words")
     base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)

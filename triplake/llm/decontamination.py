@@ -88,7 +88,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeding: Seeding =
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     """For each row: ``doc_id``, ``contaminated``, the ``item_ids`` it overlaps and its ``longest_overlap``.
 
-    Rows that share a ``doc_id``, or lack one, are one document. Null and empty texts match nothing.
+    Rows that share a ``doc_id``, or lack one, are one document. Null and empty texts match nothing, and
+    neither does anything in an empty benchmark. Texts are searched whole. Other columns are ignored.
     """
     overlaps = benchmark_overlaps(docs, benchmark, seeding)
     found = overlaps.groupBy(F.xxhash64("doc_id").alias("doc")).agg(

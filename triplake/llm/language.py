@@ -101,14 +101,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score``, the share of the evidence for it, for each row.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
-    learned no language. A tie goes to the first language in alphabetical order.
+    learned no language. A tie goes to the first language in alphabetical order. Every row, repeated or
+    without an id, is read whole. Other columns are ignored, and no rows give none.
     """
     spelled = docs.select("doc_id", _spelled_out().alias("text"))
     return tasks.annotate_ids(spelled, _classifier(docs, model), "lang_pred string, score double", _CHUNK_BYTES)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which one language has at least ``min_score`` of the evidence."""
+    """The rows of ``docs``, unchanged, in which one language has at least ``min_score`` of the evidence.
+
+    Texts without a letter, null ones included, never stay. Nor does anything if no language was learned.
+    """
     lang, score = tasks.unused_name(docs, "lang_pred"), tasks.unused_name(docs, "score")
     schema = f"{lang} string, {score} double"
     scored = tasks.annotate(docs, _spelled_out().cast("binary"), _classifier(docs, model), schema, _CHUNK_BYTES)

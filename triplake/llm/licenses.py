@@ -149,6 +149,7 @@ def find_licenses(docs: DataFrame, index: TemplateIndex | None = None) -> DataFr
     """``doc_id`` and the `Match` records of each row as ``matches``, which is empty for a null text.
 
     ``start`` and ``end`` count characters from 0. Without an ``index`` the common templates are used.
+    Every row, repeated or without an id, is scanned whole. Other columns are ignored, and no rows give none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index or TemplateIndex())
 

@@ -64,7 +64,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     A class holds the documents that a chain of links connects, and bears its least ``doc_id``; all
     its other members are duplicates. Null, empty and blank texts are copies of each other. The
-    ``n_rows`` rows that share a ``doc_id`` are one document, and rows without one are left out.
+    ``n_rows`` rows that share a ``doc_id`` are one document, and rows without one are left out. A pair
+    at exactly the threshold is linked. Texts count whole, other columns are ignored, and no rows give none.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     sketch = functools.partial(_sketch, similarity)

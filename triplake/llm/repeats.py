@@ -52,7 +52,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_fragments:
     """``doc_id``, ``n_bytes``, the removed ``spans`` (``start``, ``end``) and the ``kept`` bytes of each row.
 
     A byte is removed if it lies in ``min_length`` bytes that also start anywhere else, in the same
-    text or another. All occurrences go, the first too. Repeated rows are repeats of each other.
+    text or another. All occurrences go, the first too. Repeated rows are repeats of each other. A null text
+    has no bytes, a missing id makes no difference, other columns are ignored, and no rows give none.
     """
     name = tasks.unused_name(docs, "spans")
     spans = F.col(name)

@@ -102,8 +102,8 @@ def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable, schema:
 def sum_arrays(rows: DataFrame, function: Callable, totals: Sequence[np.ndarray]) -> None:
     """Add to ``totals`` the arrays of the same shapes that ``function`` makes of each partition.
 
-    The arrays travel in compressed blocks and are added up in a tree, so the Spark driver receives one
-    copy of them however many partitions there are.
+    The arrays travel in compressed blocks and are added up in a tree, so the caller receives one copy
+    of them however many partitions there are.
     """
     kinds = [total.dtype for total in totals]
 
