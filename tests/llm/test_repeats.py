@@ -72,12 +72,27 @@ def test_a_match_never_crosses_documents(spark):
     assert [row.spans for row in rows] == [[], [], []]
 
 
-def test_a_group_lists_all_occurrences_of_a_passage(spark):
-    passage = prose(1, 200)[:400]
-    texts = [f"{'<' * number}{chr(65 + number)}{passage}{number}" for number in range(5)]
-    rows = sorted(repeat_groups(documents(spark, texts)).collect())
-    assert [row[1:] for row in rows] == [(number, number + 1, 400) for number in range(5)]
-    assert len({row.repeat_id for row in rows}) == 1
+@pytest.mark.parametrize("max_fragments", [256, 2])
+def test_a_long_passage_is_one_group_with_all_its_occurrences(spark, max_fragments):
+    passage, other = prose(1, 900)[:3000], prose(2, 200)[:400]
+    texts = [f"{'<' * number}{chr(65 + number)}{passage}{number}" for number in range(5)] + [f"{other}|{other}"]
+    groups = defaultdict(list)
+    for row in sorted(repeat_groups(documents(spark, texts), max_fragments=max_fragments).collect()):
+        groups[row.repeat_id].append(row[1:])
+    assert sorted(groups.values()) == [[(n, n + 1, 3000) for n in range(5)], [(5, 0, 400), (5, 401, 400)]]
+
+
+def test_groups_hold_equal_bytes_and_cover_every_repeated_window(spark):
+    rng = random.Random(4)
+    passages = [prose(seed, 40, "ab") for seed in range(3)] + ["xy" * 60]
+    texts = ["".join(rng.choice(passages)[rng.randint(0, 60) :] for _ in range(3)) for _ in range(12)]
+    contents, covered = defaultdict(set), [set() for _ in texts]
+    for repeat_id, doc_id, start, length in repeat_groups(documents(spark, texts), 50).collect():
+        contents[repeat_id].add(texts[doc_id][start : start + length])
+        covered[doc_id].update(range(start, start + length))
+    assert all(len(content) == 1 for content in contents.values())
+    expected = [{at for span in spans for at in range(*span)} for spans, _ in removal_by_brute_force(texts, 50)]
+    assert covered == expected
 
 
 def test_stripping_leaves_whole_characters_and_drops_what_is_left_blank(spark):

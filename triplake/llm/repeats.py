@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from triplake import storage
@@ -39,13 +39,15 @@ _WINDOWS_PER_SLAB = 1 << 16
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_fragments: int = MAX_FRAGMENTS) -> DataFrame:
     """Every occurrence of every maximal repeat: ``repeat_id``, ``doc_id``, ``start`` and ``length``.
 
-    Places are counted in UTF-8 bytes from 0, and rows of one ``repeat_id`` hold the same bytes. Repeats
-    are maximal within their fragments, so a long one comes as a chain of overlapping groups. Together
-    they cover exactly the windows of ``min_length`` bytes that occur twice or more.
+    Places are counted in UTF-8 bytes from 0, and rows of one ``repeat_id`` hold the same bytes. A passage
+    is one group however long it is, unless a long part of it occurs in further places: that part is a
+    group of its own, and the passage may then come as the pieces on either side of it. Together the groups
+    cover exactly the windows of ``min_length`` bytes that occur twice or more.
     """
+    found = storage.spill(_occurrences(docs, min_length, max_fragments).distinct())
+    groups = joins.join_lookup(found.drop("length"), _chains(found), ["repeat_id"], "inner")
     sources = docs.select("doc_id", *_source_key()).distinct()
-    found = _occurrences(docs, min_length, max_fragments).join(sources, _SOURCE)
-    return found.select("repeat_id", "doc_id", "start", "length").distinct()
+    return groups.join(sources, _SOURCE).select("repeat_id", "doc_id", "start", "length")
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_fragments: int = MAX_FRAGMENTS) -> DataFrame:
@@ -95,12 +97,30 @@ def _with_spans(docs: DataFrame, name: str, min_length: int, max_fragments: int)
 def _merged(found: DataFrame) -> DataFrame:
     """One ``span`` for each run of occurrences that overlap or touch."""
     ends = found.groupBy(*_SOURCE, "start").agg((F.col("start") + F.max("length")).alias("end"))
-    order = "PARTITION BY source_a, source_b ORDER BY start"
-    reach = F.expr(f"max(end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
-    runs = ends.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
-    runs = runs.withColumn("run", F.expr(f"count_if(opens) OVER ({order})"))
-    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
-    return runs.groupBy(*_SOURCE, "run").agg(span.alias("span"))
+    return _runs(ends, _SOURCE).agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+
+
+def _chains(found: DataFrame) -> DataFrame:
+    """The first ``repeat_id`` and the whole ``length`` of each chain of repeats that fragments have cut apart.
+
+    Its links overlap and have the same shape: the same sources, at the same distances from each other.
+    """
+    origins = found.groupBy("repeat_id").agg(F.min(F.struct(*_SOURCE, "start"))["start"].alias("origin"))
+    located = joins.join_lookup(found, origins, ["repeat_id"])
+    shape = F.bit_xor(F.xxhash64(*_SOURCE, F.col("start") - F.col("origin"))).alias("shape")
+    links = located.groupBy("repeat_id", "origin", "length").agg(shape)
+    links = links.selectExpr("repeat_id", "shape", "origin AS start", "origin + length AS end")
+    first = F.min_by("repeat_id", F.struct("start", "end")).alias("repeat_id")
+    chains = _runs(links, ["shape"]).agg(first, (F.max("end") - F.min("start")).alias("length"))
+    return chains.select("repeat_id", "length")
+
+
+def _runs(ranges: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """The ranges from ``start`` to ``end``, grouped by key and by runs that overlap or touch."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = ranges.withColumn("opens", F.col("start") > reach)
+    return opened.withColumn("run", F.count_if(F.col("opens")).over(in_order)).groupBy(*keys, "run")
 
 
 def _kept_pieces(spans: Column) -> Column:
