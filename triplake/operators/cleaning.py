@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplake import storage
 from triplake.functions import clock, names
 from triplake.functions.names import PERIOD
 from triplake.operators.joins import join_lookup
@@ -30,7 +31,7 @@ def read_file_names(raw: DataFrame, files: DataFrame | None = None) -> DataFrame
     Adds ``taxi_type``, and the ``year`` and ``month`` of the rows that pass the period rule.
 
     Searching a name for every row costs more than all other cleaning together, so a batch has each
-    name read once and joined to its rows. The names are the distinct ``source_file`` of ``files``,
+    name read once and joined to its rows. The names are those in the ``source_file`` of ``files``,
     and rows of other files drop out. Without ``files``, a scan of that one column finds them.
     """
     name, pickup = F.col("source_file"), F.col("pickup_datetime")
@@ -41,7 +42,7 @@ def read_file_names(raw: DataFrame, files: DataFrame | None = None) -> DataFrame
 
     start = names.month_start(name).cast("timestamp_ntz")
     end = start + F.make_ym_interval(months=F.lit(1))
-    distinct = raw.select(name).distinct() if files is None else files
+    distinct = storage.distinct((raw if files is None else files).select(name))
     months = distinct.select(name, *names.file_period(name), start.alias("_start"), end.alias("_end"))
     in_period = (pickup >= F.col("_start")) & (pickup < F.col("_end"))
     checks = {"_dated": F.col("year").isNotNull(), "_in_period": in_period}

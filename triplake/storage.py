@@ -66,6 +66,13 @@ def is_local(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
 
 
+def distinct(rows: DataFrame) -> DataFrame:
+    """The distinct rows. Those of a local table are a local table again."""
+    if not is_local(rows):
+        return rows.distinct()
+    return local_table(rows.sparkSession, rows.schema, list(dict.fromkeys(rows.collect())))
+
+
 def appending(writer: DataFrameWriter) -> DataFrameWriter:
     """Make a writer append its own rows and no others.
 
