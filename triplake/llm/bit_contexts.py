@@ -6,6 +6,7 @@ its zeros first, and a predictor needs a single table lookup per decision.
 """
 
 import heapq
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -37,7 +38,7 @@ class CodeTree:
             nodes = [(0, len(left), len(left) + len(right)), *left_nodes, *shifted]
             heapq.heappush(forest, (count + more, left + right, nodes))
         _, leaves, nodes = forest[0]
-        self.leaf_of = np.argsort(leaves).astype(np.uint8)
+        self.leaf_of = np.argsort(leaves).astype(np.uint32)
         self.nodes = np.array(nodes)
 
 
@@ -50,27 +51,44 @@ class Decisions(NamedTuple):
     first_one: int
 
 
-class SortedBytes:
-    """The bytes of some segments in order of gate and leaf.
+class Run:
+    """The bytes of some segments: each one's gate, its leaf, and for every context its ``slots``.
 
-    ``places`` says where each byte came from, and ``slots`` holds for each context the table slot of the
-    tree's root. Another node's slot is that plus the node's number.
+    A slot is that of the tree's root. Another node's slot is that plus the node's number.
     """
 
     def __init__(self, segments: list[bytes], tree: CodeTree):
         data = np.frombuffer(b"".join(segments), np.uint8)
-        gates, contexts = _contexts(data, np.array([len(segment) for segment in segments]))
-        # Sorting numbers that carry their place in the low bits is several times faster than an argsort.
-        keys = (gates.astype(np.uint32) << 8 | tree.leaf_of.take(data)) << _PLACE_BITS
-        keys = np.sort(keys | np.arange(len(data), dtype=np.uint32))
-        self.places = (keys & SEGMENT_BYTES - 1).astype(np.intp)
+        self.tree, self.leaves = tree, tree.leaf_of.take(data)
+        self.gates, contexts = _contexts(data, np.array([len(segment) for segment in segments]))
         self.slots = []
         for context, bits in zip(contexts, TABLE_BITS):
             context *= GOLDEN
             context >>= np.uint64(64 - bits)
-            self.slots.append(context.astype(np.uint32).take(self.places).astype(np.intp))
+            self.slots.append(context.astype(np.uint32))
+
+    def add_counts(self, counts: list[np.ndarray]) -> None:
+        """Add the zeros and ones to the two rows of each context's table. Equal bytes in a slot go together."""
+        for table, slots, bits in zip(counts, self.slots, TABLE_BITS):
+            keys, repeats = np.unique(self.leaves << bits | slots, return_counts=True)
+            bounds = np.searchsorted(keys, np.arange(257, dtype=np.uint32) << bits)[self.tree.nodes]
+            slots, repeats = (keys & (1 << bits) - 1).astype(np.intp), repeats.astype(table.dtype)
+            for node in np.flatnonzero(bounds[:, 0] < bounds[:, 2]).tolist():
+                for row, (start, stop) in zip(table, itertools.pairwise(bounds[node].tolist())):
+                    np.add.at(row[node:], slots[start:stop], repeats[start:stop])
+
+
+class SortedRun:
+    """The ``slots`` of a run in order of gate and leaf. ``places`` says where each byte came from."""
+
+    def __init__(self, run: Run):
+        # Sorting numbers that carry their place in the low bits is several times faster than an argsort.
+        keys = (run.gates.astype(np.uint32) << 8 | run.leaves) << _PLACE_BITS
+        keys = np.sort(keys | np.arange(len(keys), dtype=np.uint32))
+        self.places = (keys & SEGMENT_BYTES - 1).astype(np.intp)
+        self.slots = [slots.take(self.places).astype(np.intp) for slots in run.slots]
         bounds = np.searchsorted(keys, np.arange((GATES << 8) + 1, dtype=np.uint32) << _PLACE_BITS)
-        self._bounds = bounds[(np.arange(GATES) << 8)[:, None, None] + tree.nodes]
+        self._bounds = bounds[(np.arange(GATES) << 8)[:, None, None] + run.tree.nodes]
 
     def decisions(self) -> Iterator[Decisions]:
         for gate, node in np.argwhere(self._bounds[:, :, 0] < self._bounds[:, :, 2]).tolist():
@@ -78,29 +96,29 @@ class SortedBytes:
             yield Decisions(gate, node, slice(start, stop), middle)
 
 
-def sorted_runs(streams: list[bytes], tree: CodeTree) -> Iterator[tuple[np.ndarray, SortedBytes]]:
-    """The streams in runs of bounded size, each with the stream that every unsorted byte belongs to."""
+def runs(streams: list[bytes], tree: CodeTree) -> Iterator[tuple[list[int], list[int], Run]]:
+    """The streams in runs of bounded size, each with the stream and the size of its segments."""
     owners, segments, size = [], [], 0
     for owner, stream in enumerate(streams):
         for start in range(0, len(stream), SEGMENT_BYTES):
             segment = stream[start : start + SEGMENT_BYTES]
             if size + len(segment) > SEGMENT_BYTES:
-                yield np.repeat(owners, list(map(len, segments))), SortedBytes(segments, tree)
+                yield owners, list(map(len, segments)), Run(segments, tree)
                 owners, segments, size = [], [], 0
             owners.append(owner)
             segments.append(segment)
             size += len(segment)
     if segments:
-        yield np.repeat(owners, list(map(len, segments))), SortedBytes(segments, tree)
+        yield owners, list(map(len, segments)), Run(segments, tree)
 
 
 def _contexts(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The gate and the contexts of every byte. They depend only on earlier bytes of its own segment."""
     segment_starts = np.cumsum(sizes) - sizes
     padded = np.concatenate([np.zeros(8, np.uint8), data])
-    history = np.ndarray(len(data), "<u8", padded, strides=(1,)).copy()
-    segments, depths = ragged_range(np.minimum(sizes, 8))
-    history[segment_starts[segments] + depths] &= ~(~np.uint64(0) >> (8 * depths).astype(np.uint64))
+    history = np.ndarray(len(data), "<u8", padded, strides=(1,)) >> np.uint64(24)
+    segments, depths = ragged_range(np.minimum(sizes, 5))
+    history[segment_starts[segments] + depths] &= ~np.uint64(0) << (40 - 8 * depths).astype(np.uint64)
 
     is_start = np.zeros(len(data), bool)
     is_start[segment_starts] = is_start[token_ends(data[:-1])] = True
@@ -121,7 +139,7 @@ def _contexts(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, list[np.
     gates[here] = 6 + is_long[which]
     expected = np.zeros(len(data), np.uint64)
     expected[here] = data[there] + 256 * (1 + is_long[which]) + 1024 * (offsets[holds] == 0)
-    return gates, [history >> np.uint64(48), history >> np.uint64(24), prefixes, expected]
+    return gates, [history >> np.uint64(24), history, prefixes, expected]
 
 
 def _matches(words: np.ndarray, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

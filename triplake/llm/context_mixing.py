@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.llm import tasks, unigram
-from triplake.llm.bit_contexts import GATES, NODES, TABLE_BITS, CodeTree, Decisions, SortedBytes, sorted_runs
+from triplake.llm.bit_contexts import GATES, NODES, TABLE_BITS, CodeTree, Decisions, SortedRun, runs
 
 _INPUTS = len(TABLE_BITS) + 1
 _TUNING_SHARE = 16
@@ -48,8 +48,9 @@ class MixingModel:
     def bits(self, streams: list[bytes]) -> np.ndarray:
         """How many bits an arithmetic coder would need for each stream."""
         totals = np.zeros(len(streams))
-        for owners, run in sorted_runs(streams, self.tree):
-            costs = np.zeros(len(owners), np.float32)
+        for owners, sizes, unsorted in runs(streams, self.tree):
+            run = SortedRun(unsorted)
+            costs = np.zeros(len(run.places), np.float32)
             for decisions in run.decisions():
                 where = decisions.gate, decisions.node
                 mixed = _mixed(self.weights[where], _inputs(self.logits, run, decisions))
@@ -58,7 +59,9 @@ class MixingModel:
                 np.exp(mixed, out=mixed)
                 mixed += 1
                 costs[decisions.rows] += np.log(mixed, out=mixed)
-            totals += np.bincount(owners.take(run.places), costs, len(streams))
+            in_text_order = np.empty_like(costs)
+            in_text_order[run.places] = costs
+            np.add.at(totals, owners, np.add.reduceat(in_text_order, np.cumsum(sizes) - sizes, dtype=float))
         return totals / math.log(2)
 
 
@@ -153,26 +156,26 @@ class _Lessons:
 def _count(tree: CodeTree, batches) -> list[np.ndarray]:
     counts = _no_counts(np.uint32)
     for run in _runs(tree, batches):
-        for decisions in run.decisions():
-            _add_counts(counts, run, decisions)
+        run.add_counts(counts)
     return counts
 
 
 def _tune(tree: CodeTree, logits, batches) -> list[np.ndarray]:
     counts, lessons = _no_counts(np.uint32), _Lessons()
-    for run in _runs(tree, batches):
+    for unsorted in _runs(tree, batches):
+        unsorted.add_counts(counts)
+        run = SortedRun(unsorted)
         for decisions in run.decisions():
             in_text_order = np.argsort(run.places[decisions.rows].astype(np.int32))
             inputs = _inputs(logits.value, run, decisions).take(in_text_order, axis=1)
             bits = in_text_order >= decisions.first_one - decisions.rows.start
             lessons.learn((decisions.gate, decisions.node), inputs, bits)
-            _add_counts(counts, run, decisions)
     return [*counts, *lessons.arrays]
 
 
 def _runs(tree: CodeTree, batches):
     for _, texts in tasks.chunks(batches, unigram.CHUNK_BYTES):
-        yield from (run for _, run in sorted_runs(list(map(unigram.token_stream, texts)), tree))
+        yield from (run for *_, run in runs(list(map(unigram.token_stream, texts)), tree))
 
 
 def _no_counts(kind: type) -> list[np.ndarray]:
@@ -180,20 +183,13 @@ def _no_counts(kind: type) -> list[np.ndarray]:
     return [np.zeros((2, (1 << bits) + NODES), kind) for bits in TABLE_BITS]
 
 
-def _add_counts(counts: list[np.ndarray], run: SortedBytes, decisions: Decisions) -> None:
-    _, node, rows, first_one = decisions
-    for table, slots in zip(counts, run.slots):
-        np.add.at(table[0, node:], slots[rows.start : first_one], np.uint32(1))
-        np.add.at(table[1, node:], slots[first_one : rows.stop], np.uint32(1))
-
-
 def _logits(counts: list[np.ndarray]) -> list[np.ndarray]:
     """A slot that has seen nothing has the logit 0, and so no say in the mix."""
     logits = (np.log((ones + _COUNT_PRIOR) / (zeros + _COUNT_PRIOR)) for zeros, ones in counts)
     return [np.clip(np.rint(table * _LOGIT_STEPS), -127, 127).astype(np.int8) for table in logits]
 
 
-def _inputs(logits: list[np.ndarray], run: SortedBytes, decisions: Decisions) -> np.ndarray:
+def _inputs(logits: list[np.ndarray], run: SortedRun, decisions: Decisions) -> np.ndarray:
     """A row of stored logits for each predictor, and a last one of the logit 1 for the bias."""
     inputs = np.empty((_INPUTS, decisions.rows.stop - decisions.rows.start), np.int8)
     inputs[-1] = _LOGIT_STEPS
