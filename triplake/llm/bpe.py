@@ -23,9 +23,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # The words of a ByteLevel pre-tokenizer that splits by itself, and those of one that drops white space.
 _BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SPACELESS_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_BEYOND_LATIN = re.compile(r"[^\x00-˿ -⁤]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u02ff\u2000-\u2064]")
 # White space other than one plain space, among the characters that are not beyond Latin.
-_ODD_SPACE = re.compile(r" [{0} ]+|[{0}][{0} ]*".format(r"\t-\r\x85\xa0 -     "))
+_ODD_SPACE = re.compile(r" [{0} ]+|[{0}][{0} ]*".format(r"\t-\r\x85\xa0\u2000-\u200a\u2028\u2029\u202f\u205f"))
 # The bytes in which no white space character ends.
 _ENDS_VISIBLY = np.ones(256, bool)
 _ENDS_VISIBLY[[chr(point).encode()[-1] for point in range(0x2065) if chr(point).isspace()]] = False
