@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake import storage
+from triplake.operators import joins
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,8 +26,8 @@ def _least_parents(edges: DataFrame, key: str) -> DataFrame:
 
 
 def _skip_parents(edges: DataFrame) -> DataFrame:
-    """Point every edge at its parent's least parent."""
-    joined = edges.join(_least_parents(edges, "root"), "root", "left")
+    """Point every edge at its parent's least parent. One parent may have most of the edges."""
+    joined = joins.join_lookup(edges, _least_parents(edges, "root"), ["root"])
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
