@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, jobs_started, rows_of, trip, write_trip_file
+from tests.builders import clean_frame, frame, jobs_started, rows_of, trip, write_trip_file
 from triplake import storage
 from triplake.operators import joins, metrics, quality
 from triplake.plans import all_plans, audits, dashboard, ingest, reports
@@ -86,6 +86,16 @@ def test_deduplication_shuffles_each_trip_once(spark, data_root, capsys):
     assert plan.count("hashpartitioning") == 1 and "rangepartitioning" not in plan
 
 
+def test_a_busy_month_is_sliced_in_step_with_the_shuffle(spark):
+    trips = clean_frame(spark, [trip(f"2024-01-{day:02} 12:00:00") for day in range(1, 32)] * 2)
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        assert quality.by_time_slice(trips).select(quality.TIME_SLICE).distinct().count() == 8
+        assert rows_of(quality.deduplicate_trips(trips), "copies") == [(2,)] * 31
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 def test_the_prefilter_drops_most_rows_however_many_keys_there_are(spark, nothing_fits_broadcast):
     keys, rows = spark.range(0, 6_000_000, 2), spark.range(200_000)
     passed = dict(joins.possible_matches(rows, keys, ["id"]).groupBy(F.col("id") % 2).count().collect())

@@ -23,7 +23,7 @@ _AMOUNTS = ("trip_distance", "fare_amount", "total_amount")
 
 # Clean trips that are equal in these columns are copies of one trip.
 TRIP_IDENTITY = ("taxi_type", *_TIMES, *ROUTE, *_AMOUNTS)
-HOUR_NUMBER = "pickup_hour_number"
+TIME_SLICE = "time_slice"
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
@@ -90,20 +90,27 @@ def stray_trips(raw: DataFrame) -> DataFrame:
 def deduplicate_trips(trips: DataFrame) -> DataFrame:
     """One row per distinct trip, with its least ``trip_ref`` and its ``copies`` and ``files``.
 
-    Trips are shuffled once, by service and pickup hour, which both groupings and a write by period reuse.
+    Trips are shuffled once, by service and pickup time, which both groupings and a write by period reuse.
     """
-    hours = by_pickup_hour(trips.select(*TRIP_IDENTITY, "source_file", "trip_ref"))
-    per_file = hours.groupBy(HOUR_NUMBER, *TRIP_IDENTITY, "source_file").agg(
+    sliced = by_time_slice(trips.select(*TRIP_IDENTITY, "source_file", "trip_ref"))
+    per_file = sliced.groupBy(TIME_SLICE, *TRIP_IDENTITY, "source_file").agg(
         F.min("trip_ref").alias("trip_ref"), F.count("*").alias("copies")
     )
     totals = F.min("trip_ref").alias("trip_ref"), F.sum("copies").alias("copies"), F.count("*").alias("files")
-    return per_file.groupBy(HOUR_NUMBER, *TRIP_IDENTITY).agg(*totals).drop(HOUR_NUMBER)
+    return per_file.groupBy(TIME_SLICE, *TRIP_IDENTITY).agg(*totals).drop(TIME_SLICE)
 
 
-def by_pickup_hour(trips: DataFrame) -> DataFrame:
-    """Bring all copies of a trip together, under `HOUR_NUMBER`. Even the busiest month is some 700 keys."""
-    hour = F.floor(clock.whole_seconds("pickup_datetime") / clock.HOUR)
-    return trips.withColumn(HOUR_NUMBER, hour).repartition("taxi_type", HOUR_NUMBER)
+def by_time_slice(trips: DataFrame) -> DataFrame:
+    """Bring all copies of a trip together, under `TIME_SLICE`, a stretch of pickup time in one service.
+
+    A month has an eighth as many slices as the shuffle has partitions. One with a third of all trips then
+    fills no task more than threefold, and a small job does not scatter each month over all its files.
+    """
+    slices = max(int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8, 1)
+    since_first = clock.whole_seconds("pickup_datetime") % clock.DAY + (F.day("pickup_datetime") - 1) * clock.DAY
+    place = F.floor(since_first * slices / (31 * clock.DAY))
+    month = F.year("pickup_datetime").cast("long") * 12 + F.month("pickup_datetime")
+    return trips.withColumn(TIME_SLICE, month * slices + place).repartition("taxi_type", TIME_SLICE)
 
 
 def match_reversals(raw: DataFrame) -> DataFrame:

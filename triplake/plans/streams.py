@@ -8,6 +8,9 @@ from triplake.sources.queues import TableQueue
 from triplake.storage import new_folder
 from triplake.streaming import arrivals, requests, trips
 
+# Buckets spare later batches the rewriting of other keys. A replay is a single batch, and needs none.
+_REPLAY_BUCKETS = 1
+
 
 def announce_raw_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Turn each file created in the raw zone into one job message."""
@@ -21,7 +24,8 @@ def stream_arrival_message_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Match raw-file arrivals with the messages that follow them, to find delays and misses."""
     export = Export(spark, folder)
     notifications, queued = export.stream("raw_arrivals"), export.stream("queue_messages")
-    return _drained(arrivals.MessageLag(notifications, queued, export.lake_root, new_folder(spark, "lag")))
+    work = new_folder(spark, "lag")
+    return _drained(arrivals.MessageLag(notifications, queued, export.lake_root, work, _REPLAY_BUCKETS))
 
 
 def stream_monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +55,7 @@ def stream_file_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_request_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Group dashboard requests into visits."""
     asked = Export(spark, folder).stream("stat_requests")
-    return _drained(requests.RequestSessions(asked, new_folder(spark, "sessions")))
+    return _drained(requests.RequestSessions(asked, new_folder(spark, "sessions"), _REPLAY_BUCKETS))
 
 
 def stream_collapse_triggers(spark: SparkSession, folder: str) -> DataFrame:

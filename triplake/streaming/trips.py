@@ -112,8 +112,8 @@ class DistinctTrips(StreamingJob):
         self.table = distinct_trips_table(self.spark, f"{self.folder}/table")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        hours = quality.by_pickup_hour(batch).groupBy(quality.HOUR_NUMBER, *TRIP_IDENTITY)
-        new = hours.agg(F.min("trip_ref").alias("trip_ref")).withColumns(day_partitions())
+        copies = quality.by_time_slice(batch).groupBy(quality.TIME_SLICE, *TRIP_IDENTITY)
+        new = copies.agg(F.min("trip_ref").alias("trip_ref")).withColumns(day_partitions())
         if self.table.exists():
             new = storage.checkpoint(new)
             days = new.select(*PERIOD, "pickup_day").distinct().collect()
