@@ -1,6 +1,7 @@
 """Vectorised 64-bit hashes of words, shingles and byte windows."""
 
 import functools
+import itertools
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _BASE = 0xD6E8FEB86659FD93
-_LEAST_POWERS = 1 << 17
+_BYTES_PER_STEP = 1 << 17
+_LEAST_POWERS = 1 << 19
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -69,13 +71,19 @@ def find_words(symbols: np.ndarray, in_word: np.ndarray) -> Words:
 
 def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
     """The hashes of each text's words, which are the runs of anything but ASCII white space."""
-    data = np.frombuffer(b" ".join(texts), np.uint8)
-    words = find_words(data, (data != 0x20) & (data - np.uint8(0x09) > 4))
-    text_ends = np.cumsum([len(text) + 1 for text in texts])
-    return np.split(words.hashes, np.searchsorted(words.starts, text_ends))[: len(texts)]
-
-
-@functools.lru_cache(maxsize=3)
+    hashes = []
+    # Hashing takes some 40 bytes for each one of text, so it goes a few texts at a time.
+    ends = np.cumsum([len(text) + 1 for text in texts])
+    for _, members in itertools.groupby(zip(ends // _BYTES_PER_STEP, texts), key=lambda pair: pair[0]):
+        some = [text for _, text in members]
+        data = np.frombuffer(b" ".join(some), np.uint8)
+        words = find_words(data, (data != 0x20) & (data - np.uint8(0x09) > 4))
+        text_ends = np.cumsum([len(text) + 1 for text in some[:-1]])
+        hashes += np.split(words.hashes, np.searchsorted(words.starts, text_ends))
+    return hashes
+
+
+@functools.lru_cache(maxsize=2)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     bases = _BASE, pow(_BASE, -1, 1 << 64)
     return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in bases)

@@ -29,7 +29,7 @@ from triplake.schemas import quoted
 
 # A document fills at least this much of a block, which bounds the number of documents in one.
 _LEAST_DOCUMENT_BYTES = 2048
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 21
 
 
 @dataclass(frozen=True)
