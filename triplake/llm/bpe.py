@@ -29,7 +29,7 @@ _ODD_SPACE = re.compile(r" [{0} ]+|[{0}][{0} ]*".format(r"\t-\r\x85\xa0\u2000-\u
 # The bytes in which no white space character ends.
 _ENDS_VISIBLY = np.ones(256, bool)
 _ENDS_VISIBLY[[chr(point).encode()[-1] for point in range(0x2065) if chr(point).isspace()]] = False
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _TOKENS_PER_STEP = 1 << 14
 _TEXT_LISTS = pa.list_(pa.string())
 

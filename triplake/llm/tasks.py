@@ -1,6 +1,8 @@
 """Ways to run array code inside Spark tasks, on pieces of bounded size."""
 
+import ctypes
 import itertools
+import sys
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 _ROW_BYTES = 64
 _ROWS_PER_BATCH = 8192
 _ARRAY_BLOCK = 1 << 18
@@ -50,15 +53,20 @@ def chunks(
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
-    """Apply ``function`` to each partition's record batches. It yields lists of columns."""
+    """Apply ``function`` to each partition's record batches. It yields lists of columns.
+
+    Spark's default batches of documents are so large that their copies fill most of a worker. Unless the
+    session has a limit of its own for them, it is given one of 8 MiB.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     target = to_arrow_schema(fields)
 
     def run(batches):
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=target)
-        # The worker lives on for other stages, which should not pay for this one's buffers.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     _ship_package(rows.sparkSession)
     # Spark looks the columns up by name here, and stumbles over dots and backticks.
@@ -139,6 +147,13 @@ def _annotated(rows: DataFrame, compute: Callable, schema: str, limit: int) -> D
     return map_batches(rows, run, StructType(rows.schema.fields[:-1] + StructType.fromDDL(schema).fields))
 
 
+def _release_memory() -> None:
+    """Hand freed buffers back to the system. The worker lives on, and other stages should not pay for them."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send this library's code to the executors, so that it need not be installed there."""
     context = spark.sparkContext
