@@ -1,9 +1,11 @@
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from tests.llm.corpus import DOCUMENTS, by_id, documents, table
+from tests.llm.corpus import DOCUMENTS, by_id, documents, prose, table
 from triplake.llm import queries
 from triplake.llm.language import identify_languages, keep_identified, train_language_model
 
@@ -32,6 +34,49 @@ def test_texts_without_letters_are_undetermined_and_unknown_letters_tie(spark, m
     assert [row[1:] for row in rows] == [("und", 0.0)] * 3 + [("de", 0.5)]
 
 
+def features(word, size):
+    padded = f" {word} "
+    grams = (padded[start : start + size] for start in range(len(padded) - size + 1))
+    return [gram for gram in grams if gram != " "] if size else [word]
+
+
+def brute_force(training, text):
+    """The best language and its share, from plain counts of all words (size 0) and n-grams."""
+    counts = {
+        (lang, size): Counter(one for word in words.split() for one in features(word, size))
+        for lang, words in training.items()
+        for size in range(5)
+    }
+    totals = dict.fromkeys(sorted(training), 0.0)
+    for word in text.split():
+        for size in (0, 4, 3, 2, 1):
+            if known := [one for one in features(word, size) if any(one in counts[lang, size] for lang in totals)]:
+                floor = 0.1 / max(counts[lang, size].total() for lang in totals)
+                for lang in totals:
+                    shares = (counts[lang, size][one] / counts[lang, size].total() for one in known)
+                    totals[lang] += np.mean([math.log10(share or floor) for share in shares])
+                break
+    best = max(totals, key=totals.get)
+    return best, 1 / sum(10 ** ((total - totals[best]) / math.sqrt(len(text.split()))) for total in totals.values())
+
+
+def test_every_known_word_counts_however_few_are_broadcast(spark, request):
+    training = {"aa": prose(1, 400, "abcde"), "bb": prose(2, 300, "bcdef"), "cc": prose(3, 200, "abcdef")}
+    docs = spark.createDataFrame([(0, text, lang, "web", 0) for lang, text in training.items()], DOCUMENTS)
+    texts = [prose(seed, 6, "abcdefg") for seed in range(4, 24)]
+    texts += [" ".join(text.split()[:2]) + " gabg gabg" for text in training.values()]
+
+    def identified(max_frequent):
+        model = train_language_model(docs, max_frequent=max_frequent)
+        return [row[1:] for row in sorted(identify_languages(documents(spark, texts), model).collect())]
+
+    broadcast = identified(10_000)
+    expected = [brute_force(training, text) for text in texts]
+    assert broadcast == [(lang, pytest.approx(share, abs=0.005)) for lang, share in expected]
+    request.getfixturevalue("nothing_fits_broadcast")
+    assert identified(3) == broadcast
+
+
 def test_odd_rows_and_empty_tables(odd, no_documents):
     model = train_language_model(odd)
     assert identify_languages(odd, model).count() == odd.count()

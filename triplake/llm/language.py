@@ -1,8 +1,11 @@
 """Language identification by words first and character n-grams second (HeLI; Jauhiainen et al., 2016).
 
-A word that any language knows costs the negative logarithm of its frequency in each language. A word
-that none knows costs the mean over its known n-grams, of the greatest length at which there are any.
-The language with the least total cost wins.
+A word that any language knows counts for each language by the logarithm of its frequency there. A word
+that none knows counts by the mean over its known n-grams, of the greatest length at which there are any.
+The language with the greatest total wins.
+
+The model keeps every word and n-gram of its training texts. Tasks look up the frequent words themselves,
+and all others are joined. Logarithms are whole numbers, so a total does not depend on the way taken.
 """
 
 from dataclasses import dataclass
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from triplake import storage
 from triplake.llm import tasks
 from triplake.operators import joins
+from triplake.schemas import quoted
 
 UNDETERMINED = "und"
 
@@ -23,78 +27,76 @@ UNDETERMINED = "und"
 _WORD = r"\p{L}[\p{L}\p{M}]{0,31}"
 _WHOLE_WORD = 0
 _CHUNK_BYTES = 4 << 20
+# A gain is the log10 of how much more frequent a feature is than one that the language lacks, in thousandths.
+_STEPS = 1000
+_FREQUENT_CELLS = 1 << 22
+
+
+@dataclass(frozen=True)
+class FrequentWords:
+    """The ``gains`` of ``words`` in each language, and a last row of zeros for all other words."""
+
+    words: pa.Array
+    gains: np.ndarray
+
+    SCHEMA = "n_words long, gains array<long>, rare array<string>"
+
+    def look_up(self, texts: list[bytes]) -> list:
+        """The columns of `SCHEMA` for texts that are words with a space between them."""
+        lists = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        words, bounds = lists.flatten(), lists.offsets.to_numpy()
+        rows = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
+        gains = [np.add.reduceat(column[rows], bounds[:-1], dtype=np.int64) for column in self.gains.T]
+        is_word = pc.binary_length(words).to_numpy() > 0
+        is_rare = is_word & (rows < 0)
+        rare = pa.ListArray.from_arrays(np.append(0, np.cumsum(is_rare))[bounds], words.filter(is_rare))
+        return [np.add.reduceat(is_word, bounds[:-1], dtype=np.int64), list(np.column_stack(gains)), rare]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The cost in each of ``languages`` of all known ``words``, and then of all known ``grams``."""
+    """All that is known of ``languages``, which the tables refer to by their place in that list.
+
+    ``words`` has a ``gain`` for each ``feature`` and ``language`` that has it, and ``grams`` the ``gains``
+    of each ``feature`` in all of them.
+    """
 
     languages: list[str]
-    words: pa.Array
-    grams: dict[str, int]
-    costs: np.ndarray
+    words: joins.Measured
+    grams: joins.Measured
+    frequent: FrequentWords
     longest_gram: int
 
-    def classify(self, texts: list[bytes]) -> tuple[list[str], np.ndarray]:
-        """The language and its probability for texts that are words with a space between them."""
-        if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        lists = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
-        words = lists.flatten().dictionary_encode()
-        costs = self._word_costs(words.dictionary)[words.indices.to_numpy()]
-        bounds = lists.offsets.to_numpy()
-        # The words of a text are not independent, so their evidence counts by the root of their number.
-        evidence = np.add.reduceat(costs, bounds[:-1], dtype=float) / np.sqrt(np.diff(bounds))[:, None]
-        shares = 1 / np.sum(10 ** (evidence.min(axis=1, keepdims=True) - evidence), axis=1)
-        best = [self.languages[index] if text else UNDETERMINED for index, text in zip(evidence.argmin(1), texts)]
-        return best, np.where([bool(text) for text in texts], shares, 0.0)
-
-    def _word_costs(self, words: pa.Array) -> np.ndarray:
-        rows = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
-        costs = self.costs[rows]
-        if len(unknown := np.flatnonzero(rows < 0)):
-            found = [self._known_grams(word) for word in words.take(unknown).to_pylist()]
-            counts = np.array([len(one) for one in found])
-            gram_costs = self.costs[[row for one in found for row in one]]
-            costs[unknown] = np.add.reduceat(gram_costs, np.cumsum(counts) - counts) / counts[:, None]
-        return costs
-
-    def _known_grams(self, word: str) -> list[int]:
-        """The rows of the word's longest known n-grams, or else the last row, which favours no language."""
-        padded, find = f" {word} ", self.grams.get
-        for size in range(self.longest_gram, 0, -1):
-            rows = [find(padded[start : start + size]) for start in range(len(padded) - size + 1)]
-            if known := [row for row in rows if row is not None]:
-                return known
-        return [-1]
-
-
-def train_language_model(
-    docs: DataFrame, longest_gram: int = 4, min_frequency: float = 1e-6, max_entries: int = 400_000
-) -> LanguageModel:
-    """Count the words and n-grams of all documents whose ``lang`` is not null.
-
-    The model keeps what has a relative frequency of ``min_frequency`` in a language, and of that the
-    ``max_entries`` most frequent, which bounds what is broadcast. Rarer words are scored by n-grams.
+
+def train_language_model(docs: DataFrame, longest_gram: int = 4, max_frequent: int = 400_000) -> LanguageModel:
+    """Count the words and n-grams of all documents whose ``lang`` is not null, and keep them all.
+
+    ``max_frequent`` bounds the words that are broadcast, and changes no result.
     """
     labelled = docs.where(F.col("lang").isNotNull())
     words = labelled.select(F.col("lang").cast("string"), F.explode(_words()).alias("feature"))
-    words = storage.spill(words.groupBy("lang", "feature").count())
-
-    padded = F.concat(F.lit(" "), "feature", F.lit(" "))
-    starts = words.select("lang", "count", padded.alias("padded"))
-    starts = starts.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("padded"))))
-    # Shorter n-grams are prefixes of the longest ones, so they are counted from far fewer rows.
-    longest = starts.groupBy("lang", F.substring("padded", F.col("start"), longest_gram).alias("gram"))
-    grams = longest.agg(F.sum("count").alias("count"))
-    grams = grams.withColumn("size", F.explode(F.sequence(F.lit(1), F.length("gram"))))
-    grams = grams.groupBy("lang", "size", F.left("gram", "size").alias("feature")).agg(F.sum("count").alias("count"))
-    counts = storage.checkpoint(grams.where("feature != ' '")).unionByName(words.withColumn("size", F.lit(_WHOLE_WORD)))
-
-    totals = counts.groupBy("lang", "size").agg(F.sum("count").alias("total"))
-    shares = joins.join_lookup(counts, totals, ["lang", "size"]).withColumn("share", F.col("count") / F.col("total"))
-    kept = shares.where(F.col("share") >= min_frequency).orderBy(F.desc("share"), "size", "feature", "lang")
-    return _model(kept.limit(max_entries).select("lang", "size", "feature", "share").toArrow(), longest_gram)
+    words = storage.spill(words.groupBy("lang", "feature").count()).withColumn("size", F.lit(_WHOLE_WORD))
+    grams = storage.spill(_gram_counts(words, longest_gram))
+
+    totals = words.unionByName(grams).groupBy("lang", "size").agg(F.sum("count").alias("total"), F.count("*"))
+    totals = totals.collect()
+    languages = sorted({row.lang for row in totals})
+    largest = {size: max(row.total for row in totals if row.size == size) for size in {row.size for row in totals}}
+    # What a language lacks is taken to be ten times rarer than anything that any of them could have seen.
+    scales = [(lang, size, languages.index(lang), 10 * largest[size] / total) for lang, size, total, _ in totals]
+    scales = storage.local_table(docs.sparkSession, "lang string, size int, language int, scale double", scales)
+    gain = F.round(F.log10(F.col("count") * F.col("scale")) * _STEPS).cast("int")
+    words, grams = (joins.join_lookup(one, scales, ["lang", "size"]).withColumn("gain", gain) for one in (words, grams))
+
+    n_words = sum(row.total for row in totals if row.size == _WHOLE_WORD)
+    n_entries = sum(entries for _, size, _, entries in totals if size == _WHOLE_WORD)
+    return LanguageModel(
+        languages,
+        joins.Measured(words.select("feature", "language", "gain"), n_entries, fits_broadcast=False),
+        joins.measure(grams.groupBy("feature").agg(_by_language(len(languages)))),
+        _frequent_words(words, len(languages), n_words, max_frequent),
+        longest_gram,
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -104,8 +106,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     learned no language. A tie goes to the first language in alphabetical order. Every row, repeated or
     without an id, is read whole. Other columns are ignored, and no rows give none.
     """
-    spelled = docs.select("doc_id", _spelled_out().alias("text"))
-    return tasks.annotate_ids(spelled, _classifier(docs, model), "lang_pred string, score double", _CHUNK_BYTES)
+    if not model.languages:
+        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    shared = docs.sparkSession.sparkContext.broadcast(model.frequent)
+    spelled = docs.select("doc_id", F.array_join(_words(), " ").alias("text"))
+    rows = tasks.annotate_ids(spelled, lambda texts: shared.value.look_up(texts), FrequentWords.SCHEMA, _CHUNK_BYTES)
+    rows = storage.spill(rows.withColumn("number", F.monotonically_increasing_id()))
+
+    rare = _rare_gains(rows.select("number", F.explode("rare").alias("feature")), model)
+    totals = F.coalesce(F.zip_with("gains", "rare_gains", lambda one, other: one + other), "gains")
+    rows = rows.join(rare.withColumnRenamed("gains", "rare_gains"), "number", "left").withColumn("gains", totals)
+    rows = rows.withColumn("best", F.array_max("gains"))
+    # The words of a text are not independent, so their evidence counts by the root of their number.
+    unit = F.sqrt("n_words") * _STEPS
+    odds = F.aggregate("gains", F.lit(0.0), lambda total, gain: total + F.pow(10, (gain - F.col("best")) / unit))
+    language = F.get(F.lit(model.languages), F.array_position("gains", F.col("best")).cast("int") - 1)
+    has_words = F.col("n_words") > 0
+    return rows.select(
+        "doc_id",
+        F.when(has_words, language).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(has_words, 1 / odds).otherwise(0.0).alias("score"),
+    )
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -113,39 +134,72 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
     Texts without a letter, null ones included, never stay. Nor does anything if no language was learned.
     """
-    lang, score = tasks.unused_name(docs, "lang_pred"), tasks.unused_name(docs, "score")
-    schema = f"{lang} string, {score} double"
-    scored = tasks.annotate(docs, _spelled_out().cast("binary"), _classifier(docs, model), schema, _CHUNK_BYTES)
-    return scored.where((F.col(score) >= min_score) & (F.col(score) > 0)).drop(lang, score)
+    digest = F.unhex(F.md5(tasks.text_bytes())).alias("doc_id")
+    scored = identify_languages(docs.select(digest, "text"), model)
+    rejected = scored.where((F.col("score") < min_score) | (F.col("score") == 0)).select("doc_id").distinct()
+    keyed = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), digest)
+    return joins.join_lookup(keyed, rejected, ["doc_id"], "left_anti").select("row.*")
 
 
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), F.lit(_WORD), 0)
 
 
-def _spelled_out() -> Column:
-    return F.array_join(_words(), " ")
-
-
-def _classifier(docs: DataFrame, model: LanguageModel):
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return lambda texts: shared.value.classify(texts)
-
-
-def _model(entries: pa.Table, longest_gram: int) -> LanguageModel:
-    languages = sorted(entries["lang"].unique().to_pylist())
-    features, tables = [], []
-    is_word = pc.equal(entries["size"], _WHOLE_WORD)
-    for part in (entries.filter(is_word), entries.filter(pc.invert(is_word))):
-        names = part["feature"].combine_chunks().cast(pa.large_string()).dictionary_encode()
-        costs = -np.log10(part["share"].to_numpy())
-        # What a language lacks is taken to be ten times rarer than the rarest entry.
-        table = np.full((len(names.dictionary), len(languages)), costs.max(initial=0) + 1, np.float32)
-        columns = pc.index_in(part["lang"], value_set=pa.array(languages, pa.string())).to_numpy()
-        table[names.indices.to_numpy(), columns] = costs
-        features.append(names.dictionary)
-        tables.append(table)
-    words, grams = features
-    rows = {gram: len(words) + index for index, gram in enumerate(grams.to_pylist())}
-    neutral = np.zeros((1, len(languages)), np.float32)
-    return LanguageModel(languages, words, rows, np.vstack([*tables, neutral]), longest_gram)
+def _with_gram(rows: DataFrame, word: str, length: int) -> DataFrame:
+    """A row for each place in ``word`` and the spaces around it, with up to ``length`` characters as ``gram``."""
+    padded = rows.withColumn("padded", F.concat(F.lit(" "), word, F.lit(" ")))
+    starts = padded.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("padded"))))
+    return starts.withColumn("gram", F.substring("padded", F.col("start"), length)).drop("padded", "start")
+
+
+def _with_prefixes(rows: DataFrame) -> DataFrame:
+    """A row for each prefix of ``gram`` but a lone space, as ``feature`` with its ``size``."""
+    sizes = rows.withColumn("size", F.explode(F.sequence(F.lit(1), F.length("gram"))))
+    return sizes.withColumn("feature", F.left("gram", "size")).where("feature != ' '").drop("gram")
+
+
+def _gram_counts(words: DataFrame, longest_gram: int) -> DataFrame:
+    # Shorter n-grams are prefixes of the longest ones, so they are counted from far fewer rows.
+    longest = _with_gram(words, "feature", longest_gram).groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    return _with_prefixes(longest).groupBy("lang", "size", "feature").agg(F.sum("count").alias("count"))
+
+
+def _by_language(languages: int) -> Column:
+    """A group's sum of ``gain`` for each ``language``, as the array ``gains``."""
+    sums = (F.sum(F.when(F.col("language") == one, F.col("gain")).otherwise(0)) for one in range(languages))
+    return F.array(*sums).cast("array<long>").alias("gains")
+
+
+def _frequent_words(words: DataFrame, languages: int, total: int, max_frequent: int) -> FrequentWords:
+    limit = min(max_frequent, _FREQUENT_CELLS // max(languages, 1))
+    # Fewer than a hundred times `limit` words can be this common, so the sort stays small.
+    common = words.where(F.col("count") * 100 * limit > total).orderBy(F.desc("count"), "feature", "lang")
+    chosen = F.broadcast(common.limit(limit).select("feature"))
+    entries = words.join(chosen, "feature", "left_semi").select("feature", "language", "gain").toArrow()
+    names = entries["feature"].combine_chunks().cast(pa.string()).dictionary_encode()
+    gains = np.zeros((len(names.dictionary) + 1, languages), np.int16, order="F")
+    gains[names.indices.to_numpy(), entries["language"].to_numpy()] = entries["gain"].to_numpy()
+    return FrequentWords(names.dictionary, gains)
+
+
+def _rare_gains(uses: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``gains`` of each ``number`` from its ``uses`` of a ``feature``, a word that is not frequent."""
+    unseen = F.when(F.col("language").isNull(), F.col("feature")).alias("unseen")
+    found = joins.join_lookup(uses, model.words, ["feature"]).groupBy("number", "language", unseen)
+    found = storage.spill(found.agg(F.sum("gain").alias("gain"), F.count("*").alias("uses")))
+    known = found.where("unseen IS NULL").select("number", "language", "gain")
+    guessed = _back_off(found.where("unseen IS NOT NULL").select("number", "unseen", "uses"), model)
+    return known.unionByName(guessed).groupBy("number").agg(_by_language(len(model.languages)))
+
+
+def _back_off(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """``number``, ``language`` and ``gain`` of the ``uses`` of ``unseen`` words, by their longest known n-grams."""
+    use = words.columns
+    # With each word in one task from the start, its n-grams need no shuffle to come together again.
+    grams = _with_prefixes(_with_gram(words.repartition("number", "unseen"), "unseen", model.longest_gram))
+    known = joins.join_lookup(grams, model.grams, ["feature"], "inner")
+    means = (F.floor(F.sum(F.col("gains")[one]) / F.count("*")) for one in range(len(model.languages)))
+    by_size = known.groupBy(*use, "size").agg(F.array(*means).alias("gains"))
+    longest = by_size.groupBy(*use).agg(F.max_by("gains", "size").alias("gains"))
+    gains = longest.select("number", "uses", F.posexplode("gains").alias("language", "gain"))
+    return gains.select("number", "language", (F.col("gain") * F.col("uses")).alias("gain"))

@@ -74,19 +74,15 @@ def map_batches(rows: DataFrame, function: Callable, schema: str | StructType) -
     return rows.toDF(*names).mapInArrow(run, fields)
 
 
-def annotate(
-    rows: DataFrame, text: Column, compute: Callable, schema: str, limit: int = CHUNK_BYTES
-) -> DataFrame:
-    """``rows`` with the columns of ``schema`` added, which ``compute`` makes from a list of texts.
-
-    ``text`` is a binary column without nulls. No column of ``rows`` may be named like a new one.
-    """
-    return _annotated(rows.select("*", text.alias(unused_name(rows, "utf8"))), compute, schema, limit)
+def annotate_ids(docs: DataFrame, compute: Callable, schema: str, limit: int = CHUNK_BYTES) -> DataFrame:
+    """``doc_id`` with the columns of ``schema``, which ``compute`` makes from a list of `text_bytes`."""
 
+    def run(batches):
+        for batch, texts in chunks(batches, limit):
+            yield [batch.column(0), *compute(texts)]
 
-def annotate_ids(docs: DataFrame, compute: Callable, schema: str, limit: int = CHUNK_BYTES) -> DataFrame:
-    """Like `annotate` on the documents' texts, but only ``doc_id`` travels with them."""
-    return _annotated(docs.select("doc_id", text_bytes().alias("text")), compute, schema, limit)
+    rows = docs.select("doc_id", text_bytes().alias("text"))
+    return map_batches(rows, run, StructType(rows.schema.fields[:1] + StructType.fromDDL(schema).fields))
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable, schema: str) -> DataFrame:
@@ -139,14 +135,6 @@ def sum_arrays(rows: DataFrame, function: Callable, totals: Sequence[np.ndarray]
         totals[array].reshape(-1)[start : start + _ARRAY_BLOCK] += unpack(bytes(packed), array)
 
 
-def _annotated(rows: DataFrame, compute: Callable, schema: str, limit: int) -> DataFrame:
-    def run(batches):
-        for batch, texts in chunks(batches, limit):
-            yield [*batch.columns[:-1], *compute(texts)]
-
-    return map_batches(rows, run, StructType(rows.schema.fields[:-1] + StructType.fromDDL(schema).fields))
-
-
 def _release_memory() -> None:
     """Hand freed buffers back to the system. The worker lives on, and other stages should not pay for them."""
     pa.default_memory_pool().release_unused()
