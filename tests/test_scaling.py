@@ -38,6 +38,17 @@ def test_files_of_one_schema_share_a_scan_and_are_cleaned_without_a_shuffle(spar
     assert plan.count("ReadSchema") == 1 and "hashpartitioning" not in plan
 
 
+def test_files_of_one_layout_share_the_job_that_infers_their_schema(spark, tmp_path):
+    paths = [write_trip_file(tmp_path / f"yellow_2024-01_{part}.parquet", [trip()]) for part in range(24)]
+    hidden = write_trip_file(tmp_path / "_yellow_2024-01.parquet", [trip()])
+    # The files are inspected from other threads, whose jobs belong to no group.
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    intake = ParquetFiles(spark).read([*paths, hidden])
+    assert len(set(tracker.getJobIdsForGroup()) - before) <= 2
+    assert list(intake.refused) == [hidden] and intake.clean_trips().count() == len(paths)
+
+
 def test_reports_stay_in_the_jvm_and_pair_no_rows(spark, data_root, capsys):
     modules = {module.__name__ for module in (audits, dashboard, reports)}
     for name, plan in all_plans().items():

@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from threading import Lock
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
@@ -30,6 +31,8 @@ NO_PERIOD = "the file name holds no year and month"
 NO_SUCH_FILE = "no such file"
 
 _FOOTER_READERS = 16
+# The names that Spark's scans pass over.
+_HIDDEN = re.compile(r"[_.].*|.*\._COPYING_", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -71,6 +74,23 @@ class _File:
     error: str | None = None
 
 
+class _Schemas:
+    """Infers schemas from several threads. That takes a job, so it is done once for all files of a layout."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._known, self._locks = {}, {}
+
+    def of(self, path: str, is_folder: bool) -> StructType:
+        # A hidden file must fail here, since a scan would take it for one without rows.
+        alone = is_folder or _HIDDEN.fullmatch(file_name(path))
+        key = path if alone else storage.parquet_layout(self.spark, path)
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._known:
+                self._known[key] = self.spark.read.parquet(storage.literal(path)).schema
+            return self._known[key]
+
+
 class ParquetFiles:
     """Reads each file with its own schema, and scans files of equal schema together."""
 
@@ -107,18 +127,20 @@ class ParquetFiles:
         return self._intake([*latest.values(), *(file for file in files if file.error)])
 
     def _inspect_all(self, paths: Iterable[str]) -> list[_File]:
+        inferred = _Schemas(self.spark)
         with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-            return list(pool.map(self._inspect, paths))
+            return list(pool.map(lambda path: self._inspect(path, inferred), paths))
 
-    def _inspect(self, path: str) -> _File:
+    def _inspect(self, path: str, inferred: _Schemas) -> _File:
         if not _is_dated(file_name(path)):
             return _File(path, error=NO_PERIOD)
         try:
             if not storage.exists(self.spark, path):
                 return _File(path, error=NO_SUCH_FILE)
-            schema = self.spark.read.parquet(storage.literal(path)).schema
+            is_folder = storage.is_folder(self.spark, path)
+            schema = inferred.of(path, is_folder)
             layout.match_columns(schema.names)
-            return _File(path, schema, storage.is_folder(self.spark, path))
+            return _File(path, schema, is_folder)
         except (layout.MissingColumnsError, *SPARK_ERRORS) as problem:
             return _File(path, error=_first_cause(problem))
 

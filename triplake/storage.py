@@ -4,6 +4,7 @@ import re
 import secrets
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -13,6 +14,9 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The footer entry in which Spark notes the schema of a file that it wrote.
+_WRITTEN_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
@@ -41,6 +45,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def parquet_layout(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """What a Parquet file's footer says of its columns, read without a job. Equal layouts have equal schemas."""
+    parquet, settings = spark._jvm.org.apache.parquet, spark._jsc.hadoopConfiguration()
+    file = parquet.hadoop.util.HadoopInputFile.fromPath(_locate(spark, path)[1], settings)
+    options = parquet.HadoopReadOptions.builder(settings).build()
+    with closing(parquet.hadoop.ParquetFileReader.open(file, options)) as reader:
+        footer = reader.getFileMetaData()
+        return footer.getSchema().toString(), footer.getKeyValueMetaData().get(_WRITTEN_SCHEMA)
+
+
 def literal(path: str) -> str:
     """Escape a path, so that Spark's readers take none of its characters for a wildcard."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
