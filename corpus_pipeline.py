@@ -12,6 +12,8 @@ from triplake import storage
 from triplake.llm import bpe, decontamination, language, near_duplicates, repeats
 from triplake.llm.queries import WORD_TOKENIZER, read_table
 
+MIN_PASSAGE_WORDS = 51
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letters, or in which none of the corpus's languages prevails."""
@@ -24,8 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long repeated strings out of the texts, correct ``n_chars``, and drop what is left blank."""
-    stripped = repeats.strip_repeats(docs)
+    """Cut out repeats of over 50 words or at least 400 bytes, correct ``n_chars``, and drop what is left blank."""
+    stripped = repeats.strip_repeats(docs, min_words=MIN_PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return stripped
     return stripped.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -43,3 +43,13 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path, odd):
 
 def test_no_documents_give_no_tokens(spark, tmp_path, no_documents):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, no_documents)).count() == 0
+
+
+def test_passages_of_over_fifty_words_are_cut_however_short_the_words(spark):
+    words = [first + second for first in "abcdefghijklmnopqrstuvwxé" for second in "0123456789"]
+    passage, shorter, left, right = (" ".join(words[a:b]) for a, b in ((199, 250), (0, 50), (50, 80), (80, 110)))
+    common_part = " ".join(words[205:245])
+    cut = [f"öne {passage} two", "three\t" + passage.replace(" ", "\n", 9), f"{passage} four"]
+    whole = [f"five {shorter} six", f"seven {shorter} eight", f"{left} {right}", left, right, common_part]
+    stripped = corpus_pipeline.strip_repeated_passages(spark, documents(spark, cut + whole), "")
+    assert [row.text for row in sorted(stripped.collect())] == ["öne  two", "three\t", " four", *whole]

@@ -10,9 +10,12 @@ consecutive windows) that chose it.
 - An anchor with too many distinct fragments, as at the edge of a very common passage, is not scanned.
   Its fragments are cut again with longer anchors. The last anchor is the window itself, so every
   group is bounded and no window is skipped.
+
+Repeats of so many words are found by the same search, over texts in which each word is spelled as its hash.
 """
 
 import functools
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from triplake import storage
 from triplake.llm import tasks
-from triplake.llm.hashing import Spans
+from triplake.llm.hashing import Spans, word_hashes
 from triplake.llm.suffix_array import Fragment, maximal_repeats
 from triplake.operators import joins
 from triplake.schemas import quoted
@@ -34,6 +37,7 @@ MAX_FRAGMENTS = 256
 _SOURCE = ["source_a", "source_b"]
 _FRAGMENT = ["anchor", "digest"]
 _WINDOWS_PER_SLAB = 1 << 16
+_WORD_BYTES = 8
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_fragments: int = MAX_FRAGMENTS) -> DataFrame:
@@ -67,9 +71,14 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_fragments:
     )
 
 
-def strip_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_fragments: int = MAX_FRAGMENTS) -> DataFrame:
+def strip_repeats(
+    docs: DataFrame, min_length: int = MIN_LENGTH, max_fragments: int = MAX_FRAGMENTS, min_words: int | None = None
+) -> DataFrame:
     """``docs`` with the repeats cut out of ``text``, and without the rows that this leaves blank.
 
+    With ``min_words``, so many words in a row that also occur anywhere else are cut too, however few bytes
+    they take. Words are split at ASCII white space, whose kind and amount make no difference.
+
     A character that a cut splits goes entirely. Rows without a repeat are unchanged, blank ones too.
     """
     name = tasks.unused_name(docs, "spans")
@@ -77,7 +86,7 @@ def strip_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_fragments:
     pieces = F.transform(_kept_pieces(F.col(name)), F.make_valid_utf8)
     pieces = F.transform(pieces, lambda piece: F.regexp_replace(piece, r"\A\uFFFD{1,3}|\uFFFD\z", ""))
     text = F.when(whole, F.col("text")).otherwise(F.array_join(pieces, ""))
-    stripped = _with_spans(docs, name, min_length, max_fragments).withColumn("text", text)
+    stripped = _with_spans(docs, name, min_length, max_fragments, min_words).withColumn("text", text)
     return stripped.where(whole | F.col("text").rlike(r"\S")).drop(name)
 
 
@@ -85,9 +94,13 @@ def _source_key() -> list[Column]:
     return [F.xxhash64("doc_id").alias("source_a"), F.xxhash64(tasks.text_bytes()).alias("source_b")]
 
 
-def _with_spans(docs: DataFrame, name: str, min_length: int, max_fragments: int) -> DataFrame:
+def _with_spans(
+    docs: DataFrame, name: str, min_length: int, max_fragments: int, min_words: int | None = None
+) -> DataFrame:
     """``docs`` with the maximal removed runs of each row in the column ``name``."""
     found = _occurrences(docs, min_length, max_fragments).select(*_SOURCE, "start", "length")
+    if min_words is not None:
+        found = found.union(_word_occurrences(docs, min_words, max_fragments))
     spans = joins.measure(_merged(found).groupBy(*_SOURCE).agg(F.array_sort(F.collect_list("span")).alias("spans")))
     keyed = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), *_source_key())
     none = F.array().cast(spans.rows.schema["spans"].dataType)
@@ -135,10 +148,46 @@ def _kept_pieces(spans: Column) -> Column:
 
 
 def _occurrences(docs: DataFrame, min_length: int, max_fragments: int) -> DataFrame:
-    sources = docs.select(*_source_key(), F.lit(1).cast("long").alias("copies"), tasks.text_bytes().alias("data"))
-    # Short anchors make few fragments. Each later one leaves about an eighth of the freedom.
-    anchor_sizes = sorted({max(min_length * 8 // 25, 1), max(min_length * 23 // 25, 1), min_length})
-    return _search(sources, min_length, anchor_sizes, max_fragments)
+    return _search(_sources(docs), min_length, _anchor_sizes(min_length), max_fragments)
+
+
+def _word_occurrences(docs: DataFrame, min_words: int, max_fragments: int) -> DataFrame:
+    """The ``start`` and ``length`` in bytes of what repeats of ``min_words`` words cover in each source."""
+    sources, min_length = _sources(docs), min_words * _WORD_BYTES
+    spelled = tasks.map_batches(sources, _spell_batches, sources.schema)
+    found = _search(spelled, min_length, _anchor_sizes(min_length), max_fragments)
+    # A repeat may begin or end inside a hash. Only its whole words count.
+    first, end = F.ceil(F.col("start") / _WORD_BYTES), F.floor((F.col("start") + F.col("length")) / _WORD_BYTES)
+    words = found.select(*_SOURCE, first.alias("start"), (end - first).alias("length"))
+    runs = _merged(words.where(F.col("length") >= min_words)).groupBy(*_SOURCE)
+    holders = joins.join_lookup(sources, runs.agg(F.collect_list("span").alias("spans")), _SOURCE, "inner")
+    schema = "source_a long, source_b long, start int, length int"
+    return tasks.map_batches(holders.select(*_SOURCE, "spans", "data"), _locate_batches, schema)
+
+
+def _spell_batches(batches) -> Iterator[list]:
+    for batch, texts in tasks.chunks(batches):
+        yield [*batch.columns[:-1], [hashes.tobytes() for hashes in word_hashes(texts)]]
+
+
+def _locate_batches(batches) -> Iterator[list]:
+    """Turn the ``spans`` of each text from words into bytes."""
+    for batch, texts in tasks.chunks(batches):
+        places = []
+        for owner, (spans, text) in enumerate(zip(batch["spans"].to_pylist(), texts)):
+            words = list(re.finditer(rb"\S+", text))
+            places += [(owner, words[span["start"]].start(), words[span["end"] - 1].end()) for span in spans]
+        owners, starts, ends = np.array(places).T
+        yield [*(batch[name].take(owners) for name in _SOURCE), starts, ends - starts]
+
+
+def _sources(docs: DataFrame) -> DataFrame:
+    return docs.select(*_source_key(), F.lit(1).cast("long").alias("copies"), tasks.text_bytes().alias("data"))
+
+
+def _anchor_sizes(min_length: int) -> list[int]:
+    """Short anchors make few fragments. Each later one leaves about an eighth of the freedom."""
+    return sorted({max(min_length * 8 // 25, 1), max(min_length * 23 // 25, 1), min_length})
 
 
 def _search(sources: DataFrame, min_length: int, anchor_sizes: Sequence[int], max_fragments: int) -> DataFrame:
