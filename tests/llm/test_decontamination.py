@@ -89,3 +89,19 @@ def test_query_finds_every_quoted_item_and_runs_no_python(spark, sample):
     for doc in set(flagged) - quoting:
         assert overlaps_by_brute_force(texts[doc], items[flagged[doc][0]].split())
     assert not regex.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
+
+
+def test_items_shorter_than_the_masks_match_when_quoted_whole(spark):
+    items = [prose(200 + size, size) for size in range(1, 7)]
+    texts = [f"{prose(1, 9)} {item.upper()}, {prose(2, 9)}" for item in items]
+    texts += [items[2], edited(items[5], 3), items[5].rsplit(" ", 1)[0], "?!", None]
+    flagged = by_id(flag_contaminated(documents(spark, texts), benchmark(spark, *items, "?!")))
+    assert [flagged[n].item_ids for n in range(len(texts))] == [[0], [1], [2], [3], [4], [5], [2], [], [], [], []]
+
+
+def test_scripts_without_spaces_are_compared_by_letter(spark):
+    # A made-up question.
+    item = "一列火车每小时行驶八十公里那么三个小时以后它走了多远"
+    texts = [f"请看abc{item}请回答", item.replace("八", "九"), item[:10]]
+    found = benchmark_overlaps(documents(spark, texts), benchmark(spark, item)).collect()
+    assert sorted((row.doc_id, row.doc_start, row.n_tokens) for row in found) == [(0, 3, len(item)), (1, 0, len(item))]

@@ -4,7 +4,7 @@ A document overlaps a benchmark item if ``window`` tokens in a row are the same
 few substitutions. A seed is the hash of the tokens that a mask looks at. The masks are chosen so
 that wherever the substitutions fall, some seed avoids them all (Burkhardt and Kärkkäinen, 2003).
 Joining the seeds of both sides therefore finds every overlap, and comparing the tokens around each
-hit removes the false ones.
+hit removes the false ones. An item that is shorter than every mask has one seed, the hash of all its tokens.
 """
 
 import itertools
@@ -17,6 +17,11 @@ from triplake import storage
 from triplake.operators import joins
 from triplake.schemas import quoted
 
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tai_Tham")
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS)
+# ASCII comes first in the class, which spares most characters the lookup of their script.
+_TOKEN = rf"[[a-z0-9][[\p{{L}}\p{{N}}]&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{N}}]"
+
 
 def _looked_at(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "#"]
@@ -26,9 +31,10 @@ def _looked_at(mask: str) -> list[int]:
 class Seeding:
     """What counts as an overlap, and the masks that find it: ``#`` looks at a token and ``-`` skips one.
 
-    Tokens are runs of letters and digits in lower case. An item shorter than the window must be there
-    whole, with as many substitutions as the masks can make up for in its length. An item shorter than
-    every mask is too short to show a leak, and never matches.
+    Tokens are runs of letters and digits in lower case; in scripts without spaces each letter is a token.
+    An item shorter than the window must be there whole, with as many substitutions as the masks can make
+    up for in its length, and with none if it is shorter than every mask. So an item of one common word
+    matches every text with that word. Only an item without any token never matches.
     """
 
     window: int = 13
@@ -38,11 +44,17 @@ class Seeding:
     def __post_init__(self):
         if any(set(mask) - set("#-") or mask[:1] + mask[-1:] != "##" for mask in self.masks):
             raise ValueError("A mask is made of # and -, and begins and ends with #")
-        if self.tolerance(self.window) < self.substitutions:
+        if self.window < self.shortest_mask or self.tolerance(self.window) < self.substitutions:
             raise ValueError("These masks would miss some overlaps of this window and substitutions")
 
+    @property
+    def shortest_mask(self) -> int:
+        return min(map(len, self.masks))
+
     def tolerance(self, length: int) -> int:
-        """The most substitutions among ``length`` tokens that always leave a seed whole; -1 if none fits."""
+        """The most substitutions among ``length`` tokens that always leave a seed whole; -1 without tokens."""
+        if 0 < length < self.shortest_mask:
+            return 0
         seeds = [
             {start + offset for offset in _looked_at(mask)}
             for mask in self.masks
@@ -63,12 +75,16 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeding: Seeding =
     """
     items = benchmark.select("item_id", F.array_join(_tokens(), " ").alias("spelled"))
     items = joins.measure(items.distinct().withColumn("item", F.xxhash64("item_id", "spelled")))
-    item_tokens = items.rows.select("item", F.split("spelled", " ").alias("tokens"))
-    item_seeds = _seeds(item_tokens.withColumn("length", F.size("tokens")), seeding, "item_position")
-    item_seeds = joins.measure(item_seeds.where("item_position + span <= length").drop("span"))
+    item_tokens = items.rows.where("spelled != ''").select("item", F.split("spelled", " ").alias("tokens"))
+    item_tokens = item_tokens.withColumn("length", F.size("tokens"))
+    short = item_tokens.where(F.col("length") < seeding.shortest_mask).select("length").distinct().collect()
+    masks = [*seeding.masks, *("#" * length for (length,) in sorted(short))]
+    item_seeds = _seeds(item_tokens, masks, "item_position").where("item_position + span <= length")
+    item_seeds = item_seeds.where(F.col("span") >= F.least("length", F.lit(seeding.shortest_mask)))
+    item_seeds = joins.measure(item_seeds.drop("span"))
 
     texts = docs.select(F.xxhash64("doc_id").alias("doc"), "doc_id", "text")
-    doc_seeds = _seeds(texts.select("doc", _tokens().alias("tokens")), seeding, "position").drop("span")
+    doc_seeds = _seeds(texts.select("doc", _tokens().alias("tokens")), masks, "position").drop("span")
     if not item_seeds.fits_broadcast:
         # The documents' seeds are many times their size, so only those that pass a filter are shuffled.
         doc_seeds = storage.spill(joins.possible_matches(doc_seeds, item_seeds.rows, ["seed"]))
@@ -113,19 +129,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeding: Seeding =
 
 def _tokens() -> Column:
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def _seeds(rows: DataFrame, seeding: Seeding, position: str) -> DataFrame:
+def _seeds(rows: DataFrame, masks: list[str], position: str) -> DataFrame:
     """``rows`` with a ``seed`` and its ``span`` for every mask and ``position``, in place of ``tokens``."""
     # The outer form keeps the optimizer from splitting each text a second time to test for emptiness.
     places = rows.select("*", F.posexplode_outer("tokens").alias(position, "token"))
     seeds = []
-    for number, mask in enumerate(seeding.masks):
+    for number, mask in enumerate(masks):
         tokens = (F.get("tokens", F.col(position) + offset) for offset in _looked_at(mask))
         seeds += [F.xxhash64(F.lit(number), *tokens), F.lit(len(mask))]
     others = [name for name in rows.columns if name != "tokens"]
-    return places.select(*others, position, F.stack(F.lit(len(seeding.masks)), *seeds).alias("seed", "span"))
+    return places.select(*others, position, F.stack(F.lit(len(masks)), *seeds).alias("seed", "span"))
 
 
 def _verified(aligned: DataFrame, seeding: Seeding) -> DataFrame:
