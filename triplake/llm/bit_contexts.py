@@ -6,20 +6,20 @@ its zeros first, and a predictor needs a single table lookup per decision.
 """
 
 import heapq
-import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+from triplake.llm import tasks
 from triplake.llm.hashing import GOLDEN, Spans, mix, ragged_range
-from triplake.llm.unigram import token_ends
+from triplake.llm.unigram import CHUNK_BYTES, token_ends, token_stream
 
 NODES = 255
 # The gate of a byte is its place in its word, up to 5, or 6 and 7 within a short and a long match.
 GATES = 8
 # The contexts are the last 2 bytes, the last 5 bytes, the word so far, and the byte that a match expects.
-TABLE_BITS = (18, 22, 22, 16)
+CONTEXTS = 4
 
 _PLACE_BITS = 19
 # Contexts start afresh after so many bytes of one text, which bounds the memory that it takes.
@@ -27,7 +27,10 @@ SEGMENT_BYTES = 1 << _PLACE_BITS
 
 
 class CodeTree:
-    """A Huffman tree over all 256 bytes. A node is a range of leaves, and where it is split."""
+    """A Huffman tree over all 256 bytes. A node is a range of leaves, and where it is split.
+
+    Above a leaf lie ``depths`` nodes, which its row of ``paths`` begins with. Two leaves have ``shared`` in common.
+    """
 
     def __init__(self, byte_counts: np.ndarray):
         forest = [(count + 1, [byte], []) for byte, count in enumerate(byte_counts.tolist())]
@@ -40,6 +43,10 @@ class CodeTree:
         _, leaves, nodes = forest[0]
         self.leaf_of = np.argsort(leaves).astype(np.uint32)
         self.nodes = np.array(nodes)
+        above = (self.nodes[:, 0] <= np.arange(256)[:, None]) & (np.arange(256)[:, None] < self.nodes[:, 2])
+        self.depths, self.paths = above.sum(axis=1), np.argsort(~above, axis=1, kind="stable")
+        self.shared = above.astype(np.int32) @ above.T
+        self.node_depths = (above.cumsum(axis=1) - 1)[self.nodes[:, 0], np.arange(NODES)].tolist()
 
 
 class Decisions(NamedTuple):
@@ -47,53 +54,44 @@ class Decisions(NamedTuple):
 
     gate: int
     node: int
+    depth: int
     rows: slice
     first_one: int
 
 
 class Run:
-    """The bytes of some segments: each one's gate, its leaf, and for every context its ``slots``.
+    """The bytes of some segments: each one's gate, its leaf, and for every context its ``keys``.
 
-    A slot is that of the tree's root. Another node's slot is that plus the node's number.
+    A key is the hash of the context, with the leaf in its low 8 bits.
     """
 
     def __init__(self, segments: list[bytes], tree: CodeTree):
         data = np.frombuffer(b"".join(segments), np.uint8)
         self.tree, self.leaves = tree, tree.leaf_of.take(data)
         self.gates, contexts = _contexts(data, np.array([len(segment) for segment in segments]))
-        self.slots = []
-        for context, bits in zip(contexts, TABLE_BITS):
-            context *= GOLDEN
-            context >>= np.uint64(64 - bits)
-            self.slots.append(context.astype(np.uint32))
-
-    def add_counts(self, counts: list[np.ndarray]) -> None:
-        """Add the zeros and ones to the two rows of each context's table. Equal bytes in a slot go together."""
-        for table, slots, bits in zip(counts, self.slots, TABLE_BITS):
-            keys, repeats = np.unique(self.leaves << bits | slots, return_counts=True)
-            bounds = np.searchsorted(keys, np.arange(257, dtype=np.uint32) << bits)[self.tree.nodes]
-            slots, repeats = (keys & (1 << bits) - 1).astype(np.intp), repeats.astype(table.dtype)
-            for node in np.flatnonzero(bounds[:, 0] < bounds[:, 2]).tolist():
-                for row, (start, stop) in zip(table, itertools.pairwise(bounds[node].tolist())):
-                    np.add.at(row[node:], slots[start:stop], repeats[start:stop])
+        self.keys = [context * GOLDEN & ~np.uint64(255) | self.leaves for context in contexts]
 
 
 class SortedRun:
-    """The ``slots`` of a run in order of gate and leaf. ``places`` says where each byte came from."""
+    """A run in order of gate and leaf. ``places`` says where each byte came from.
+
+    For each context there are ``logits``, and the ``slots`` at which those of each byte's path begin.
+    """
 
-    def __init__(self, run: Run):
+    def __init__(self, run: Run, tables: list):
         # Sorting numbers that carry their place in the low bits is several times faster than an argsort.
         keys = (run.gates.astype(np.uint32) << 8 | run.leaves) << _PLACE_BITS
         keys = np.sort(keys | np.arange(len(keys), dtype=np.uint32))
         self.places = (keys & SEGMENT_BYTES - 1).astype(np.intp)
-        self.slots = [slots.take(self.places).astype(np.intp) for slots in run.slots]
+        self.logits, slots = zip(*(table.look_up(own, run.tree) for table, own in zip(tables, run.keys)))
+        self.slots, self._depths = [own.take(self.places) for own in slots], run.tree.node_depths
         bounds = np.searchsorted(keys, np.arange((GATES << 8) + 1, dtype=np.uint32) << _PLACE_BITS)
         self._bounds = bounds[(np.arange(GATES) << 8)[:, None, None] + run.tree.nodes]
 
     def decisions(self) -> Iterator[Decisions]:
         for gate, node in np.argwhere(self._bounds[:, :, 0] < self._bounds[:, :, 2]).tolist():
             start, middle, stop = self._bounds[gate, node].tolist()
-            yield Decisions(gate, node, slice(start, stop), middle)
+            yield Decisions(gate, node, self._depths[node], slice(start, stop), middle)
 
 
 def runs(streams: list[bytes], tree: CodeTree) -> Iterator[tuple[list[int], list[int], Run]]:
@@ -112,6 +110,12 @@ def runs(streams: list[bytes], tree: CodeTree) -> Iterator[tuple[list[int], list
         yield owners, list(map(len, segments)), Run(segments, tree)
 
 
+def text_runs(batches, tree: CodeTree) -> Iterator[Run]:
+    """The runs of the token streams of record batches whose last column is `tasks.text_bytes`."""
+    for _, texts in tasks.chunks(batches, CHUNK_BYTES):
+        yield from (run for *_, run in runs(list(map(token_stream, texts)), tree))
+
+
 def _contexts(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The gate and the contexts of every byte. They depend only on earlier bytes of its own segment."""
     segment_starts = np.cumsum(sizes) - sizes

@@ -1,6 +1,6 @@
 """Language-model scoring by logistic context mixing, as in the PAQ compressors (Mahoney, 2005).
 
-Four predictors each estimate the next bit from the zeros and ones seen in a hashed context. A mixer adds
+Four predictors each estimate the next bit from the zeros and ones seen in its exact context. A mixer adds
 their logits with weights that a gate selects, and an adaptive probability map corrects the sum. The
 mixer and the map learn online: each task predicts a small batch of bits, is told them, and updates.
 
@@ -20,15 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.llm import tasks, unigram
-from triplake.llm.bit_contexts import GATES, NODES, TABLE_BITS, CodeTree, Decisions, SortedRun, runs
+from triplake.llm.bit_contexts import CONTEXTS, GATES, NODES, CodeTree, Decisions, SortedRun, runs, text_runs
+from triplake.llm.context_counts import LOGIT_STEPS, ContextTable, context_tables, count_contexts
 
-_INPUTS = len(TABLE_BITS) + 1
+_INPUTS = CONTEXTS + 1
 _TUNING_SHARE = 16
 # Batches start small and grow with the bits that a gate and node have seen.
 _FIRST_BATCH, _LARGEST_BATCH = 256, 16_384
-_COUNT_PRIOR = 0.2
-# Logits are stored as bytes, in steps of one twelfth.
-_LOGIT_STEPS = 12
 _MAX_LOGIT = 16
 _MAP_BUCKETS = 2 * _MAX_LOGIT + 1
 _MAP_PRIOR = 20.0
@@ -38,10 +36,10 @@ _FIRST_PRECISION = 10.0 * np.eye(_INPUTS)
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The predictors' ``logits``, and the mixer's ``weights`` and the map's ``corrections`` by gate and node."""
+    """The predictors' ``tables``, and the mixer's ``weights`` and the map's ``corrections`` by gate and node."""
 
     tree: CodeTree
-    logits: list[np.ndarray]
+    tables: list[ContextTable]
     weights: np.ndarray
     corrections: np.ndarray
 
@@ -49,11 +47,11 @@ class MixingModel:
         """How many bits an arithmetic coder would need for each stream."""
         totals = np.zeros(len(streams))
         for owners, sizes, unsorted in runs(streams, self.tree):
-            run = SortedRun(unsorted)
+            run = SortedRun(unsorted, self.tables)
             costs = np.zeros(len(run.places), np.float32)
             for decisions in run.decisions():
                 where = decisions.gate, decisions.node
-                mixed = _mixed(self.weights[where], _inputs(self.logits, run, decisions))
+                mixed = _mixed(self.weights[where], _inputs(run, decisions))
                 mixed += self.corrections[where].take(_buckets(mixed), mode="clip")
                 mixed[decisions.first_one - decisions.rows.start :] *= -1
                 np.exp(mixed, out=mixed)
@@ -83,13 +81,13 @@ def train_corpus_model(docs: DataFrame) -> CorpusModel:
     texts = docs.select(tasks.text_bytes().alias("text"))
     tunes = F.pmod(F.xxhash64("text"), F.lit(_TUNING_SHARE)) == 0
 
-    counts = _no_counts(np.float32)
-    tasks.sum_arrays(texts.where(~tunes), functools.partial(_count, tree), counts)
-    logits = docs.sparkSession.sparkContext.broadcast(_logits(counts))
+    counts = count_contexts(texts.where(~tunes), tree)
+    tables = docs.sparkSession.sparkContext.broadcast(context_tables(counts, tree))
     lessons = _Lessons()
-    tasks.sum_arrays(texts.where(tunes), functools.partial(_tune, tree, logits), [*counts, *lessons.arrays])
-    logits.unpersist()
-    return CorpusModel(vocabulary, MixingModel(tree, _logits(counts), lessons.weights(), lessons.corrections()))
+    tasks.sum_arrays(texts.where(tunes), functools.partial(_tune, tree, tables), lessons.arrays)
+    tables.destroy()
+    tables = context_tables(count_contexts(texts.where(tunes), tree, counts), tree)
+    return CorpusModel(vocabulary, MixingModel(tree, tables, lessons.weights(), lessons.corrections()))
 
 
 def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
@@ -135,7 +133,7 @@ class _Lessons:
 
     def _step(self, where: tuple[int, int], inputs: np.ndarray, bits: np.ndarray) -> None:
         weights = self.weights(where)
-        mixed, inputs = _mixed(weights, inputs), inputs / _LOGIT_STEPS
+        mixed, inputs = _mixed(weights, inputs), inputs / LOGIT_STEPS
         ones = 1 / (1 + np.exp(-mixed.astype(float)))
         errors, variances, buckets = bits - ones, ones * (1 - ones), _buckets(mixed)
         self._errors[where] += np.bincount(buckets, errors, _MAP_BUCKETS)
@@ -153,53 +151,29 @@ class _Lessons:
         return np.clip(self._errors / (self._variances + _MAP_PRIOR), -2, 2).astype(np.float32)
 
 
-def _count(tree: CodeTree, batches) -> list[np.ndarray]:
-    counts = _no_counts(np.uint32)
-    for run in _runs(tree, batches):
-        run.add_counts(counts)
-    return counts
-
-
-def _tune(tree: CodeTree, logits, batches) -> list[np.ndarray]:
-    counts, lessons = _no_counts(np.uint32), _Lessons()
-    for unsorted in _runs(tree, batches):
-        unsorted.add_counts(counts)
-        run = SortedRun(unsorted)
+def _tune(tree: CodeTree, tables, batches) -> list[np.ndarray]:
+    lessons = _Lessons()
+    for unsorted in text_runs(batches, tree):
+        run = SortedRun(unsorted, tables.value)
         for decisions in run.decisions():
             in_text_order = np.argsort(run.places[decisions.rows].astype(np.int32))
-            inputs = _inputs(logits.value, run, decisions).take(in_text_order, axis=1)
+            inputs = _inputs(run, decisions).take(in_text_order, axis=1)
             bits = in_text_order >= decisions.first_one - decisions.rows.start
             lessons.learn((decisions.gate, decisions.node), inputs, bits)
-    return [*counts, *lessons.arrays]
-
-
-def _runs(tree: CodeTree, batches):
-    for _, texts in tasks.chunks(batches, unigram.CHUNK_BYTES):
-        yield from (run for *_, run in runs(list(map(unigram.token_stream, texts)), tree))
-
-
-def _no_counts(kind: type) -> list[np.ndarray]:
-    """For each context, a row for the zeros and a row for the ones in every slot."""
-    return [np.zeros((2, (1 << bits) + NODES), kind) for bits in TABLE_BITS]
-
-
-def _logits(counts: list[np.ndarray]) -> list[np.ndarray]:
-    """A slot that has seen nothing has the logit 0, and so no say in the mix."""
-    logits = (np.log((ones + _COUNT_PRIOR) / (zeros + _COUNT_PRIOR)) for zeros, ones in counts)
-    return [np.clip(np.rint(table * _LOGIT_STEPS), -127, 127).astype(np.int8) for table in logits]
+    return lessons.arrays
 
 
-def _inputs(logits: list[np.ndarray], run: SortedRun, decisions: Decisions) -> np.ndarray:
+def _inputs(run: SortedRun, decisions: Decisions) -> np.ndarray:
     """A row of stored logits for each predictor, and a last one of the logit 1 for the bias."""
     inputs = np.empty((_INPUTS, decisions.rows.stop - decisions.rows.start), np.int8)
-    inputs[-1] = _LOGIT_STEPS
-    for row, table, slots in zip(inputs, logits, run.slots):
-        table[decisions.node :].take(slots[decisions.rows], out=row, mode="clip")
+    inputs[-1] = LOGIT_STEPS
+    for row, table, slots in zip(inputs, run.logits, run.slots):
+        table[decisions.depth :].take(slots[decisions.rows], out=row, mode="clip")
     return inputs
 
 
 def _mixed(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    mixed = (weights / _LOGIT_STEPS) @ inputs.astype(np.float32)
+    mixed = (weights / LOGIT_STEPS) @ inputs.astype(np.float32)
     return mixed.clip(-_MAX_LOGIT, _MAX_LOGIT, out=mixed)
 
 
