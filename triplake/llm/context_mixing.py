@@ -5,7 +5,7 @@ their logits with weights that a gate selects, and an adaptive probability map c
 mixer and the map learn online: each task predicts a small batch of bits, is told them, and updates.
 
 They must learn from text that the predictors have not counted, or they would trust rare contexts too
-much. A sixteenth of the training texts is therefore counted only after it has taught them. When texts
+much. A share of the training texts is therefore counted only after it has taught them. When texts
 are scored the parameters stay fixed, so no score depends on another text or on the partitioning; only
 the match context goes on learning from the text's own past.
 """
@@ -23,8 +23,9 @@ from triplake.llm import tasks, unigram
 from triplake.llm.bit_contexts import CONTEXTS, GATES, NODES, CodeTree, Decisions, SortedRun, runs, text_runs
 from triplake.llm.context_counts import LOGIT_STEPS, ContextTable, context_tables, count_contexts
 
+TUNING_PARTS = 16
+
 _INPUTS = CONTEXTS + 1
-_TUNING_SHARE = 16
 # Batches start small and grow with the bits that a gate and node have seen.
 _FIRST_BATCH, _LARGEST_BATCH = 256, 16_384
 _MAX_LOGIT = 16
@@ -71,20 +72,27 @@ class CorpusModel:
     mixing: MixingModel
 
 
-def train_corpus_model(docs: DataFrame) -> CorpusModel:
+def train_corpus_model(docs: DataFrame, tuning_parts: int = TUNING_PARTS) -> CorpusModel:
     """Learn from all texts of ``docs``. Without any, every decision is taken for a fair coin.
 
-    Each task tunes a mixer of its own, so the weights vary slightly with the partitioning.
+    The predictors count every row. For the mixer the texts are dealt into ``tuning_parts`` parts by their hash,
+    and it learns from the first part that has any, from each distinct text once. Fewer parts teach it more, but
+    from predictors that have counted less. Each task tunes a mixer of its own, so the weights vary slightly
+    with the partitioning.
     """
+    if tuning_parts < 2:
+        raise ValueError("It takes at least two parts to tune on one and count the others")
     vocabulary = unigram.count_tokens(docs)
     tree = CodeTree(_byte_counts(vocabulary))
     texts = docs.select(tasks.text_bytes().alias("text"))
-    tunes = F.pmod(F.xxhash64("text"), F.lit(_TUNING_SHARE)) == 0
+    part = F.pmod(F.xxhash64("text"), F.lit(tuning_parts))
+    (first_part,) = texts.where(F.length("text") > 0).select(F.min(part)).first()
+    tunes = part == (first_part or 0)
 
     counts = count_contexts(texts.where(~tunes), tree)
     tables = docs.sparkSession.sparkContext.broadcast(context_tables(counts, tree))
     lessons = _Lessons()
-    tasks.sum_arrays(texts.where(tunes), functools.partial(_tune, tree, tables), lessons.arrays)
+    tasks.sum_arrays(texts.where(tunes).distinct(), functools.partial(_tune, tree, tables), lessons.arrays)
     tables.destroy()
     tables = context_tables(count_contexts(texts.where(tunes), tree, counts), tree)
     return CorpusModel(vocabulary, MixingModel(tree, tables, lessons.weights(), lessons.corrections()))
