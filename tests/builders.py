@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,7 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from triplake import schemas
+from triplake.jobs import rewriting
 from triplake.operators import cleaning
+from triplake.sources import bulk
+from triplake.sources.objects import ObjectStore
 
 NAN = float("nan")
 INF = float("inf")
@@ -70,6 +74,14 @@ def write_message(path: Path, input_path: str) -> None:
     path.write_text(json.dumps({"input_path": input_path}, indent=2))
 
 
+def write_files(root: Path, texts: dict[str, str]) -> None:
+    """A file for each key, or a folder if it ends in a slash."""
+    for key, text in texts.items():
+        (root / key.rpartition("/")[0]).mkdir(parents=True, exist_ok=True)
+        if not key.endswith("/"):
+            (root / key).write_text(text, encoding="utf-8")
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order."""
     chosen = result.select(*columns) if columns else result
@@ -110,3 +122,22 @@ def stop_once(monkeypatch, owner, method: str, after: bool = False) -> None:
         raise Stop
 
     monkeypatch.setattr(owner, method, stopping)
+
+
+# The steps before which a rewrite of trips can be stopped.
+REWRITE_STEPS = ("manifest", "adding", "retiring", "metrics")
+
+
+def stop_rewrite_at(monkeypatch, step: str) -> None:
+    """Raise `Stop` when the next rewrite of trips comes to this step."""
+    places = {"manifest": (rewriting, "_manifest"), "metrics": (rewriting, "refresh_metrics")}
+    stop_once(monkeypatch, *places.get(step, (bulk, "move_objects")), after=step == "retiring")
+
+
+@contextmanager
+def application_calls(monkeypatch) -> Iterator[list[str]]:
+    """The keys for which this process itself turns to storage."""
+    keys, path = [], ObjectStore._path
+    with monkeypatch.context() as patch:
+        patch.setattr(ObjectStore, "_path", lambda store, key: keys.append(key) or path(store, key))
+        yield keys

@@ -1,6 +1,6 @@
 from datetime import datetime
 
-from tests.builders import rows_of, trip, write_table, write_trip_file
+from tests.builders import rows_of, trip, write_message, write_table, write_trip_file
 from triplake import schemas
 from triplake.cli import main
 
@@ -49,6 +49,19 @@ def test_a_report_covers_the_chosen_stored_trips(spark, tmp_path, lake):
     assert rows_of(spark.read.parquet(output), "year", "p50_minutes") == [(2024, 10.0)]
 
 
+def test_a_lake_is_inspected_and_put_right(spark, tmp_path, lake, capsys):
+    original = write_trip_file(tmp_path / "lake/archive/taxis/yellow_2024-01.parquet", [trip()])
+    write_message(tmp_path / "lake/processed/old.json", original)
+    for command in (["load", original], ["load", original], ["deduplicate"], ["vacuum", "2999-01-01"]):
+        assert main([command[0], lake.root, *command[1:]]) == 0
+    assert lake.trips.read().count() == 1 and "processed/old.json" in capsys.readouterr().out
+
+    main(["inventory", lake.root])
+    main(["catalog", lake.root])
+    shown = capsys.readouterr().out
+    assert "archive/taxis/yellow_2024-01.parquet" in shown and "{fare_amount, double}" in shown and "old" not in shown
+
+
 def test_plans_are_listed_and_run(spark, tmp_path, data_root, capsys):
     main(["plans"])
     assert "monthly_growth" in capsys.readouterr().out

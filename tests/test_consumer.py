@@ -1,5 +1,6 @@
 """The queue consumer, with real message files and real trip files."""
 
+import os
 import time
 from pathlib import Path
 
@@ -7,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from tests.builders import files_under, frame, jobs_started, rows_of, stop_once, trip, write_message, write_trip_file
+from tests.builders import REWRITE_STEPS, application_calls, files_under, frame, jobs_started, rows_of, stop_once
+from tests.builders import stop_rewrite_at, trip, write_files, write_message, write_trip_file
 from triplake import schemas
 from triplake.jobs import loading, serving
+from triplake.sources import bulk
 from triplake.sources.deliveries import ParquetFiles
 from triplake.sources.objects import ObjectStore
 from triplake.sources.queues import FolderQueue
@@ -103,7 +106,7 @@ def test_a_file_replaces_its_own_rows_and_keeps_those_of_others(tmp_path, lake,
     assert totals(lake) == []
     asked = frame(lake.spark, schemas.PERIOD, [{"year": 2024, "month": 1, "taxi_type": "yellow"}])
     assert rows_of(serving.answer_requests(asked, lake), "output_exists") == [(False,)]
-    assert lake.list_data_files("output/").isEmpty()
+    assert lake.list_files("output/").where("size_bytes > 0").isEmpty()
 
 
 def test_empty_and_hidden_messages_count_and_consumed_ones_leave_the_queue(tmp_path, lake, queue, start):
@@ -146,6 +149,66 @@ def test_a_stop_between_two_moves_loses_no_message(tmp_path, lake, queue, start,
     assert totals(lake) == [(1, 4)] and start().ledger.read().count() == 4 and not files_under(queue)
 
 
+def test_a_task_that_fails_halfway_through_its_moves_loses_no_message(tmp_path, lake, queue, start):
+    names = [*(f"{number}.json" for number in range(60)), "z/last.json"]
+    write_files(queue, dict.fromkeys(names, "{}"))
+    write_files(tmp_path / "lake", {"processed/z": "a file where the last message needs a folder"})
+    with pytest.raises(StreamingQueryException):
+        start().drain()
+    assert 0 < len(list(queue.rglob("*.json"))) < len(names)
+    (tmp_path / "lake/processed/z").rename(tmp_path / "z")
+
+    start().drain()
+
+    assert rows_of(message_files(start()), "object_key") == sorted((f"processed/{name}",) for name in names)
+    assert start().ledger.read().count() == len(names)
+
+
+def test_a_message_filed_among_the_trips_is_reported_and_leaves_them_readable(tmp_path, lake, queue, start):
+    partition = "taxis/taxi_type=yellow/year=2024/month=1/job.json"
+    for name in ("taxis/job.json", "taxis/deep/job.json"):
+        write_message(queue / name, "")
+    start().drain()
+    assert totals(lake) == []
+    write_message(queue / partition, write_trip_file(tmp_path / "yellow_2024-01.parquet", [trip()]))
+    start().drain()
+
+    assert totals(lake) == [(1, 1)]
+    assert rows_of(message_files(start()), "object_key", "outcome") == [
+        ("processed/taxis/deep/job.json", "skipped"),
+        ("processed/taxis/job.json", "skipped"),
+        (f"processed/{partition}", "ran"),
+    ]
+
+
+def test_a_trigger_lists_once_and_its_batches_read_their_own_files_oldest_first(lake, queue, start, monkeypatch):
+    for age in range(120):
+        write_message(queue / f"{age:03}.json", "")
+        os.utime(queue / f"{age:03}.json", (10**9 - age, 10**9 - age))
+    listed, read = [], []
+    list_objects, read_objects = bulk.list_objects, bulk.read_objects
+    monkeypatch.setattr(bulk, "list_objects", lambda *given: listed.append(given) or list_objects(*given))
+    monkeypatch.setattr(bulk, "read_objects", lambda *given: read.append(rows_of(given[1])) or read_objects(*given))
+
+    start(files_per_batch=40).drain()
+
+    assert len(listed) == 1 and list(map(len, read)) == [40] * 3 and not files_under(queue)
+    assert [key for batch in read[::-1] for key, *_ in batch] == [f"queue/{age:03}.json" for age in range(120)]
+
+
+def test_the_consumers_own_storage_calls_do_not_grow_with_the_messages(spark, lake, queue, start, monkeypatch):
+    def calls(count: int) -> int:
+        consumer = start()
+        with application_calls(monkeypatch) as made:
+            consumer.queue.send(spark.range(count).selectExpr(f"'{count}-' || id AS message_id", "'' AS input_path"))
+            assert len(files_under(queue)) == count
+            consumer.drain()
+        assert not files_under(queue)
+        return len(made)
+
+    assert calls(50) == calls(500) < 5
+
+
 def test_consumed_messages_cost_a_send_and_a_trigger_nothing(spark, tmp_path, lake, queue, start, monkeypatch):
     for number in range(200):
         write_message(queue / f"old-{number}.json", "")
@@ -199,25 +262,28 @@ def test_a_failure_is_retried_once_and_a_success_never(tmp_path, lake, queue, st
     assert start().retry_failed().isEmpty()
 
 
-@pytest.mark.parametrize("stop_at", ["swap", "metrics", "ledger", "commit"])
+@pytest.mark.parametrize("stop_at", [*REWRITE_STEPS, "ledger", "commit"])
 def test_a_restart_after_a_stop_gives_the_tables_of_one_clean_run(
     tmp_path, lake, queue, start, monkeypatch, stop_at
 ):
+    second = tmp_path / "yellow_2024-01_b.parquet"
+    loading.process_trips(lake.spark, [write_trip_file(second, [trip()] * 9)], lake.root)
     write_message(queue / "1.json", write_trip_file(tmp_path / "yellow_2024-01.parquet", [trip()] * 2))
     start().drain()
-    write_message(queue / "2.json", write_trip_file(tmp_path / "yellow_2024-01_b.parquet", [trip()] * 3))
+    write_message(queue / "2.json", write_trip_file(second, [trip()] * 3))
 
     consumer = start()
-    tables = {"swap": lake.trips, "metrics": lake.metrics}
-    stop_once(monkeypatch, tables.get(stop_at, consumer.ledger), "replace", after=stop_at == "commit")
+    if stop_at in REWRITE_STEPS:
+        stop_rewrite_at(monkeypatch, stop_at)
+    else:
+        stop_once(monkeypatch, consumer.ledger, "replace", after=stop_at == "commit")
     with pytest.raises(StreamingQueryException):
         consumer.drain()
     assert consumer.ledger.read().count() == (2 if stop_at == "commit" else 1)
-    if stop_at == "swap":
-        lake.trips.clear([{"year": 2024, "month": 1, "taxi_type": "yellow"}])
+    loading.process_trips(lake.spark, [write_trip_file(tmp_path / "yellow_2024-01_c.parquet", [trip()])], lake.root)
 
     start().drain()
-    assert totals(lake) == [(1, 5)]
+    assert totals(lake) == [(1, 6)]
     assert rows_of(consumer.ledger.read(), "message_key", "outcome") == [
         ("queue/1.json", "succeeded"),
         ("queue/2.json", "succeeded"),
@@ -229,7 +295,7 @@ def test_a_storage_failure_is_not_blamed_on_the_file(tmp_path, lake, queue, star
         raise PySparkException("storage is unavailable")
 
     write_message(queue / "1.json", write_trip_file(tmp_path / "yellow_2024-01.parquet", [trip()]))
-    monkeypatch.setattr(lake.trips, "replace", unavailable)
+    monkeypatch.setattr(lake.trips, "append", unavailable)
     consumer = start()
     with pytest.raises(StreamingQueryException, match="storage is unavailable"):
         consumer.drain()

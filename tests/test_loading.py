@@ -1,13 +1,15 @@
 """The batch job, from real files to a lake."""
 
+import os
 import shutil
 
 import pyarrow.parquet as pq
 
-from tests.builders import NAN, rows_of, trip, write_trip_file
+from tests.builders import NAN, application_calls, rows_of, trip, write_trip_file
 from triplake.functions.names import PERIOD
 from triplake.jobs import loading, serving
 from triplake.operators import layout
+from triplake.sources import footers
 from triplake.sources.deliveries import ParquetFiles
 from triplake.sources.lake import Lake
 
@@ -103,6 +105,31 @@ def test_unusable_files_are_refused_and_the_rest_is_loaded(spark, tmp_path, lake
     assert rows_of(lake.metrics.read(), *PERIOD, "total_trips") == [(2024, 1, "yellow", 1)]
 
 
+def test_a_large_load_goes_in_passes_that_each_open_one_file_per_layout(spark, tmp_path, lake, monkeypatch):
+    paths = [
+        write_trip_file(tmp_path / f"yellow_2024-01_{n}.parquet", [trip(trip_distance=n + 1.0, code=["a", 1][n % 2])])
+        for n in range(78)
+    ]
+    absent = [str(tmp_path / "gone_2024-01.parquet"), "nowhere://bucket/gone_2024-01.parquet"]
+    opened, schema_of = [], footers.schema_of
+    monkeypatch.setattr(footers, "schema_of", lambda spark, path: opened.append(path) or schema_of(spark, path))
+    monkeypatch.setattr(loading, "PATHS_PER_PASS", 40)
+
+    with application_calls(monkeypatch) as made:
+        assert list(loading.process_trips(spark, [absent[0], *paths, absent[1]], lake.root)) == absent
+
+    assert len(opened) == 4 and len(made) < 15
+    assert rows_of(lake.metrics.read(), "total_trips", "avg_distance") == [(78, 39.5)]
+    assert lake.trips.read().count() == 78
+
+
+def test_a_path_may_be_relative_or_a_uri(spark, tmp_path):
+    path = write_trip_file(tmp_path / "yellow_2024-01.parquet", [trip()])
+    spellings = [os.path.relpath(path), f"file://{path}", f"file:{tmp_path}/absent/..//yellow_2024-01.parquet"]
+    for spelling in spellings:
+        assert ParquetFiles(spark).read([spelling]).rows.count() == 1
+
+
 def test_nothing_is_stored_if_no_trip_is_clean(spark, tmp_path, lake):
     path = write_trip_file(tmp_path / "yellow_2024-01.parquet", [trip(fare_amount=0.0), trip("2024-02-01")])
     loading.process_trips(spark, [path], lake.root, quarantine=True)

@@ -41,12 +41,9 @@ def test_files_of_one_schema_share_a_scan_and_are_cleaned_without_a_shuffle(spar
 def test_files_of_one_layout_share_the_job_that_infers_their_schema(spark, tmp_path):
     paths = [write_trip_file(tmp_path / f"yellow_2024-01_{part}.parquet", [trip()]) for part in range(24)]
     hidden = write_trip_file(tmp_path / "_yellow_2024-01.parquet", [trip()])
-    # The files are inspected from other threads, whose jobs belong to no group.
-    tracker = spark.sparkContext.statusTracker()
-    before = set(tracker.getJobIdsForGroup())
-    intake = ParquetFiles(spark).read([*paths, hidden])
-    assert len(set(tracker.getJobIdsForGroup()) - before) <= 2
-    assert list(intake.refused) == [hidden] and intake.clean_trips().count() == len(paths)
+    intakes = []
+    assert jobs_started(spark, lambda: intakes.append(ParquetFiles(spark).read([*paths, hidden]))) == 1
+    assert list(intakes[0].refused) == [hidden] and intakes[0].clean_trips().count() == len(paths)
 
 
 def test_reports_stay_in_the_jvm_and_pair_no_rows(spark, data_root, capsys):
@@ -120,9 +117,12 @@ def test_a_queue_batch_starts_few_jobs(spark, data_root, plan, most):
 
 def test_without_a_shared_folder_interim_results_go_to_the_warehouse(spark, tmp_path):
     chosen = []
-    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append, master="yarn")
     settings = {"spark.sql.warehouse.dir": str(tmp_path)}
     session = SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    with pytest.raises(ValueError, match="all executors can reach"):
+        storage.shared_folder(session)
+    context.master = "local[2]"
     assert [storage.shared_folder(session)] == chosen == list(map(str, tmp_path.iterdir()))
 
 

@@ -131,7 +131,7 @@ def test_a_send_reads_only_the_days_of_its_own_events(spark, tmp_path):
     events = [created | {"event_id": day, "event_time": datetime(2026, 1, day)} for day in (1, 5, 9)]
     feed.add(*events[:2])
     announcer.drain()
-    (unrelated,) = (tmp_path / "queue/event_day=2026-01-05").glob("*.parquet")
+    (unrelated,) = (tmp_path / "queue").glob("*/event_day=2026-01-05/*.parquet")
     content = unrelated.read_bytes()
     unrelated.write_text("made-up text in place of Parquet")
 

@@ -5,6 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from triplake.functions import names
 from triplake.functions.names import PERIOD
 from triplake.jobs import loading, repair, serving
 from triplake.jobs.reporting import REPORTS, report_on_lake
-from triplake.operators import dashboard, metrics, requests
+from triplake.jobs.vacuum import vacuum_lake
+from triplake.operators import dashboard, layout, listings, metrics, requests
 from triplake.plans import all_plans
 from triplake.session import open_session
 from triplake.sources.deliveries import ParquetFiles
@@ -106,6 +108,29 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     _emit((repair.compact_trips if args.trips else repair.compact_metrics)(Lake(spark, args.lake)), args)
 
 
+def deduplicate(spark: SparkSession, args: Namespace) -> None:
+    """Keep one copy of each load that was appended several times, and correct the metrics."""
+    _emit(repair.remove_repeated_loads(Lake(spark, args.lake)).where(F.col("loads_before") > 1), args)
+
+
+def vacuum(spark: SparkSession, args: Namespace) -> None:
+    """Retire old leftovers of stopped runs, consumed messages and folders without files."""
+    _emit(vacuum_lake(Lake(spark, args.lake), args.cutoff, args.dry_run).where("removed"), args)
+
+
+def inventory(spark: SparkSession, args: Namespace) -> None:
+    """List every object of the archive, processed and output zones, with its partition."""
+    lake = Lake(spark, args.lake)
+    zones = map(lake.list_files, (names.ACKNOWLEDGED_PREFIX, names.OUTPUT_PREFIX))
+    _emit(listings.lake_inventory(lake.list_archive(), *zones), args)
+
+
+def catalog(spark: SparkSession, args: Namespace) -> None:
+    """Show the rows and columns of each archived file, and whether a load would accept it."""
+    files = Lake(spark, args.lake).catalog(names.RAW_PREFIX if args.raw else names.ARCHIVE_PREFIX)
+    _emit(files.withColumn("missing_columns", layout.missing_columns()), args)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Report on the trips that the lake has stored."""
     _emit(report_on_lake(Lake(spark, args.lake), args.name, args.where), args)
@@ -192,6 +217,12 @@ def _parser() -> argparse.ArgumentParser:
     add(refresh, lake, queue, result)
     add(withdraw, lake, result).add_argument("names", nargs="+", help="names of files, without folders")
     add(compact, lake, result).add_argument("--trips", action="store_true", help="compact the trips table")
+    add(deduplicate, lake, result)
+    cleaning = add(vacuum, lake, result)
+    cleaning.add_argument("cutoff", type=datetime.fromisoformat, help="files modified since this time (UTC) stay")
+    cleaning.add_argument("--dry-run", action="store_true", help="only show what would go")
+    add(inventory, lake, result)
+    add(catalog, lake, result).add_argument("--raw", action="store_true", help="look at the raw zone instead")
     reporting = add(report, lake, result)
     reporting.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     reporting.add_argument("--where", default="true", help="a SQL condition on the trips: year = 2024")

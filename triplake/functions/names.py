@@ -23,6 +23,7 @@ NAME_SUFFIX = ".parquet"
 ARCHIVE_PREFIX = "archive/taxis/"
 RAW_PREFIX = "raw/taxis/"
 TRIPS_PREFIX = "processed/taxis/"
+OUTPUT_PREFIX = "output/"
 METRICS_PREFIX = "output/taxis/"
 QUEUE_PREFIX = "queue/"
 ACKNOWLEDGED_PREFIX = "processed/"
@@ -33,6 +34,11 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def parent_folder(key: Column) -> Column:
+    """The key of the folder that an object lies in, which ends in a slash; empty at the top."""
+    return F.regexp_extract(key, r"(?s)\A(.*/).", 1)
+
+
 def taxi_type(name: Column) -> Column:
     """The first service that the name mentions, in any case."""
     mentioned = (F.when(F.lower(name).contains(service), service) for service in TAXI_TYPES)
@@ -76,6 +82,13 @@ def standard_file_name() -> Column:
     )
 
 
+def standard_period(name: Column) -> dict[str, Column]:
+    """The period whose `standard_file_name` this is, if it is one."""
+    pattern = rf"(?s)(.*){NAME_INFIX}(-?[0-9]+)-(-?[0-9]+)"
+    kind, year, month = (F.regexp_extract(name, pattern, group) for group in (1, 2, 3))
+    return {"year": year.try_cast("int"), "month": month.try_cast("int"), "taxi_type": kind}
+
+
 def output_prefix() -> Column:
     """The folder of the metrics of the row's period; null if part of the period is null."""
     return F.concat(
@@ -94,5 +107,21 @@ def under(prefix: str, rest: Column | str) -> Column:
     return F.concat(F.lit(prefix), rest)
 
 
+def after(prefix: str, key: Column | str) -> Column:
+    """What follows ``prefix`` in a key that starts with it."""
+    return F.substr(key, F.lit(len(prefix) + 1))
+
+
+def decoded(path: Column) -> Column:
+    """A path or name as storage has it, from the form in which a scan's metadata give it."""
+    # Spark percent-encodes it but leaves a plus as it is, which a decoder takes for a space.
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def trip_file_key(scanned_path: Column) -> Column:
+    """The key of a data file of the trips table, from its path in a scan's metadata."""
+    return under(TRIPS_PREFIX, decoded(F.substring_index(scanned_path, "/", -len(PERIOD) - 1)))
+
+
 def _text(number: str) -> Column:
     return F.col(number).cast("string")

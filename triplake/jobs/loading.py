@@ -1,8 +1,8 @@
 """Store delivered trips and their metrics.
 
 A period's trips are always written before its metrics, so a month that the dashboard shows as ready
-has its trips in place. The metrics come from a second, five-column scan of the input, which costs
-less than holding on to the cleaned rows.
+has its trips in place. The metrics come from a second scan of a few columns, which costs less than
+holding on to the cleaned rows.
 """
 
 import logging
@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 from triplake import storage
 from triplake.functions import names
 from triplake.functions.names import PERIOD
-from triplake.operators import joins, layout, metrics
-from triplake.sources.deliveries import SPARK_ERRORS, Intake, ParquetFiles, TripSource, file_name
+from triplake.jobs import rewriting
+from triplake.operators import layout, metrics
+from triplake.operators.messages import EMPTY, FAILED, SUCCEEDED
+from triplake.sources.deliveries import Intake, ParquetFiles, TripSource, file_name
+from triplake.sources.footers import PATHS_PER_SCAN, SPARK_ERRORS
 from triplake.sources.lake import Lake
-from triplake.sources.table import Journal
 
 log = logging.getLogger(__name__)
 
-SUCCEEDED, EMPTY, FAILED = "succeeded", "empty", "failed"
-
-# Planning a scan needs its paths in one process. More than about this many take several passes.
-PATHS_PER_PASS = 10_000
+# A load of more than about this many files takes several passes.
+PATHS_PER_PASS = PATHS_PER_SCAN
 
 
 def process_trips(
@@ -34,21 +34,36 @@ def process_trips(
 ) -> dict[str, str]:
     """The batch job: append the clean trips of the files at ``paths``, and their monthly metrics.
 
-    A file with no period in its name or without a required column is refused before anything is
+    A file with no period in its name or without a required column is refused before any of it is
     written, and the others are loaded. Returns the refused paths with the reason for each. With
     ``quarantine``, the rows that cleaning drops are kept in the lake's quarantine table.
+
+    Many files are loaded in passes. Each period still gets one metrics row, after the last of them.
     """
-    return append_intake(Lake(spark, lake_root), ParquetFiles(spark).read(paths), quarantine)
+    passes = map(ParquetFiles(spark).read, storage.in_pages(dict.fromkeys(paths), PATHS_PER_PASS))
+    return _append(Lake(spark, lake_root), passes, quarantine)
 
 
 def append_intake(lake: Lake, intake: Intake, quarantine: bool = False) -> dict[str, str]:
     """`process_trips` for files that have been taken in already."""
-    refused = report_refused(intake)
-    trips = intake.clean_trips()
-    if quarantine:
-        lake.quarantine.append(intake.rejected_trips())
-    lake.trips.append(trips)
-    lake.metrics.append(metrics.monthly_metrics(trips))
+    return _append(lake, [intake], quarantine)
+
+
+def _append(lake: Lake, passes: Iterable[Intake], quarantine: bool) -> dict[str, str]:
+    rewriting.finish_rewrite(lake)
+    refused, totals = {}, None
+    for intake in passes:
+        refused |= report_refused(intake)
+        trips = intake.clean_trips()
+        if quarantine:
+            lake.quarantine.append(intake.rejected_trips())
+        lake.trips.append(trips)
+        measured = metrics.monthly_metrics(trips)
+        if totals is not None:
+            measured = storage.checkpoint(totals.union(measured).groupBy(*PERIOD).agg(*metrics.merged_measures()))
+        totals = measured
+    if totals is not None:
+        lake.metrics.append(totals)
     return refused
 
 
@@ -66,95 +81,86 @@ def covered_periods(files: DataFrame) -> list[Row]:
 
 
 def replace_periods(lake: Lake, trips: DataFrame, periods: Sequence[Row]) -> DataFrame:
-    """Make the clean ``trips`` the whole content of ``periods``, in both tables.
+    """Make the clean ``trips``, which all lie in ``periods``, the whole content of those, in both tables.
 
     A period without any loses what it had. Repeating the call changes nothing. Returns the measures
     of each period and ``source_file``.
     """
-    measured = trips.groupBy(*PERIOD, "source_file").agg(*metrics.measures())
-    per_file = storage.local_table(lake.spark, measured.schema, measured.collect())
-    filled = set(per_file.select(*PERIOD).collect())
-    emptied = [period for period in periods if period not in filled]
-    if filled:
-        lake.trips.replace(trips)
-        lake.metrics.replace(per_file.groupBy(*PERIOD).agg(*metrics.merged_measures()))
-    lake.metrics.clear(emptied)
-    lake.trips.clear(emptied)
-    return per_file
-
-
-def run_jobs(
-    lake: Lake, source: TripSource, jobs: DataFrame, journal: Journal | None = None, label: str = ""
-) -> DataFrame:
+    rewriting.finish_rewrite(lake)
+    if not (stored := lake.trips.present(periods)):
+        return _fill_periods(lake, trips, periods)
+    files = lake.list_files(*map(lake.trips.key, stored)).where(~F.col("object_key").endswith("/"))
+    return rewriting.rewrite_trips(lake, periods, files, trips)
+
+
+def replace_files(lake: Lake, intake: Intake) -> DataFrame:
+    """Like `replace_periods`, but each file replaces only its own earlier rows, and other files' trips stay.
+
+    Those are not even rewritten, unless they share a data file with the others. Rows of unknown origin
+    do not stay, as they may stem from the very same files.
+    """
+    rewriting.finish_rewrite(lake)
+    periods, trips = covered_periods(intake.files), intake.clean_trips()
+    if not (stored := lake.trips.present(periods)):
+        return _fill_periods(lake, trips, periods)
+    origin, own = F.col("source_file"), [name for (name,) in intake.files.collect()]
+    files, survivors = rewriting.plan_removal(lake, stored, origin.isNull() | origin.isin(own))
+    if survivors is not None:
+        trips = layout.union_layouts([survivors, trips])
+    return rewriting.rewrite_trips(lake, periods, files, trips)
+
+
+def _fill_periods(lake: Lake, trips: DataFrame, periods: Sequence[Row]) -> DataFrame:
+    # Nothing has to make way, so no manifest is needed: a second try replaces what the first one left.
+    lake.trips.append(trips)
+    return rewriting.refresh_metrics(lake, periods)
+
+
+def run_jobs(lake: Lake, source: TripSource, jobs: DataFrame, keep_other_files: bool = False) -> DataFrame:
     """Load the files that ``jobs`` name, and return each ``input_path`` with its ``outcome``.
 
-    The outcome is `SUCCEEDED`, `EMPTY` for a file without clean trips, or `FAILED` with an
-    ``error``. The files replace their periods. With a ``journal``, they replace only their own
-    earlier rows and other files' trips stay; a repeated call must then have the same ``label``.
+    The outcome is `SUCCEEDED`, `EMPTY` for a file without clean trips, or `FAILED` with an ``error``.
+    The files replace their periods, or with ``keep_other_files`` only their own earlier rows.
     """
     latest = jobs.groupBy("input_path").agg(F.max("enqueued_at").alias("enqueued_at"))
     if len(some := latest.take(PATHS_PER_PASS + 1)) <= PATHS_PER_PASS:
-        return _run_pass(lake, source, some, journal, label)
-    passes = _passes(storage.checkpoint(latest), journal, label)
-    return storage.spill_all(_run_pass(lake, source, some, journal, name) for some, name in passes)
+        return _run_pass(lake, source, some, keep_other_files)
+    passes = _passes(storage.checkpoint(latest), keep_other_files)
+    return storage.spill_all(_run_pass(lake, source, some, keep_other_files) for some in passes)
 
 
-def _passes(jobs: DataFrame, journal: Journal | None, label: str) -> Iterator[tuple[list[Row], str]]:
-    """The jobs in parts with a label each. All files of a period are in the same part."""
-    count = math.ceil(jobs.count() / PATHS_PER_PASS)
-    part = F.pmod(F.xxhash64(*names.file_period(names.base_name(F.col("input_path")))), F.lit(count))
-    labels = {f"{label}-pass-{number}": number for number in range(count)}
-    # The journal holds one entry, so a pass that was stopped must finish before another one starts.
-    stopped = [name for name in labels if journal and (journal.holds(name) or journal.holds(f"{name}-sifted"))]
-    for name in dict.fromkeys([*stopped, *labels]):
-        yield jobs.where(part == labels[name]).collect(), name
+def _passes(jobs: DataFrame, keep_other_files: bool) -> Iterator[list[Row]]:
+    """The jobs in parts. Those that would replace each other's rows are in the same part."""
+    count, name = math.ceil(jobs.count() / PATHS_PER_PASS), names.base_name(F.col("input_path"))
+    part = F.pmod(F.xxhash64(*([name] if keep_other_files else names.file_period(name))), F.lit(count))
+    return (jobs.where(part == number).collect() for number in range(count))
 
 
-def _run_pass(lake: Lake, source: TripSource, jobs: list[Row], journal: Journal | None, label: str) -> DataFrame:
+def _run_pass(lake: Lake, source: TripSource, jobs: list[Row], keep_other_files: bool) -> DataFrame:
     paths = [path for path, _ in sorted(jobs, key=lambda job: (job.enqueued_at or datetime.min, job.input_path))]
-    sifted = f"{label}-sifted"
-    intake = None
-    if not (journal and journal.holds(sifted)):
-        intake = source.fetch(paths)
-        try:
-            return _outcomes(paths, intake, _store(lake, intake, journal, label))
-        except SPARK_ERRORS:
-            # Damage inside a file shows only when it is read. If no file is to blame, storage or
-            # the cluster is, and the jobs must not be recorded as failed.
-            suspect, intake = intake, source.fetch(paths, verify=True)
-            if len(intake.refused) == len(suspect.refused):
-                raise
-    intake = intake or source.fetch(paths, verify=True)
-    return _outcomes(paths, intake, _store(lake, intake, journal, sifted))
-
-
-def _store(lake: Lake, intake: Intake, journal: Journal | None, label: str) -> DataFrame:
-    periods = covered_periods(intake.files)
-    trips = intake.clean_trips()
-    if journal and journal.holds(label):
-        trips = layout.union_layouts([journal.read(), trips])
-    elif journal and (others := _trips_of_other_files(lake, periods, intake.files)) is not None:
-        trips = layout.union_layouts([journal.record(label, others), trips])
-    return replace_periods(lake, trips, periods)
-
-
-def _trips_of_other_files(lake: Lake, periods: Sequence[Row], files: DataFrame) -> DataFrame | None:
-    """The stored trips of ``periods`` that did not come from ``files``, if there are any.
-
-    Most periods have one file, so only the names are read at first. Rows of unknown origin do not
-    count, as they may stem from the very same files.
-    """
-    if not (stored := lake.trips.present(periods)):
-        return None
-    origins = lake.trips.read(stored).select(*PERIOD, "source_file").dropna().distinct()
-    others = storage.checkpoint(origins.join(files, "source_file", "left_anti"))
-    if not (shared := others.select(*PERIOD).distinct().collect()):
-        return None
-    return joins.join_lookup(lake.trips.read(shared), others.drop(*PERIOD), ["source_file"], "left_semi")
+
+    def store(intake: Intake) -> DataFrame:
+        if not (periods := covered_periods(intake.files)):
+            return _outcomes(paths, intake, intake.files)
+        if keep_other_files:
+            return _outcomes(paths, intake, replace_files(lake, intake))
+        return _outcomes(paths, intake, replace_periods(lake, intake.clean_trips(), periods))
+
+    unchecked = source.fetch(paths)
+    try:
+        return store(unchecked)
+    except SPARK_ERRORS:
+        # Damage inside a file shows only when it is read. If no file is to blame, storage or
+        # the cluster is, and the jobs must not be recorded as failed.
+        sound = source.fetch(paths, verify=True)
+        if len(sound.refused) == len(unchecked.refused):
+            raise
+    return store(sound)
 
 
 def _outcomes(paths: Sequence[str], intake: Intake, per_file: DataFrame) -> DataFrame:
-    stored = {name for (name,) in per_file.select("source_file").collect()}
+    own = per_file.where(F.col("source_file").isin(list(set(map(file_name, paths)))))
+    stored = {name for (name,) in own.select("source_file").collect()}
     rows = [
         (path, FAILED, intake.refused[path])
         if path in intake.refused

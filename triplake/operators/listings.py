@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from triplake.functions import names
 from triplake.functions.names import PERIOD
+from triplake.operators.messages import MESSAGE_SUFFIX
 
 SMALL_FILE_BYTES = 32 * 1024 * 1024
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# The two kinds of object whose age makes no difference to a vacuum.
+FOLDER, OTHER = "folder", "other"
+
 _NUMBER = "(0|[1-9][0-9]*)"
+# The UUID that Spark puts into the names of all files of one write.
+_RUN_ID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 _PARTITION = rf"\A{names.TRIPS_PREFIX}taxi_type=([^/]*)/year={_NUMBER}/month={_NUMBER}\z"
 _PARTITION_DEPTH = names.TRIPS_PREFIX.count("/") + len(PERIOD)
 
@@ -52,15 +58,57 @@ def _partition_folder() -> Column:
     return F.substring_index("object_key", "/", _PARTITION_DEPTH)
 
 
+def _with_period(rows: DataFrame, folder: Column) -> DataFrame:
+    """The rows whose ``folder`` is a partition of the trips table, with its period in front."""
+    taxi_type, year, month = (F.regexp_extract(folder, _PARTITION, group) for group in (1, 2, 3))
+    period = F.struct(year.try_cast("int"), month.try_cast("int"), taxi_type)
+    # Exploding one item keeps the filter from being pushed down, where it would parse every key.
+    return rows.select(F.inline(F.array(period)).alias(*PERIOD), "*").dropna(subset=list(PERIOD))
+
+
 def _per_partition(processed: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate the Parquet objects at any depth below each partition of the trips table."""
     parquet = processed.where(F.col("object_key").endswith(names.NAME_SUFFIX))
     folders = parquet.groupBy(_partition_folder().alias("folder")).agg(*aggregates)
-    taxi_type, year, month = (F.regexp_extract("folder", _PARTITION, group) for group in (1, 2, 3))
-    period = F.struct(year.try_cast("int"), month.try_cast("int"), taxi_type)
-    # Exploding one item keeps the filter from being pushed down, where it would parse every key.
-    parsed = folders.select(F.inline(F.array(period)).alias(*PERIOD), *folders.columns[1:])
-    return parsed.dropna(subset=list(PERIOD))
+    return _with_period(folders, F.col("folder")).drop("folder")
+
+
+def _is_data_file() -> Column:
+    name = F.substr("object_key", F.length(_partition_folder()) + 2)
+    return (F.col("size_bytes") > 0) & name.rlike(r"\A[^_./][^/]*\z") & name.endswith(names.NAME_SUFFIX)
+
+
+def data_files(processed: DataFrame) -> DataFrame:
+    """The files that a scan of the trips table reads, each with its period and the ``run_id`` of its write.
+
+    That id is empty for a file whose name holds none.
+    """
+    files = _with_period(processed.where(_is_data_file()), _partition_folder())
+    return files.withColumn("run_id", F.regexp_extract(names.base_name(F.col("object_key")), _RUN_ID, 0))
+
+
+def leftover_kind() -> Column:
+    """What sort of remnant an object of the processed or output zone is, or `OTHER` if it has to stay."""
+    key, name = F.col("object_key"), names.base_name(F.col("object_key"))
+    return (
+        F.when(key.endswith("/"), FOLDER)
+        .when(key.contains("/_temporary/"), "temporary")
+        .when(key.startswith(names.ACKNOWLEDGED_PREFIX) & key.endswith(MESSAGE_SUFFIX), "message")
+        .when(name.endswith(".crc") & ~name.startswith("."), "checksum")
+        .when(key.endswith(names.NAME_SUFFIX) & (F.col("size_bytes") == 0), "empty")
+        .otherwise(OTHER)
+    )
+
+
+def all_below(listing: DataFrame, flag: str) -> DataFrame:
+    """Every folder that a listing has or implies, and whether the column ``flag`` holds for all that is in it."""
+    # Objects are summed up by their own folder first, so only folders are multiplied by their depth.
+    own = F.regexp_extract("object_key", r"(?s)\A.*/", 0).alias("folder")
+    steps = F.split("folder", "/")
+    depth = F.explode(F.sequence(F.lit(1), F.size(steps) - 1)).alias("depth")
+    nested = listing.groupBy(own).agg(F.bool_and(flag).alias(flag)).where("folder != ''").select("*", depth)
+    above = F.concat(F.array_join(F.slice(steps, 1, F.col("depth")), "/"), F.lit("/"))
+    return nested.groupBy(above.alias("object_key")).agg(F.bool_and(flag).alias(flag))
 
 
 def compaction_plan(
@@ -68,9 +116,8 @@ def compaction_plan(
 ) -> DataFrame:
     """Per partition of the trips table: its data files, and whether fewer would do."""
     size = F.col("size_bytes")
-    name = F.substr("object_key", F.length(_partition_folder()) + 2)
     partitions = _per_partition(
-        processed.where((size > 0) & name.rlike(r"\A[^_./][^/]*\z")),
+        processed.where(_is_data_file()),
         F.count("*").alias("files"),
         F.count_if(size < small_bytes).alias("small_files"),
         F.sum(size).alias("total_bytes"),

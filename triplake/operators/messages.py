@@ -9,6 +9,8 @@ from triplake.operators import cleaning
 MESSAGE_SUFFIX = ".json"
 
 RUNNABLE, SKIPPED, MALFORMED = "runnable", "skipped", "malformed"
+# How the job of a runnable message can end.
+SUCCEEDED, EMPTY, FAILED = "succeeded", "empty", "failed"
 
 # The values of input_path, as JSON text, that mean "nothing to do".
 _EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
@@ -61,10 +63,14 @@ def route_messages(messages: DataFrame) -> DataFrame:
     return routed.withColumn("input_path", F.when(F.col("route") == RUNNABLE, path)).drop("body", "items")
 
 
+def filed_key(message_key: Column | str) -> Column:
+    """Where a message is filed once it is consumed."""
+    return F.replace(message_key, F.lit(names.QUEUE_PREFIX), F.lit(names.ACKNOWLEDGED_PREFIX))
+
+
 def acknowledged_key() -> Column:
-    """Where a routed message is filed once it is consumed; malformed messages have no such place."""
-    moved = F.replace("message_key", F.lit(names.QUEUE_PREFIX), F.lit(names.ACKNOWLEDGED_PREFIX))
-    return F.when(F.col("route") != MALFORMED, moved)
+    """The `filed_key` of a routed message; malformed messages have no such place."""
+    return F.when(F.col("route") != MALFORMED, filed_key("message_key"))
 
 
 def new_raw_files(notifications: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from triplake.functions import clock, names
 from triplake.functions.names import PERIOD
 from triplake.operators.joins import join_lookup
-from triplake.operators.messages import job
+from triplake.operators.messages import EMPTY, job
 from triplake.operators.metrics import MEASURES, current_metrics
 
 # The years that the dashboard offers.
@@ -29,6 +29,8 @@ HANDED_OVER = "The file was handed over for processing."
 NOT_ARCHIVED = "The file is not in the archive."
 
 _FLAGS = ("archive_exists", "output_exists")
+# What the ids of the jobs start with that requests set off.
+_JOB_KIND = "archive"
 
 
 @dataclass(frozen=True)
@@ -37,11 +39,13 @@ class Inventory:
 
     ``archive`` has a row per original (``file_name``, ``size_bytes``, ``modified_at``), ``output``
     a row per object of the metrics zone (``object_key``, ...), and ``metrics`` the stored rows.
+    ``generations`` has the `ended_requests` of each period's last batch, if any were ever consumed.
     """
 
     archive: DataFrame
     output: DataFrame
     metrics: DataFrame
+    generations: DataFrame | None = None
 
     def after(self, earlier: "Inventory | None") -> "Inventory":
         """This inventory laid over an earlier one, whose metrics count for other periods only."""
@@ -52,6 +56,7 @@ class Inventory:
             archive=self.archive.unionByName(earlier.archive.select(*self.archive.columns)),
             output=self.output.unionByName(earlier.output),
             metrics=self.metrics.unionByName(older_metrics),
+            generations=self.generations,
         )
 
 
@@ -83,14 +88,7 @@ def period_holdings(inventory: Inventory) -> DataFrame:
 
 
 def _archived_periods(archive: DataFrame) -> DataFrame:
-    pattern = rf"(?s)(.*){names.NAME_INFIX}(-?[0-9]+)-(-?[0-9]+)"
-    parsed = archive.withColumns(
-        {
-            "taxi_type": F.regexp_extract("file_name", pattern, 1),
-            "year": F.regexp_extract("file_name", pattern, 2).try_cast("int"),
-            "month": F.regexp_extract("file_name", pattern, 3).try_cast("int"),
-        }
-    )
+    parsed = archive.withColumns(names.standard_period(F.col("file_name")))
     exact = parsed.where(F.col("file_name") == names.standard_file_name())
     return exact.select(*PERIOD, "modified_at", F.lit(False).alias("is_output"))
 
@@ -157,10 +155,9 @@ def requested_periods(requests: DataFrame, *aggregates: Column) -> DataFrame:
     return complete.groupBy(*PERIOD).agg(F.count("*").alias("requests"), *aggregates)
 
 
-def missing_periods(requests: DataFrame, inventory: Inventory) -> DataFrame:
-    """The requested periods without output, with the report on handing each over for processing."""
-    missing = with_holdings(requested_periods(requests), inventory).where(~F.col("output_exists"))
-    return missing.withColumns(trigger_report())
+def missing_periods(periods: DataFrame, inventory: Inventory) -> DataFrame:
+    """Those of the `requested_periods` that have no output, with the columns of `period_holdings`."""
+    return with_holdings(periods, inventory).where(~F.col("output_exists"))
 
 
 def trigger_report() -> dict[str, Column]:
@@ -179,13 +176,34 @@ def needs_processing() -> Column:
     return F.col("archive_exists") & ~F.col("output_exists")
 
 
-def archive_jobs(periods: DataFrame, lake_root: str) -> DataFrame:
+def archive_jobs(
+    periods: DataFrame, lake_root: str, generations: DataFrame | None = None, repeat_empty: bool = True
+) -> DataFrame:
     """A job for each period of `with_holdings` that is archived and has no output.
 
-    The message id stands for one delivery of one file, so a queue takes each delivery only once.
+    A queue takes an id once. This one stands for a delivery of the file and the period's *generation*, which
+    changes whenever such a job ends. So asking again adds nothing while the job waits, and queues it once more
+    if it has failed or its output has been lost since. Without ``repeat_empty``, a delivery that turned out
+    to have no clean trips gets no further job.
     """
     original = names.under(lake_root + names.ARCHIVE_PREFIX, names.standard_file_name())
-    return periods.where(needs_processing()).select(*job("archive", original, F.col("archived_at")))
+    jobs = periods.where(needs_processing()).select(*job(_JOB_KIND, original, F.col("archived_at")))
+    generation = F.lit(0)
+    if generations is not None:
+        fruitless = F.collect_list(F.when(F.col("outcome") == EMPTY, F.col("message_key"))).alias("fruitless")
+        last = generations.groupBy("input_path").agg(F.max("generation").alias("generation"), fruitless)
+        was_empty = F.exists("fruitless", lambda key: key.contains(F.col("message_id"))).eqNullSafe(True)
+        jobs = jobs.join(last, "input_path", "left").where(~was_empty | repeat_empty)
+        generation = F.coalesce("generation", generation)
+    return jobs.select(F.concat_ws("-", "message_id", generation).alias("message_id"), "input_path", "enqueued_at")
+
+
+def ended_requests(entries: DataFrame) -> DataFrame:
+    """The ledger entries of `archive_jobs`, each with its period and, as its ``generation``, its batch."""
+    name = names.base_name(F.col("input_path"))
+    asked = entries.where(F.col("message_key").startswith(f"{names.QUEUE_PREFIX}{_JOB_KIND}-"))
+    dated = asked.withColumns(names.standard_period(name)).where(name == names.standard_file_name())
+    return dated.select("input_path", F.col("batch_id").alias("generation"), "message_key", "outcome", *PERIOD)
 
 
 def request_grid(

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triplake.functions import names
+from triplake.sources.deliveries import LandingTables
 from triplake.sources.export import Export
 from triplake.sources.lake import Lake
 from triplake.sources.queues import TableQueue
 from triplake.storage import new_folder
 from triplake.streaming import arrivals, requests, trips
+from triplake.streaming.consumer import QueueConsumer
 
 # Buckets spare later batches the rewriting of other keys. A replay is a single batch, and needs none.
 _REPLAY_BUCKETS = 1
@@ -20,6 +23,17 @@ def announce_raw_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return arrivals.announcements(queue)
 
 
+def load_announced_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Take new raw files through the queue into an empty lake, and show what became of each arrival."""
+    export, lake = Export(spark, folder), Lake(spark, new_folder(spark, "lake"))
+    queue = TableQueue(spark, lake.root + names.QUEUE_PREFIX, kept_segments=0)
+    notifications = export.stream("raw_arrivals")
+    arrivals.ArrivalAnnouncer(notifications, queue, export.lake_root, lake.state_folder("announcer")).drain()
+    consumer = QueueConsumer(lake, queue, LandingTables(export.raw_trips(), catalog=export.read("archive_files")))
+    consumer.drain()
+    return arrivals.arrival_outcomes(consumer.ledger.read())
+
+
 def stream_arrival_message_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Match raw-file arrivals with the messages that follow them, to find delays and misses."""
     export = Export(spark, folder)

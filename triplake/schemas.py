@@ -67,6 +67,7 @@ CLEAN_TRIPS = ddl(TRIP_COLUMNS | DERIVED_COLUMNS)
 STORED_METRICS = f"object_key string, written_at timestamp_ntz, {PERIOD}, {ddl(MEASURE_COLUMNS)}"
 LISTING = "object_key string, size_bytes bigint, modified_at timestamp_ntz"
 MESSAGES = "message_key string, enqueued_at timestamp_ntz, body string"
+GENERATIONS = f"input_path string, generation bigint, message_key string, outcome string, {PERIOD}"
 NOTIFICATIONS = (
     "event_id bigint, event_time timestamp_ntz, event_name string, object_key string, size_bytes bigint"
 )

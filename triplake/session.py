@@ -1,4 +1,4 @@
-"""A Spark session for running the jobs. Any other session of Spark 4 or later works as well."""
+"""A Spark session for running the jobs. Any other session of Spark 4.1 or later works as well."""
 
 from collections.abc import Mapping
 

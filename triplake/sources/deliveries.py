@@ -5,16 +5,13 @@ a ``source_file`` column. Both refuse an unusable file with a reason and go on w
 """
 
 import logging
+import posixpath
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from threading import Lock
 from typing import Protocol
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,17 +19,13 @@ from pyspark.sql.types import StructType
 from triplake import schemas, storage
 from triplake.functions import names
 from triplake.operators import cleaning, layout
+from triplake.sources import footers
+from triplake.sources.footers import NO_SUCH_FILE, SPARK_ERRORS, first_cause
+from triplake.sources.objects import URI, ObjectStore
 
 log = logging.getLogger(__name__)
 
-SPARK_ERRORS = (PySparkException, Py4JJavaError)
-
 NO_PERIOD = "the file name holds no year and month"
-NO_SUCH_FILE = "no such file"
-
-_FOOTER_READERS = 16
-# The names that Spark's scans pass over.
-_HIDDEN = re.compile(r"[_.].*|.*\._COPYING_", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -74,25 +67,11 @@ class _File:
     error: str | None = None
 
 
-class _Schemas:
-    """Infers schemas from several threads. That takes a job, so it is done once for all files of a layout."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self._known, self._locks = {}, {}
-
-    def of(self, path: str, is_folder: bool) -> StructType:
-        # A hidden file must fail here, since a scan would take it for one without rows.
-        alone = is_folder or _HIDDEN.fullmatch(file_name(path))
-        key = path if alone else storage.parquet_layout(self.spark, path)
-        with self._locks.setdefault(key, Lock()):
-            if key not in self._known:
-                self._known[key] = self.spark.read.parquet(storage.literal(path)).schema
-            return self._known[key]
-
-
 class ParquetFiles:
-    """Reads each file with its own schema, and scans files of equal schema together."""
+    """Reads each file with its own schema, and scans files of equal schema together.
+
+    Tasks read the footers. The application opens one file of each layout, to learn its schema.
+    """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -127,22 +106,41 @@ class ParquetFiles:
         return self._intake([*latest.values(), *(file for file in files if file.error)])
 
     def _inspect_all(self, paths: Iterable[str]) -> list[_File]:
-        inferred = _Schemas(self.spark)
-        with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-            return list(pool.map(lambda path: self._inspect(path, inferred), paths))
-
-    def _inspect(self, path: str, inferred: _Schemas) -> _File:
-        if not _is_dated(file_name(path)):
-            return _File(path, error=NO_PERIOD)
+        files, layouts = {path: _File(path, error=NO_PERIOD) for path in paths}, {}
+        for path, kind, error in self._footers([path for path in files if _is_dated(file_name(path))]):
+            if not error and kind not in layouts:
+                layouts[kind] = self._inspect(path, is_folder=kind.endswith("/"))
+            files[path] = _File(path, error=error) if error else replace(layouts[kind], path=path)
+        return list(files.values())
+
+    def _footers(self, paths: Sequence[str]) -> Iterator[tuple[str, str | None, str | None]]:
+        """Each path with its layout or its error. The paths may lie on several file systems."""
+        here = URI.fullmatch(storage.qualified(self.spark, ".")).groups("")
+        by_root = defaultdict(lambda: defaultdict(list))
+        for path in paths:
+            scheme, authority, rest = uri.groups("") if (uri := URI.fullmatch(path)) else (*here[:2], path)
+            key = posixpath.normpath(posixpath.join(here[2], rest)).lstrip("/")
+            by_root[f"{scheme}:{authority}/"][key].append(path)
+        for root, keys in by_root.items():
+            try:
+                store = ObjectStore(self.spark, root)
+                error = None if store.lookup("") else NO_SUCH_FILE
+            except SPARK_ERRORS as problem:
+                error = first_cause(problem)
+            if error:
+                found = [(key, None, error) for key in keys]
+            else:
+                wanted = storage.local_table(self.spark, "object_key string", [(key,) for key in keys])
+                found = footers.read_footers(store, wanted).drop("n_rows").collect()
+            yield from ((path, *footer) for key, *footer in found for path in keys[key])
+
+    def _inspect(self, path: str, is_folder: bool) -> _File:
         try:
-            if not storage.exists(self.spark, path):
-                return _File(path, error=NO_SUCH_FILE)
-            is_folder = storage.is_folder(self.spark, path)
-            schema = inferred.of(path, is_folder)
+            schema = footers.schema_of(self.spark, path)
             layout.match_columns(schema.names)
             return _File(path, schema, is_folder)
         except (layout.MissingColumnsError, *SPARK_ERRORS) as problem:
-            return _File(path, error=_first_cause(problem))
+            return _File(path, error=first_cause(problem))
 
     def _verified(self, files: list[_File]) -> list[_File]:
         """``files``, with an error on those that cannot be read to the end. Halving finds them in few jobs."""
@@ -151,7 +149,7 @@ class ParquetFiles:
             return files
         except SPARK_ERRORS as problem:
             if len(files) == 1:
-                return [replace(files[0], error=_first_cause(problem))]
+                return [replace(files[0], error=first_cause(problem))]
         half = len(files) // 2
         return self._verified(files[:half]) + self._verified(files[half:])
 
@@ -174,8 +172,7 @@ class ParquetFiles:
         if len(group) == 1:
             name = F.lit(file_name(first.path))
         elif not all(re.fullmatch(r"[A-Za-z0-9._-]+", file_name(file.path)) for file in group):
-            # Spark percent-encodes the name but leaves a plus as it is, which a decoder takes for a space.
-            name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+            name = names.decoded(name)
         own = {column: column + layout.DELIVERED for column in rows.columns if column.lower() == "source_file"}
         return layout.normalize_columns(rows.withColumnsRenamed(own).withColumn("source_file", name))
 
@@ -222,13 +219,3 @@ def _is_dated(name: str) -> bool:
 
 def _names_table(spark: SparkSession, file_names: Iterable[str]) -> DataFrame:
     return storage.local_table(spark, "source_file string", [(name,) for name in file_names])
-
-
-def _first_cause(problem: Exception) -> str:
-    """The sentence that says what went wrong, without the JVM's stack trace."""
-    if isinstance(problem, Py4JJavaError):
-        cause = problem.java_exception
-        while cause.getCause() is not None:
-            cause = cause.getCause()
-        return cause.toString().splitlines()[0]
-    return str(problem).strip().splitlines()[0]

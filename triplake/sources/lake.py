@@ -1,8 +1,8 @@
 """The lake: the archive of original files, the table of clean trips and the table of metrics."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,7 +10,8 @@ from triplake import schemas, storage
 from triplake.functions import clock, names
 from triplake.functions.names import PERIOD
 from triplake.operators.layout import separate_types
-from triplake.operators.requests import Inventory
+from triplake.operators.requests import Inventory, lake_keys
+from triplake.sources import bulk, footers
 from triplake.sources.objects import ObjectStore
 from triplake.sources.table import Partition, PartitionedTable, PeriodTable
 
@@ -26,66 +27,75 @@ class Lake:
         self.objects = ObjectStore(spark, root)
         self.root = self.objects.root
         self.trips = TripsTable(
-            spark,
-            self.root + names.TRIPS_PREFIX,
-            schemas.CLEAN_TRIPS,
-            ("taxi_type", "year", "month"),
-            extras_path=self.root + "schemas/trips",
+            self.objects, names.TRIPS_PREFIX, schemas.CLEAN_TRIPS, ("taxi_type", "year", "month"), "schemas/trips"
         )
         self.quarantine = TripsTable(
-            spark,
-            self.root + "quarantine/taxis",
-            schemas.RAW_TRIPS + ", reason string",
-            ("reason",),
-            extras_path=self.root + "schemas/quarantine",
+            self.objects, "quarantine/taxis/", schemas.RAW_TRIPS + ", reason string", ("reason",), "schemas/quarantine"
         )
         self.metrics = MetricsTable(self.objects)
+        self.generations = PeriodTable(spark, self.root + "generations", schemas.GENERATIONS)
 
     def state_folder(self, job: str) -> str:
         """Where a job keeps its checkpoint and journal."""
         return f"{self.root}state/{job}"
 
-    def list_files(self, prefix: str) -> DataFrame:
-        """Every object under ``prefix``, whatever its size or name. An empty folder's key ends in a slash."""
-        return self.objects.listing(self.objects.walk(prefix))
+    def list_files(self, *prefixes: str) -> DataFrame:
+        """Every object in these folders, whatever its size or name. An empty folder's key ends in a slash."""
+        return bulk.list_objects(self.objects, *prefixes)
 
-    def list_data_files(self, prefix: str) -> DataFrame:
-        """The files under ``prefix`` that a scan would read, listed by Spark's tasks as a large table needs.
+    def list_archive(self) -> DataFrame:
+        """The files directly in the archive folder."""
+        return _directly_in(names.ARCHIVE_PREFIX, self.list_files(names.ARCHIVE_PREFIX))
+
+    def catalog(self, prefix: str = names.ARCHIVE_PREFIX) -> DataFrame:
+        """The files directly in a folder, with what `footers.describe_files` says of each."""
+        files = _directly_in(prefix, self.list_files(prefix)).withColumn("object_key", names.under(prefix, "file_name"))
+        return files.join(footers.describe_files(self.objects, files), "object_key").drop("object_key")
 
-        That leaves out empty files and names that start with ``_`` or ``.``.
+    def inventory(self, periods: DataFrame | None = None) -> Inventory:
+        """What the lake holds at this moment, or what it holds for some distinct and complete ``periods``.
+
+        Each of those costs two probes, and no zone is listed.
         """
-        if not storage.exists(self.spark, self.root + prefix):
-            return storage.no_rows(self.spark, schemas.LISTING)
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(storage.literal(self.root + prefix)).select(
-            _after(F.col("path"), self.root).alias("object_key"),
-            F.col("length").alias("size_bytes"),
-            clock.in_utc(F.col("modificationTime")).alias("modified_at"),
-        )
+        zones = [zone for zone in (names.ARCHIVE_PREFIX, names.METRICS_PREFIX) if self.objects.find(zone)]
+        if periods is None or not zones:
+            found = self.list_files(*zones)
+        else:
+            keys = lake_keys(self.root)
+            found = bulk.find_objects(self.objects, periods.withColumns(keys).select("archive_key", "output_prefix"))
+        output = found.where(F.col("object_key").startswith(names.METRICS_PREFIX))
+        archive = _directly_in(names.ARCHIVE_PREFIX, found)
+        return Inventory(archive, output, self.metrics.read(), self.generations.read())
 
-    def list_archive(self) -> DataFrame:
-        """The files directly in the archive folder."""
-        name = _after(F.col("object_key"), names.ARCHIVE_PREFIX)
-        files = self.list_files(names.ARCHIVE_PREFIX).where((name != "") & ~name.contains("/"))
-        return files.select(name.alias("file_name"), "size_bytes", "modified_at")
 
-    def inventory(self) -> Inventory:
-        """What the lake holds at this moment."""
-        output = self.list_files(names.METRICS_PREFIX)
-        return Inventory(self.list_archive(), output, self.metrics.read())
+class _InLake:
+    """What the tables of a lake have in common: their folders are objects of it, and are retired, not deleted."""
+
+    _objects: ObjectStore
+
+    def key(self, partition: Partition) -> str:
+        """The key of a partition's folder."""
+        return self.folder(partition).removeprefix(self._objects.root) + "/"
+
+    def clear(self, partitions: Iterable[Partition]) -> None:
+        """Retire the partitions' folders. Even an empty one would make its month look ready."""
+        for partition in partitions:
+            self._objects.retire(self.key(partition))
 
 
-class TripsTable(PartitionedTable):
+class TripsTable(_InLake, PartitionedTable):
     """A table of trips that keeps every delivered column, and still reads with one schema.
 
-    Columns beyond the declared ones are noted under ``extras_path`` when they are first written, so
+    Columns beyond the declared ones are noted under ``extras_key`` when they are first written, so
     readers need not merge the footers of all files. Rows are written by the task that read them: an
     input split holds one period or a few, so this needs no shuffle and makes no task a hot one.
+
+    Only Parquet files in partition folders count, since consumed messages may be filed among them.
     """
 
-    def __init__(self, spark, path, schema, partition_by, extras_path: str):
-        super().__init__(spark, path, schema, partition_by)
-        self._extras_path = extras_path
+    def __init__(self, objects: ObjectStore, prefix: str, schema: str, partition_by: Sequence[str], extras_key: str):
+        super().__init__(objects.spark, objects.root + prefix, schema, partition_by)
+        self._objects, self._prefix, self._extras_path = objects, prefix, objects.root + extras_key
 
     @property
     def schema(self) -> StructType:
@@ -100,9 +110,17 @@ class TripsTable(PartitionedTable):
         partitions = self.present(partitions)
         if partitions:
             folders = [storage.literal(self.folder(one)) for one in partitions]
-            self._prepare(self.spark.read.option("mergeSchema", True).option("basePath", self.path).parquet(*folders))
+            self._prepare(self._reader().option("mergeSchema", True).parquet(*folders))
         return self.read(partitions)
 
+    def _roots(self) -> list[str]:
+        start = f"{self._prefix}{self.partition_by[0]}="
+        found = self._objects.entries(self._prefix)
+        return [self._objects.root + one.key for one in found if one.is_folder and one.key.startswith(start)]
+
+    def _reader(self) -> DataFrameReader:
+        return super()._reader().option("pathGlobFilter", "*" + names.NAME_SUFFIX)
+
     def _prepare(self, rows: DataFrame) -> DataFrame:
         types = {field.name.lower(): field.dataType.simpleString() for field in self.schema}
         known = set(types)
@@ -114,7 +132,7 @@ class TripsTable(PartitionedTable):
         return rows
 
 
-class MetricsTable(PeriodTable):
+class MetricsTable(_InLake, PeriodTable):
     """The monthly metrics. Appending leaves several rows for a period, of which the newest counts.
 
     Files that hold only the six measures get their ``written_at`` and ``object_key`` from storage.
@@ -124,11 +142,6 @@ class MetricsTable(PeriodTable):
         super().__init__(objects.spark, objects.root + names.METRICS_PREFIX, schemas.STORED_METRICS)
         self._objects = objects
 
-    def clear(self, partitions: Iterable[Partition]) -> None:
-        """Retire the partitions' folders. Even an empty one would make its month look ready."""
-        for partition in self.present(partitions):
-            self._objects.retire(self.folder(partition).removeprefix(self._objects.root))
-
     def _complete(self, scan: DataFrame) -> DataFrame:
         below_table = F.substring_index("_metadata.file_path", "/", -len(PERIOD) - 1)
         modified_at = clock.in_utc(F.col("_metadata.file_modification_time"))
@@ -147,5 +160,7 @@ class MetricsTable(PeriodTable):
         return super()._prepare(rows)
 
 
-def _after(text: Column, prefix: str) -> Column:
-    return F.substr(text, F.lit(len(prefix) + 1))
+def _directly_in(prefix: str, listing: DataFrame) -> DataFrame:
+    name = names.after(prefix, "object_key")
+    files = listing.where(F.col("object_key").startswith(prefix) & (name != "") & ~name.contains("/"))
+    return files.select(name.alias("file_name"), "size_bytes", "modified_at")

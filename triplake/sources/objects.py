@@ -1,128 +1,229 @@
-"""Single objects on any Hadoop file system: finding, listing, reading, writing and moving them.
+"""Single objects in storage: finding, listing, reading, writing and moving them.
 
 Spark's scans pass over empty files and names that start with ``_`` or ``.``. For a queue, and for
 telling whether a month has output, every object counts, so these calls go to the file system itself.
-They run in the calling process, one object at a time, and suit zones whose size follows months or waiting
-messages. Trips never come this way.
+`ObjectStore` makes them from the application, through Hadoop. `TaskStore` makes the same calls from
+Spark's tasks, through Arrow; `triplake.sources.bulk` deals work out to it.
 """
 
-import itertools
+import errno
+import re
+import time
 import uuid
-from collections.abc import Iterable, Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import closing, contextmanager, suppress
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import SparkSession
 
-from triplake import schemas, storage
+from triplake import storage
 
-# Where an object goes that has to make way. Nothing is deleted; a retention rule may expire this zone.
+# Where an object goes that has to make way. The library never deletes anything from there.
 RETIRED_PREFIX = "retired/"
 
-_OBJECTS_PER_PAGE = 10_000
+# A qualified path: its scheme, the host or bucket if it has one, and the rest.
+URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(//[^/]*)?(/.*)", re.DOTALL)
+
+_EPOCH = datetime(1970, 1, 1)
+# A file system would take such a key for another one, perhaps outside the root.
+_NOT_LITERAL = re.compile(r"(?:\A|/)\.\.?(?:/|\Z)|\A/|//|\x00")
 
 
 class StoredObject(NamedTuple):
-    """A file, or an empty folder, whose ``key`` then ends in a slash."""
+    """A file, or a folder, whose ``key`` then ends in a slash. The time is UTC, in whole milliseconds."""
 
     key: str
     size: int
-    modified_millis: int
+    modified_at: datetime
 
+    @property
+    def is_folder(self) -> bool:
+        return self.key.endswith("/")
 
-class ObjectStore:
-    """The objects under ``root``, by their keys relative to it."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = storage.qualified(spark, root).rstrip("/") + "/"
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+class Store(ABC):
+    """The objects under ``root``, by their keys relative to it. Only absence is no error."""
+
+    root: str
 
-    def exists(self, key: str) -> bool:
-        return self._files.exists(self._path(key))
+    @abstractmethod
+    def entries(self, prefix: str) -> Iterator[StoredObject]:
+        """What lies directly in the folder ``prefix``, in no order."""
+
+    @abstractmethod
+    def read(self, key: str, start: int = 0) -> bytes:
+        """A file's content from ``start`` on. Raises ``FileNotFoundError`` if it is gone."""
+
+    @abstractmethod
+    def overwrite(self, key: str, content: bytes) -> None:
+        """Write a file in place, where a reader may see it half written."""
+
+    @abstractmethod
+    def _status(self, name: str) -> StoredObject | None:
+        """The file or folder of this name, which has no slash at its end."""
+
+    @abstractmethod
+    def _rename(self, key: str, new_key: str) -> None:
+        """Give an object a key that is free."""
+
+    def lookup(self, key: str) -> StoredObject | None:
+        """The file or the folder that bears this name."""
+        return None if _NOT_LITERAL.search(key) else self._status(key.removesuffix("/"))
 
     def find(self, key: str) -> StoredObject | None:
-        """The file with this key, or the folder if the key ends in a slash. Only absence gives None."""
-        status = _unless_missing(self._files.getFileStatus, self._path(key))
-        found = status and _described(key.removesuffix("/"), status)
+        """The file with this key, or the folder if the key ends in a slash."""
+        found = self.lookup(key)
         return found if found and found.key == key else None
 
-    def walk(self, prefix: str, without: str | None = None) -> Iterator[StoredObject]:
-        """Everything in the folder ``prefix`` at any depth, in order of name, but the folder ``without``."""
-        statuses = None if prefix == without else _unless_missing(self._files.listStatus, self._path(prefix))
-        if statuses is None:
-            return
-        entries = sorted(_described(prefix + status.getPath().getName(), status) for status in statuses)
+    def walk(self, prefix: str) -> Iterator[StoredObject]:
+        """The files and the empty folders in the folder ``prefix`` at any depth, in order of name."""
+        entries = sorted(self.entries(prefix))
         if not entries:
             yield from filter(None, [self.find(prefix)])
         for entry in entries:
-            yield from self.walk(entry.key, without) if entry.key.endswith("/") else [entry]
-
-    def listing(self, objects: Iterable[StoredObject]) -> DataFrame:
-        """Objects as a table. A long run of them goes through the shared folder a page at a time."""
-        pages = map(self._page, in_pages(objects, _OBJECTS_PER_PAGE))
-        first, second = next(pages, None), next(pages, None)
-        if second is None:
-            return storage.no_rows(self.spark, schemas.LISTING) if first is None else first
-        return storage.spill_all(itertools.chain([first, second], pages))
-
-    def read(self, key: str) -> bytes:
-        stream = self._files.open(self._path(key))
-        try:
-            return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
+            yield from self.walk(entry.key) if entry.is_folder else [entry]
 
     def write(self, key: str, content: bytes) -> None:
         """Create a file that no reader can see half written."""
-        draft = f"{key}.draft"
-        stream = self._files.create(self._path(draft))
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        draft = f"{key}.{uuid.uuid4().hex}.draft"
+        self.overwrite(draft, content)
         self.move(draft, key)
 
-    def move(self, key: str, new_key: str) -> None:
-        """Move a file or folder. Whatever has the new key is retired first."""
+    def move(self, key: str, new_key: str, only_if: StoredObject | None = None) -> None:
+        """Move a file or folder, unless it is gone or differs from ``only_if``, so that the call can be repeated.
+
+        Whatever has the new key is retired first.
+        """
+        # In this order, an object that a twin of this task has just moved is not mistaken for an obstacle.
+        obstacle, found = self.lookup(new_key), self.find(key)
+        if found and only_if in (None, found):
+            if obstacle:
+                self.retire(obstacle.key)
+            self._rename(key, new_key)
+
+    def retire(self, key: str) -> None:
+        self.move(key, f"{RETIRED_PREFIX}{new_name()}/{key}")
+
+
+class ObjectStore(Store):
+    """A store on any Hadoop file system, for the process that runs the application."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = storage.qualified(spark, root).rstrip("/") + "/"
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+        # Hadoop's layer of checksums over a local disk hides some files and adds others.
+        if self._files.getClass().getSimpleName().endswith("LocalFileSystem"):
+            self._files = spark._jvm.org.apache.hadoop.fs.RawLocalFileSystem()
+            self._files.initialize(self._path("").toUri(), spark._jsc.hadoopConfiguration())
+
+    def entries(self, prefix: str) -> Iterator[StoredObject]:
+        if not self._files.exists(path := self._path(prefix)):
+            return
+        with suppress(FileNotFoundError), _missing_as_error():
+            statuses = self._files.listStatusIterator(path)
+            while statuses.hasNext():
+                status = statuses.next()
+                yield _described(prefix + status.getPath().getName(), status)
+
+    def read(self, key: str, start: int = 0) -> bytes:
+        with _missing_as_error(), closing(self._files.open(self._path(key))) as stream:
+            stream.seek(start)
+            return bytes(stream.readAllBytes())
+
+    def overwrite(self, key: str, content: bytes) -> None:
+        with closing(self._files.create(self._path(key))) as stream:
+            stream.write(content)
+
+    def _status(self, name: str) -> StoredObject | None:
+        # Asking first is much faster than having an exception brought over from the JVM.
+        if self._files.exists(path := self._path(name)):
+            with suppress(FileNotFoundError), _missing_as_error():
+                return _described(name, self._files.getFileStatus(path))
+        return None
+
+    def _rename(self, key: str, new_key: str) -> None:
         target = self._path(new_key)
-        if self._files.exists(target):
-            self.retire(new_key)
         self._files.mkdirs(target.getParent())
         if not self._files.rename(self._path(key), target):
             raise OSError(f"Cannot move {self.root}{key} to {new_key}")
 
-    def retire(self, key: str) -> None:
-        self.move(key, f"{RETIRED_PREFIX}{uuid.uuid4().hex}/{key}")
-
     def _path(self, key: str):
         return self._path_class(self.root + key)
 
-    def _page(self, objects: list[StoredObject]) -> DataFrame:
-        keys, sizes, times = zip(*objects)
-        times = pa.array(times, pa.timestamp("ms")).cast(pa.timestamp("us"))
-        table = pa.table([pa.array(keys), pa.array(sizes), times], ["object_key", "size_bytes", "modified_at"])
-        return self.spark.createDataFrame(table, schemas.LISTING)
 
+class TaskStore(Store):
+    """A store for Python workers, which have no Hadoop. It takes its credentials from their environment."""
+
+    def __init__(self, root: str):
+        self.root = root
+        scheme, authority, path = URI.fullmatch(root).groups("//")
+        self._files, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority}/")
+        self._base = base.rstrip("/") + path
 
-def in_pages(items: Iterable, size: int) -> Iterator[list]:
-    items = iter(items)
-    while page := list(itertools.islice(items, size)):
-        yield page
+    def entries(self, prefix: str) -> Iterator[StoredObject]:
+        found = self._files.get_file_info(fs.FileSelector(self._path(prefix), allow_not_found=True))
+        return filter(None, (self._described(prefix + info.base_name, info) for info in found))
 
+    def read(self, key: str, start: int = 0) -> bytes:
+        with self._files.open_input_file(self._path(key)) as file:
+            file.seek(start)
+            return file.read()
 
-def _described(key: str, status) -> StoredObject:
-    if status.isDirectory():
-        return StoredObject(key + "/", 0, status.getModificationTime())
-    return StoredObject(key, status.getLen(), status.getModificationTime())
+    def overwrite(self, key: str, content: bytes) -> None:
+        self._make_parent(key)
+        with self._files.open_output_stream(self._path(key), compression=None) as file:
+            file.write(content)
 
+    def _status(self, name: str) -> StoredObject | None:
+        try:
+            return self._described(name, self._files.get_file_info(self._path(name)))
+        except OSError as problem:
+            if problem.errno != errno.ENAMETOOLONG:
+                raise
+            return None
+
+    def _rename(self, key: str, new_key: str) -> None:
+        self._make_parent(new_key)
+        self._files.move(self._path(key), self._path(new_key))
+
+    def _make_parent(self, key: str) -> None:
+        self._files.create_dir(self._path(key).rpartition("/")[0] or "/")
+
+    def _path(self, key: str) -> str:
+        return (self._base + key).removesuffix("/") or "/"
+
+    @staticmethod
+    def _described(name: str, info: fs.FileInfo) -> StoredObject | None:
+        if info.type == fs.FileType.NotFound:
+            return None
+        return _stored(name, info.type == fs.FileType.Directory, info.size, (info.mtime_ns or 0) // 1_000_000)
+
+
+def new_name() -> str:
+    """A name that nothing has yet. Later ones sort after earlier ones."""
+    return f"{time.time_ns() // 1000}-{uuid.uuid4().hex[:16]}"
 
-def _unless_missing(call, path):
+
+def _described(name: str, status) -> StoredObject:
+    return _stored(name, status.isDirectory(), status.getLen(), status.getModificationTime())
+
+
+def _stored(name: str, is_folder: bool, size: int | None, millis: int) -> StoredObject:
+    key, size = (name + "/", 0) if is_folder else (name, size or 0)
+    return StoredObject(key, size, _EPOCH + timedelta(milliseconds=millis))
+
+
+@contextmanager
+def _missing_as_error():
     try:
-        return call(path)
+        yield
     except Py4JJavaError as problem:
         if problem.java_exception.getClass().getSimpleName() != "FileNotFoundException":
             raise
-        return None
+        raise FileNotFoundError(problem.java_exception.getMessage()) from None

@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,19 +51,22 @@ class PartitionedTable:
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The whole table, or only ``partitions``, in which case no other folder is even listed."""
         if partitions is None:
-            folders = [self.path] if self.exists() else []
+            folders = self._roots()
         else:
             folders = [self.folder(one) for one in self.present(partitions)]
         schema = self.schema
         if not folders:
             return storage.no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        scan = reader.parquet(*map(storage.literal, folders))
+        scan = self._reader().schema(schema).parquet(*map(storage.literal, folders))
         return self._complete(scan).selectExpr(*map(quoted, schema.names))
 
     def append(self, rows: DataFrame) -> None:
         storage.appending(self._writer(rows)).parquet(self.path)
 
+    def write_to(self, folder: str, rows: DataFrame) -> None:
+        """Write ``rows`` to a new folder, as the files and partitions that appending them would make."""
+        self._writer(rows).parquet(folder)
+
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` fall into, and leave all others alone."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
@@ -75,6 +78,13 @@ class PartitionedTable:
             nothing = storage.no_rows(self.spark, self.schema).write.partitionBy(*self.partition_by)
             nothing.option("partitionOverwriteMode", "static").parquet(self.folder(partition), "overwrite")
 
+    def _roots(self) -> list[str]:
+        """The folders that hold the whole table."""
+        return [self.path] if self.exists() else []
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.option("basePath", self.path)
+
     def _complete(self, scan: DataFrame) -> DataFrame:
         """Hook for filling in what older files lack."""
         return scan

@@ -1,10 +1,10 @@
 """Paths on any Hadoop file system, and the folder that the cluster shares for interim results."""
 
+import itertools
 import re
 import secrets
 import uuid
-from collections.abc import Iterable, Sequence
-from contextlib import closing
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The footer entry in which Spark notes the schema of a file that it wrote.
-_WRITTEN_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
+# The most rows that the application holds of a table that may grow.
+LOCAL_ROWS = 10_000
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -23,11 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.isDirectory(location)
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as Spark's listings spell it: absolute and with a scheme."""
     file_system, location = _locate(spark, path)
@@ -45,16 +40,6 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def parquet_layout(spark: SparkSession, path: str) -> tuple[str, str | None]:
-    """What a Parquet file's footer says of its columns, read without a job. Equal layouts have equal schemas."""
-    parquet, settings = spark._jvm.org.apache.parquet, spark._jsc.hadoopConfiguration()
-    file = parquet.hadoop.util.HadoopInputFile.fromPath(_locate(spark, path)[1], settings)
-    options = parquet.HadoopReadOptions.builder(settings).build()
-    with closing(parquet.hadoop.ParquetFileReader.open(file, options)) as reader:
-        footer = reader.getFileMetaData()
-        return footer.getSchema().toString(), footer.getKeyValueMetaData().get(_WRITTEN_SCHEMA)
-
-
 def literal(path: str) -> str:
     """Escape a path, so that Spark's readers take none of its characters for a wildcard."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -75,6 +60,19 @@ def local_table(spark: SparkSession, schema: str | StructType, rows: Sequence[Se
     return spark.createDataFrame(pa.table(list(zip(*rows)), schema=to_arrow_schema(fields)), fields)
 
 
+def paged_table(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """Any number of rows as a table. A long run of them goes through the shared folder a page at a time."""
+    pages = (local_table(spark, schema, page) for page in in_pages(rows, LOCAL_ROWS))
+    first, second = next(pages, no_rows(spark, schema)), next(pages, None)
+    return first if second is None else spill_all(itertools.chain([first, second], pages))
+
+
+def in_pages(items: Iterable, size: int) -> Iterator[list]:
+    items = iter(items)
+    while page := list(itertools.islice(items, size)):
+        yield page
+
+
 def is_local(rows: DataFrame) -> bool:
     """Whether ``rows`` are a `local_table`, or a projection or filter of one, and so cost nothing to collect."""
     return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
@@ -114,12 +112,15 @@ def parquet_stream(
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which all executors can reach.
 
-    Where that is unset, a new folder in the warehouse takes its place until the application ends.
+    Where that is unset, a new folder in the warehouse takes its place until the application ends. On a
+    cluster a warehouse on the local disk is refused, since each executor would see a disk of its own.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/interim-{uuid.uuid4().hex}"
+        if qualified(spark, folder).startswith("file:") and not context.master.startswith("local"):
+            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         make_folder(spark, folder)
         _remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
@@ -138,6 +139,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Compute rows that are nearly always few: into a `local_table` if they are, and else into a `checkpoint`."""
+    some = rows.take(LOCAL_ROWS + 1)
+    return local_table(rows.sparkSession, rows.schema, some) if len(some) <= LOCAL_ROWS else checkpoint(rows)
+
+
 def spill(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet, which suits large tables that are read a few columns at a time."""
     return spill_all([rows])

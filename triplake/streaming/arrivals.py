@@ -35,10 +35,9 @@ class ArrivalAnnouncer(StreamingJob):
 
 
 def announcements(queue: TableQueue) -> DataFrame:
-    """The messages that an `ArrivalAnnouncer` has sent, with the event behind each."""
-    sent_as = message_id(F.col("message_key"))
-    return queue.read().where(sent_as.startswith(_ID_PREFIX)).select(
-        F.substr(sent_as, F.lit(len(_ID_PREFIX) + 1)).cast("long").alias("event_id"),
+    """The messages of an `ArrivalAnnouncer` that the queue still holds, with the event behind each."""
+    return _with_event(queue.read()).select(
+        "event_id",
         F.col("enqueued_at").alias("event_time"),
         F.get_json_object("body", "$.input_path").alias("input_path"),
         "message_key",
@@ -46,6 +45,17 @@ def announcements(queue: TableQueue) -> DataFrame:
     )
 
 
+def arrival_outcomes(ledger: DataFrame) -> DataFrame:
+    """How the job of each announced event has ended, by a consumer's ledger."""
+    return _with_event(ledger).select("event_id", "input_path", "outcome")
+
+
+def _with_event(sent: DataFrame) -> DataFrame:
+    sent_as = message_id(F.col("message_key"))
+    announced = sent.where(sent_as.startswith(_ID_PREFIX))
+    return announced.withColumn("event_id", names.after(_ID_PREFIX, sent_as).cast("long"))
+
+
 class MessageLag(MergingJob):
     """Matches each arrival with the first message for its file in the ten minutes that follow.
 

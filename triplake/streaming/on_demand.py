@@ -2,18 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from triplake.jobs import serving
+from triplake import storage
+from triplake.operators import requests
 from triplake.operators.requests import Inventory
 from triplake.streaming.consumer import QueueConsumer
 
 
-def serve_on_demand(asked: DataFrame, consumer: QueueConsumer, history: Inventory | None = None) -> DataFrame:
+def serve_on_demand(
+    asked: DataFrame, consumer: QueueConsumer, history: Inventory | None = None, repeat_empty: bool = False
+) -> DataFrame:
     """Queue each missing original once, drain the queue, and answer from the updated lake.
 
-    There is one pass only. A file without clean trips leaves no output, so its requests stay
-    ``processing_triggered``. See `triplake.jobs.serving` for ``history``.
+    There is one pass only, and no zone is listed: each distinct period costs two probes before it and two
+    after. A later call queues a period again whose job has failed or whose output has been lost since.
+    A file without clean trips leaves no output, so its requests stay ``processing_triggered``. It is read
+    again only if it is delivered anew, or with ``repeat_empty``. See `triplake.jobs.serving` for ``history``.
     """
-    lake = consumer.lake
-    serving.trigger_missing_periods(asked, lake.inventory().after(history), consumer.queue, lake.root)
+    lake, periods = consumer.lake, storage.settle(requests.requested_periods(asked))
+    before = lake.inventory(periods).after(history)
+    missing = requests.missing_periods(periods, before)
+    consumer.queue.send(requests.archive_jobs(missing, lake.root, before.generations, repeat_empty))
     consumer.drain()
-    return serving.answer_requests(asked, lake, history)
+    return requests.resolve_requests(asked, lake.inventory(periods).after(history))
