@@ -5,7 +5,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from triplake.llm import tasks
+from triplake.llm.token_lists import cut_before_spaces, expanded, regrouped, unpacked
 from triplake.llm.transducer import IncrementalDecoder, MergeTransducer
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -79,12 +80,17 @@ class Tokenizer:
         for token, number in (vocabulary | self._added).items():
             is_bytes = decoder and all(letter in byte_of for letter in token)
             self._spellings[number] = bytes(map(byte_of.get, token)) if is_bytes else token.encode()
+        self.spellings = pa.array(self._spellings)
         self._normalize("")
 
     @classmethod
-    def from_file(cls, path: str | Path) -> "Tokenizer":
-        """Read the file where the application runs; the executors get the tokenizer by broadcast."""
-        return cls(json.loads(Path(path).read_text(encoding="utf-8")))
+    def from_file(cls, path: str | Path, special_tokens: bool = True) -> "Tokenizer":
+        """Read the file where the application runs; the executors get the tokenizer by broadcast.
+
+        Without ``special_tokens``, their texts are encoded like any other.
+        """
+        description = json.loads(Path(path).read_text(encoding="utf-8"))
+        return cls(description if special_tokens else description | {"added_tokens": []})
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The token ids of each text. A word that the texts share is encoded once."""
@@ -94,13 +100,14 @@ class Tokenizer:
             kind = 2 if number % 2 else 1 if _BEYOND_LATIN.search(part) else 0
             (latin, others, added)[kind].append(part)
             kinds.append(kind)
+        spans = cut_before_spaces([self._normalize(part).encode() for part in latin], _ENDS_VISIBLY)
         encoded = [
-            _expanded(_spans([self._normalize(part).encode() for part in latin]), self._encode_spans),
-            _expanded(pa.array(map(self._library_words, others), _TEXT_LISTS), self._encode_words),
+            expanded(spans, self._encode_spans),
+            expanded(pa.array(map(self._library_words, others), _TEXT_LISTS), self._encode_words),
             pa.array([[self._added[part]] for part in added], pa.list_(pa.int32())),
         ]
         in_order = pa.concat_arrays(encoded).take(np.argsort(np.argsort(kinds, kind="stable")))
-        return _regrouped(in_order, np.cumsum([0, *map(len, parts)]))
+        return regrouped(in_order, np.cumsum([0, *map(len, parts)]))
 
     def decode(self, lists: pa.ListArray) -> list[str]:
         """The text of each list of ids. A null list is empty, and null or unknown ids are skipped."""
@@ -118,12 +125,10 @@ class Tokenizer:
 
     def _encode_spans(self, spans: pa.Array) -> pa.ListArray:
         words = list(map(self._word.findall, spans.to_numpy(zero_copy_only=False)))
-        return _expanded(pa.array(words, _TEXT_LISTS), self._encode_words)
+        return expanded(pa.array(words, _TEXT_LISTS), self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids = self.transducer.encode_words(words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
-        offsets = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), np.int32))
+        return unpacked(self.transducer.encode_words(words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()))
 
     def _library_words(self, text: str) -> list[str]:
         """The words as the file's own library finds them, which is several times slower.
@@ -174,29 +179,6 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return tasks.map_batches(rows, decode, StructType(rows.schema.fields[:]).add("decoded", "string"))
 
 
-def _spans(texts: list[bytes]) -> pa.ListArray:
-    """Each text, cut before the spaces that follow a visible character. No word goes on past those."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    bounds = np.cumsum([0, *map(len, texts)])
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == 0x20) & _ENDS_VISIBLY.take(data[:-1])
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    spans = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), spans)
-
-
-def _expanded(lists: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """For each list, the ids of all its texts in a row. ``encode`` sees every distinct text once."""
-    texts = lists.values.dictionary_encode()
-    return _regrouped(encode(texts.dictionary).take(texts.indices), lists.offsets)
-
-
-def _regrouped(lists: pa.ListArray, bounds) -> pa.ListArray:
-    """The lists between consecutive ``bounds``, each run joined into one."""
-    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
-
-
 def _byte_letters() -> list[str]:
     """The character that stands for each byte: itself if it prints, else the next one from U+0100."""
     spare = itertools.count(0x100)

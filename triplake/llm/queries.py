@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake import storage
-from triplake.llm import additive_model, bpe, chat, context_mixing, decision_list, decontamination, language
-from triplake.llm import licenses, near_duplicates, repeats
+from triplake.llm import additive_model, alignment, bpe, chat, context_mixing, decision_list, decontamination
+from triplake.llm import infilling, language, licenses, near_duplicates, pair_index, pieces, repeats
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 LEAST_GOOD_SCORE = 0.3
 
 
@@ -65,12 +67,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the number of its tokens and digests of their ids and of the decoded text."""
     tokenizer = bpe.Tokenizer.from_file(bpe.tokenizer_path(WORD_TOKENIZER))
-    return bpe.encode_texts(read_table(spark, folder, "documents"), tokenizer, decode=True).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return _round_trip_digests(bpe.encode_texts(read_table(spark, folder, "documents"), tokenizer, decode=True), " ")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +107,38 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation in ChatML from the perspective of each participant, with its loss mask."""
     rendered = chat.render_chatml(chat.rotate_perspectives(read_table(spark, folder, "conversations")))
     return rendered.withColumn("n_turns", F.size("messages")).drop("messages")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how a byte-level and a SentencePiece tokenizer line up, and how usual its links are."""
+    a = alignment.Side(bpe.Tokenizer.from_file(bpe.tokenizer_path(BYTE_TOKENIZER), special_tokens=False))
+    b = alignment.Side(pieces.PieceModel.from_file(bpe.tokenizer_path(PIECE_TOKENIZER)), adds_space=True)
+    aligned = alignment.align_tokens(read_table(spark, folder, "documents"), a, b)
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_ends"}
+    digest = F.when(F.col("notation") != "", F.sha2("notation", 256)).otherwise("").alias("groups_sha256")
+    counts = (F.size(values).cast("long").alias(name) for name, values in sizes.items())
+    scores = pair_index.index_links(aligned.select("doc_id", *counts, digest, "links")).scores()
+    return scores.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, where it is cut for infilling, and digests of the result and of the text restored from it."""
+    filled = infilling.fill_in_middle(read_table(spark, folder, "documents"))
+    restored = infilling.restored_text(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    return filled.withColumns(digests).drop("output")
+
+
+def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the number of its pieces and digests of their ids and of the decoded text."""
+    model = pieces.PieceModel.from_file(bpe.tokenizer_path(PIECE_TOKENIZER))
+    return _round_trip_digests(pieces.encode_pieces(read_table(spark, folder, "documents"), model, decode=True), ",")
+
+
+def _round_trip_digests(encoded: DataFrame, separator: str) -> DataFrame:
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), separator), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

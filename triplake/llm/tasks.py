@@ -3,20 +3,18 @@
 import ctypes
 import itertools
 import sys
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from triplake.workers import ship_package
+
 CHUNK_BYTES = 1 << 20
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
@@ -24,7 +22,6 @@ _ROW_BYTES = 64
 _ROWS_PER_BATCH = 8192
 _ARRAY_BLOCK = 1 << 18
 _TASKS_PER_PARTIAL_SUM = 256
-_contexts_with_package = weakref.WeakSet()
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -68,7 +65,7 @@ def map_batches(rows: DataFrame, function: Callable, schema: str | StructType) -
             yield pa.record_batch(list(columns), schema=target)
         _release_memory()
 
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     # Spark looks the columns up by name here, and stumbles over dots and backticks.
     names = [name if name.isidentifier() else f"column {number}" for number, name in enumerate(rows.columns)]
     return rows.toDF(*names).mapInArrow(run, fields)
@@ -140,18 +137,3 @@ def _release_memory() -> None:
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
         library.malloc_trim(0)
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Send this library's code to the executors, so that it need not be installed there."""
-    context = spark.sparkContext
-    package = Path(__file__).resolve().parents[1]
-    if context in _contexts_with_package or not package.is_dir():
-        return
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-code.zip")
-    archive.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as bundle:
-        for source in sorted(package.rglob("*.py")):
-            bundle.write(source, source.relative_to(package.parent))
-    context.addPyFile(str(archive))
-    _contexts_with_package.add(context)
