@@ -1,6 +1,8 @@
 """What must hold for the plans to work on a cluster."""
 
 import re
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -126,6 +128,19 @@ def test_without_a_shared_folder_interim_results_go_to_the_warehouse(spark, tmp_
     assert [storage.shared_folder(session)] == chosen == list(map(str, tmp_path.iterdir()))
 
 
+def test_a_spill_gives_back_the_disk_of_its_shuffles(spark):
+    folders = [Path(one.getPath()) for one in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    before, deadline = shuffle_files(), time.monotonic() + 10
+    counts = spark.range(1000).groupBy(F.expr("id % 10").alias("digit")).count()
+    assert len(storage.spill(counts).collect()) == 10
+    while shuffle_files() - before:
+        assert time.monotonic() < deadline
+
+
 def test_the_size_of_a_lookup_counts_what_its_lists_hold(spark):
     spark.conf.set(joins.BROADCAST_LIMIT_SETTING, "10000")
     try:

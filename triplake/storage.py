@@ -5,6 +5,7 @@ import re
 import secrets
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,6 +18,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The most rows that the application holds of a table that may grow.
 LOCAL_ROWS = 10_000
 
+# Once a table is written, nothing needs the shuffles behind it. Spark would keep them until a garbage collection.
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
@@ -155,11 +159,22 @@ def spill_all(tables: Iterable[DataFrame]) -> DataFrame:
     path = None
     for rows in tables:
         path = path or new_folder(rows.sparkSession, "spill")
-        rows.write.option("compression", "zstd").parquet(path, "append")
+        with _setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+            rows.write.option("compression", "zstd").parquet(path, "append")
     _remove_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
 def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     file_system, location = _locate(spark, own_folder)
     file_system.deleteOnExit(location)
