@@ -8,9 +8,9 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import by_id, odd_rows, table
+from tests.llm.corpus import by_id, odd_rows, prose, table
 from triplake.llm import queries
-from triplake.llm.bpe import Tokenizer, decode_tokens, encode_texts, tokenizer_path
+from triplake.llm.bpe import StreamEncoder, Tokenizer, decode_tokens, encode_texts, tokenizer_path
 from triplake.llm.transducer import IncrementalDecoder, MergeTransducer
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
@@ -21,6 +21,7 @@ AWKWARD = [
     "\x00\x1c\x1f\x7f\x85\xa0\u180e\u200b\u2028\u3000\ufeff\ufffd",
     "a" * 9001 + " " + "ab" * 7000 + "!" * 5000,
 ]
+FRAGMENTS = [*"aE'! \n1\u0301\u0323\u1100\u1161\u11a8中İΣ", "re", "ll", "  ", "<|endoftext|>", "<|endof", "text|>"]
 
 
 @pytest.fixture(scope="module", params=FILES)
@@ -61,6 +62,26 @@ def test_any_mix_of_white_space_matches_the_library(pair, text):
     assert ids_of(own, text) == library.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=9).map("".join), max_size=3), st.integers(1, 20))
+def test_a_window_may_end_anywhere(pair, texts, window):
+    own, library = pair
+    assert own.encode(texts, window).to_pylist() == [library.encode(one, add_special_tokens=False).ids for one in texts]
+
+
+def test_the_encoder_holds_a_bounded_tail_however_long_a_text_or_word_is(pair):
+    own, library = pair
+    rng = random.Random(1)
+    runs = ["".join(rng.choices(alphabet, k=30_000)) for alphabet in ("ethans", "é中e", "'!=", " \n", "12")]
+    for text, repeats, step in (("s".join(runs), 1, 1777), (f" {prose(1, 20_000)}", 40, 100_003)):
+        encoder, ids, whole = StreamEncoder(own), [], text * repeats
+        for start in range(0, len(whole), step):
+            ids += encoder.feed(whole[start : start + step]).flatten().to_numpy().tolist()
+            assert encoder.held_bytes < own.transducer.capacity + 64
+        assert ids + encoder.finish() == library.encode(text, add_special_tokens=False).ids * repeats
+        assert encoder.held_bytes == 0
+
+
 def test_every_character_matches_the_library(pair):
     own, library = pair
     points = [point for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000 and point < 0x33500]

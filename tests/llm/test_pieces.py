@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import by_id, odd_rows, table
-from triplake.llm import pieces, queries
+from triplake.llm import queries, token_lists
 from triplake.llm.bpe import tokenizer_path
 from triplake.llm.pieces import LibraryMismatchError, PieceModel, decode_pieces, encode_pieces
 
@@ -70,11 +70,11 @@ def test_any_ids_decode_as_in_the_library(model, library, lists):
 
 
 def test_a_full_memo_changes_nothing(serialized, library, monkeypatch):
-    monkeypatch.setattr(pieces, "_MEMO_BYTES", 1000)
+    monkeypatch.setattr(token_lists, "MEMO_BYTES", 1000)
     forgetful = PieceModel(serialized)
     for text in AWKWARD * 2:
         assert forgetful.encode([text, "the end"]).to_pylist() == library.encode([text, "the end"])
-    assert len(forgetful._memo) < 10
+    assert len(forgetful._memo.known) < 10
 
 
 def test_the_library_catches_a_wrong_merge(serialized, monkeypatch):

@@ -1,22 +1,27 @@
-"""Encode and decode texts with a byte-level BPE vocabulary from a ``tokenizer.json`` file."""
+"""Encode and decode texts with a byte-level BPE vocabulary from a ``tokenizer.json`` file.
+
+Texts go through a `StreamEncoder` in windows of bounded size, which end wherever they are full.
+"""
 
 import itertools
 import json
 import os
 import re
 import unicodedata
-from collections.abc import Sequence
+from array import array
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from triplake.llm import tasks
-from triplake.llm.token_lists import cut_before_spaces, expanded, regrouped, unpacked
+from triplake.llm.token_lists import Memo, cut_before_spaces, expanded, regrouped, repacked, unpacked
 from triplake.llm.transducer import IncrementalDecoder, MergeTransducer
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -30,9 +35,20 @@ _ODD_SPACE = re.compile(r" [{0} ]+|[{0}][{0} ]*".format(r"\t-\r\x85\xa0\u2000-\u
 # The bytes in which no white space character ends.
 _ENDS_VISIBLY = np.ones(256, bool)
 _ENDS_VISIBLY[[chr(point).encode()[-1] for point in range(0x2065) if chr(point).isspace()]] = False
-_CHUNK_BYTES = 2 << 20
+# A space after a visible character ends whatever came before it: a word, a special token or a composed character.
+_FIRST_CUT, _LAST_CUT = regex.compile("(?<=[!-~]) "), regex.compile("(?r)(?<=[!-~]) ")
+# A character that never composes with the one before it, as marks and the later jamo of a syllable do.
+_LAST_STARTER = regex.compile(r"(?r)[^\p{M}\u1160-\u11ff]")
+# Where a word ends can depend on so many characters after it.
+_WORD_LOOKAHEAD = 2
+# No UTF-8 has this byte. Among words, it starts a run of packed ids that are known already.
+_READY = b"\xff"
+
+WINDOW_CHARS = 2 << 20
+_CHARS_PER_STEP = 1 << 14
+_CHUNK_BYTES = 4 << 20
 _TOKENS_PER_STEP = 1 << 14
-_TEXT_LISTS = pa.list_(pa.string())
+_WORD_LISTS = pa.list_(pa.binary())
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -68,8 +84,11 @@ class Tokenizer:
         if any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized")):
             raise ValueError("Added tokens must match as they are")
         self._added = {token["content"]: token["id"] for token in added}
-        longest_first = sorted(map(regex.escape, self._added), key=len, reverse=True)
-        self._added_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        longest_first = sorted(map(re.escape, self._added), key=len, reverse=True)
+        if any(map(_FIRST_CUT.search, self._added)):
+            raise ValueError("Added tokens must be single words")
+        self._added_pattern = re.compile("|".join(longest_first) or "(?!)")
+        self._unusual = re.compile("|".join([_BEYOND_LATIN.pattern, *longest_first]))
 
         decoder = (description["decoder"] or {}).get("type")
         if decoder not in (None, "ByteLevel"):
@@ -80,7 +99,7 @@ class Tokenizer:
         for token, number in (vocabulary | self._added).items():
             is_bytes = decoder and all(letter in byte_of for letter in token)
             self._spellings[number] = bytes(map(byte_of.get, token)) if is_bytes else token.encode()
-        self.spellings = pa.array(self._spellings)
+        self.spellings, self._memo = pa.array(self._spellings), Memo()
         self._normalize("")
 
     @classmethod
@@ -92,22 +111,18 @@ class Tokenizer:
         description = json.loads(Path(path).read_text(encoding="utf-8"))
         return cls(description if special_tokens else description | {"added_tokens": []})
 
-    def encode(self, texts: Sequence[str]) -> pa.ListArray:
-        """The token ids of each text. A word that the texts share is encoded once."""
-        parts = [self._added_pattern.split(text) for text in texts]
-        latin, others, added, kinds = [], [], [], []
-        for number, part in itertools.chain.from_iterable(map(enumerate, parts)):
-            kind = 2 if number % 2 else 1 if _BEYOND_LATIN.search(part) else 0
-            (latin, others, added)[kind].append(part)
-            kinds.append(kind)
-        spans = cut_before_spaces([self._normalize(part).encode() for part in latin], _ENDS_VISIBLY)
-        encoded = [
-            expanded(spans, self._encode_spans),
-            expanded(pa.array(map(self._library_words, others), _TEXT_LISTS), self._encode_words),
-            pa.array([[self._added[part]] for part in added], pa.list_(pa.int32())),
-        ]
-        in_order = pa.concat_arrays(encoded).take(np.argsort(np.argsort(kinds, kind="stable")))
-        return regrouped(in_order, np.cumsum([0, *map(len, parts)]))
+    def encode(self, texts: Sequence[str], window: int = WINDOW_CHARS) -> pa.ListArray:
+        """The token ids of each text. They are fed to one encoder, ``window`` characters at a time."""
+        encoder, fed, pieces, room, bounds = StreamEncoder(self), [], [], window, [0]
+        for text in texts:
+            start, count = 0, 1
+            while len(text) - start > room:
+                fed.append(encoder.feed(*pieces, text[start : start + room]))
+                pieces, start, room, count = [], start + room, window, count + 1
+            pieces.append(text[start:])
+            room -= len(text) - start
+            bounds.append(bounds[-1] + count)
+        return regrouped(pa.concat_arrays([*fed, encoder.feed(*pieces, "")]), bounds)
 
     def decode(self, lists: pa.ListArray) -> list[str]:
         """The text of each list of ids. A null list is empty, and null or unknown ids are skipped."""
@@ -123,20 +138,24 @@ class Tokenizer:
     def decoder(self) -> IncrementalDecoder:
         return IncrementalDecoder(self._spellings, self._separator)
 
-    def _encode_spans(self, spans: pa.Array) -> pa.ListArray:
-        words = list(map(self._word.findall, spans.to_numpy(zero_copy_only=False)))
-        return expanded(pa.array(words, _TEXT_LISTS), self._encode_words)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        return unpacked(self.transducer.encode_words(words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()))
-
-    def _library_words(self, text: str) -> list[str]:
-        """The words as the file's own library finds them, which is several times slower.
-
-        Beyond Latin script, what is a letter and how it composes depends on the library's Unicode version.
-        """
-        text = self._splitter.normalizer.normalize_str(text) if self._splitter.normalizer else text
-        return [text[start:end] for _, (start, end) in self._splitter.pre_tokenizer.pre_tokenize_str(text)]
+    def _encode_words(self, distinct: pa.Array) -> pa.ListArray:
+        words = distinct.to_numpy(zero_copy_only=False)
+        is_ready = np.asarray(pc.starts_with(distinct, _READY))
+        words[is_ready] = np.fromiter((ids[len(_READY) :] for ids in words[is_ready]), object)
+        words[~is_ready] = np.fromiter(self.transducer.encode_words(words[~is_ready].tolist()), object)
+        return unpacked(words)
+
+    def _word_bounds(self, text: str) -> list[tuple[int, int]]:
+        """Beyond Latin script, what is a letter depends on the Unicode version of the file's own library."""
+        if _BEYOND_LATIN.search(text):
+            return [bounds for _, bounds in self._splitter.pre_tokenizer.pre_tokenize_str(text)]
+        return [word.span() for word in self._word.finditer(text)]
+
+    def _normalize_any(self, text: str) -> str:
+        """And so does how characters compose."""
+        if self._normalizers and _BEYOND_LATIN.search(text):
+            return self._splitter.normalizer.normalize_str(text)
+        return self._normalize(text)
 
     def _normalize(self, text: str) -> str:
         for step in self._normalizers:
@@ -152,6 +171,95 @@ class Tokenizer:
         return text
 
 
+class StreamEncoder:
+    """Takes texts in pieces that may end anywhere, and emits each token as soon as nothing can change it.
+
+    Between two pieces it holds only the unstable tail: what may yet become a special token, the last character
+    with its combining marks, and of the open word less than the transducer's capacity. The stretches that a
+    piece holds whole, from one space to the next, are flushed side by side, and each distinct one only once.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._longest_special = max(map(len, tokenizer._added), default=1)
+        self._squeezes = any(step["type"] == "Replace" for step in tokenizer._normalizers)
+        # Text that is not normalized yet, the open word, and how many bytes of its first character are emitted.
+        self._raw, self._open, self._emitted = "", "", 0
+
+    @property
+    def held_bytes(self) -> int:
+        return len((self._open + self._raw).encode()) - self._emitted
+
+    def feed(self, piece: str, *later_texts: str) -> pa.ListArray:
+        """For each argument, the ids that have become stable.
+
+        ``piece`` continues the open text. Each further argument ends the text before it and opens a new one.
+        """
+        *pieces, last = piece, *later_texts
+        cut = found.start() if (found := _LAST_CUT.search(last)) else 0
+        pieces.append(last[:cut])
+        closed = []
+        if later_texts or found:
+            end = found.start() if (found := _FIRST_CUT.search(pieces[0])) else len(pieces[0])
+            closed, pieces[0] = self._read(pieces[0][:end], ends=True), pieces[0][end:]
+        spans = cut_before_spaces([one.encode() for one in pieces], _ENDS_VISIBLY)
+        whole = expanded(spans, lambda distinct: self._tokenizer._memo.recall(distinct, self._flush))
+        edges = pa.array([closed, self._read(last[cut:], ends=False)], _WORD_LISTS)
+        edges = expanded(edges, self._tokenizer._encode_words)
+        bounds = [0, *range(2, len(pieces) + 1), len(pieces) + 2]
+        return regrouped(pa.concat_arrays([edges[:1], whole, edges[1:]]), bounds)
+
+    def finish(self) -> list[int]:
+        """The last ids of the open text. The encoder is then ready for another."""
+        return self.feed("", "")[0].as_py()
+
+    def _flush(self, spans: list[str]) -> list[bytes]:
+        tokenizer = self._tokenizer
+        unusual = {number: span for number, span in enumerate(spans) if tokenizer._unusual.search(span)}
+        spans = ["" if number in unusual else span for number, span in enumerate(spans)]
+        if tokenizer._normalizers:
+            # The joint is beyond Latin, so none of these spans has it, and no normalizer touches it.
+            spans = tokenizer._normalize("\uffff".join(spans)).split("\uffff")
+        words = list(map(tokenizer._word.findall, spans))
+        for number, span in unusual.items():
+            words[number] = self._read(span, ends=True)
+        return repacked(expanded(pa.array(words, _WORD_LISTS), tokenizer._encode_words))
+
+    def _read(self, text: str, ends: bool) -> list[bytes]:
+        """The words and the ready ids that more text gives. If the stretch ``ends`` there, nothing is held back."""
+        words = []
+        for step in range(0, len(text) or 1, _CHARS_PER_STEP):
+            is_last = ends and step + _CHARS_PER_STEP >= len(text)
+            raw, start = self._raw + text[step : step + _CHARS_PER_STEP], 0
+            decided = len(raw) if is_last else max(len(raw) - self._longest_special + 1, 0)
+            for special in self._tokenizer._added_pattern.finditer(raw):
+                if special.start() < decided:
+                    words += self._split(raw[start : special.start()], ends=True)
+                    words.append(_ready([self._tokenizer._added[special[0]]]))
+                    start = special.end()
+            starter = None if is_last else _LAST_STARTER.search(raw, start, max(decided, start))
+            stop = len(raw) if is_last else starter.start() if starter else start
+            words += self._split(raw[start:stop], is_last)
+            self._raw = raw[stop:]
+        return words
+
+    def _split(self, raw: str, ends: bool) -> list[bytes]:
+        fresh = self._tokenizer._normalize_any(raw)
+        text = self._open + (fresh.removeprefix(" ") if self._squeezes and self._open.endswith(" ") else fresh)
+        decided, words = len(text) if ends else len(text) - _WORD_LOOKAHEAD, []
+        self._open = ""
+        for start, end in self._tokenizer._word_bounds(text):
+            if end > decided:
+                known = text[start : max(decided, start)].encode()
+                tokens, covered = self._tokenizer.transducer.stable(known[self._emitted :])
+                passed = known[: self._emitted + covered].decode(errors="ignore")
+                self._open, self._emitted = text[start + len(passed) :], self._emitted + covered - len(passed.encode())
+                return [*words, _ready(tokens)]
+            words.append(text[start:end].encode()[self._emitted :])
+            self._emitted = 0
+        return words
+
+
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False) -> DataFrame:
     """``doc_id`` and ``token_ids`` of each row. A null or empty text has no tokens.
 
@@ -179,6 +287,10 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return tasks.map_batches(rows, decode, StructType(rows.schema.fields[:]).add("decoded", "string"))
 
 
+def _ready(ids: Iterable[int]) -> bytes:
+    return _READY + array("i", ids).tobytes()
+
+
 def _byte_letters() -> list[str]:
     """The character that stands for each byte: itself if it prints, else the next one from U+0100."""
     spare = itertools.count(0x100)

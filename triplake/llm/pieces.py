@@ -39,8 +39,6 @@ _CHARACTER_MAP, _ADDS_SPACE, _SQUEEZES_SPACES, _MARKS_SPACES = 2, 3, 4, 5
 _WITHOUT_ADDED_SPACE = bytes([_NORMALIZER << 3 | 2, 2, _ADDS_SPACE << 3, 0])
 
 _CHUNK_BYTES = 2 << 20
-# A worker remembers merged words up to about so much memory, of which an entry takes this much beside its text.
-_MEMO_BYTES, _MEMO_ENTRY_BYTES = 96 << 20, 150
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -88,7 +86,7 @@ class PieceModel:
         openings = [own.removeprefix(prefix) if kind == _NORMAL else own for own, kind in zip(spellings, kinds)]
         self._surfaces = pa.array(spellings + openings)
         self._ends_word = (np.arange(256) != ord(" ")) & all(" " not in piece.lstrip(" ") for piece in self._ids)
-        self._memo, self._memo_bytes = {}, 0
+        self._memo = token_lists.Memo()
 
     @classmethod
     def from_file(cls, path: str | Path) -> "PieceModel":
@@ -102,7 +100,8 @@ class PieceModel:
         takes several times as long. A difference raises `LibraryMismatchError`.
         """
         spaced = [(text and self._prefix + text.replace(SPACE_MARK, " ")).encode() for text in texts]
-        ids = token_lists.expanded(token_lists.cut_before_spaces(spaced, self._ends_word), self._encode_words)
+        words = token_lists.cut_before_spaces(spaced, self._ends_word)
+        ids = token_lists.expanded(words, lambda distinct: self._memo.recall(distinct, self._encode_words))
         if check_texts:
             _check(self._text_library, list(texts), ids.to_pylist())
         return ids
@@ -149,17 +148,10 @@ class PieceModel:
             symbols.append(word[start : (start := ends[start])])
         return symbols
 
-    def _encode_words(self, distinct: pa.Array) -> pa.ListArray:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        memo, words = self._memo, distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in memo]
-        merged = [self._symbol_ids(self.merge(word)) for word in new]
-        _check(self._word_library, new, merged)
-        packed = [array("i", ids).tobytes() for ids in merged]
-        memo.update(zip(new, packed))
-        self._memo_bytes += sum(map(len, new + packed)) + _MEMO_ENTRY_BYTES * len(new)
-        return token_lists.unpacked(list(map(memo.__getitem__, words)))
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        merged = [self._symbol_ids(self.merge(word)) for word in words]
+        _check(self._word_library, words, merged)
+        return [array("i", ids).tobytes() for ids in merged]
 
     def _symbol_ids(self, symbols: list[str]) -> list[int]:
         """A character that is no piece becomes its bytes. Without byte pieces, a run of them is one unknown."""

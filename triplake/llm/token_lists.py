@@ -6,6 +6,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A worker remembers encoded words up to about so much memory, of which an entry takes this much beside its text.
+MEMO_BYTES, _ENTRY_BYTES = 96 << 20, 150
+
+
+class Memo:
+    """The packed ids of the words that were encoded lately. It starts afresh when it is full."""
+
+    def __init__(self):
+        self.known, self._bytes = {}, 0
+
+    def recall(self, distinct: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.ListArray:
+        """The ids of each word. ``encode`` makes and packs those of the words that are not known."""
+        if self._bytes > MEMO_BYTES:
+            self.known, self._bytes = {}, 0
+        words = distinct.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self.known.get, words), object, len(words))
+        is_new = np.equal(packed, None)
+        if new := words[is_new].tolist():
+            packed[is_new] = np.fromiter(made := encode(new), object, len(new))
+            self.known.update(zip(new, made))
+            self._bytes += sum(map(len, new + made)) + _ENTRY_BYTES * len(new)
+        return unpacked(packed)
+
 
 def cut_before_spaces(texts: Sequence[bytes], may_precede: np.ndarray) -> pa.ListArray:
     """Each UTF-8 text as strings, cut before every space that follows a byte for which ``may_precede`` holds."""
@@ -32,8 +55,15 @@ def regrouped(lists: pa.ListArray, bounds) -> pa.ListArray:
 
 def unpacked(packed: Sequence[bytes]) -> pa.ListArray:
     """Lists of ids from their 32-bit integers."""
-    offsets = np.cumsum([0, *map(len, packed)]) // 4
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+    _, offsets, data = pa.array(packed, pa.binary()).buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(packed) + 1) // 4
+    return pa.ListArray.from_arrays(bounds, np.frombuffer(data or b"", np.int32, bounds[-1]))
+
+
+def repacked(lists: pa.ListArray) -> list[bytes]:
+    """The reverse of `unpacked`."""
+    buffers = map(pa.py_buffer, (lists.offsets.to_numpy() * 4, lists.values.to_numpy()))
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, *buffers]).to_numpy(zero_copy_only=False).tolist()
 
 
 def spelled(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:

@@ -41,18 +41,25 @@ class MergeTransducer:
         self.capacity = max(2 * self.lookahead + max(self._sizes.values()), _SHORT_WORD)
         self._table = _MergeTable(self._ranks, self._merged)
 
-    def encode(self, word: bytes) -> Iterator[int]:
-        """The tokens of a word, from a buffer that never holds more than `capacity` of its bytes."""
-        done = 0
-        while len(word) - done > self.capacity:
-            stable = done + self.capacity - self.lookahead
-            for token in self._merge([self._inner[byte] for byte in word[done : done + self.capacity]]):
-                if done + self._sizes[token] > stable:
+    def stable(self, start: bytes) -> tuple[list[int], int]:
+        """For the ``start`` of a word that goes on: tokens that no later byte can change, and the bytes they cover.
+
+        Fewer than `capacity` bytes are left over, and no more than that are ever merged at once.
+        """
+        tokens, done = [], 0
+        while len(start) - done >= self.capacity:
+            limit = done + self.capacity - self.lookahead
+            for token in self._merge([self._inner[byte] for byte in start[done : done + self.capacity]]):
+                if done + self._sizes[token] > limit:
                     break
                 done += self._sizes[token]
-                yield token
-        if done < len(word):
-            yield from self._merge([*map(self._inner.__getitem__, word[done:-1]), self._final[word[-1]]])
+                tokens.append(token)
+        return tokens, done
+
+    def encode(self, word: bytes) -> list[int]:
+        """The tokens of a word that is not empty: the stable ones, and then those that its end flushes."""
+        tokens, done = self.stable(word[:-1])
+        return tokens + self._merge([*map(self._inner.__getitem__, word[done:-1]), self._final[word[-1]]])
 
     def encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         """What `encode` emits for each of these words, none of them empty, as packed 32-bit integers."""
@@ -61,7 +68,7 @@ class MergeTransducer:
             if len(word) <= _SHORT_WORD:
                 lanes[len(word)].append(number)
             else:
-                packed[number] = np.fromiter(self.encode(word), np.int32).tobytes()
+                packed[number] = np.array(self.encode(word), np.int32).tobytes()
 
         # Each step makes one merge in every word of `size` tokens, which then joins the words one shorter.
         inner, final = np.array(self._inner, np.int32), np.array(self._final, np.int32)
