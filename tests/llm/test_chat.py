@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests.llm.corpus import table
 from triplake.llm import queries
 from triplake.llm.chat import TURN_END, render_chatml, rotate_perspectives
@@ -17,6 +19,45 @@ def masked(row):
     return [row.text[start:end].removesuffix(TURN_END) for start, end in row.mask]
 
 
+def by_brute_force(turns, perspective):
+    text, mask = "", []
+    for _, _, speaker, content in sorted(turns):
+        role = "assistant" if speaker == perspective else "system" if speaker == "system" else f"user name={speaker}"
+        text += f"<|im_start|>{role}\n"
+        mask += [(len(text), len(text + content + TURN_END))] * (speaker == perspective)
+        text += f"{content}{TURN_END}\n"
+    return text, mask
+
+
+def joined(rows):
+    """The whole text and mask of each dialogue and perspective, from its parts."""
+    whole = defaultdict(lambda: ("", []))
+    for row in sorted(rows, key=lambda row: row.part):
+        text, mask = whole[row[:2]]
+        whole[row[:2]] = text + row.text, mask + [(row.offset + start, row.offset + end) for start, end in row.mask]
+    return whole
+
+
+def all_by_brute_force(turns):
+    dialogues = defaultdict(list)
+    for turn in turns:
+        dialogues[turn[0]].append(turn)
+    views = {(conv_id, speaker) for conv_id, _, speaker, _ in turns if speaker != "system"}
+    return {(conv_id, speaker): by_brute_force(dialogues[conv_id], speaker) for conv_id, speaker in views}
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_the_parts_of_sparsely_numbered_dialogues_join_to_the_whole_text_and_mask(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("nothing_fits_broadcast")
+    speakers = ["system", "early", *["ann", "bo"] * 1000]
+    turns = [(size, 1000 * n, speakers[n], f"😀 {n}") for size in (512, 513, 1700) for n in range(size)]
+    rows = rendered(spark, turns + turns[:3])
+    assert joined(rows) == all_by_brute_force(turns)
+    sizes = sorted((row.conv_id, row.n_parts, len(row.messages)) for row in rows if row.perspective == "early")
+    assert sizes == [(512, 1, 512), (513, 2, 1), (513, 2, 512), (1700, 4, 164), *[(1700, 4, 512)] * 3]
+
+
 def test_each_of_three_participants_becomes_the_assistant(spark):
     turns = [(1, 3, "cy", "😀 no"), (1, 0, "system", "Plan."), (1, 1, "ann", "Tea?")]
     turns += [(1, 2, "bo", "Yes"), (1, 4, "ann", "Ok")]
@@ -41,10 +82,10 @@ def test_long_dialogues_and_tied_turns_come_in_bounded_ordered_parts(spark):
     turns = [(1, number, "ab"[number % 2], f"t{number:03}") for number in range(-5, 45)]
     turns += [(1, 20, "a", f"t020 tie {number}") for number in range(100)]
     parts = [row for row in rendered(spark, turns, turns_per_part=10) if row.perspective == "b"]
-    said = [message.content for row in sorted(parts, key=lambda row: row[2:4]) for message in row.messages]
+    said = [message.content for row in sorted(parts, key=lambda row: row.part) for message in row.messages]
     assert [text[:4] for text in said] == [text[:4] for _, _, _, text in sorted(turns)]
     assert Counter(said) == Counter(turn[3] for turn in turns)
-    assert max(len(row.messages) for row in parts) <= 20
+    assert max(len(row.messages) for row in parts) == 10
 
 
 def test_odd_rows_and_empty_tables(spark):
@@ -54,7 +95,7 @@ def test_odd_rows_and_empty_tables(spark):
     views = {(row.conv_id, row.perspective): masked(row) for row in rendered(spark, turns)}
     assert views == {(1, "a"): ["", long], (1, "unknown"): ["first"], (None, "unknown"): ["lost"], (3, "a"): ["last"]}
     assert rendered(spark, []) == []
-    clashing = spark.createDataFrame(turns, TURNS).selectExpr("*", "1 AS speaker", "2 AS shard", "3 AS dialogue")
+    clashing = spark.createDataFrame(turns, TURNS).selectExpr("*", "1 AS speaker", "2 AS part", "3 AS dialogue")
     assert rotate_perspectives(clashing).count() == len(views)
 
 
@@ -65,3 +106,5 @@ def test_query_trains_on_every_turn_exactly_once(spark, sample):
             expected[turn["conv_id"], turn["role"]].append(turn["text"])
     rows = queries.chat_perspectives(spark, str(sample)).collect()
     assert {(row.conv_id, row.perspective): masked(row) for row in rows} == expected and len(rows) == len(expected)
+    turns = [(turn["conv_id"], turn["turn"], turn["role"], turn["text"]) for turn in table(sample, "conversations")]
+    assert joined(rows) == all_by_brute_force(turns)

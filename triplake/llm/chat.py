@@ -5,9 +5,10 @@ else is a ``user`` with a name, and system turns stay what they are. A dialogue
 gives three training examples, and each turn is learned from in exactly one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triplake import storage
 from triplake.operators import joins
 
 # The markers of the ChatML format.
@@ -15,13 +16,15 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
 TURNS_PER_PART = 512
 
+_PLACE = ["dialogue", "number", "order"]
+
 
 def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The ``messages`` of each ``conv_id`` from each ``perspective``: ``role``, ``name``, ``content``, ``train``.
 
-    ``turns`` has ``conv_id``, ``turn``, ``text`` and the column that ``speaker`` names. A long dialogue
-    comes in parts of about ``turns_per_part`` turns at most, to be read in order of ``first_turn`` and
-    ``shard``, so no row and no task has to hold it whole.
+    ``turns`` has ``conv_id``, ``turn``, ``text`` and the column that ``speaker`` names. So that no row or
+    task has to hold a dialogue whole, each ``part`` has the next ``turns_per_part`` of its turns, whatever their
+    numbers are. The ``n_parts`` parts of a perspective, in order, are exactly its whole list of messages.
 
     A null text is empty, a null or blank speaker is ``unknown``, and a null ``turn`` comes first. Turns with
     the same number are in a fixed but arbitrary order, and exact repeats of a row count once. Rows
@@ -29,22 +32,33 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part:
     whole, other columns are ignored, and no rows give none.
     """
     name = F.coalesce(F.nullif(F.trim(F.col(speaker).cast("string")), F.lit("")), F.lit(UNKNOWN_SPEAKER))
+    content = F.coalesce(F.col("text").cast("string"), F.lit(""))
     said = turns.select(
         # Equal structs join even if they hold a null.
         F.struct("conv_id").alias("dialogue"),
-        F.col("turn").cast("long"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(-(2**63))).alias("number"),
+        F.xxhash64(name, content).alias("order"),
         name.alias("speaker"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("content"),
+        content.alias("content"),
     )
-    participants = said.where(F.col("speaker") != SYSTEM).select("dialogue", F.col("speaker").alias("perspective"))
-    rotated = _parts(said, turns_per_part).join(participants.distinct(), "dialogue")
+    # A dialogue with few rows is all in part 0 and has its speakers at hand, so only the others are looked up.
+    sizes = said.groupBy("dialogue").agg(F.count("*").alias("rows"), F.collect_set("speaker").alias("speakers"))
+    long = joins.measure(sizes.where(F.col("rows") > turns_per_part).drop("rows"))
+    placed = joins.join_lookup(said, _parts(said, long, turns_per_part), _PLACE).fillna({"part": 0, "n_parts": 1})
+    in_order = F.sort_array(F.collect_set(F.struct("number", "order", "speaker", "content"))).alias("turns")
+    parts = joins.join_lookup(placed.groupBy("dialogue", "part", "n_parts").agg(in_order), long, ["dialogue"])
+    participants = F.array_remove(F.coalesce("speakers", F.array_distinct("turns.speaker")), SYSTEM)
+    rotated = parts.withColumn("perspective", F.explode(participants))
     messages = F.transform("turns", lambda turn: _message(turn, F.col("perspective")))
-    return rotated.select("dialogue.conv_id", "perspective", "first_turn", "shard", messages.alias("messages"))
+    return rotated.select("dialogue.conv_id", "perspective", "part", "n_parts", messages.alias("messages"))
 
 
 def render_chatml(rotated: DataFrame) -> DataFrame:
     """``rotated`` with ``text`` and ``mask``, the character ranges of it that carry the loss.
 
+    ``offset`` is the number of characters in the earlier parts. So the parts' texts in order are the text of
+    the whole dialogue, and their ranges, each moved by its part's offset, are its mask.
+
     A range counts from 0 and covers a turn's content and its end marker. Markers inside a turn are broken
     with a space and names are made one word, so that no speaker can pose as another.
     """
@@ -61,32 +75,30 @@ def render_chatml(rotated: DataFrame) -> DataFrame:
 
     nothing = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start: int, end: int>>").alias("mask"))
     text = F.array_join(F.transform(turns, lambda turn: F.concat(turn["head"], turn["body"], F.lit("\n"))), "")
-    return rotated.withColumns({"text": text, "mask": F.aggregate(turns, nothing, advance)["mask"]})
+    rendered = rotated.withColumns({"text": text, "mask": F.aggregate(turns, nothing, advance)["mask"]})
+
+    place, size = F.struct("conv_id", "perspective", "part"), F.col("size")
+    sizes = rendered.where(F.col("n_parts") > 1).withColumn("size", F.length("text"))
+    offset = F.sum(size).over(Window.partitionBy("conv_id", "perspective").orderBy("part")) - size
+    offsets = sizes.select(place.alias("_place"), offset.alias("offset"))
+    placed = joins.join_lookup(rendered.drop("offset").withColumn("_place", place), offsets, ["_place"])
+    return placed.drop("_place").fillna({"offset": 0})
 
 
-def _parts(said: DataFrame, turns_per_part: int) -> DataFrame:
-    """The sorted ``turns`` of each short dialogue, and of each range of turn numbers in a long one.
+def _parts(said: DataFrame, dialogues: joins.Measured, turns_per_part: int) -> DataFrame:
+    """The ``part`` of each turn of these dialogues, by its rank, and their ``n_parts``.
 
-    Repeated numbers can put any number of rows into a range. Such a range is split by number, and the
-    rows of one number by their hash.
+    Only the turns' places are sorted, in slices, so that one dialogue can spread over any number of tasks.
     """
-    long = said.groupBy("dialogue").agg(F.count("*").alias("length")).where(F.col("length") > turns_per_part)
-    number = F.coalesce("turn", F.lit(-(2**63)))
-    range_start = F.coalesce(F.try_subtract(number, F.pmod(number, F.lit(turns_per_part))), number)
-    is_long = F.col("length").isNotNull()
-    ranged = joins.join_lookup(said, long, ["dialogue"])
-    ranged = ranged.withColumns({"number": number, "range": F.when(is_long, range_start)})
-    sizes = ranged.where(is_long).groupBy("dialogue", "range", "number").count()
-    ranges = sizes.groupBy("dialogue", "range").agg(F.sum("count").alias("rows"))
-    crowded = sizes.join(ranges.where(F.col("rows") > turns_per_part), ["dialogue", "range"], "left_semi")
-    shards = crowded.select("dialogue", "number", F.ceil(F.col("count") / turns_per_part).alias("shards"))
-
-    order = F.xxhash64("speaker", "content")
-    shard = F.coalesce(F.pmod(order, F.col("shards")), F.lit(0)).cast("int")
-    start = F.when(F.col("shards").isNull(), F.col("range")).otherwise(F.col("number"))
-    grouped = joins.join_lookup(ranged, shards, ["dialogue", "number"]).groupBy("dialogue", start, shard.alias("shard"))
-    turns = F.sort_array(F.collect_set(F.struct("number", order.alias("order"), "speaker", "content")))
-    return grouped.agg(F.min("turn").alias("first_turn"), turns.alias("turns"))
+    places = joins.join_lookup(said, dialogues, ["dialogue"], "left_semi").select(*_PLACE).distinct()
+    sliced = storage.checkpoint(places.repartitionByRange(*_PLACE).withColumn("slice", F.spark_partition_id()))
+    whole, count = Window.partitionBy("dialogue"), F.col("count")
+    before = (F.sum(count).over(whole.orderBy("slice")) - count).alias("before")
+    n_parts = F.ceil(F.sum(count).over(whole) / turns_per_part).alias("n_parts")
+    starts = sliced.groupBy("dialogue", "slice").count().select("dialogue", "slice", before, n_parts)
+    rank = F.col("before") + F.row_number().over(Window.partitionBy("dialogue", "slice").orderBy("number", "order")) - 1
+    ranked = joins.join_lookup(sliced, starts, ["dialogue", "slice"], "inner")
+    return ranked.select(*_PLACE, F.floor(rank / turns_per_part).alias("part"), "n_parts")
 
 
 def _message(turn: Column, perspective: Column) -> Column:
