@@ -5,7 +5,7 @@ import regex
 
 from tests.llm.corpus import by_id, documents, edited, prose, table
 from triplake.llm import queries
-from triplake.llm.license_templates import COMMON_TEMPLATES, Template
+from triplake.llm.license_templates import COMMON_TEMPLATES, SPDX_IDENTIFIERS, Template
 from triplake.llm.licenses import TemplateIndex, find_licenses
 
 
@@ -26,7 +26,7 @@ def containment_by_brute_force(template, text):
 
 
 def test_every_template_is_found_where_it_stands(index):
-    for number, (license, text) in enumerate(COMMON_TEMPLATES):
+    for number, (license, text, _) in enumerate(COMMON_TEMPLATES):
         before = prose(number, number * 97 % 4500) + " "
         (match,) = index.scan(f"{before}{text.upper()}\n{prose(-number, 30)}")
         assert (match.license, match.start, match.containment) == (license, len(before), 1.0)
@@ -52,9 +52,39 @@ def test_scattered_pieces_and_neighbouring_versions_do_not_match(index):
     assert [match.license for match in index.scan("Licensed under CC BY-NC-SA 4.0.")] == ["CC-BY-NC-SA-4.0"]
 
 
-def test_a_template_needs_a_whole_shingle():
-    with pytest.raises(ValueError, match="fewer than 3 words"):
-        TemplateIndex([Template("MIT", "MIT License")])
+def test_siblings_and_versions_get_their_own_names(index):
+    notice = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General "
+        "Public License as published by the Free Software Foundation; either version {} of the License, or (at your "
+        "choice) any later version."
+    )
+    manual = (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        "Documentation License, Version 1.2 or any later version published by the Free Software Foundation;"
+    )
+    expected = {
+        notice.format("", 3): ["GPL-3.0"],
+        notice.format("", 2): ["GPL-2.0"],
+        notice.format("Affero ", 3): ["AGPL-3.0"],
+        notice.format("Lesser ", 3): ["LGPL-3.0"],
+        notice.format("Lesser ", 2.1): ["LGPL-2.1"],
+        notice.format("Imaginary ", 3): [],
+        notice.format("", 9): [],
+        manual: ["GFDL-1.2"],
+        "MIT License": ["MIT"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+    }
+    expected |= {f"// SPDX-License-Identifier: {name}\n": [name] for name in SPDX_IDENTIFIERS}
+    assert {"BSD-3-Clause", "AGPL-3.0", "MPL-2.0"} < set(SPDX_IDENTIFIERS)
+    assert {text: [match.license for match in index.scan(text)] for text in expected} == expected
+
+
+def test_a_template_needs_a_word_and_its_decisive_phrases_a_whole_shingle():
+    with pytest.raises(ValueError, match="no word"):
+        TemplateIndex([Template("X", "(!)")])
+    for phrase in ("one two", "one two four"):
+        with pytest.raises(ValueError, match="needs 3 words of its template"):
+            TemplateIndex([Template("X", "one two three four", (phrase,))])
 
 
 def test_odd_rows_and_empty_tables(spark, odd, no_documents):

@@ -1,36 +1,39 @@
-"""Wording by which common licenses are recognised: their names, and sentences of their standard notices."""
+"""Wording by which common licenses are recognised: their SPDX tags, their names, and their standard notices."""
 
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A piece of ``text`` that points to ``license``, an SPDX identifier where there is one."""
+    """A piece of ``text`` that points to ``license``, an SPDX identifier where there is one.
+
+    A match must have each of the ``decisive`` phrases whole. They tell the license from its siblings and versions.
+    """
 
     license: str
     text: str
+    decisive: tuple[str, ...] = ()
 
 
-_NAMES = {
-    "MIT": ["under the MIT License", "SPDX-License-Identifier: MIT"],
-    "Apache-2.0": ["Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"],
-    "GPL-2.0": ["GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0"],
-    "GPL-3.0": ["GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0"],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["GNU Affero General Public License, version 3"],
-    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
-    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
-    "BSD-2-Clause": ["BSD 2-Clause License"],
-    "BSD-3-Clause": ["BSD 3-Clause License"],
-    "CC0-1.0": ["CC0 1.0 Universal"],
-    "All-Rights-Reserved": [
-        "All rights reserved",
-        "Alle Rechte vorbehalten",
-        "Tous droits réservés",
-        "Todos los derechos reservados",
-    ],
-}
+# Families of licenses, each with its full name and its versions as that name gives them.
+_GNU_LICENSES = [
+    ("GPL", "GNU General Public License", ("1", "2", "3")),
+    ("LGPL", "GNU Library General Public License", ("2",)),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+    ("AGPL", "GNU Affero General Public License", ("3",)),
+]
+_OTHER_FAMILIES = [
+    ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3")),
+    ("Apache", "Apache License", ("1.1", "2.0")),
+    ("MPL", "Mozilla Public License", ("1.1", "2.0")),
+    ("EPL", "Eclipse Public License", ("1.0", "2.0")),
+    ("CDDL", "Common Development and Distribution License", ("1.0", "1.1")),
+    ("BSL", "Boost Software License", ("1.0",)),
+    ("OFL", "SIL Open Font License", ("1.1",)),
+    ("EUPL", "European Union Public Licence", ("1.1", "1.2")),
+    ("Artistic", "Artistic License", ("1.0", "2.0")),
+]
 
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 _CREATIVE_COMMONS_TERMS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -40,42 +43,122 @@ _CREATIVE_COMMONS_TERMS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-_GPL_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-    "General Public License as published by the Free Software Foundation, either version {} of the License, "
-    "or (at your option) any later version."
+_SINGLE_NAMES = {
+    "MIT": "MIT License",
+    "MIT-0": "MIT No Attribution",
+    "ISC": "ISC License",
+    "Zlib": "zlib License",
+    "0BSD": "BSD Zero Clause License",
+    "BSD-2-Clause": "BSD 2-Clause",
+    "BSD-3-Clause": "BSD 3-Clause",
+    "BSD-4-Clause": "BSD 4-Clause",
+    "CC0-1.0": "CC0 1.0",
+    "Unlicense": "The Unlicense",
+}
+_RESERVATIONS = (
+    "All rights reserved",
+    "Alle Rechte vorbehalten",
+    "Tous droits réservés",
+    "Todos los derechos reservados",
 )
 
-_NOTICES = {
-    "MIT": (
+_GNU_NOTICE = (
+    "is free software: you can redistribute it and/or modify it under the terms of the {} as published by the "
+    "Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+_GFDL_NOTICE = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+    "Documentation License, Version {} or any later version published by the Free Software Foundation"
+)
+_NOTICES = [
+    Template(
+        "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction'
+        'associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    "Apache-2.0": (
+    Template(
+        "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License. You may obtain a copy of the License at"
+        "compliance with the License. You may obtain a copy of the License at",
+        ("Apache License, Version 2.0",),
+    ),
+    Template(
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+        "MPL was not distributed with this file, You can obtain one at",
+        ("Mozilla Public License, v. 2.0",),
     ),
-    "GPL-2.0": _GPL_NOTICE.format(2),
-    "GPL-3.0": _GPL_NOTICE.format(3),
-    "BSD": (
+    Template(
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+        "License 2.0 which is available at",
+        ("Eclipse Public License 2.0",),
+    ),
+    Template(
+        "BSL-1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+        "software and accompanying documentation covered by this license",
+        ("person or organization",),
+    ),
+    Template(
+        "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met"
+        "provided that the following conditions are met",
     ),
-    "ISC": (
+    Template(
+        "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
         "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
-        "in all copies."
+        "in all copies.",
+        ("provided that the above",),
     ),
-    "Unlicense": "This is free and unencumbered software released into the public domain.",
-}
+    Template(
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial "
+        "applications, and to alter it and redistribute it freely, subject to the following restrictions",
+    ),
+    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+]
 
-COMMON_TEMPLATES = (
-    *(Template(license, text) for license, texts in _NAMES.items() for text in texts),
+
+def _versions(families: list[tuple]) -> list[tuple[str, str, str]]:
+    """The SPDX identifier, the name and the version of every license of these families."""
+    return [
+        (f"{family}-{version if '.' in version else version + '.0'}", name, version)
+        for family, name, versions in families
+        for version in versions
+    ]
+
+
+_NAMES = [
+    *_SINGLE_NAMES.items(),
     *(
-        Template(f"CC-{code}-{version}", text)
+        (license, f"{name}, {word}{version}")
+        for license, name, version in _versions(_GNU_LICENSES + _OTHER_FAMILIES)
+        for word in ("version ", "v. ", "v", "")
+    ),
+    *(
+        (f"CC-{code}-{version}", text)
         for code, terms in _CREATIVE_COMMONS_TERMS.items()
-        for version in ("3.0", "4.0")
+        for version in _CREATIVE_COMMONS_VERSIONS
         for text in (f"CC {code} {version}", f"Creative Commons {terms} {version}")
     ),
-    *(Template(license, text) for license, text in _NOTICES.items()),
+]
+SPDX_IDENTIFIERS = tuple(dict(_NAMES))
+_TAGS = [(license, f"SPDX-License-Identifier: {license}") for license in SPDX_IDENTIFIERS]
+
+COMMON_TEMPLATES = (
+    # In a name or a tag every word counts.
+    *(Template(license, text, (text,)) for license, text in _NAMES + _TAGS),
+    *(Template("All-Rights-Reserved", text) for text in _RESERVATIONS),
+    *(
+        Template(license, _GNU_NOTICE.format(name, version), (f"the {name}", f"version {version} of"))
+        for license, name, version in _versions(_GNU_LICENSES)
+    ),
+    *(
+        Template(license, _GFDL_NOTICE.format(version), (f"{name}, Version {version}",))
+        for license, name, version in _versions(_OTHER_FAMILIES)
+        if license.startswith("GFDL")
+    ),
+    *_NOTICES,
 )

@@ -1,9 +1,9 @@
 """License scans: MinHash bands over overlapping windows retrieve templates, and containment verifies them.
 
 A template matches if a stretch of the text, at most a quarter longer than the template, contains
-``containment`` of its word shingles. Windows are sized for each template and overlap so that some window
-holds any such stretch whole. That puts a floor under the Jaccard similarity of template and window,
-and the number of bands follows from the floor and the wanted ``recall``.
+``containment`` of its word shingles, among them all of its decisive phrases. Windows are sized for each
+template and overlap so that some window holds any such stretch whole. That puts a floor under the Jaccard
+similarity of template and window, and the number of bands follows from the floor and the wanted ``recall``.
 """
 
 import functools
@@ -52,7 +52,8 @@ class _BandTable(NamedTuple):
 class TemplateIndex:
     """Templates, indexed so that each match is retrieved with probability ``recall`` or more.
 
-    Words are runs of letters and digits, without regard to case. A template needs ``shingle_words`` words.
+    Words are runs of letters and digits, without regard to case. A template of fewer than ``shingle_words``
+    words is one shorter shingle.
     """
 
     def __init__(
@@ -62,13 +63,19 @@ class TemplateIndex:
         recall: float = 0.999,
         shingle_words: int = 3,
     ):
-        self.templates, self.containment, self.shingle_words = list(templates), containment, shingle_words
-        self._shingles, self._stretches = [], []
+        short = [template for template in templates if len(_words(template.text).hashes) < shingle_words]
+        if short and shingle_words == 1:
+            raise ValueError(f"The template {short[0].text!r} has no word")
+        self._shorter = TemplateIndex(short, containment, recall, shingle_words - 1) if short else None
+        self.templates = [template for template in templates if template not in short]
+        self.containment, self.shingle_words = containment, shingle_words
+        self._shingles, self._stretches, self._decisive = [], [], []
         members, bands = defaultdict(list), Counter()
         for number, template in enumerate(self.templates):
-            shingles = Spans(_words(template.text).hashes).windows(shingle_words)
-            if not len(shingles):
-                raise ValueError(f"The template {template.text!r} has fewer than {shingle_words} words")
+            shingles, *phrases = (self._shingled(_words(text)) for text in (template.text, *template.decisive))
+            if not all(len(phrase) and np.isin(phrase, shingles).all() for phrase in phrases):
+                raise ValueError(f"A decisive phrase needs {shingle_words} words of its template {template.text!r}")
+            self._decisive.append({shingle for phrase in phrases for shingle in phrase.tolist()})
             self._shingles.append(np.unique(shingles))
             self._stretches.append(stretch := len(shingles) * 5 // 4)
             level = max(len(shingles) // 2, 1).bit_length() - 1
@@ -85,11 +92,8 @@ class TemplateIndex:
 
     def scan(self, text: str) -> list[Match]:
         """Each template's best match, in order of position. Of matches that overlap, the best stays."""
-        words = _words(text)
-        shingles = Spans(words.hashes).windows(self.shingle_words)
-        found = [match for number in self.candidates(shingles) for match in self._verify(number, shingles, words)]
         kept = []
-        for match in sorted(found, key=lambda one: (-one.containment, one.start - one.end, one)):
+        for match in sorted(self._matches(_words(text)), key=lambda one: (-one.containment, one.start - one.end, one)):
             if all(match.end <= other.start or other.end <= match.start for other in kept):
                 kept.append(match)
         return sorted(kept, key=lambda one: one.start)
@@ -108,8 +112,18 @@ class TemplateIndex:
                     found.update(table.templates.get(key, ()))
         return found
 
+    def _matches(self, words: Words) -> Iterator[Match]:
+        shingles = self._shingled(words)
+        for number in self.candidates(shingles):
+            yield from self._verify(number, shingles, words)
+        if self._shorter:
+            yield from self._shorter._matches(words)
+
+    def _shingled(self, words: Words) -> np.ndarray:
+        return Spans(words.hashes).windows(self.shingle_words)
+
     def _needed(self, number: int) -> int:
-        return math.ceil(self.containment * len(self._shingles[number]) - 1e-9)
+        return max(math.ceil(self.containment * len(self._shingles[number]) - 1e-9), len(self._decisive[number]))
 
     def _permuted(self, shingles: np.ndarray) -> np.ndarray:
         """Each shingle's value under every hash function. An odd multiplier permutes 32-bit numbers."""
@@ -125,7 +139,7 @@ class TemplateIndex:
         return table
 
     def _verify(self, number: int, shingles: np.ndarray, words: Words) -> Iterator[Match]:
-        """The first stretch that holds the most of a template's shingles, if those are enough."""
+        """The first stretch that holds the most of a template's shingles, if those are enough and the right ones."""
         own = self._shingles[number]
         places = np.flatnonzero(own.take(np.searchsorted(own, shingles), mode="clip") == shingles)
         places, values = places.tolist(), shingles[places].tolist()
@@ -137,7 +151,7 @@ class TemplateIndex:
                 if not inside[values[first]]:
                     del inside[values[first]]
                 first += 1
-            if len(inside) > best[0]:
+            if len(inside) > best[0] and inside.keys() >= self._decisive[number]:
                 best = len(inside), places[first], place + self.shingle_words - 1
         held, first_word, last_word = best
         if held >= self._needed(number):
