@@ -95,8 +95,13 @@ def test_items_shorter_than_the_masks_match_when_quoted_whole(spark):
     items = [prose(200 + size, size) for size in range(1, 7)]
     texts = [f"{prose(1, 9)} {item.upper()}, {prose(2, 9)}" for item in items]
     texts += [items[2], edited(items[5], 3), items[5].rsplit(" ", 1)[0], "?!", None]
-    flagged = by_id(flag_contaminated(documents(spark, texts), benchmark(spark, *items, "?!")))
-    assert [flagged[n].item_ids for n in range(len(texts))] == [[0], [1], [2], [3], [4], [5], [2], [], [], [], []]
+    docs, short = documents(spark, texts), benchmark(spark, *items, "?!")
+    quoted = [[0], [1], [2], [3], [4], [5], [2], [], [], [], []]
+    flagged = sorted(flag_contaminated(docs, short, Seeding(short_items_count=True)).collect())
+    assert [row.item_ids for row in flagged] == [row.short_item_ids for row in flagged] == quoted
+    flagged = sorted(flag_contaminated(docs, short).collect())
+    assert [row.short_item_ids for row in flagged] == quoted and not any(row.contaminated for row in flagged)
+    assert drop_contaminated(docs, short).count() == len(texts)
 
 
 def test_scripts_without_spaces_are_compared_by_letter(spark):

@@ -33,13 +33,15 @@ class Seeding:
 
     Tokens are runs of letters and digits in lower case; in scripts without spaces each letter is a token.
     An item shorter than the window must be there whole, with as many substitutions as the masks can make
-    up for in its length, and with none if it is shorter than every mask. So an item of one common word
-    matches every text with that word. Only an item without any token never matches.
+    up for in its length, and with none if it is shorter than every mask. Such a *short* item may be as little
+    as one common word, so its overlaps are reported apart, and contaminate only with ``short_items_count``.
+    Only an item without any token never matches.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("##-####", "##--#-###")
+    short_items_count: bool = False
 
     def __post_init__(self):
         if any(set(mask) - set("#-") or mask[:1] + mask[-1:] != "##" for mask in self.masks):
@@ -102,31 +104,43 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeding: Seeding =
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
-    """For each row: ``doc_id``, ``contaminated``, the ``item_ids`` it overlaps and its ``longest_overlap``.
+    """For each row: ``doc_id``, ``contaminated``, the ``item_ids`` that make it so, and their ``longest_overlap``.
+
+    ``short_item_ids`` are the short items that it quotes, whether they count or not.
 
     Rows that share a ``doc_id``, or lack one, are one document. Null and empty texts match nothing, and
     neither does anything in an empty benchmark. Texts are searched whole. Other columns are ignored.
     """
     overlaps = benchmark_overlaps(docs, benchmark, seeding)
+    counts, is_short = _contaminates(seeding), F.col("n_tokens") < seeding.shortest_mask
     found = overlaps.groupBy(F.xxhash64("doc_id").alias("doc")).agg(
-        F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.max("n_tokens").alias("n_tokens")
+        F.array_sort(F.collect_set(F.when(counts, F.col("item_id")))).alias("item_ids"),
+        F.array_sort(F.collect_set(F.when(is_short, F.col("item_id")))).alias("short_item_ids"),
+        F.max(F.when(counts, F.col("n_tokens"))).alias("n_tokens"),
     )
+    no_items = F.array().cast(found.schema["item_ids"].dataType)
     flagged = joins.join_lookup(docs.select("doc_id", F.xxhash64("doc_id").alias("doc")), found, ["doc"])
     return flagged.select(
         "doc_id",
         F.col("n_tokens").isNotNull().alias("contaminated"),
-        F.coalesce("item_ids", F.array().cast(found.schema["item_ids"].dataType)).alias("item_ids"),
+        F.coalesce("item_ids", no_items).alias("item_ids"),
         F.coalesce("n_tokens", F.lit(0)).alias("longest_overlap"),
+        F.coalesce("short_item_ids", no_items).alias("short_item_ids"),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     """The rows of ``docs``, unchanged, that `flag_contaminated` does not flag."""
-    leaks = benchmark_overlaps(docs, benchmark, seeding).select(F.xxhash64("doc_id").alias("doc")).distinct()
+    leaks = benchmark_overlaps(docs, benchmark, seeding).where(_contaminates(seeding))
+    leaks = leaks.select(F.xxhash64("doc_id").alias("doc")).distinct()
     keyed = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), F.xxhash64("doc_id").alias("doc"))
     return joins.join_lookup(keyed, leaks, ["doc"], "left_anti").select("row.*")
 
 
+def _contaminates(seeding: Seeding) -> Column:
+    return (F.col("n_tokens") >= seeding.shortest_mask) | seeding.short_items_count
+
+
 def _tokens() -> Column:
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
