@@ -1,7 +1,7 @@
 """How a stream of bytes becomes binary decisions, and the contexts in which those are predicted.
 
 Each byte is coded by a Huffman tree, so that it takes about four decisions and not eight. The bytes of
-many texts are sorted by gate and leaf. All decisions at one node of the tree are then one slice, with
+many units are sorted by gate and leaf. All decisions at one node of the tree are then one slice, with
 its zeros first, and a predictor needs a single table lookup per decision.
 """
 
@@ -10,10 +10,10 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from triplake.llm import tasks
 from triplake.llm.hashing import GOLDEN, Spans, mix, ragged_range
-from triplake.llm.unigram import CHUNK_BYTES, token_ends, token_stream
+from triplake.llm.text_units import HEAD_BYTES, HEAD_TAG, HISTORY_BYTES, MATCH_BYTES, MATCHED_TAIL_TAG, WORD_END
 
 NODES = 255
 # The gate of a byte is its place in its word, up to 5, or 6 and 7 within a short and a long match.
@@ -21,15 +21,11 @@ GATES = 8
 # The contexts are the last 2 bytes, the last 5 bytes, the word so far, and the byte that a match expects.
 CONTEXTS = 4
 
-_PLACE_BITS = 19
-# Contexts start afresh after so many bytes of one text, which bounds the memory that it takes.
-SEGMENT_BYTES = 1 << _PLACE_BITS
-
 
 class CodeTree:
     """A Huffman tree over all 256 bytes. A node is a range of leaves, and where it is split.
 
-    Above a leaf lie ``depths`` nodes, which its row of ``paths`` begins with. Two leaves have ``shared`` in common.
+    Above a leaf lie ``depths`` nodes, which its row of ``paths`` begins with.
     """
 
     def __init__(self, byte_counts: np.ndarray):
@@ -45,7 +41,6 @@ class CodeTree:
         self.nodes = np.array(nodes)
         above = (self.nodes[:, 0] <= np.arange(256)[:, None]) & (np.arange(256)[:, None] < self.nodes[:, 2])
         self.depths, self.paths = above.sum(axis=1), np.argsort(~above, axis=1, kind="stable")
-        self.shared = above.astype(np.int32) @ above.T
         self.node_depths = (above.cumsum(axis=1) - 1)[self.nodes[:, 0], np.arange(NODES)].tolist()
 
 
@@ -60,32 +55,59 @@ class Decisions(NamedTuple):
 
 
 class Run:
-    """The bytes of some segments: each one's gate, its leaf, and for every context its ``keys``.
+    """The bytes that some `text_units` stand for: each one's unit in ``owners``, its gate and its leaf.
 
-    A key is the hash of the context, with the leaf in its low 8 bits.
+    A key is the hash of a context, with the leaf in its low 8 bits. ``keys`` are the run's distinct ones, in the
+    order of their high bits, and ``key_numbers`` has a row for each context that says which one each byte has.
+    ``draws`` has a number below 1 for each unit, which depends on nothing else.
     """
 
-    def __init__(self, segments: list[bytes], tree: CodeTree):
-        data = np.frombuffer(b"".join(segments), np.uint8)
-        self.tree, self.leaves = tree, tree.leaf_of.take(data)
-        self.gates, contexts = _contexts(data, np.array([len(segment) for segment in segments]))
-        self.keys = [context * GOLDEN & ~np.uint64(255) | self.leaves for context in contexts]
+    def __init__(self, units: pa.BinaryArray, tree: CodeTree):
+        _, offsets, content = units.buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(units) + 1, 4 * units.offset).astype(np.int64)
+        padded = np.frombuffer(b"".join([bytes(8), content, bytes(8)]), np.uint8)
+        data, starts, ends = padded[8:-8], bounds[:-1], bounds[1:]
+        # Entry n has the 8 bytes before place n.
+        before = np.ndarray(len(data) + 1, "<i8", padded, strides=(1,))
+
+        tags = data[ends - 1].astype(np.int64)
+        is_head, is_tagged = tags >= HEAD_TAG, tags >= MATCHED_TAIL_TAG
+        kinds, first_places = (tags >> 2 & 3) * is_tagged, np.where(is_head, tags & 3, HEAD_BYTES)
+        lasting = np.where(is_head, first_places + 1, before[ends] >> 16 & 0xFFFFFFFF) * (kinds > 0)
+        sizes = np.where(is_head, 1, np.maximum(ends - MATCH_BYTES * is_tagged - starts - HEAD_BYTES, 0))
+        self.owners, steps = ragged_range(sizes)
+        at = (starts + np.where(is_head, HISTORY_BYTES, HEAD_BYTES))[self.owners] + steps
+        places, lasting, kinds = first_places[self.owners] + steps, lasting[self.owners], kinds[self.owners]
+
+        history = before[at] >> 24 & (1 << 40) - 1
+        history = np.where(places == HEAD_BYTES, history & ~255 | ord(WORD_END), history)
+        spans, under_match = Spans(data), places < lasting
+        expected = np.where(places == lasting - 1, data[ends - 2][self.owners], data[at])
+        expected = under_match * (expected + 256 * kinds + 1024 * (places == 0))
+        contexts = np.array([history >> 24, history, spans.between(at - places, at).view(np.int64), expected])
+        salts = np.arange(1, CONTEXTS + 1, dtype=np.uint64)[:, None] * GOLDEN
+
+        self.tree, self.leaves = tree, tree.leaf_of.take(data[at])
+        self.gates = np.where(under_match, 5 + kinds, np.minimum(places, 5))
+        self.keys, numbers = _distinct((mix(contexts.view(np.uint64) + salts) & ~np.uint64(255) | self.leaves).ravel())
+        self.key_numbers = numbers.reshape(CONTEXTS, -1)
+        self.draws = (spans.between(starts, ends) >> 54) / 1024
 
 
 class SortedRun:
-    """A run in order of gate and leaf. ``places`` says where each byte came from.
+    """A run's bytes, or the ``chosen`` ones, in order of gate and leaf. ``places`` says where each came from.
 
-    For each context there are ``logits``, and the ``slots`` at which those of each byte's path begin.
+    ``logits`` has those of the nodes above the leaf of each of the run's keys. For each context, ``slots``
+    says where those of each byte begin.
     """
 
-    def __init__(self, run: Run, tables: list):
+    def __init__(self, run: Run, logits: np.ndarray, chosen: np.ndarray | slice = slice(None)):
         # Sorting numbers that carry their place in the low bits is several times faster than an argsort.
-        keys = (run.gates.astype(np.uint32) << 8 | run.leaves) << _PLACE_BITS
-        keys = np.sort(keys | np.arange(len(keys), dtype=np.uint32))
-        self.places = (keys & SEGMENT_BYTES - 1).astype(np.intp)
-        self.logits, slots = zip(*(table.look_up(own, run.tree) for table, own in zip(tables, run.keys)))
-        self.slots, self._depths = [own.take(self.places) for own in slots], run.tree.node_depths
-        bounds = np.searchsorted(keys, np.arange((GATES << 8) + 1, dtype=np.uint32) << _PLACE_BITS)
+        keys = np.sort(((run.gates << 8 | run.leaves) << 32 | np.arange(len(run.gates)))[chosen])
+        depths = run.tree.depths.take(run.keys.astype(np.uint8))
+        self.places, self.logits, self._depths = keys & 0xFFFFFFFF, logits, run.tree.node_depths
+        self.slots = (np.cumsum(depths) - depths).take(run.key_numbers.take(self.places, axis=1))
+        bounds = np.searchsorted(keys, np.arange((GATES << 8) + 1) << 32)
         self._bounds = bounds[(np.arange(GATES) << 8)[:, None, None] + run.tree.nodes]
 
     def decisions(self) -> Iterator[Decisions]:
@@ -94,68 +116,16 @@ class SortedRun:
             yield Decisions(gate, node, self._depths[node], slice(start, stop), middle)
 
 
-def runs(streams: list[bytes], tree: CodeTree) -> Iterator[tuple[list[int], list[int], Run]]:
-    """The streams in runs of bounded size, each with the stream and the size of its segments."""
-    owners, segments, size = [], [], 0
-    for owner, stream in enumerate(streams):
-        for start in range(0, len(stream), SEGMENT_BYTES):
-            segment = stream[start : start + SEGMENT_BYTES]
-            if size + len(segment) > SEGMENT_BYTES:
-                yield owners, list(map(len, segments)), Run(segments, tree)
-                owners, segments, size = [], [], 0
-            owners.append(owner)
-            segments.append(segment)
-            size += len(segment)
-    if segments:
-        yield owners, list(map(len, segments)), Run(segments, tree)
-
-
-def text_runs(batches, tree: CodeTree) -> Iterator[Run]:
-    """The runs of the token streams of record batches whose last column is `tasks.text_bytes`."""
-    for _, texts in tasks.chunks(batches, CHUNK_BYTES):
-        yield from (run for *_, run in runs(list(map(token_stream, texts)), tree))
-
-
-def _contexts(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The gate and the contexts of every byte. They depend only on earlier bytes of its own segment."""
-    segment_starts = np.cumsum(sizes) - sizes
-    padded = np.concatenate([np.zeros(8, np.uint8), data])
-    history = np.ndarray(len(data), "<u8", padded, strides=(1,)) >> np.uint64(24)
-    segments, depths = ragged_range(np.minimum(sizes, 5))
-    history[segment_starts[segments] + depths] &= ~np.uint64(0) << (40 - 8 * depths).astype(np.uint64)
-
-    is_start = np.zeros(len(data), bool)
-    is_start[segment_starts] = is_start[token_ends(data[:-1])] = True
-    word_starts = np.flatnonzero(is_start)
-    word_sizes = np.diff(word_starts, append=len(data))
-    spans = Spans(data)
-    prefixes = spans.prefixes(word_starts, word_sizes)
-    gates = np.minimum(np.arange(len(data), dtype=np.int32) - np.repeat(word_starts.astype(np.int32), word_sizes), 5)
-
-    # A match expects the word that followed the last two words when they came up before.
-    word_segments = np.searchsorted(segment_starts, word_starts, "right")
-    words = mix(spans.between(word_starts, word_starts + word_sizes) + word_segments.astype(np.uint64) * GOLDEN)
-    matched, earlier, is_long = _matches(words, word_segments)
-    which, offsets = ragged_range(np.minimum(word_sizes[matched], word_sizes[earlier]))
-    here, there = word_starts[matched][which] + offsets, word_starts[earlier][which] + offsets
-    holds = prefixes[here] == prefixes[there]
-    here, there, which = here[holds], there[holds], which[holds]
-    gates[here] = 6 + is_long[which]
-    expected = np.zeros(len(data), np.uint64)
-    expected[here] = data[there] + 256 * (1 + is_long[which]) + 1024 * (offsets[holds] == 0)
-    return gates, [history >> np.uint64(24), history, prefixes, expected]
-
-
-def _matches(words: np.ndarray, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words whose two predecessors came up before, what followed them last, and if four did."""
-    pairs = Spans(words).windows(2)[:-1]
-    low_bits = np.uint64(SEGMENT_BYTES - 1)
-    order = (np.sort(pairs & ~low_bits | np.arange(len(pairs), dtype=np.uint64)) & low_bits).view(np.int64)
-    repeats = pairs[order[1:]] == pairs[order[:-1]]
-    matched, earlier = order[1:][repeats] + 2, order[:-1][repeats] + 2
-    inside = segments[matched] == segments[matched - 2]
-    matched, earlier = matched[inside], earlier[inside]
-    is_long = earlier >= 4
-    for back in (3, 4):
-        is_long &= words[np.maximum(matched - back, 0)] == words[np.maximum(earlier - back, 0)]
-    return matched, earlier, is_long.astype(np.int64)
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys with next to no repeats, in the order of their high bits, and the number of each original among them."""
+    # The place takes the low bits, so the leaf moves up. Keys that now look alike are still told apart below.
+    size = np.uint64(1 << max(len(keys).bit_length(), 8))
+    low_bits = size - np.uint64(1)
+    order = np.sort((keys ^ (keys & np.uint64(255)) * size) & ~low_bits | np.arange(len(keys), dtype=np.uint64))
+    order = (order & low_bits).view(np.int64)
+    keys = keys.take(order)
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    numbers = np.empty(len(keys), np.int32)
+    numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return keys[is_first], numbers

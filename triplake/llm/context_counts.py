@@ -1,170 +1,179 @@
-"""Exact counts of the bytes that follow each context, and the logits that they give.
+"""Exact counts of the bytes that follow each context, kept in Spark, and the logits that they give.
 
 A key is the hash of a context with the leaf of the next byte in its low 8 bits. Every key that training has
-seen has an entry of its own, so the tables grow with the corpus and no context gets the counts of another.
-The counts are added up in Spark, in buckets of sorted keys.
+seen has a count of its own. The counts lie in buckets, whose number grows with them, and are never collected
+or broadcast. Units lie in blocks. To look its keys up, a block sends each bucket one cell with the distinct keys
+that belong there, so even the most common context is sent once per block. The answers are shuffled back.
 """
 
 import functools
 import itertools
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake import storage
 from triplake.llm import tasks
-from triplake.llm.bit_contexts import CONTEXTS, SEGMENT_BYTES, CodeTree, text_runs
-from triplake.llm.hashing import ragged_range
+from triplake.llm.bit_contexts import CodeTree, Run
 
 # Logits are stored as bytes, in steps of one twelfth.
 LOGIT_STEPS = 12
+# How much of `tasks.chunks` goes into a block, which then has some 100,000 units.
+BLOCK_BYTES = 8 << 20
 
 _COUNT_PRIOR = 0.2
 _LEAF = np.uint64(255)
-_BUCKET_STARTS = np.arange(256, dtype=np.uint64) << np.uint64(56)
-_BUCKET = ["context", "bucket"]
-_SCHEMA = "context int, bucket int, keys binary, counts binary"
-# A task adds up keys whenever so many are waiting, and hands them on once as many are distinct.
-_KEYS_HELD = 1 << 20
+_CELLS = "bucket long, block long, keys binary, counts binary"
+_KEYS_PER_STEP = 1 << 15
+# In place of a block or bucket, this marks the row that a whole group is about.
+_OWNER = -1
 
 
 @dataclass(frozen=True)
-class ContextTable:
-    """Sorted ``keys``. From its place in ``starts`` on, each has the ``logits`` of the nodes above its leaf."""
+class Blocks:
+    """``count`` rows, each a ``block`` with its packed ``units`` and their counts."""
 
-    keys: np.ndarray
-    starts: np.ndarray
-    logits: np.ndarray
+    rows: DataFrame
+    count: int
 
-    def look_up(self, keys: np.ndarray, tree: CodeTree) -> tuple[np.ndarray, np.ndarray]:
-        """Logits for the nodes above the leaves of a run's ``keys``, and where those of each key start.
 
-        A node that the context has never reached has the logit 0, and so no say in the mix.
+@dataclass(frozen=True)
+class ContextCounts:
+    """The sorted ``keys`` and the ``counts`` of each of ``n_buckets`` buckets, for the leaves of ``tree``."""
+
+    tree: CodeTree
+    buckets: DataFrame
+    n_buckets: int
+
+    def look_up(self, blocks: Blocks, held_out: bool = False) -> DataFrame:
+        """Each block's ``units`` and ``logits``: for each of its distinct keys, those of the nodes above its leaf.
+
+        A node that the context has never reached has the logit 0, and so no say in the mix. With ``held_out``
+        a second array has the logits that the counts would give without one occurrence of the key.
         """
-        wanted, numbers = _distinct(keys)
-        leaves = (wanted & _LEAF).astype(np.intp)
-        depths = tree.depths.take(leaves)
-        starts = np.cumsum(depths) - depths
-        if not len(self.keys):
-            return np.zeros(depths.sum(), np.int8), starts.take(numbers)
-
-        # Of all leaves that a context has seen, one of the two neighbours shares the longest path.
-        after = np.searchsorted(self.keys, wanted).clip(max=len(self.keys) - 1)
-        nearest, known = after, self._shared_nodes(after, wanted, tree)
-        new = np.flatnonzero(known < depths)
-        before = (after[new] - 1).clip(min=0)
-        shared = self._shared_nodes(before, wanted[new], tree)
-        nearest[new] = np.where(shared > known[new], before, after[new])
-        known[new] = np.maximum(shared, known[new])
-
-        places = np.repeat(self.starts.take(nearest).astype(np.intp) - starts, depths)
-        places += np.arange(len(places))
-        logits = self.logits.take(places, mode="clip")
-        owners, steps = ragged_range((depths - known)[new])
-        logits[(starts + known)[new][owners] + steps] = 0
-        return logits, starts.take(numbers)
-
-    def _shared_nodes(self, entries: np.ndarray, wanted: np.ndarray, tree: CodeTree) -> np.ndarray:
-        found = self.keys.take(entries)
-        return tree.shared[found.astype(np.uint8), wanted.astype(np.uint8)] * ((found ^ wanted) <= _LEAF)
-
-
-def count_contexts(texts: DataFrame, tree: CodeTree, earlier: DataFrame | None = None) -> DataFrame:
-    """The counts of all keys in ``texts``, a column of `tasks.text_bytes`, added to the ``earlier`` ones."""
-    partial = tasks.map_batches(texts, functools.partial(_count, tree), _SCHEMA)
-    if earlier is not None:
-        partial = partial.union(earlier)
-    return storage.spill(tasks.map_groups(partial, _BUCKET, _add, _SCHEMA))
-
-
-def context_tables(counts: DataFrame, tree: CodeTree) -> list[ContextTable]:
-    """The table of each context, from the result of `count_contexts`."""
-
-    def convert(batches):
-        for context, bucket, keys, repeats in (row.values() for batch in batches for row in batch.to_pylist()):
-            yield [context], [bucket], [keys], [_logits(*_unpack(keys, repeats), tree).tobytes()]
-
-    buckets = storage.spill(tasks.map_batches(counts, convert, "context int, bucket int, keys binary, logits binary"))
-    # The buckets arrive a few at a time and go straight to their places, so the tables are held only once.
-    ends, places = [[0, 0] for _ in range(CONTEXTS)], {}
-    sizes = buckets.select(*_BUCKET, F.length("keys"), F.length("logits")).collect()
-    for context, bucket, key_bytes, n_logits in sorted(sizes):
-        places[context, bucket] = first_key, first_logit = ends[context]
-        ends[context] = [first_key + key_bytes // 8, first_logit + n_logits]
-    tables = [
-        ContextTable(np.empty(keys, np.uint64), np.empty(keys, np.min_scalar_type(logits)), np.empty(logits, np.int8))
-        for keys, logits in ends
-    ]
-    for context, bucket, keys, logits in buckets.toLocalIterator():
-        table, (first_key, first_logit), keys = tables[context], places[context, bucket], np.frombuffer(keys, np.uint64)
-        depths = tree.depths.take(keys.astype(np.uint8))
-        table.keys[first_key : first_key + len(keys)] = keys
-        table.starts[first_key : first_key + len(keys)] = first_logit + np.cumsum(depths) - depths
-        table.logits[first_logit : first_logit + len(logits)] = np.frombuffer(logits, np.int8)
-    return tables
-
-
-def _count(tree: CodeTree, batches) -> Iterator[list]:
-    held = [[] for _ in range(CONTEXTS)]
-    for run in text_runs(batches, tree):
-        for context, (parts, keys) in enumerate(zip(held, run.keys)):
-            parts.append(np.unique(keys, return_counts=True))
-            if sum(len(keys) for keys, _ in parts[1:]) > _KEYS_HELD:
-                parts[:] = [_sum(parts)]
-                if len(parts[0][0]) > _KEYS_HELD:
-                    yield _buckets(context, *parts.pop())
-    yield from (_buckets(context, *_sum(parts)) for context, parts in enumerate(held) if parts)
-
-
-def _buckets(context: int, keys: np.ndarray, counts: np.ndarray) -> Iterable[tuple]:
-    bounds = itertools.pairwise([*np.searchsorted(keys, _BUCKET_STARTS).tolist(), len(keys)])
-    pieces = ((bucket, slice(start, stop)) for bucket, (start, stop) in enumerate(bounds) if start < stop)
-    return zip(*((context, bucket, keys[piece].tobytes(), counts[piece].tobytes()) for bucket, piece in pieces))
-
-
-def _add(bucket: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-    parts = []
-    while some := [_unpack(*row) for row in itertools.islice(rows, 64)]:
-        parts = [_sum(parts + some)]
-    yield *bucket, *(array.tobytes() for array in parts[0])
-
-
-def _unpack(keys: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64)
-
-
-def _sum(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*parts))
+        # With more blocks than buckets, several tasks get a copy of each bucket and share its cells.
+        copies = max(math.ceil(blocks.count / self.n_buckets), 1)
+        asked = tasks.map_batches(blocks.rows, functools.partial(_cells, self.tree, self.n_buckets), _CELLS)
+        asked = asked.withColumns({"counts": F.lit(b""), "copy": F.pmod(F.xxhash64("block"), F.lit(copies))})
+        known = self.buckets.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        answer, schema = functools.partial(_answer, self.tree, held_out), "block long, bucket long, data binary"
+        answers = tasks.map_groups(asked.union(known), ["bucket", "copy"], answer, schema, rows_per_batch=256)
+        parts = answers.union(blocks.rows.select("block", F.lit(_OWNER), "units"))
+        assemble = functools.partial(_assemble, held_out)
+        return tasks.map_groups(parts, ["block"], assemble, "units binary, logits binary", rows_per_batch=1)
+
+
+def in_blocks(units: DataFrame) -> Blocks:
+    """Pack the rows of ``unit`` and ``count``. Sorted neighbours share contexts, which then travel only once."""
+
+    def pack_units(block_bytes, batches):
+        rows = (batch for batch, _ in tasks.chunks(batches, block_bytes // 8))
+        for some in _runs_of(rows, block_bytes):
+            yield [[pack(*pa.concat_batches(some).columns)]]
+
+    in_order = units.sortWithinPartitions("unit").select("count", "unit")
+    packed = tasks.map_batches(in_order, functools.partial(pack_units, BLOCK_BYTES), "units binary")
+    rows = storage.checkpoint(packed.select(F.monotonically_increasing_id().alias("block"), "units"))
+    return Blocks(rows, rows.count())
+
+
+def count_contexts(blocks: Blocks, tree: CodeTree) -> ContextCounts:
+    """Count every key of the blocks' units, in as many buckets as there are blocks."""
+    n_buckets = max(blocks.count, 1)
+    cells = tasks.map_batches(blocks.rows, functools.partial(_cells, tree, n_buckets), _CELLS)
+    buckets = tasks.map_groups(cells, ["bucket"], _add, _CELLS, rows_per_batch=1)
+    return ContextCounts(tree, storage.checkpoint(buckets), n_buckets)
+
+
+def pack(*arrays) -> bytes:
+    """Arrays of equal length as one compressed value."""
+    batch, sink = pa.record_batch(list(arrays), list(map(str, range(len(arrays))))), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(packed: bytes) -> list[pa.Array]:
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch().columns
+
+
+def _runs_of(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
+    some, size = [], 0
+    for batch in batches:
+        some.append(batch)
+        if (size := size + tasks.chunk_size(batch)) >= limit:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
+def _cells(tree: CodeTree, n_buckets: int, batches) -> Iterator[list]:
+    for block, packed in (row.values() for batch in batches for row in batch.to_pylist()):
+        counts, units = unpack(packed)
+        run = Run(units, tree)
+        totals = np.zeros(len(run.keys), np.int64)
+        for numbers in run.key_numbers:
+            np.add.at(totals, numbers, counts.to_numpy()[run.owners])
+        buckets, firsts = np.unique((run.keys >> 40) * np.uint64(n_buckets) >> 24, return_index=True)
+        cells = list(itertools.starmap(slice, itertools.pairwise([*firsts, len(totals)])))
+        values = ([array[cell].tobytes() for cell in cells] for array in (run.keys, totals))
+        yield [buckets.astype(np.int64), [block] * len(cells), *values]
+
+
+def _add(bucket: tuple, cells: Iterator[tuple]) -> Iterator[tuple]:
+    _, keys, counts = zip(*cells)
+    keys, counts = np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(counts), np.int64)
     order = np.argsort(keys, kind="stable")
-    keys = keys.take(order)
+    keys = keys[order]
     firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys.take(firsts), np.add.reduceat(counts.take(order), firsts)
-
-
-def _logits(keys: np.ndarray, counts: np.ndarray, tree: CodeTree) -> np.ndarray:
-    """For each key in turn, the logits of a one at the nodes from the root down to its leaf."""
-    leaves = keys.astype(np.uint8)
-    owners, steps = ragged_range(tree.depths.take(leaves))
-    contexts, edges = (keys & ~_LEAF).take(owners), tree.nodes[tree.paths[leaves.take(owners), steps]].astype(np.uint64)
-    totals = np.append(0, np.cumsum(counts))
-    start, middle = (totals.take(np.searchsorted(keys, contexts + edges[:, edge])) for edge in (0, 1))
-    stop = totals.take(np.searchsorted(keys, contexts + (edges[:, 2] - np.uint64(1)), "right"))
-    logits = np.log((stop - middle + _COUNT_PRIOR) / (middle - start + _COUNT_PRIOR))
-    return np.clip(np.rint(logits * LOGIT_STEPS), -127, 127).astype(np.int8)
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A run's keys with next to no repeats, and the number of each original among them."""
-    # The place takes the low bits, so the leaf moves up. Keys that now look alike are still told apart below.
-    low_bits, size = np.uint64(SEGMENT_BYTES - 1), np.uint64(SEGMENT_BYTES)
-    order = (keys ^ (keys & _LEAF) * size) & ~low_bits | np.arange(len(keys), dtype=np.uint64)
-    order.sort()
-    order = (order & low_bits).view(np.int64)
-    keys = keys.take(order)
-    is_first = np.append(True, keys[1:] != keys[:-1])
-    numbers = np.empty(len(keys), np.int32)
-    numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
-    return keys[is_first], numbers
+    yield *bucket, _OWNER, pack(keys[firsts]), pack(np.add.reduceat(counts[order], firsts))
+
+
+def _answer(tree: CodeTree, held_out: bool, group: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+    cells = sorted(rows)
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    if cells[0][0] == _OWNER:
+        keys, counts = (unpack(packed)[0].to_numpy() for packed in cells.pop(0)[1:])
+    if not cells:
+        return
+    wanted = np.frombuffer(b"".join(own for _, own, _ in cells), np.uint64)
+    totals, steps = np.append(0, np.cumsum(counts)), range(0, len(wanted), _KEYS_PER_STEP)
+    logits = np.concatenate([_logits(wanted[at : at + _KEYS_PER_STEP], keys, totals, tree, held_out) for at in steps])
+    ends = np.cumsum(tree.depths.take(wanted.astype(np.uint8)))[np.cumsum([len(own) for _, own, _ in cells]) // 8 - 1]
+    for (block, *_), own in zip(cells, np.split(logits, ends)):
+        yield block, group[0], own.tobytes()
+
+
+def _logits(wanted: np.ndarray, keys: np.ndarray, totals: np.ndarray, tree: CodeTree, held_out: bool) -> np.ndarray:
+    """For each wanted key in turn, a row for each node from the root down to its leaf, with the logit of a one."""
+    contexts, leaves = wanted & ~_LEAF, wanted.astype(np.uint8)
+    depths = tree.depths.take(leaves)
+    rows, logits = np.cumsum(depths) - depths, np.zeros((depths.sum(), 1 + held_out), np.int8)
+    # The keys below a node are a range, which each step down the tree splits in two.
+    low, high = np.searchsorted(keys, contexts), np.searchsorted(keys, contexts | _LEAF, "right")
+    for depth in itertools.count():
+        going_on = (depths > depth) & (low < high)
+        if not going_on.any():
+            return logits
+        contexts, leaves, depths, rows, low, high = (a[going_on] for a in (contexts, leaves, depths, rows, low, high))
+        split = tree.nodes[tree.paths[:, depth], 1].astype(np.uint8).take(leaves)
+        middle, several = low + (keys[low] < contexts | split), high - low > 1
+        middle[several] = np.searchsorted(keys, (contexts | split)[several])
+        zeros, ones, is_one = totals[middle] - totals[low], totals[high] - totals[middle], leaves >= split
+        for left_out in range(1 + held_out):
+            odds = (ones - left_out * is_one + _COUNT_PRIOR) / (zeros - left_out * ~is_one + _COUNT_PRIOR)
+            logits[rows + depth, left_out] = np.clip(np.rint(np.log(odds) * LOGIT_STEPS), -127, 127)
+        low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+
+
+def _assemble(held_out: bool, block: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+    (_, units), *answers = sorted(rows)
+    logits = np.frombuffer(b"".join(data for _, data in answers), np.int8).reshape(-1, 1 + held_out)
+    yield units, pack(*logits.T)

@@ -1,196 +1,283 @@
 """Language-model scoring by logistic context mixing, as in the PAQ compressors (Mahoney, 2005).
 
-Four predictors each estimate the next bit from the zeros and ones seen in its exact context. A mixer adds
-their logits with weights that a gate selects, and an adaptive probability map corrects the sum. The
-mixer and the map learn online: each task predicts a small batch of bits, is told them, and updates.
+Four predictors each estimate the next bit from the zeros and ones seen in its hashed context. A mixer adds
+their logits with weights that a gate selects, and an adaptive probability map corrects the sum.
 
-They must learn from text that the predictors have not counted, or they would trust rare contexts too
-much. A share of the training texts is therefore counted only after it has taught them. When texts
-are scored the parameters stay fixed, so no score depends on another text or on the partitioning; only
+The mixer and the map learn online. All bits of all training texts pass by once, shuffled by a hash, in rounds
+of growing size: tasks predict a round's bits with the weights so far, are told them, and the weights are
+updated. Each bit is predicted from counts without itself, or rare contexts would be trusted too much. When
+texts are scored the parameters stay fixed, so no score depends on another text or on the partitioning; only
 the match context goes on learning from the text's own past.
+
+The work is done on the distinct `text_units` of a corpus. What each costs is kept in a table, whose most
+frequent rows are broadcast while all others are joined. The same table gives a smoothed unigram baseline.
 """
 
 import functools
+import itertools
 import math
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.llm import tasks, unigram
-from triplake.llm.bit_contexts import CONTEXTS, GATES, NODES, CodeTree, Decisions, SortedRun, runs, text_runs
-from triplake.llm.context_counts import LOGIT_STEPS, ContextTable, context_tables, count_contexts
+from triplake import storage
+from triplake.llm import tasks, text_units
+from triplake.llm.bit_contexts import CONTEXTS, GATES, NODES, CodeTree, Decisions, Run, SortedRun
+from triplake.llm.context_counts import LOGIT_STEPS, ContextCounts, count_contexts, in_blocks, unpack
 
-TUNING_PARTS = 16
+MAX_FREQUENT = 1 << 20
+# What the unigram baseline adds to the count of every token.
+SMOOTHING = 0.5
+# The share of the training bits that has passed by after each round.
+ROUNDS = (1 / 64, 1 / 8, 1)
 
 _INPUTS = CONTEXTS + 1
-# Batches start small and grow with the bits that a gate and node have seen.
-_FIRST_BATCH, _LARGEST_BATCH = 256, 16_384
 _MAX_LOGIT = 16
 _MAP_BUCKETS = 2 * _MAX_LOGIT + 1
 _MAP_PRIOR = 20.0
 _FIRST_WEIGHTS = np.array([0.25, 0.3, 0.4, 0.1, 0.0])
 _FIRST_PRECISION = 10.0 * np.eye(_INPUTS)
+_CHUNK_BYTES = 4 << 20
+_LONGEST_FREQUENT_UNIT = 40
+# What a unit adds to its text: bits under the mixing model, and if it is a token's tail, what the baseline knows.
+_PRICE = ("bits", "n_known", "log_counts")
 
 
 @dataclass(frozen=True)
-class MixingModel:
-    """The predictors' ``tables``, and the mixer's ``weights`` and the map's ``corrections`` by gate and node."""
+class Mixer:
+    """The mixer's ``weights`` and the map's ``corrections`` by gate and node, learned from ``n_bits`` decisions."""
 
-    tree: CodeTree
-    tables: list[ContextTable]
     weights: np.ndarray
     corrections: np.ndarray
-
-    def bits(self, streams: list[bytes]) -> np.ndarray:
-        """How many bits an arithmetic coder would need for each stream."""
-        totals = np.zeros(len(streams))
-        for owners, sizes, unsorted in runs(streams, self.tree):
-            run = SortedRun(unsorted, self.tables)
-            costs = np.zeros(len(run.places), np.float32)
-            for decisions in run.decisions():
-                where = decisions.gate, decisions.node
-                mixed = _mixed(self.weights[where], _inputs(run, decisions))
-                mixed += self.corrections[where].take(_buckets(mixed), mode="clip")
-                mixed[decisions.first_one - decisions.rows.start :] *= -1
-                np.exp(mixed, out=mixed)
-                mixed += 1
-                costs[decisions.rows] += np.log(mixed, out=mixed)
-            in_text_order = np.empty_like(costs)
-            in_text_order[run.places] = costs
-            np.add.at(totals, owners, np.add.reduceat(in_text_order, np.cumsum(sizes) - sizes, dtype=float))
-        return totals / math.log(2)
+    n_bits: int
+
+    def costs(self, run: Run, logits: np.ndarray) -> np.ndarray:
+        """How many bits an arithmetic coder would need for each unit of a run."""
+        in_order, costs = SortedRun(run, logits), np.zeros(len(run.owners))
+        for decisions in in_order.decisions():
+            where = decisions.gate, decisions.node
+            mixed = _mixed(self.weights[where], _inputs(in_order, decisions))
+            mixed += np.interp(mixed + _MAX_LOGIT, np.arange(_MAP_BUCKETS), self.corrections[where])
+            mixed[decisions.first_one - decisions.rows.start :] *= -1
+            costs[decisions.rows] += np.log1p(np.exp(mixed))
+        return np.bincount(run.owners[in_order.places], costs, len(run.draws)) / math.log(2)
+
+
+class FrequentUnits:
+    """The prices of a bounded number of units, which each task looks up for itself."""
+
+    SCHEMA = f"n_bytes long, n_tokens long, {', '.join(f'{name} double' for name in _PRICE)}, rare array<binary>"
+
+    def __init__(self, prices: DataFrame):
+        found = prices.select(text_units.is_head().alias("is_head"), "unit", *_PRICE).toArrow()
+        heads, tails = (found.filter(pc.equal(found["is_head"], wanted)) for wanted in (True, False))
+        packed = heads["unit"].combine_chunks().cast(pa.binary(8))
+        self._units = packed.view(pa.uint64()), tails["unit"].combine_chunks().cast(pa.binary())
+        # The last price is that of every other unit.
+        self._prices = [[np.append(part[name].to_numpy(), 0) for name in _PRICE] for part in (heads, tails)]
+
+    def look_up(self, texts: list[bytes]) -> list:
+        """The columns of `SCHEMA`: for each text, the sums over its frequent units, and all its others."""
+        streams = list(map(text_units.token_stream, texts))
+        heads, head_owners, tails, tail_owners = text_units.find_units(streams)
+        sums, is_rare = np.zeros((len(_PRICE), len(texts))), []
+        for units, owners, known, prices in zip((heads, tails), (head_owners, tail_owners), self._units, self._prices):
+            rows = pc.index_in(units, value_set=known).fill_null(-1).to_numpy()
+            is_rare.append(rows < 0)
+            for total, price in zip(sums, prices):
+                if price.any():
+                    total += np.bincount(owners, price[rows], len(texts))
+        rare = pa.concat_arrays([text_units.as_units(heads[is_rare[0]]), tails.filter(is_rare[1])])
+        owners = np.append(head_owners[is_rare[0]], tail_owners[is_rare[1]])
+        bounds = np.append(0, np.cumsum(np.bincount(owners, minlength=len(texts))))
+        rare = pa.ListArray.from_arrays(bounds, rare.take(np.argsort(owners, kind="stable")))
+        return [list(map(len, streams)), np.bincount(tail_owners), *sums, rare]
 
 
 @dataclass(frozen=True)
 class CorpusModel:
-    """What is learned from a corpus: its vocabulary for the baseline, and the mixing model."""
+    """What is learned from a corpus of ``n_tokens`` tokens, ``n_distinct`` of them different.
+
+    ``vocabulary`` has each ``token`` with its ``token_count``, and ``prices`` what each training ``unit`` adds to
+    a text. These and the ``counts`` are tables that grow with the corpus. The ``mixer`` has a fixed size.
+    """
 
-    vocabulary: unigram.Vocabulary
-    mixing: MixingModel
+    vocabulary: DataFrame
+    n_tokens: int
+    n_distinct: int
+    counts: ContextCounts
+    mixer: Mixer
+    prices: DataFrame
+    frequent: FrequentUnits
 
 
-def train_corpus_model(docs: DataFrame, tuning_parts: int = TUNING_PARTS) -> CorpusModel:
-    """Learn from all texts of ``docs``. Without any, every decision is taken for a fair coin.
+def train_corpus_model(docs: DataFrame, max_frequent: int = MAX_FREQUENT) -> CorpusModel:
+    """Learn from every row's whole text, repeated ones included. Without any, every decision is a fair coin.
 
-    The predictors count every row. For the mixer the texts are dealt into ``tuning_parts`` parts by their hash,
-    and it learns from the first part that has any, from each distinct text once. Fewer parts teach it more, but
-    from predictors that have counted less. Each task tunes a mixer of its own, so the weights vary slightly
-    with the partitioning.
+    ``max_frequent`` bounds the units that are collected and broadcast, and changes no score.
     """
-    if tuning_parts < 2:
-        raise ValueError("It takes at least two parts to tune on one and count the others")
-    vocabulary = unigram.count_tokens(docs)
-    tree = CodeTree(_byte_counts(vocabulary))
-    texts = docs.select(tasks.text_bytes().alias("text"))
-    part = F.pmod(F.xxhash64("text"), F.lit(tuning_parts))
-    (first_part,) = texts.where(F.length("text") > 0).select(F.min(part)).first()
-    tunes = part == (first_part or 0)
-
-    counts = count_contexts(texts.where(~tunes), tree)
-    tables = docs.sparkSession.sparkContext.broadcast(context_tables(counts, tree))
-    lessons = _Lessons()
-    tasks.sum_arrays(texts.where(tunes).distinct(), functools.partial(_tune, tree, tables), lessons.arrays)
-    tables.destroy()
-    tables = context_tables(count_contexts(texts.where(tunes), tree, counts), tree)
-    return CorpusModel(vocabulary, MixingModel(tree, tables, lessons.weights(), lessons.corrections()))
+    partial = tasks.map_batches(docs.select(tasks.text_bytes()), _count_units, "unit binary, count long")
+    units = storage.spill(partial.groupBy("unit").agg(F.sum("count").alias("count")))
+    tokens = units.where(~text_units.is_head()).groupBy(text_units.token_of_unit().alias("token"))
+    vocabulary = storage.spill(tokens.agg(F.sum("count").alias("token_count")))
+    n_tokens, n_distinct = vocabulary.select(F.coalesce(F.sum("token_count"), F.lit(0)), F.count("*")).first()
+
+    blocks, tree = in_blocks(units), _code_tree(units)
+    counts = count_contexts(blocks, tree)
+    looked_up, lessons = storage.checkpoint(counts.look_up(blocks, held_out=True)), _Lessons()
+    for shares in itertools.pairwise((0, *ROUNDS)):
+        learn = functools.partial(_learn, tree, lessons.begin_round(), shares)
+        tasks.sum_arrays(looked_up, learn, lessons.arrays)
+    mixer = lessons.mixer()
+    prices = storage.spill(_priced(looked_up, tree, mixer, vocabulary))
+    frequent = FrequentUnits(_most_frequent(prices, max_frequent))
+    return CorpusModel(vocabulary, n_tokens, n_distinct, counts, mixer, prices.drop("count"), frequent)
 
 
 def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
-    """Score the `unigram.token_stream` of each row. A null or empty text is just the end token.
+    """Score the `text_units.token_stream` of each row.
 
     Besides ``doc_id`` come ``n_tokens``, ``n_known`` (those seen in training), the unigram model's
     ``base_score``, and the mixing model's ``score`` and ``bits_per_byte``. Scores are log10 probabilities.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast((model.mixing, unigram.FrequentTokens(model.vocabulary)))
 
-    def score(texts: list[bytes]) -> list:
-        mixing, frequent = shared.value
-        streams = list(map(unigram.token_stream, texts))
-        bits = mixing.bits(streams)
-        return [*frequent.look_up(streams), -bits * math.log10(2), bits / list(map(len, streams))]
-
-    schema = f"{unigram.FrequentTokens.SCHEMA}, score double, bits_per_byte double"
-    return unigram.finish_scores(tasks.annotate_ids(docs, score, schema, unigram.CHUNK_BYTES), model.vocabulary)
+    A null or empty text is just the end token. Every row, repeated or without an id, is scored whole, and its
+    contexts run from its start to its end however long it is. Other columns are ignored, and no rows give none.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model.frequent)
+    rows = tasks.annotate_ids(docs, lambda texts: shared.value.look_up(texts), FrequentUnits.SCHEMA, _CHUNK_BYTES)
+    rows = storage.spill(rows.withColumn("number", F.monotonically_increasing_id()))
+
+    sums = [F.sum(name).alias(name) for name in _PRICE]
+    uses = rows.select("number", F.explode("rare").alias("unit")).join(model.prices, "unit", "left")
+    uses = uses.groupBy("number", F.when(F.col("bits").isNull(), F.col("unit")).alias("unit"))
+    uses = storage.spill(uses.agg(*sums, F.count("*").alias("uses")))
+    # Only the units that training has never seen are left, and have yet to be priced.
+    new = uses.where(F.col("unit").isNotNull()).drop(*_PRICE)
+    blocks = in_blocks(new.groupBy("unit").count())
+    new = new.join(_priced(model.counts.look_up(blocks), model.counts.tree, model.mixer, model.vocabulary), "unit")
+    new = new.select("number", *(F.col(name) * F.col("uses") for name in _PRICE))
+    shares = rows.select("number", *_PRICE).union(uses.select("number", *_PRICE)).union(new)
+
+    denominator = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
+    return rows.drop(*_PRICE).join(shares.groupBy("number").agg(*sums), "number").select(
+        "doc_id",
+        "n_tokens",
+        F.col("n_known").cast("long"),
+        (F.col("log_counts") - F.col("n_tokens") * denominator).alias("base_score"),
+        (-F.col("bits") * math.log10(2)).alias("score"),
+        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+    )
 
 
 class _Lessons:
-    """What a task's mixer and map have learned, in a form that adds up over tasks.
+    """What the mixer and the map have learned, in a form that adds up over tasks and rounds.
 
-    The mixer takes online Newton steps. Its weights then come with a precision matrix, and the weights of
-    many tasks are averaged by their precisions.
+    The mixer takes online Newton steps: each decision pulls the weights, as strongly as its precision says.
     """
 
     def __init__(self):
         self._precisions = np.zeros((GATES, NODES, _INPUTS, _INPUTS))
         self._pulls = np.zeros((GATES, NODES, _INPUTS))
         self._errors, self._variances = np.zeros((2, GATES, NODES, _MAP_BUCKETS))
-        self._seen = Counter()
-        self.arrays = [self._precisions, self._pulls, self._errors, self._variances]
-
-    def learn(self, where: tuple[int, int], inputs: np.ndarray, bits: np.ndarray) -> None:
-        """Predict and then learn these decisions, a batch at a time."""
-        start = 0
-        while start < len(bits):
-            batch = slice(start, start + min(max(self._seen[where], _FIRST_BATCH), _LARGEST_BATCH))
-            self._step(where, inputs[:, batch], bits[batch])
-            self._seen[where] += len(bits[batch])
-            start = batch.stop
-
-    def _step(self, where: tuple[int, int], inputs: np.ndarray, bits: np.ndarray) -> None:
-        weights = self.weights(where)
-        mixed, inputs = _mixed(weights, inputs), inputs / LOGIT_STEPS
-        ones = 1 / (1 + np.exp(-mixed.astype(float)))
-        errors, variances, buckets = bits - ones, ones * (1 - ones), _buckets(mixed)
-        self._errors[where] += np.bincount(buckets, errors, _MAP_BUCKETS)
-        self._variances[where] += np.bincount(buckets, variances, _MAP_BUCKETS)
+        self._n_bits = np.zeros(1)
+        self.arrays = [self._precisions, self._pulls, self._errors, self._variances, self._n_bits]
+
+    def begin_round(self) -> np.ndarray:
+        """The weights to predict with. The map forgets the errors of earlier weights, which those have mended."""
+        self._errors[:] = 0
+        return self.mixer().weights
+
+    def learn(self, where: tuple, weights: np.ndarray, inputs: np.ndarray, bits: np.ndarray, times: np.ndarray) -> None:
+        """Predict with ``weights``, and then learn, decisions that each occur so many ``times``."""
+        mixed = _mixed(weights, inputs)
+        ones = 1 / (1 + np.exp(-mixed))
+        errors, variances = bits - ones, ones * (1 - ones)
         # Counting a surprise as curvature keeps the step short where the mixer was sure and wrong.
-        precision = (inputs * np.maximum(variances, errors**2)) @ inputs.T
+        curvatures, errors = (variances + errors**2) / 2 * times, errors * times
+        below, nearness = np.divmod(mixed + _MAX_LOGIT, 1)
+        for bucket, share in ((below, 1 - nearness), (np.minimum(below + 1, _MAP_BUCKETS - 1), nearness)):
+            self._errors[where] += np.bincount(bucket.astype(np.intp), errors * share, _MAP_BUCKETS)
+            self._variances[where] += np.bincount(bucket.astype(np.intp), curvatures * share, _MAP_BUCKETS)
+        precision = (inputs * curvatures) @ inputs.T
         self._precisions[where] += precision
         self._pulls[where] += precision @ (weights - _FIRST_WEIGHTS) + inputs @ errors
+        self._n_bits += times.sum()
+
+    def mixer(self) -> Mixer:
+        change = np.linalg.solve(_FIRST_PRECISION + self._precisions, self._pulls[..., None])[..., 0]
+        corrections = np.clip(self._errors / (self._variances + _MAP_PRIOR), -2, 2)
+        return Mixer(_FIRST_WEIGHTS + change, corrections, int(self._n_bits[0]))
+
+
+def _count_units(batches):
+    for _, texts in tasks.chunks(batches, _CHUNK_BYTES):
+        units = text_units.find_units(list(map(text_units.token_stream, texts)))
+        heads, counts = np.unique(units.heads, return_counts=True)
+        yield text_units.as_units(heads), counts
+        yield pc.value_counts(units.tails).flatten()
 
-    def weights(self, where: tuple = ()) -> np.ndarray:
-        change = np.linalg.solve(_FIRST_PRECISION + self._precisions[where], self._pulls[where][..., None])
-        return (_FIRST_WEIGHTS + change[..., 0]).astype(np.float32)
 
-    def corrections(self) -> np.ndarray:
-        return np.clip(self._errors / (self._variances + _MAP_PRIOR), -2, 2).astype(np.float32)
+def _code_tree(units: DataFrame) -> CodeTree:
+    """A tree for the byte frequencies of the heads. Any tree is a valid code; a fitting one is a short one."""
+    counts = np.zeros(256, np.int64)
+    for byte, count in units.where(text_units.is_head()).groupBy(text_units.head_byte()).sum("count").collect():
+        counts[byte[0]] = count
+    return CodeTree(counts)
 
 
-def _tune(tree: CodeTree, tables, batches) -> list[np.ndarray]:
+def _opened(batches, tree: CodeTree):
+    """The run, the units, their counts and the logits of each block that was looked up."""
+    for packed, logits in (row.values() for batch in batches for row in batch.to_pylist()):
+        counts, units = unpack(packed)
+        yield Run(units, tree), units, counts.to_numpy(), [array.to_numpy() for array in unpack(logits)]
+
+
+def _learn(tree: CodeTree, weights: np.ndarray, shares: tuple[float, float], batches) -> list[np.ndarray]:
     lessons = _Lessons()
-    for unsorted in text_runs(batches, tree):
-        run = SortedRun(unsorted, tables.value)
-        for decisions in run.decisions():
-            in_text_order = np.argsort(run.places[decisions.rows].astype(np.int32))
-            inputs = _inputs(run, decisions).take(in_text_order, axis=1)
-            bits = in_text_order >= decisions.first_one - decisions.rows.start
-            lessons.learn((decisions.gate, decisions.node), inputs, bits)
+    for run, _, counts, (_, held_out) in _opened(batches, tree):
+        # A unit's occurrences lie evenly along the stream, from a start that its hash sets.
+        before, after = (np.floor(counts * share + run.draws) for share in shares)
+        times = (after - before)[run.owners]
+        in_order = SortedRun(run, held_out, np.flatnonzero(times))
+        for decisions in in_order.decisions():
+            where, rows = (decisions.gate, decisions.node), decisions.rows
+            bits = np.arange(rows.start, rows.stop) >= decisions.first_one
+            lessons.learn(where, weights[where], _inputs(in_order, decisions), bits, times[in_order.places[rows]])
     return lessons.arrays
 
 
-def _inputs(run: SortedRun, decisions: Decisions) -> np.ndarray:
-    """A row of stored logits for each predictor, and a last one of the logit 1 for the bias."""
-    inputs = np.empty((_INPUTS, decisions.rows.stop - decisions.rows.start), np.int8)
-    inputs[-1] = LOGIT_STEPS
-    for row, table, slots in zip(inputs, run.logits, run.slots):
-        table[decisions.depth :].take(slots[decisions.rows], out=row, mode="clip")
-    return inputs
+def _priced(looked_up: DataFrame, tree: CodeTree, mixer: Mixer, vocabulary: DataFrame) -> DataFrame:
+    """The ``count`` and the price of each ``unit`` in blocks that were looked up."""
 
+    def cost(batches):
+        for run, units, counts, (logits, *_) in _opened(batches, tree):
+            yield units, counts, mixer.costs(run, logits)
 
-def _mixed(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    mixed = (weights / LOGIT_STEPS) @ inputs.astype(np.float32)
-    return mixed.clip(-_MAX_LOGIT, _MAX_LOGIT, out=mixed)
+    costs = tasks.map_batches(looked_up, cost, "unit binary, count long, bits double")
+    known = costs.withColumn("token", text_units.token_of_unit()).join(vocabulary, "token", "left")
+    seen = F.coalesce("token_count", F.lit(0))
+    log_count = F.when(text_units.is_head(), 0.0).otherwise(F.log10(seen + SMOOTHING)).alias("log_counts")
+    return known.select("unit", "count", "bits", (seen > 0).cast("double").alias("n_known"), log_count)
 
 
-def _buckets(mixed: np.ndarray) -> np.ndarray:
-    return (mixed + _MAX_LOGIT).astype(np.int32).astype(np.intp)
+def _most_frequent(prices: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` short units, found without a sort from a histogram of a few hundred levels of their counts."""
+    short, level = prices.where(F.length("unit") <= _LONGEST_FREQUENT_UNIT), F.floor(8 * F.log2("count"))
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    totals = itertools.accumulate(count for _, count in histogram)
+    return short.where(level > max((own for (own, _), total in zip(histogram, totals) if total > limit), default=-1))
 
 
-def _byte_counts(vocabulary: unigram.Vocabulary) -> np.ndarray:
-    """Byte frequencies from the frequent tokens. Any tree is a valid code; a fitting one is a short one."""
-    tokens = vocabulary.frequent["token"].to_pylist()
-    weights = np.repeat(vocabulary.frequent["count"].to_numpy(), np.array(list(map(len, tokens)), int))
-    return np.bincount(np.frombuffer(b"".join(tokens), np.uint8), weights, 256)
+def _inputs(run: SortedRun, decisions: Decisions) -> np.ndarray:
+    """A row of logits for each predictor, and a last one of ones for the bias."""
+    inputs = np.ones((_INPUTS, decisions.rows.stop - decisions.rows.start))
+    np.divide(run.logits[decisions.depth :].take(run.slots[:, decisions.rows]), LOGIT_STEPS, out=inputs[:-1])
+    return inputs
+
+
+def _mixed(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    return (weights @ inputs).clip(-_MAX_LOGIT, _MAX_LOGIT)

@@ -49,7 +49,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.vocabulary.total).cast("long").alias("train_tokens"),
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
         "bits_per_byte",

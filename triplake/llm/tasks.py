@@ -49,6 +49,11 @@ def chunks(
             yield batch.slice(start, stop - start), texts[start:stop].to_pylist()
 
 
+def chunk_size(batch: pa.RecordBatch) -> int:
+    """How much a batch counts towards the limit of `chunks`."""
+    return pc.sum(pc.binary_length(batch.columns[-1])).as_py() + _ROW_BYTES * len(batch)
+
+
 def map_batches(rows: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """Apply ``function`` to each partition's record batches. It yields lists of columns.
 
@@ -82,11 +87,13 @@ def annotate_ids(docs: DataFrame, compute: Callable, schema: str, limit: int = C
     return map_batches(rows, run, StructType(rows.schema.fields[:1] + StructType.fromDDL(schema).fields))
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable, schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], function: Callable, schema: str, rows_per_batch: int = _ROWS_PER_BATCH
+) -> DataFrame:
     """Call ``function`` with each group's key and an iterator over its other columns. It yields rows.
 
     The groups are streamed out of one sort, which suits millions of small groups far better than a
-    table per group does.
+    table per group does. Results go back ``rows_per_batch`` at a time, so large ones call for a small number.
     """
     values = [name for name in rows.columns if name not in keys]
 
@@ -94,7 +101,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable, schema:
         records = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         groups = itertools.groupby(records, key=lambda row: row[: len(keys)])
         results = (out for key, group in groups for out in function(key, (r[len(keys) :] for r in group)))
-        while page := list(itertools.islice(results, _ROWS_PER_BATCH)):
+        while page := list(itertools.islice(results, rows_per_batch)):
             yield zip(*page)
 
     return map_batches(rows.select(*keys, *values).repartition(*keys).sortWithinPartitions(*keys), run, schema)
