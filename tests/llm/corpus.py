@@ -21,6 +21,11 @@ def prose(seed: int, words: int, alphabet: str = "abcdefghijklmnopqrstuvwxyz") -
     return " ".join("".join(rng.choices(alphabet, k=rng.randint(2, 8))) for _ in range(words))
 
 
+def colliding_words() -> tuple[str, str]:
+    """A Thue-Morse word and its complement, to which every polynomial hash of 64 bits gives one value."""
+    return tuple("".join(letters[place.bit_count() % 2] for place in range(1024)) for letters in ("ab", "ba"))
+
+
 def edited(text: str, *positions: int) -> str:
     """``text`` with the words at ``positions`` replaced by new ones."""
     words = text.split(" ")

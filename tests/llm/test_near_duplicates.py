@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.llm.corpus import by_id, documents, edited, prose, table
+from tests.llm.corpus import by_id, colliding_words, documents, edited, prose, table
 from triplake.llm import queries
 from triplake.llm.bag_minhash import Bag, signatures
 from triplake.llm.components import connected_components
@@ -103,3 +103,7 @@ def test_query_equals_brute_force(spark, sample):
     expected = [docs[root]["doc_id"] for root in classes_by_brute_force([doc["text"] for doc in docs])]
     assert [result[doc["doc_id"]].class_id for doc in docs] == expected
     assert all(row.is_duplicate == (row.class_id != row.doc_id) for row in result.values())
+
+
+def test_texts_that_differ_in_every_letter_are_no_duplicates(spark):
+    assert near_duplicate_classes(documents(spark, list(colliding_words()))).where("is_duplicate").isEmpty()

@@ -1,14 +1,16 @@
+import math
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from tests.llm.corpus import by_id, documents, odd_rows, prose, table
+from tests.llm.corpus import by_id, colliding_words, documents, odd_rows, prose, table
 from triplake.llm import queries
 from triplake.llm.additive_model import fit_additive_model, score_quality, train_quality_model
 from triplake.llm.decision_list import apply_quality_rules, fit_decision_list, learn_quality_rules
-from triplake.llm.text_statistics import labelled_sample
+from triplake.llm.text_statistics import FEATURES, labelled_sample, text_statistics
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -95,3 +97,28 @@ def test_odd_rows_and_empty_tables(spark, odd, no_documents):
         assert len(scores) == len(judged) and all(0 < score < 1 for score in scores)
     assert set(scores) == {0.5}
     assert apply_quality_rules(no_documents, rules).count() == score_quality(no_documents, model).count() == 0
+
+
+def test_verdicts_and_scores_of_unseen_documents_equal_a_plain_reading_of_the_models(spark, sample):
+    docs, labels = (queries.read_table(spark, str(sample), name) for name in ("documents", "labels"))
+    rows, is_good = labelled_sample(docs, labels.where("doc_id % 3 != 0"), 1000)
+    rules, model = fit_decision_list(rows, ~is_good, FEATURES), fit_additive_model(rows, is_good, pairs=3)
+    unseen = docs.where("doc_id % 3 = 0")
+    judged, scores = by_id(apply_quality_rules(unseen, rules)), by_id(score_quality(unseen, model))
+
+    for doc_id, row in judged.items():
+        holding = [all((row[name] > limit) == is_above for name, is_above, limit in rule) for rule in rules.rules]
+        assert row.rule == next((text for text, holds in zip(rules.descriptions(), holding) if holds), None)
+        assert row.kept == (not row.base_failed and not any(holding))
+        logit = model.intercept
+        for term in model.terms:
+            bins = (sum(cut < row[FEATURES[one]] for cut in cuts) for one, cuts in zip(term.features, term.cuts))
+            logit += term.table[tuple(bins)]
+        assert scores[doc_id].score == pytest.approx(1 / (1 + math.exp(-logit)))
+    held_out = [label for label in table(sample, "labels") if label["doc_id"] in judged]
+    assert rules.rules and np.mean([judged[label["doc_id"]].kept == label["quality"] for label in held_out]) > 0.9
+
+
+def test_words_that_differ_in_every_letter_are_no_repeat(spark):
+    text = " ".join(f"{word} {prose(1, 7)}" for word in colliding_words())
+    assert text_statistics(documents(spark, [text])).first().n_repeat_words == 0

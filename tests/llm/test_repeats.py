@@ -3,10 +3,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import by_id, documents, odd_rows, prose, table
-from triplake.llm import queries
+from triplake.llm import queries, repeats
 from triplake.llm.repeats import remove_repeats, repeat_groups, strip_repeats
 from triplake.llm.suffix_array import Fragment, maximal_repeats
 
@@ -26,6 +27,16 @@ def removal_by_brute_force(texts, length):
     return results
 
 
+def word_repeats_by_brute_force(texts, count):
+    """The bytes of each text that lie in ``count`` words which also occur elsewhere."""
+    words = [list(re.finditer(rb"\S+", (text or "").encode())) for text in texts]
+    spelled = [[word[0] for word in own] for own in words]
+    windows = [[hash(tuple(own[at : at + count])) for at in range(len(own) - count + 1)] for own in spelled]
+    seen = Counter(window for own in windows for window in own)
+    repeated = [[at for at, window in enumerate(own) if seen[window] > 1] for own in windows]
+    return [[(own[at].start(), own[at + count - 1].end()) for at in ats] for own, ats in zip(words, repeated)]
+
+
 def removal(rows):
     return [(list(map(tuple, row.spans)), bytes(row.kept)) for row in rows]
 
@@ -66,6 +77,28 @@ def test_removal_equals_brute_force_however_the_work_is_dealt(spark, request, ma
     assert removal(rows) == removal_by_brute_force(texts, 50)
 
 
+@pytest.mark.parametrize("max_fragments", [256, 1])
+def test_one_search_for_bytes_and_words_equals_brute_force(spark, max_fragments):
+    rng = random.Random(max_fragments)
+    passages = [prose(seed, 40, "ab").split() for seed in range(4)] + [["x", "y"] * 20]
+    stretches = [[word for _ in range(3) for word in rng.choice(passages)[rng.randint(0, 35) :]] for _ in range(25)]
+    texts = ["".join(word + rng.choice([*" " * 9, "\n", "  "]) for word in words) + "." for words in stretches]
+    texts += [None, "z " * 12, "w " * 13 + "."]
+    expected = {}
+    for number, text in enumerate(texts):
+        spans = removal_by_brute_force(texts, 90)[number][0] + word_repeats_by_brute_force(texts, 12)[number]
+        gone = {at for span in spans for at in range(*span)}
+        expected[number] = text and "".join(letter for at, letter in enumerate(text) if at not in gone)
+    stripped = strip_repeats(documents(spark, texts), 90, max_fragments, min_words=12).select("doc_id", "text")
+    assert dict(stripped.collect()) == {n: text for n, text in expected.items() if text is None or text.strip()}
+
+
+def test_a_periodic_text_is_cut_into_few_rows():
+    text = b"=" * 200_000 + b" ab" * 70_000
+    batch = pa.record_batch({"source_a": [0], "source_b": [0], "copies": [1], "data": [text]})
+    assert sum(len(columns[0]) for columns in repeats._cut_batches(repeats._Search(400, 256, 51), 0, [batch])) < 40
+
+
 def test_a_match_never_crosses_documents(spark):
     text = prose(1, 200)
     rows = remove_repeats(documents(spark, [text[:399], text[399:798], text[:798]])).collect()
@@ -110,9 +143,18 @@ def test_odd_rows_and_empty_tables(odd, no_documents):
     assert remove_repeats(no_documents).count() == 0
 
 
+def test_groups_of_odd_rows_and_empty_tables(odd, no_documents):
+    groups = repeat_groups(odd.where("doc_id IS DISTINCT FROM 7").selectExpr("*", "1 AS start", "2 AS repeat_id"))
+    assert [row[1:] for row in groups.collect()] == [(0, 0, len(odd_rows()[0][1]))]
+    assert repeat_groups(no_documents).count() == 0
+
+
 def test_query_equals_brute_force(spark, sample):
     docs = table(sample, "documents")
     result = by_id(queries.repeated_passages(spark, str(sample)))
-    for doc, (spans, kept) in zip(docs, removal_by_brute_force([doc["text"] for doc in docs], 400)):
-        size = len(doc["text"].encode())
-        assert result[doc["doc_id"]][1:] == (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+    texts = [doc["text"] for doc in docs]
+    by_words = word_repeats_by_brute_force(texts, 51)
+    for doc, (spans, kept), words in zip(docs, removal_by_brute_force(texts, 400), by_words):
+        size, digest = len(doc["text"].encode()), hashlib.sha256(kept).hexdigest()
+        assert result[doc["doc_id"]][1:] == (size, size - len(kept), len(spans), digest, bool(spans or words))
+    assert any(row.has_repeated_passage and not row.n_removed for row in result.values())

@@ -35,7 +35,7 @@ class Bag(NamedTuple):
 def shingle_bags(texts: list[bytes], shingle_words: int) -> list[Bag]:
     """The word shingles of each text, ignoring case. A shorter text is a single shingle."""
     folded = [text.decode(errors="replace").lower().encode() for text in texts]
-    shingles = (Spans(words).windows(min(shingle_words, len(words))) for words in word_hashes(folded))
+    shingles = (Spans(words).windows(min(shingle_words, len(words))) for words in map(word_hashes, folded))
     return [Bag(*np.unique(hashes, return_counts=True)) for hashes in shingles]
 
 

@@ -1,17 +1,16 @@
 """Vectorised 64-bit hashes of words, shingles and byte windows."""
 
 import functools
-import itertools
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _BASE = 0xD6E8FEB86659FD93
-_BYTES_PER_STEP = 1 << 17
 _LEAST_POWERS = 1 << 19
 
 
@@ -31,7 +30,10 @@ def ragged_range(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Spans:
-    """Polynomial hashes of any spans of a sequence. A span's hash does not depend on where it lies."""
+    """Polynomial hashes of any spans of a sequence. A span's hash does not depend on where it lies.
+
+    Certain spans of a thousand symbols or more collide whatever the base is, so long ones need another check.
+    """
 
     def __init__(self, symbols: np.ndarray):
         powers, self._inverses = _powers(max(1 << len(symbols).bit_length(), _LEAST_POWERS))
@@ -43,12 +45,6 @@ class Spans:
     def between(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
 
-    def prefixes(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For pieces that cover the sequence, an unscrambled hash of what precedes each symbol in its piece."""
-        hashes = self._sums[:-1] - np.repeat(self._sums[starts], sizes)
-        hashes *= np.repeat(self._inverses[starts], sizes)
-        return hashes
-
     def windows(self, length: int) -> np.ndarray:
         """The hash of every span of ``length`` symbols, in order."""
         count = max(len(self._sums) - length, 0)
@@ -69,18 +65,10 @@ def find_words(symbols: np.ndarray, in_word: np.ndarray) -> Words:
     return Words(starts, ends, Spans(symbols).between(starts, ends))
 
 
-def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
-    """The hashes of each text's words, which are the runs of anything but ASCII white space."""
-    hashes = []
-    # Hashing takes some 40 bytes for each one of text, so it goes a few texts at a time.
-    ends = np.cumsum([len(text) + 1 for text in texts])
-    for _, members in itertools.groupby(zip(ends // _BYTES_PER_STEP, texts), key=lambda pair: pair[0]):
-        some = [text for _, text in members]
-        data = np.frombuffer(b" ".join(some), np.uint8)
-        words = find_words(data, (data != 0x20) & (data - np.uint8(0x09) > 4))
-        text_ends = np.cumsum([len(text) + 1 for text in some[:-1]])
-        hashes += np.split(words.hashes, np.searchsorted(words.starts, text_ends))
-    return hashes
+def word_hashes(text: bytes) -> np.ndarray:
+    """The hashes of a text's words, which are the runs of anything but ASCII white space."""
+    words = text.split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 @functools.lru_cache(maxsize=2)

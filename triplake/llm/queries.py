@@ -76,14 +76,18 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, how much of it lies in long repeated strings, and a digest of the rest."""
+    """For every document, how much of it lies in long repeated strings, a digest of the rest, and a flag.
+
+    The flag is also set for a repeated passage of over 50 words that is too short in bytes to be removed.
+    """
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return repeats.remove_repeats(read_table(spark, folder, "documents")).select(
+    return repeats.remove_repeats(read_table(spark, folder, "documents"), flag_words=repeats.PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "has_repeated_passage",
     )
 
 

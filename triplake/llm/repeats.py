@@ -10,15 +10,19 @@ consecutive windows) that chose it.
 - An anchor with too many distinct fragments, as at the edge of a very common passage, is not scanned.
   Its fragments are cut again with longer anchors. The last anchor is the window itself, so every
   group is bounded and no window is skipped.
+- A periodic stretch repeats one fragment over and over, and is passed on as one row.
 
-Repeats of so many words are found by the same search, over texts in which each word is spelled as its hash.
+Repeats of so many words are found in the same scans and joins. Their windows and anchors are counted in words,
+and their suffix arrays are over fragments in which each word is spelled as its hash.
 """
 
 import functools
 import re
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -32,12 +36,27 @@ from triplake.schemas import quoted
 
 MIN_LENGTH = 400
 MAX_FRAGMENTS = 256
+# A passage of over 50 words is long, however few bytes it takes.
+PASSAGE_WORDS = 51
 
 # A string is known by two 64-bit hashes: of a document's id and text, or of a fragment's anchor and bytes.
 _SOURCE = ["source_a", "source_b"]
 _FRAGMENT = ["anchor", "digest"]
 _WINDOWS_PER_SLAB = 1 << 16
 _WORD_BYTES = 8
+_WORD = re.compile(rb"\S+")
+# The anchors at each depth, in 25ths of a window. Short ones make few fragments, and each later one
+# leaves about an eighth of the freedom.
+_ANCHOR_SHARES = (8, 23, 25)
+
+
+class _Search(NamedTuple):
+    """What is looked for. Unless ``every_place`` is wanted, the occurrences in a periodic stretch come as one."""
+
+    min_length: int
+    max_fragments: int
+    min_words: int | None = None
+    every_place: bool = False
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_fragments: int = MAX_FRAGMENTS) -> DataFrame:
@@ -47,27 +66,40 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_fragments:
     is one group however long it is, unless a long part of it occurs in further places: that part is a
     group of its own, and the passage may then come as the pieces on either side of it. Together the groups
     cover exactly the windows of ``min_length`` bytes that occur twice or more.
+
+    Null and empty texts have no repeats. Rows with the same id and text repeat each other, and each place in
+    them is given once; a missing id is given as null. Other columns are ignored, and no rows give none.
     """
-    found = storage.spill(_occurrences(docs, min_length, max_fragments).distinct())
+    found = _search(_sources(docs), _Search(min_length, max_fragments, every_place=True))
+    found = storage.spill(found.drop("of_words").distinct())
     groups = joins.join_lookup(found.drop("length"), _chains(found), ["repeat_id"], "inner")
     sources = docs.select("doc_id", *_source_key()).distinct()
     return groups.join(sources, _SOURCE).select("repeat_id", "doc_id", "start", "length")
 
 
-def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_fragments: int = MAX_FRAGMENTS) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = MIN_LENGTH, max_fragments: int = MAX_FRAGMENTS, flag_words: int | None = None
+) -> DataFrame:
     """``doc_id``, ``n_bytes``, the removed ``spans`` (``start``, ``end``) and the ``kept`` bytes of each row.
 
     A byte is removed if it lies in ``min_length`` bytes that also start anywhere else, in the same
     text or another. All occurrences go, the first too. Repeated rows are repeats of each other. A null text
     has no bytes, a missing id makes no difference, other columns are ignored, and no rows give none.
+
+    ``has_repeated_passage`` is true if anything is removed. With ``flag_words`` it is also true if so many words
+    in a row occur anywhere else, which short words can do in fewer bytes; see `strip_repeats` for cutting those.
     """
+    found = _search(_sources(docs), _Search(min_length, max_fragments, flag_words))
+    # A repeat of words only has to leave a trace, so it becomes an empty span before the text.
+    traces = {"start": F.expr("if(of_words, -1, start)"), "length": F.expr("if(of_words, 0, length)")}
     name = tasks.unused_name(docs, "spans")
-    spans = F.col(name)
-    return _with_spans(docs, name, min_length, max_fragments).select(
+    spans = F.filter(name, lambda span: span["start"] >= 0)
+    return _with_spans(docs, name, found.withColumns(traces)).select(
         "doc_id",
         F.length(tasks.text_bytes()).cast("long").alias("n_bytes"),
         spans.alias("spans"),
         F.array_join(_kept_pieces(spans), "").cast("binary").alias("kept"),
+        (F.size(name) > 0).alias("has_repeated_passage"),
     )
 
 
@@ -86,7 +118,8 @@ def strip_repeats(
     pieces = F.transform(_kept_pieces(F.col(name)), F.make_valid_utf8)
     pieces = F.transform(pieces, lambda piece: F.regexp_replace(piece, r"\A\uFFFD{1,3}|\uFFFD\z", ""))
     text = F.when(whole, F.col("text")).otherwise(F.array_join(pieces, ""))
-    stripped = _with_spans(docs, name, min_length, max_fragments, min_words).withColumn("text", text)
+    found = _search(_sources(docs), _Search(min_length, max_fragments, min_words))
+    stripped = _with_spans(docs, name, found).withColumn("text", text)
     return stripped.where(whole | F.col("text").rlike(r"\S")).drop(name)
 
 
@@ -94,13 +127,8 @@ def _source_key() -> list[Column]:
     return [F.xxhash64("doc_id").alias("source_a"), F.xxhash64(tasks.text_bytes()).alias("source_b")]
 
 
-def _with_spans(
-    docs: DataFrame, name: str, min_length: int, max_fragments: int, min_words: int | None = None
-) -> DataFrame:
-    """``docs`` with the maximal removed runs of each row in the column ``name``."""
-    found = _occurrences(docs, min_length, max_fragments).select(*_SOURCE, "start", "length")
-    if min_words is not None:
-        found = found.union(_word_occurrences(docs, min_words, max_fragments))
+def _with_spans(docs: DataFrame, name: str, found: DataFrame) -> DataFrame:
+    """``docs`` with the maximal runs of what was ``found`` in each row in the column ``name``."""
     spans = joins.measure(_merged(found).groupBy(*_SOURCE).agg(F.array_sort(F.collect_list("span")).alias("spans")))
     keyed = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), *_source_key())
     none = F.array().cast(spans.rows.schema["spans"].dataType)
@@ -147,74 +175,51 @@ def _kept_pieces(spans: Column) -> Column:
     return F.transform(F.array(tasks.text_bytes()), cut)[0]
 
 
-def _occurrences(docs: DataFrame, min_length: int, max_fragments: int) -> DataFrame:
-    return _search(_sources(docs), min_length, _anchor_sizes(min_length), max_fragments)
-
-
-def _word_occurrences(docs: DataFrame, min_words: int, max_fragments: int) -> DataFrame:
-    """The ``start`` and ``length`` in bytes of what repeats of ``min_words`` words cover in each source."""
-    sources, min_length = _sources(docs), min_words * _WORD_BYTES
-    spelled = tasks.map_batches(sources, _spell_batches, sources.schema)
-    found = _search(spelled, min_length, _anchor_sizes(min_length), max_fragments)
-    # A repeat may begin or end inside a hash. Only its whole words count.
-    first, end = F.ceil(F.col("start") / _WORD_BYTES), F.floor((F.col("start") + F.col("length")) / _WORD_BYTES)
-    words = found.select(*_SOURCE, first.alias("start"), (end - first).alias("length"))
-    runs = _merged(words.where(F.col("length") >= min_words)).groupBy(*_SOURCE)
-    holders = joins.join_lookup(sources, runs.agg(F.collect_list("span").alias("spans")), _SOURCE, "inner")
-    schema = "source_a long, source_b long, start int, length int"
-    return tasks.map_batches(holders.select(*_SOURCE, "spans", "data"), _locate_batches, schema)
-
-
-def _spell_batches(batches) -> Iterator[list]:
-    for batch, texts in tasks.chunks(batches):
-        yield [*batch.columns[:-1], [hashes.tobytes() for hashes in word_hashes(texts)]]
-
-
-def _locate_batches(batches) -> Iterator[list]:
-    """Turn the ``spans`` of each text from words into bytes."""
-    for batch, texts in tasks.chunks(batches):
-        places = []
-        for owner, (spans, text) in enumerate(zip(batch["spans"].to_pylist(), texts)):
-            words = list(re.finditer(rb"\S+", text))
-            places += [(owner, words[span["start"]].start(), words[span["end"] - 1].end()) for span in spans]
-        owners, starts, ends = np.array(places).T
-        yield [*(batch[name].take(owners) for name in _SOURCE), starts, ends - starts]
-
-
 def _sources(docs: DataFrame) -> DataFrame:
     return docs.select(*_source_key(), F.lit(1).cast("long").alias("copies"), tasks.text_bytes().alias("data"))
 
 
-def _anchor_sizes(min_length: int) -> list[int]:
-    """Short anchors make few fragments. Each later one leaves about an eighth of the freedom."""
-    return sorted({max(min_length * 8 // 25, 1), max(min_length * 23 // 25, 1), min_length})
-
-
-def _search(sources: DataFrame, min_length: int, anchor_sizes: Sequence[int], max_fragments: int) -> DataFrame:
+def _search(sources: DataFrame, search: _Search, depth: int = 0) -> DataFrame:
     """The occurrences of repeats in ``sources``, each of which is ``data`` with a number of ``copies``."""
-    cut = functools.partial(_cut_batches, min_length, anchor_sizes[0])
-    schema = "source_a long, source_b long, copies long, start int, size int, lead int, anchor long, digest long"
-    places = storage.spill(tasks.map_batches(sources, cut, schema))
+    schema = (
+        "source_a long, source_b long, copies long, start int, size int, lead int, times int, stride int, "
+        "anchor long, digest long"
+    )
+    places = storage.spill(tasks.map_batches(sources, functools.partial(_cut_batches, search, depth), schema))
     repeated = places.groupBy("anchor").agg(F.sum("copies").alias("total")).where("total > 1").drop("total")
-    places = storage.spill(joins.join_lookup(places, repeated, ["anchor"], "left_semi"))
+    places = joins.join_lookup(places, repeated, ["anchor"], "left_semi")
+    if depth == len(_ANCHOR_SHARES) - 1:
+        # Each fragment is one window, and its anchor is a hash of all of it.
+        return _occurrences(places.selectExpr("*", "0 AS offset", "size AS length", "digest AS repeat_id"), search)
+    places = storage.spill(places)
 
     # Any one place of a fragment will do for fetching its bytes.
     example = [F.first(name).alias(name) for name in (*_SOURCE, "start", "size", "lead")]
     fragments = storage.spill(places.groupBy(*_FRAGMENT).agg(F.sum("copies").alias("copies"), *example))
-    crowded = fragments.groupBy("anchor").count().where(F.col("count") > max_fragments)
-    crowded = joins.measure(crowded.where(F.lit(len(anchor_sizes) > 1)).select("anchor"))
+    crowded = fragments.groupBy("anchor").count().where(F.col("count") > search.max_fragments)
+    crowded = joins.measure(crowded.select("anchor"))
 
     calm = _with_bytes(joins.join_lookup(fragments, crowded, ["anchor"], "left_anti"), sources)
-    scan = functools.partial(_scan, min_length)
+    scan = functools.partial(_scan, search)
     found = tasks.map_groups(calm, ["anchor"], scan, "anchor long, digest long, offset int, length int, repeat_id long")
     if crowded.count:
         inner = _with_bytes(joins.join_lookup(fragments, crowded, ["anchor"], "left_semi"), sources)
         inner = inner.dropDuplicates(_FRAGMENT).select(*_FRAGMENT, "copies", "data").toDF(*sources.columns)
-        found = found.union(_search(storage.spill(inner), min_length, anchor_sizes[1:], max_fragments))
+        found = found.union(_search(storage.spill(inner), search, depth + 1).drop("of_words"))
 
     # Nothing downstream reuses this join's partitioning, so Spark is free to split a much-copied fragment.
-    placed = places.select(*_SOURCE, "start", *_FRAGMENT).join(found, _FRAGMENT)
-    return placed.select(*_SOURCE, (F.col("start") + F.col("offset")).alias("start"), "length", "repeat_id")
+    return _occurrences(places.join(found, _FRAGMENT), search)
+
+
+def _occurrences(placed: DataFrame, search: _Search) -> DataFrame:
+    """Where in the sources the repeats lie that are at an ``offset`` in fragments."""
+    start, length, reach = F.col("start") + F.col("offset"), F.col("length"), F.expr("(times - 1) * stride")
+    if search.every_place:
+        start = F.explode(F.sequence(start, start + reach, F.greatest("stride", F.lit(1))))
+    else:
+        length += reach
+    of_words = (F.col("anchor").bitwiseAND(1) == 1).alias("of_words")
+    return placed.select(*_SOURCE, start.alias("start"), length.alias("length"), "repeat_id", of_words)
 
 
 def _with_bytes(fragments: DataFrame, sources: DataFrame) -> DataFrame:
@@ -226,24 +231,75 @@ def _with_bytes(fragments: DataFrame, sources: DataFrame) -> DataFrame:
     return joined.select("data", F.inline("wanted")).select(*_FRAGMENT, data.alias("data"), "lead", "copies")
 
 
-def _scan(min_length: int, key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _scan(search: _Search, key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
     fragments = {digest: Fragment(*fragment) for digest, *fragment in rows}
-    digests = list(fragments)
-    for content, occurrences in maximal_repeats(list(fragments.values()), min_length):
+    digests, scan = list(fragments), _word_repeats if key[0] & 1 else _byte_repeats
+    return ((*key, digests[index], *place) for index, *place in scan(list(fragments.values()), search))
+
+
+def _byte_repeats(fragments: list[Fragment], search: _Search) -> Iterator[tuple]:
+    for content, occurrences in maximal_repeats(fragments, search.min_length):
         repeat_id = _signed_hash(content)
-        yield from ((*key, digests[index], offset, len(content), repeat_id) for index, offset in occurrences)
-
-
-def _cut_batches(min_length: int, anchor_size: int, batches) -> Iterator[list]:
-    for batch, texts in tasks.chunks(batches):
-        data = b"".join(texts)
-        sizes = np.array([len(text) for text in texts])
-        text_starts = np.cumsum(sizes) - sizes
-        pieces = _fragments(np.frombuffer(data, np.uint8), text_starts, sizes, min_length, anchor_size)
-        owners, starts, ends, anchors_at, anchors = map(np.concatenate, zip(*pieces))
-        digests = [_signed_hash(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-        places = (starts - text_starts[owners], ends - starts, anchors_at - starts)
-        yield [*(column.take(owners) for column in batch.columns[:-1]), *places, anchors.view(np.int64), digests]
+        yield from ((index, offset, len(content), repeat_id) for index, offset in occurrences)
+
+
+def _word_repeats(fragments: list[Fragment], search: _Search) -> Iterator[tuple]:
+    """What repeats of words cover in each fragment. They all hold its anchor, so that is one stretch."""
+    if all(fragment.copies > 1 for fragment in fragments):
+        yield from ((index, 0, len(fragment.data), 0) for index, fragment in enumerate(fragments))
+        return
+    spelled = [Fragment(word_hashes(data).tobytes(), lead * _WORD_BYTES, copies) for data, lead, copies in fragments]
+    covered = {}
+    for content, occurrences in maximal_repeats(spelled, search.min_words * _WORD_BYTES):
+        for index, offset in occurrences:
+            # A repeat may begin or end inside a hash. Only its whole words count.
+            first, end = -(-offset // _WORD_BYTES), (offset + len(content)) // _WORD_BYTES
+            if end - first >= search.min_words:
+                known = covered.get(index, (first, end))
+                covered[index] = min(first, known[0]), max(end, known[1])
+    for index, (first, end) in covered.items():
+        words = list(_WORD.finditer(fragments[index].data))
+        yield index, words[first].start(), words[end - 1].end() - words[first].start(), 0
+
+
+def _cut_batches(search: _Search, depth: int, batches) -> Iterator[list]:
+    """The lowest bit of an anchor says whether it is one of words. A fragment is cut again in the way it was cut."""
+    for batch, _ in tasks.chunks(batches):
+        for of_words in range(1 if search.min_words is None else 2):
+            own = batch.filter(batch["source_a"].to_numpy() & 1 == of_words) if depth else batch
+            if len(own):
+                yield _cut(own, search.min_words if of_words else search.min_length, _ANCHOR_SHARES[depth], of_words)
+
+
+def _cut(batch: pa.RecordBatch, window: int, anchor_share: int, of_words: int) -> list:
+    texts = batch["data"].to_pylist()
+    data, sizes = b" ".join(texts), np.array(list(map(len, texts)))
+    symbols = np.frombuffer(data, np.uint8)
+    symbol_starts = text_starts = np.cumsum(sizes + 1) - sizes - 1
+    if of_words:
+        edges = np.flatnonzero(np.diff((symbols != 0x20) & (symbols - np.uint8(0x09) > 4), prepend=False, append=False))
+        symbols, symbol_starts = word_hashes(data), np.searchsorted(edges[::2], text_starts)
+        sizes = np.diff(symbol_starts, append=len(symbols))
+    pieces = _fragments(symbols, symbol_starts, sizes, window, max(window * anchor_share // _ANCHOR_SHARES[-1], 1))
+    owners, starts, ends, anchors_at, anchors = map(np.concatenate, zip(*pieces))
+    is_whole = anchor_share == _ANCHOR_SHARES[-1]
+    anchors, leads = _digests(symbols, starts, ends) if is_whole else anchors.view(np.int64), anchors_at - starts
+    if of_words:
+        starts, ends = edges[2 * starts], edges[2 * ends - 1]
+    digests = _digests(data, starts, ends)
+
+    goes_on = np.zeros(len(starts), bool)
+    goes_on[1:] = (digests[1:] == digests[:-1]) & (starts[1:] < ends[:-1])
+    firsts = np.flatnonzero(~goes_on)
+    times, owners = np.diff(firsts, append=len(starts)), owners[firsts]
+    strides = starts[firsts + (times > 1)] - starts[firsts]
+    places = starts[firsts] - text_starts[owners], (ends - starts)[firsts], leads[firsts], times, strides
+    sources, copies = (batch[name].take(owners) for name in _SOURCE), batch["copies"].to_numpy()[owners] * times
+    return [*sources, copies, *places, anchors[firsts] & ~1 | of_words, digests[firsts]]
+
+
+def _digests(symbols: bytes | np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return np.array([_signed_hash(symbols[start:end]) for start, end in zip(starts.tolist(), ends.tolist())], np.int64)
 
 
 def _fragments(

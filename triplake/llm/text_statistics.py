@@ -1,9 +1,11 @@
 """Counts and shares that describe a text, and the labelled sample that quality models learn from.
 
-Words are the runs of anything but ASCII white space, and are compared by 64-bit hashes.
+Words are the runs of anything but ASCII white space, and are compared by 64-bit hashes. Repeated
+windows are then confirmed on the words themselves.
 """
 
 import string
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -98,14 +100,15 @@ def cut_points(values: np.ndarray, count: int) -> np.ndarray:
 
 def _count(texts: list[bytes]) -> np.ndarray:
     histograms = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts])
-    words, lines = list(map(_count_words, word_hashes(texts))), list(map(_count_lines, texts))
+    words, lines = list(map(_count_words, texts)), list(map(_count_lines, texts))
     return np.vstack([(histograms @ _MEMBERSHIP).T, np.transpose(words), np.transpose(lines)])
 
 
-def _count_words(words: np.ndarray) -> tuple[int, ...]:
+def _count_words(text: bytes) -> tuple[int, ...]:
+    words = word_hashes(text)
     _, frequencies = np.unique(words, return_counts=True)
     _, window, occurrences = np.unique(Spans(words).windows(REPEAT_WINDOW), return_inverse=True, return_counts=True)
-    repeated = np.flatnonzero(occurrences[window] > 1)
+    repeated = _confirmed(text, np.flatnonzero(occurrences[window] > 1))
     covered = np.minimum(np.diff(repeated, append=len(words)), REPEAT_WINDOW).sum()
     stutters = np.count_nonzero(words[1:] == words[:-1])
     by_stretch = np.sort(words + (np.arange(len(words)) // VARIETY_STRETCH).astype(np.uint64))
@@ -113,6 +116,14 @@ def _count_words(words: np.ndarray) -> tuple[int, ...]:
     return len(words), new_words, frequencies.max(initial=0), stutters, covered
 
 
+def _confirmed(text: bytes, suspects: np.ndarray) -> np.ndarray:
+    """Of the windows whose hash repeats, those whose very words do."""
+    words = text.split() if len(suspects) else []
+    windows = [b" ".join(words[start : start + REPEAT_WINDOW]) for start in suspects.tolist()]
+    seen = Counter(windows)
+    return suspects[np.array([seen[window] > 1 for window in windows], bool)]
+
+
 def _count_lines(text: bytes) -> tuple[int, ...]:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines), len(lines) - len(set(lines))
