@@ -65,6 +65,7 @@ def test_every_known_word_counts_however_few_are_broadcast(spark, request):
     docs = spark.createDataFrame([(0, text, lang, "web", 0) for lang, text in training.items()], DOCUMENTS)
     texts = [prose(seed, 6, "abcdefg") for seed in range(4, 24)]
     texts += [" ".join(text.split()[:2]) + " gabg gabg" for text in training.values()]
+    texts += [prose(30, 20_000, "abcdef").replace(" ", ""), "a" * 32 + "f"]
 
     def identified(max_frequent):
         model = train_language_model(docs, max_frequent=max_frequent)

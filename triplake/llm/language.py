@@ -8,6 +8,7 @@ The model keeps every word and n-gram of its training texts. Tasks look up the f
 and all others are joined. Logarithms are whole numbers, so a total does not depend on the way taken.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,15 +22,17 @@ from triplake.llm import tasks
 from triplake.operators import joins
 from triplake.schemas import quoted
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
-# Longer runs of letters, as in scripts without spaces, are read as several words.
-_WORD = r"\p{L}[\p{L}\p{M}]{0,31}"
+_WORD = r"\p{L}[\p{L}\p{M}]*"
 _WHOLE_WORD = 0
 _CHUNK_BYTES = 4 << 20
 # A gain is the log10 of how much more frequent a feature is than one that the language lacks, in thousandths.
 _STEPS = 1000
 _FREQUENT_CELLS = 1 << 22
+_LONGEST_FREQUENT_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -129,16 +132,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which one language has at least ``min_score`` of the evidence.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, fill_lang: bool = False
+) -> DataFrame:
+    """The rows of ``docs`` in which one language has at least ``min_score`` of the evidence.
 
-    Texts without a letter, null ones included, never stay. Nor does anything if no language was learned.
+    They are unchanged, but with ``fill_lang`` a null ``lang`` becomes that language. Texts without a letter,
+    null ones included, never stay. A model that has learned no language can reject nothing else, so it
+    keeps all other rows and logs a warning.
     """
-    digest = F.unhex(F.md5(tasks.text_bytes())).alias("doc_id")
-    scored = identify_languages(docs.select(digest, "text"), model)
-    rejected = scored.where((F.col("score") < min_score) | (F.col("score") == 0)).select("doc_id").distinct()
-    keyed = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), digest)
-    return joins.join_lookup(keyed, rejected, ["doc_id"], "left_anti").select("row.*")
+    if not model.languages:
+        log.warning("No language was learned, as no labelled text has a word. Every text with a letter is kept.")
+        return docs.where(F.col("text").cast("string").rlike(_WORD))
+    is_wanted = F.col("lang").isNull() if fill_lang else F.lit(False)
+    key = F.struct(F.unhex(F.md5(tasks.text_bytes())).alias("digest"), is_wanted.alias("is_wanted")).alias("doc_id")
+    scored = identify_languages(docs.select(key, "text"), model)
+    scored = scored.withColumn("is_rejected", (F.col("score") < min_score) | (F.col("score") == 0))
+    changes = scored.where("is_rejected OR doc_id.is_wanted").select("doc_id.digest", "lang_pred", "is_rejected")
+    keyed = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), key["digest"].alias("digest"))
+    kept = joins.join_lookup(keyed, changes.distinct(), ["digest"]).where(~F.col("is_rejected").eqNullSafe(True))
+    if fill_lang:
+        kept = kept.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")))
+    return kept.select("row.*")
 
 
 def _words() -> Column:
@@ -147,9 +162,9 @@ def _words() -> Column:
 
 def _with_gram(rows: DataFrame, word: str, length: int) -> DataFrame:
     """A row for each place in ``word`` and the spaces around it, with up to ``length`` characters as ``gram``."""
-    padded = rows.withColumn("padded", F.concat(F.lit(" "), word, F.lit(" ")))
-    starts = padded.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("padded"))))
-    return starts.withColumn("gram", F.substring("padded", F.col("start"), length)).drop("padded", "start")
+    # Unlike a substring for each place, one pass of a pattern takes linear time however long the word is.
+    grams = F.regexp_extract_all(F.concat(F.lit(" "), word, F.lit(" ")), F.lit(f"(?=(.{{1,{length}}}))."), 1)
+    return rows.withColumn("gram", F.explode_outer(grams)).drop(word)
 
 
 def _with_prefixes(rows: DataFrame) -> DataFrame:
@@ -173,7 +188,8 @@ def _by_language(languages: int) -> Column:
 def _frequent_words(words: DataFrame, languages: int, total: int, max_frequent: int) -> FrequentWords:
     limit = min(max_frequent, _FREQUENT_CELLS // max(languages, 1))
     # Fewer than a hundred times `limit` words can be this common, so the sort stays small.
-    common = words.where(F.col("count") * 100 * limit > total).orderBy(F.desc("count"), "feature", "lang")
+    common = words.where((F.col("count") * 100 * limit > total) & (F.length("feature") <= _LONGEST_FREQUENT_WORD))
+    common = common.orderBy(F.desc("count"), "feature", "lang")
     chosen = F.broadcast(common.limit(limit).select("feature"))
     entries = words.join(chosen, "feature", "left_semi").select("feature", "language", "gain").toArrow()
     names = entries["feature"].combine_chunks().cast(pa.string()).dictionary_encode()
@@ -194,9 +210,10 @@ def _rare_gains(uses: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _back_off(words: DataFrame, model: LanguageModel) -> DataFrame:
     """``number``, ``language`` and ``gain`` of the ``uses`` of ``unseen`` words, by their longest known n-grams."""
-    use = words.columns
+    use = ["number", "word", "uses"]
     # With each word in one task from the start, its n-grams need no shuffle to come together again.
-    grams = _with_prefixes(_with_gram(words.repartition("number", "unseen"), "unseen", model.longest_gram))
+    words = words.withColumn("word", F.xxhash64("unseen")).repartition("number", "word")
+    grams = _with_prefixes(_with_gram(words, "unseen", model.longest_gram))
     known = joins.join_lookup(grams, model.grams, ["feature"], "inner")
     means = (F.floor(F.sum(F.col("gains")[one]) / F.count("*")) for one in range(len(model.languages)))
     by_size = known.groupBy(*use, "size").agg(F.array(*means).alias("gains"))
