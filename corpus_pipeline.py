@@ -2,7 +2,10 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but
 the last return documents with the columns that they were given. Null and blank texts leave in the
-first stage, and rows that share a ``doc_id`` become one in the second. No documents give no tokens.
+first stage, and rows that share a ``doc_id`` become one in the second.
+
+Each stage can also be run alone on any rows. It reads every text whole, however long it is, and gives no rows
+for none. Further columns may have any name: the first four stages hand them on, and the last ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,34 +15,47 @@ from triplake import storage
 from triplake.llm import bpe, decontamination, language, near_duplicates, repeats
 from triplake.llm.queries import WORD_TOKENIZER, read_table
 
-MIN_PASSAGE_WORDS = 51
 
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: language.LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents that have no letters, or in which no language prevails, and fill in a null ``lang``.
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or in which none of the corpus's languages prevails."""
-    return language.keep_identified(docs, language.train_language_model(docs))
+    Without a ``model`` the languages are learned from the documents' own labels. If there are none, only texts
+    without letters go, with a warning. A tie goes to the first language by name, and repeated rows all stay.
+    """
+    return language.keep_identified(docs, model or language.train_language_model(docs), fill_lang=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies: the least id, and then the least text.
+
+    Null and blank texts are copies of each other. Rows without an id all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def strip_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeats of over 50 words or at least 400 bytes, correct ``n_chars``, and drop what is left blank."""
-    stripped = repeats.strip_repeats(docs, min_words=MIN_PASSAGE_WORDS)
+    """Cut out repeats of over 50 words or at least 400 bytes, correct ``n_chars``, and drop what is left blank.
+
+    No occurrence is preferred, so repeated rows lose their long texts on both sides. A null text stays null.
+    """
+    stripped = repeats.strip_repeats(docs, min_words=repeats.PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return stripped
     return stripped.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap the benchmark."""
+    """Drop the documents that overlap the benchmark. Rows that share an id, or lack one, stay or go together."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` of every document, and a digest of what they decode to."""
+    """``doc_id``, ``token_ids`` and ``n_tokens`` of every document, and a digest of what they decode to.
+
+    A null or empty text has no tokens, and repeated rows each get theirs.
+    """
     tokenizer = bpe.Tokenizer.from_file(bpe.tokenizer_path(WORD_TOKENIZER))
     return bpe.encode_texts(docs, tokenizer, decode=True).select(
         "doc_id",
