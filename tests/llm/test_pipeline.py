@@ -1,5 +1,8 @@
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import by_id, documents, edited, prose
+from triplake.llm.language import train_language_model
 
 
 def write_tables(spark, folder, docs, *items):
@@ -41,6 +44,23 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path, odd):
     assert sorted(row.doc_id for row in tokens.collect()) == [0, 5, 6, 8]
 
 
+@pytest.mark.parametrize("stage, rows", list(zip(dict(corpus_pipeline.STAGES).values(), (8, 8, 9, 11, 12))))
+def test_each_stage_takes_odd_rows_directly(spark, tmp_path, odd, stage, rows):
+    result = stage(spark, odd, write_tables(spark, tmp_path, odd.limit(0), None, prose(4, 20)))
+    assert result.count() == rows and (result.dtypes == odd.dtypes or stage is corpus_pipeline.tokenize)
+
+
+def test_an_unlabelled_corpus_is_kept_and_a_trained_model_labels_it(spark, caplog):
+    unlabelled = documents(spark, [prose(1, 30), "123", None, prose(2, 30, "αβγδ")], lang=None)
+    kept = corpus_pipeline.identify_language(spark, unlabelled, "")
+    assert sorted(by_id(kept)) == [0, 3] and "No language was learned" in caplog.text
+
+    training = documents(spark, [prose(3, 300)]).union(documents(spark, [prose(4, 300, "αβγδ")], "el"))
+    mixed = unlabelled.union(documents(spark, [prose(1, 30)], "xx"))
+    labelled = corpus_pipeline.identify_language(spark, mixed, "", train_language_model(training))
+    assert sorted(labelled.select("doc_id", "lang").collect()) == [(0, "en"), (0, "xx"), (3, "el")]
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path, no_documents):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, no_documents)).count() == 0
 
