@@ -19,6 +19,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -28,6 +29,7 @@ from triplake import storage
 from triplake.llm import tasks, text_units
 from triplake.llm.bit_contexts import CONTEXTS, GATES, NODES, CodeTree, Decisions, Run, SortedRun
 from triplake.llm.context_counts import LOGIT_STEPS, ContextCounts, count_contexts, in_blocks, unpack
+from triplake.llm.hashing import GOLDEN
 
 MAX_FREQUENT = 1 << 20
 # What the unigram baseline adds to the count of every token.
@@ -75,8 +77,9 @@ class FrequentUnits:
     def __init__(self, prices: DataFrame):
         found = prices.select(text_units.is_head().alias("is_head"), "unit", *_PRICE).toArrow()
         heads, tails = (found.filter(pc.equal(found["is_head"], wanted)) for wanted in (True, False))
-        packed = heads["unit"].combine_chunks().cast(pa.binary(8))
-        self._units = packed.view(pa.uint64()), tails["unit"].combine_chunks().cast(pa.binary())
+        # An index builds its hash table once in each worker. An odd factor spreads the keys and keeps them apart.
+        self.heads = pd.Index(heads["unit"].combine_chunks().cast(pa.binary(8)).view(pa.uint64()).to_numpy() * GOLDEN)
+        self.tails = tails["unit"].combine_chunks().cast(pa.binary())
         # The last price is that of every other unit.
         self._prices = [[np.append(part[name].to_numpy(), 0) for name in _PRICE] for part in (heads, tails)]
 
@@ -84,19 +87,25 @@ class FrequentUnits:
         """The columns of `SCHEMA`: for each text, the sums over its frequent units, and all its others."""
         streams = list(map(text_units.token_stream, texts))
         heads, head_owners, tails, tail_owners = text_units.find_units(streams)
-        sums, is_rare = np.zeros((len(_PRICE), len(texts))), []
-        for units, owners, known, prices in zip((heads, tails), (head_owners, tail_owners), self._units, self._prices):
-            rows = pc.index_in(units, value_set=known).fill_null(-1).to_numpy()
-            is_rare.append(rows < 0)
+        distinct = tails.dictionary.to_numpy(zero_copy_only=False)
+        tail_rows = np.fromiter(map(self._tail_rows.get, distinct, itertools.repeat(-1)), int, len(distinct))
+        head_rows, tail_rows = self.heads.get_indexer(heads * GOLDEN), tail_rows[tails.indices.to_numpy()]
+        sums = np.zeros((len(_PRICE), len(texts)))
+        for rows, owners, prices in zip((head_rows, tail_rows), (head_owners, tail_owners), self._prices):
             for total, price in zip(sums, prices):
                 if price.any():
                     total += np.bincount(owners, price[rows], len(texts))
-        rare = pa.concat_arrays([text_units.as_units(heads[is_rare[0]]), tails.filter(is_rare[1])])
-        owners = np.append(head_owners[is_rare[0]], tail_owners[is_rare[1]])
+        rare_tails = tails.filter(tail_rows < 0).dictionary_decode()
+        rare = pa.concat_arrays([text_units.as_units(heads[head_rows < 0]), rare_tails])
+        owners = np.append(head_owners[head_rows < 0], tail_owners[tail_rows < 0])
         bounds = np.append(0, np.cumsum(np.bincount(owners, minlength=len(texts))))
         rare = pa.ListArray.from_arrays(bounds, rare.take(np.argsort(owners, kind="stable")))
         return [list(map(len, streams)), np.bincount(tail_owners), *sums, rare]
 
+    @functools.cached_property
+    def _tail_rows(self) -> dict[bytes, int]:
+        return dict(zip(self.tails.to_numpy(zero_copy_only=False), itertools.count()))
+
 
 @dataclass(frozen=True)
 class CorpusModel:
@@ -218,7 +227,8 @@ def _count_units(batches):
         units = text_units.find_units(list(map(text_units.token_stream, texts)))
         heads, counts = np.unique(units.heads, return_counts=True)
         yield text_units.as_units(heads), counts
-        yield pc.value_counts(units.tails).flatten()
+        counts = np.bincount(units.tails.indices.to_numpy(), minlength=len(units.tails.dictionary))
+        yield units.tails.dictionary.filter(counts > 0), counts[counts > 0]
 
 
 def _code_tree(units: DataFrame) -> CodeTree:

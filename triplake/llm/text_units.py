@@ -39,7 +39,7 @@ class Units(NamedTuple):
 
     heads: np.ndarray
     head_owners: np.ndarray
-    tails: pa.BinaryArray
+    tails: pa.DictionaryArray
     tail_owners: np.ndarray
 
 
@@ -59,7 +59,9 @@ def find_units(streams: Sequence[bytes]) -> Units:
     owners = np.repeat(np.arange(len(streams), dtype=np.int32), np.diff(np.searchsorted(starts, text_starts)))
 
     kinds, lasting, expected = np.zeros((3, len(tokens)), np.int64)
-    matched, earlier, is_long = _matches(tokens.dictionary_encode().indices.to_numpy(), owners)
+    distinct = tokens.dictionary_encode()
+    codes = distinct.indices.to_numpy().copy()
+    matched, earlier, is_long = _matches(codes, owners)
     kinds[matched], lasting[matched] = 1 + is_long, np.minimum(sizes[matched], sizes[earlier])
     which, steps = ragged_range(lasting[matched])
     is_wrong = data[starts[matched][which] + steps] != data[starts[earlier][which] + steps]
@@ -84,9 +86,8 @@ def find_units(streams: Sequence[bytes]) -> Units:
     reached = np.flatnonzero(lasting > HEAD_BYTES)
     notes = lasting[reached] | expected[reached] << 32 | (MATCHED_TAIL_TAG | kinds[reached] << 2) << 40
     noted = pc.binary_join_element_wise(tokens.take(reached), as_units(notes, MATCH_BYTES), b"")
-    choices = np.arange(len(tokens))
-    choices[reached] = len(tokens) + np.arange(len(reached))
-    tails = pa.concat_arrays([tokens, noted]).take(choices)
+    codes[reached] = len(distinct.dictionary) + np.arange(len(reached))
+    tails = pa.DictionaryArray.from_arrays(codes, pa.concat_arrays([distinct.dictionary, noted]))
     return Units(np.concatenate(heads), np.concatenate(head_owners), tails, owners)
 
 
