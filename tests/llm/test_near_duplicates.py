@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import by_id, colliding_words, documents, edited, prose, table
-from triplake.llm import queries
+from triplake.llm import near_duplicates, prefix_filter, queries
 from triplake.llm.bag_minhash import Bag, signatures
 from triplake.llm.components import connected_components
 from triplake.llm.hashing import mix
@@ -78,10 +78,42 @@ def test_groups_larger_than_a_block_lose_no_link(spark, request, broadcast):
     assert classes(documents(spark, texts), Similarity(block_bytes=12_000)) == expected
 
 
+def test_boilerplate_is_never_compared_across_blocks(spark, monkeypatch):
+    # Pairs of near copies that just fail to reach each other, and texts that reach nothing but their bare boilerplate.
+    first, second = prose(1, 150), prose(2, 150)
+    pages = [f"{first} {prose(10 + number, 25)}" for number in range(60)]
+    texts = pages + [f"{page} reprinted" for page in pages]
+    texts += [f"{second} {prose(100 + number, 25)}" for number in range(80)] + [second]
+    verify, compared = near_duplicates._verified_links, []
+    monkeypatch.setattr(near_duplicates, "_verified_links", lambda *args: compared.append(args[0]) or verify(*args))
+
+    expected = classes_by_brute_force(texts)
+    assert len(set(expected)) == 61
+    assert classes(documents(spark, texts), Similarity(block_bytes=12_000)) == expected
+    _, second_look = compared
+    assert second_look.count() < 1.2 * len(texts)
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.8])
+def test_similar_sets_of_different_classes_share_a_family(spark, threshold):
+    rng = random.Random(3)
+    sets = [{100 * (number // 4) + one for one in rng.sample(range(11), rng.randint(5, 10))} for number in range(600)]
+    rows = [(number, number // 2, 0, len(own), one) for number, own in enumerate(sets) for one in own]
+    elements = spark.createDataFrame(rows, "doc_id long, root long, version long, size long, element long")
+    family = dict(prefix_filter.families(elements, threshold).collect())
+
+    pairs = [(one, other) for one, other in itertools.combinations(range(len(sets)), 2) if one // 2 != other // 2]
+    similarity = {(one, other): len(sets[one] & sets[other]) / len(sets[one] | sets[other]) for one, other in pairs}
+    assert threshold in similarity.values() and len(family) < len(sets)
+    assert all(family[one] == family[other] for (one, other), value in similarity.items() if value >= threshold)
+
+
 def test_components_of_a_long_shuffled_chain(spark):
     nodes = random.Random(1).sample(range(1, 200), 199)
     links = spark.createDataFrame([*zip(nodes, nodes[1:]), (500, 500), (301, 300)], "a long, b long")
-    assert dict(connected_components(links).collect()) == {301: 300} | dict.fromkeys(range(2, 200), 1)
+    components = connected_components(links)
+    assert dict(components.collect()) == {301: 300} | dict.fromkeys(range(2, 200), 1)
+    assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 20
 
 
 def test_bands_that_would_miss_pairs_are_refused():

@@ -15,9 +15,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = [F.col(name) for name in links.columns]
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = storage.checkpoint(edges.where(F.col("node") != F.col("root")).distinct())
+    # Checkpoints would keep Spark's estimate of their size. Every step squares it, until planning takes minutes.
+    edges = storage.spill(edges.where(F.col("node") != F.col("root")).distinct())
     while not _is_flat(edges):
-        edges = storage.checkpoint(_merge_parents(_skip_parents(edges)))
+        edges = storage.spill(_merge_parents(_skip_parents(edges)))
     return edges
 
 

@@ -5,8 +5,10 @@
    pivot, of each band value that it shares.
 3. Each group is verified exactly, in blocks of bounded size that all hold the pivot. A block reports
    a spanning forest and never its pairs, so the work on a group of near copies grows with its size.
-4. Where a group of several blocks is still not one class, the members outside its largest class are
-   verified against all its other members, so no link between blocks is lost.
+4. A group of several blocks that is still not one class mostly shares nothing but boilerplate. The exact
+   `prefix_filter` splits it into the parts that may hold further links, and these are verified in the same way.
+5. If such a part is still unsettled, the members outside its largest class are verified against all its
+   other members, so no link between blocks is lost.
 """
 
 import functools
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake import storage
-from triplake.llm import tasks
+from triplake.llm import prefix_filter, tasks
 from triplake.llm.bag_minhash import shingle_bags, signatures
 from triplake.llm.components import connected_components
 from triplake.llm.hashing import GOLDEN, mix
@@ -30,6 +32,7 @@ from triplake.schemas import quoted
 # A document fills at least this much of a block, which bounds the number of documents in one.
 _LEAST_DOCUMENT_BYTES = 2048
 _MATRIX_CELLS = 1 << 21
+_SHINGLES = "doc_id long, root long, version long, size long, element long"
 
 
 @dataclass(frozen=True)
@@ -81,13 +84,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     groups = _pivot_groups(originals.select(F.col("original").alias("doc_id"), "bands"), similarity)
     members = joins.join_lookup(texts, groups, ["doc_id"], "inner")
     members = storage.checkpoint(members.select("pivot", "doc_id", tasks.text_bytes().alias("text")))
-    blocks = joins.measure(_block_counts(members, similarity, "blocks").where("blocks > 1"))
-    classes = connected_components(
-        links.select("doc_id", "original").union(_links_within_blocks(members, blocks, similarity))
-    )
-    if blocks.count:
-        split = joins.join_lookup(members, blocks, ["pivot"], "left_semi")
-        classes = _join_across_blocks(split, classes, similarity)
+    classes, unsettled = _verify_groups(members, links.select("doc_id", "original"), similarity)
+    if unsettled is not None:
+        classes, unsettled = _verify_groups(_regrouped(unsettled, similarity), classes, similarity)
+    if unsettled is not None:
+        classes = connected_components(classes.union(_links_across_blocks(unsettled, similarity)))
 
     ids = sketches.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
     return ids.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -160,54 +161,60 @@ def _links_within_blocks(members: DataFrame, blocks: joins.Measured, similarity:
     return _verified_links(dealt.select("pivot", F.explode(places).alias("block"), "doc_id", "text"), similarity)
 
 
-def _join_across_blocks(members: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``classes``, merged by the links that the cutting of groups into blocks has hidden."""
-    labelled = members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+def _verify_groups(members: DataFrame, known: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame | None]:
+    """The classes that the ``known`` links and those within blocks make, and the members of unsettled groups, if any.
+
+    Such a group has several blocks and several classes. Each member comes with its class as ``root``, and
+    with the ``largest`` class of its group.
+    """
+    blocks = joins.measure(_block_counts(members, similarity, "blocks").where("blocks > 1"))
+    classes = connected_components(known.union(_links_within_blocks(members, blocks, similarity)))
+    if not blocks.count:
+        return classes, None
+    split = joins.join_lookup(members, blocks, ["pivot"], "left_semi")
+    labelled = split.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = storage.checkpoint(labelled.withColumn("root", F.coalesce("root", "doc_id")))
     sizes = labelled.groupBy("pivot", "root").count()
     largest = sizes.groupBy("pivot").agg(
         F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("classes")
     )
     unsettled = joins.measure(largest.where("classes > 1").drop("classes"))
-    if not unsettled.count:
-        return classes
+    return classes, joins.join_lookup(labelled, unsettled, ["pivot"], "inner") if unsettled.count else None
 
-    members = joins.join_lookup(labelled, unsettled, ["pivot"], "inner")
-    members = storage.checkpoint(members.join(_loners(members, similarity), "doc_id", "left_anti"))
-    strays = members.where("root != largest")
-    grid = _block_counts(strays, similarity, "across").join(_block_counts(members, similarity, "down"), "pivot")
-    grid = joins.measure(grid)
-    if not grid.count:
-        return classes
-
-    across, down = F.col("across"), F.col("down")
-    own_row = F.transform(_every_block(across), lambda x: _own_block(down) * across + x)
-    own_column = F.transform(_every_block(down), lambda y: y * across + _own_block(across))
-    places = F.when(F.col("root") == F.col("largest"), own_row).otherwise(F.array_union(own_row, own_column))
-    dealt = joins.join_lookup(members, grid, ["pivot"], "inner")
-    tiles = dealt.select("pivot", F.explode(places).alias("block"), "doc_id", "text")
-    return connected_components(classes.union(_verified_links(tiles, similarity)))
 
-
-def _loners(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents with so many shingles that no other one has that they can have no link."""
+def _regrouped(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The groups cut into families. The pivot of each is its shortest text, which has the least beside boilerplate."""
 
     def occurrences(batches):
         for batch, texts in tasks.chunks(batches):
             sets = [bag.occurrences().view(np.int64) for bag in shingle_bags(texts, similarity.shingle_words)]
             sizes = np.array([len(one) for one in sets])
-            ids = batch.column("doc_id").to_numpy()
-            yield np.repeat(ids, sizes), np.repeat(sizes, sizes), np.concatenate(sets)
-
-    versions = members.select("doc_id", "text").distinct()
-    shingles = tasks.map_batches(versions, occurrences, "doc_id long, size long, shingle long")
-    owners = shingles.groupBy("shingle").agg(
-        F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("owners")
+            described = (column.to_numpy() for column in batch.columns[:-1])
+            yield *(np.repeat(values, sizes) for values in (*described, sizes)), np.concatenate(sets)
+
+    versions = storage.checkpoint(members.select("doc_id", "root", "text").distinct())
+    described = versions.select("doc_id", "root", F.xxhash64("text").alias("version"), "text")
+    shingles = tasks.map_batches(described, occurrences, _SHINGLES)
+    related = members.join(prefix_filter.families(shingles, similarity.threshold), "doc_id")
+    related = storage.checkpoint(related.select("pivot", "family", "doc_id", "root", F.length("text").alias("bytes")))
+    parts = related.groupBy("pivot", "family").agg(
+        F.min(F.struct("bytes", "doc_id"))["doc_id"].alias("shortest"), (F.min("root") != F.max("root")).alias("open")
     )
-    private = owners.where("owners = 1").groupBy("doc_id").agg(F.max("size").alias("size"), F.count("*").alias("own"))
-    hopeless = private.where(F.col("size") - F.col("own") < similarity.threshold * F.col("size") - 1e-9)
-    single = versions.groupBy("doc_id").count().where("count = 1")
-    return hopeless.join(single, "doc_id", "left_semi").select("doc_id")
+    moved = joins.join_lookup(related, parts.where("open"), ["pivot", "family"], "inner")
+    groups = moved.select(F.col("shortest").alias("pivot"), "doc_id").distinct()
+    return storage.checkpoint(groups.join(versions, "doc_id").select("pivot", "doc_id", "text"))
+
+
+def _links_across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links that the cutting of groups into blocks has hidden."""
+    strays = members.where("root != largest")
+    grid = _block_counts(strays, similarity, "across").join(_block_counts(members, similarity, "down"), "pivot")
+    across, down = F.col("across"), F.col("down")
+    own_row = F.transform(_every_block(across), lambda x: _own_block(down) * across + x)
+    own_column = F.transform(_every_block(down), lambda y: y * across + _own_block(across))
+    places = F.when(F.col("root") == F.col("largest"), own_row).otherwise(F.array_union(own_row, own_column))
+    dealt = joins.join_lookup(members, grid, ["pivot"], "inner")
+    return _verified_links(dealt.select("pivot", F.explode(places).alias("block"), "doc_id", "text"), similarity)
 
 
 def _verified_links(blocks: DataFrame, similarity: Similarity) -> DataFrame:
