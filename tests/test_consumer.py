@@ -223,6 +223,20 @@ def test_consumed_messages_cost_a_send_and_a_trigger_nothing(spark, tmp_path, la
     assert list(files_under(queue)) == [str(queue / "new.json")] and len(probed) < 15
 
 
+def test_a_parked_message_costs_a_trigger_nothing_until_it_is_mended(spark, queue, start):
+    # A made-up message that is cut off, and a file that is no message.
+    write_files(queue, {"retry/cut.json": '{"input_', "notes.txt": "none"})
+    consumer = start()
+
+    def trigger() -> int:
+        return len(list(consumer.queue.take(consumer.folder)))
+
+    assert [trigger(), trigger()] == [1, 0]
+    assert jobs_started(spark, trigger) == 0
+    write_message(queue / "retry/cut.json", "")
+    assert trigger() == 1 and list(files_under(queue)) == [str(queue / "notes.txt")]
+
+
 def test_many_paths_are_loaded_in_passes(tmp_path, lake, queue, start, monkeypatch):
     monkeypatch.setattr(loading, "PATHS_PER_PASS", 2)
     for number, month in enumerate((1, 1, 2, 3)):

@@ -53,15 +53,18 @@ def list_objects(store: ObjectStore, *prefixes: str) -> DataFrame:
     return found
 
 
-def may_hold_files(store: ObjectStore, prefix: str) -> bool:
-    """False if a few calls are enough to show that the folder holds no file. Starts no job."""
-    folders = [prefix]
+def few_files(store: ObjectStore, prefix: str) -> set[StoredObject] | None:
+    """The files in a folder at any depth, or None if it holds more than a few objects. Starts no job."""
+    folders, files = [prefix], set()
     for folder in folders:
         for entry in store.entries(folder):
-            if not entry.is_folder or len(folders) >= FEW_OBJECTS:
-                return True
-            folders.append(entry.key)
-    return False
+            if len(folders) + len(files) > FEW_OBJECTS:
+                return None
+            if entry.is_folder:
+                folders.append(entry.key)
+            else:
+                files.add(entry)
+    return files
 
 
 def find_objects(store: ObjectStore, keys: DataFrame) -> DataFrame:
