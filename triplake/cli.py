@@ -14,6 +14,7 @@ from triplake import schemas, storage
 from triplake.functions import names
 from triplake.functions.names import PERIOD
 from triplake.jobs import loading, repair, serving
+from triplake.jobs.history import CannotUndoError, list_rewrites, plan_undo, undo_rewrite
 from triplake.jobs.reporting import REPORTS, report_on_lake
 from triplake.jobs.vacuum import vacuum_lake
 from triplake.operators import dashboard, layout, listings, metrics, requests
@@ -30,7 +31,11 @@ from triplake.streaming.on_demand import serve_on_demand
 
 def load(spark: SparkSession, args: Namespace) -> int:
     """Clean trip files and append their trips and monthly metrics to the lake."""
-    return 1 if loading.process_trips(spark, args.paths, args.lake, args.quarantine) else 0
+    if args.id is None:
+        refused = loading.process_trips(spark, args.paths, args.lake, args.quarantine)
+    else:
+        refused = loading.load_once(Lake(spark, args.lake), args.id, loading.read_in_passes(spark, args.paths))
+    return 1 if refused else 0
 
 
 def reprocess(spark: SparkSession, args: Namespace) -> int:
@@ -113,6 +118,25 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
     _emit(repair.remove_repeated_loads(Lake(spark, args.lake)).where(F.col("loads_before") > 1), args)
 
 
+def history(spark: SparkSession, args: Namespace) -> None:
+    """List the changes to stored trips, the latest first."""
+    _emit(list_rewrites(Lake(spark, args.lake)).orderBy(F.desc("started_at")), args)
+
+
+def undo(spark: SparkSession, args: Namespace) -> int:
+    """Take back one change to stored trips, and correct the metrics of its months."""
+    lake = Lake(spark, args.lake)
+    try:
+        if args.dry_run:
+            _emit(plan_undo(lake, args.name), args)
+        else:
+            print(f"Undone by {undo_rewrite(lake, args.name, args.allow_repeats)}")
+    except CannotUndoError as problem:
+        logging.error("%s", problem)
+        return 1
+    return 0
+
+
 def vacuum(spark: SparkSession, args: Namespace) -> None:
     """Retire old leftovers of stopped runs, consumed messages and folders without files."""
     _emit(vacuum_lake(Lake(spark, args.lake), args.cutoff, args.dry_run).where("removed"), args)
@@ -142,7 +166,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a file was refused."""
+    """Run one command. The exit status is 1 if a file or an undo was refused."""
     args = _parser().parse_args(argv)
     if args.command is None:
         for name, plan in all_plans().items():
@@ -199,7 +223,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(load, lake, paths).add_argument("--quarantine", action="store_true", help="keep the rejected rows")
+    appending = add(load, lake, paths).add_mutually_exclusive_group()
+    appending.add_argument("--quarantine", action="store_true", help="keep the rejected rows")
+    appending.add_argument("--id", help="store all files or none, and only once for this id")
     add(reprocess, lake, paths, result)
     add(consume, lake, queue, stream)
     add(retry, lake, queue, result)
@@ -218,6 +244,11 @@ def _parser() -> argparse.ArgumentParser:
     add(withdraw, lake, result).add_argument("names", nargs="+", help="names of files, without folders")
     add(compact, lake, result).add_argument("--trips", action="store_true", help="compact the trips table")
     add(deduplicate, lake, result)
+    add(history, lake, result)
+    undoing = add(undo, lake, result)
+    undoing.add_argument("name", help="one of those that `history` lists")
+    undoing.add_argument("--dry-run", action="store_true", help="only show how many trips would go and come back")
+    undoing.add_argument("--allow-repeats", action="store_true", help="also restore files that were loaded again")
     cleaning = add(vacuum, lake, result)
     cleaning.add_argument("cutoff", type=datetime.fromisoformat, help="files modified since this time (UTC) stay")
     cleaning.add_argument("--dry-run", action="store_true", help="only show what would go")

@@ -40,8 +40,34 @@ def process_trips(
 
     Many files are loaded in passes. Each period still gets one metrics row, after the last of them.
     """
-    passes = map(ParquetFiles(spark).read, storage.in_pages(dict.fromkeys(paths), PATHS_PER_PASS))
-    return _append(Lake(spark, lake_root), passes, quarantine)
+    return _append(Lake(spark, lake_root), read_in_passes(spark, paths), quarantine)
+
+
+def read_in_passes(spark: SparkSession, paths: Iterable[str]) -> Iterator[Intake]:
+    """Take in each of the files once, and only when its pass has come."""
+    return map(ParquetFiles(spark).read, storage.in_pages(dict.fromkeys(paths), PATHS_PER_PASS))
+
+
+def load_once(lake: Lake, load_id: str, passes: Iterable[Intake]) -> dict[str, str]:
+    """Append the clean trips of all ``passes`` or of none, and only once for each ``load_id``.
+
+    This is the load for a scheduler, which cannot know how far a failed attempt got. It may call again with
+    the same id at any time: a load that was committed is finished without reading any delivery, and any other
+    starts afresh. Each period that gets trips is left with one metrics row, made from all that it holds.
+    Returns the refused paths with the reason for each, the same in every call.
+    """
+    rewriting.finish_rewrite(lake)
+    job = f"load {load_id}"
+    if (refused := rewriting.earlier_result(lake, job)) is not None:
+        return refused
+    rewrite, refused = rewriting.begin_rewrite(lake, job, periods=None), {}
+    for intake in passes:
+        refused |= report_refused(intake)
+        lake.trips.at(rewrite.incoming).append(intake.clean_trips())
+    rewriting.leave_receipt(lake, rewrite, refused)
+    rewriting.commit_rewrite(lake, rewrite)
+    rewriting.finish_rewrite(lake)
+    return refused
 
 
 def append_intake(lake: Lake, intake: Intake, quarantine: bool = False) -> dict[str, str]:

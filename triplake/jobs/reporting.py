@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 
+from triplake.jobs.rewriting import committed_trips
 from triplake.models import fares, segments
 from triplake.operators import estimates, metrics, network, quality, timeline, trends, zones
 from triplake.sources.lake import Lake
@@ -38,4 +39,4 @@ REPORTS = {
 
 def report_on_lake(lake: Lake, name: str, where: Column | str = "true") -> DataFrame:
     """One of the `REPORTS`. A condition on ``year``, ``month`` or ``taxi_type`` skips whole partitions."""
-    return REPORTS[name](lake.trips.read().where(where))
+    return REPORTS[name](committed_trips(lake).where(where))

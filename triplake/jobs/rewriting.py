@@ -9,25 +9,47 @@ Steps 3 and 4 can be repeated, and every job that writes trips begins with `fini
 the manifest does not name is never touched, so what any program appends after a stop stays, and is counted.
 """
 
+import hashlib
 import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from triplake import storage
 from triplake.functions import names
 from triplake.functions.names import PERIOD
-from triplake.operators import joins, metrics
+from triplake.operators import joins, listings, metrics
 from triplake.sources import bulk
 from triplake.sources.lake import Lake
 from triplake.sources.objects import RETIRED_PREFIX, new_name
 from triplake.sources.table import Journal, Partition
 
 REWRITES_PREFIX = "rewrites/"
+RECEIPTS_PREFIX = "state/receipts/"
 PENDING_KEY = "state/pending_rewrite.json"
 
+FINISHED, ABANDONED = "finished", "abandoned"
+REPLACE = "replace"
+
+
+class Rewrite(NamedTuple):
+    """One change to the stored trips, which ``job`` describes and which may take back the one that ``undoes`` names.
+
+    It renews the metrics of ``periods``, or with None those of every period in which it moves a file.
+    """
+
+    name: str
+    periods: list[dict] | None
+    job: str = REPLACE
+    undoes: str | None = None
+
+    @property
+    def incoming(self) -> str:
+        """The folder in which its new files wait, laid out like the table."""
+        return retired_folder(self.undoes) if self.undoes else f"{REWRITES_PREFIX}{self.name}/staged/"
+
 
 class Removal(NamedTuple):
     """The data ``files`` that hold unwanted trips, and the ``survivors`` that share a file with those, if any.
@@ -43,11 +65,11 @@ def plan_removal(lake: Lake, periods: Sequence[Partition], is_unwanted: Column)
     """What it takes to remove some trips from stored periods. A file without any is not even read in full."""
     goes = is_unwanted.eqNullSafe(True)
     counts = F.count_if(goes).alias("removed_trips"), F.bool_or(~goes).alias("is_mixed")
-    files = _with_file(lake.trips.read(periods)).groupBy(*PERIOD, "_data_file").agg(*counts)
+    files = lake.trips.read(periods, "_data_file").groupBy(*PERIOD, "_data_file").agg(*counts)
     files = storage.settle(files.where(F.col("removed_trips") > 0))
     mixed, survivors = files.where("is_mixed"), None
     if shared := storage.distinct(mixed.select(*PERIOD)).collect():
-        stored = _with_file(lake.trips.read_every_column(shared)).where(~goes)
+        stored = lake.trips.read_every_column(shared, "_data_file").where(~goes)
         survivors = joins.join_lookup(stored, mixed.select("_data_file"), ["_data_file"], "left_semi")
         survivors = survivors.drop("_data_file")
     key = names.trip_file_key(F.col("_data_file")).alias("object_key")
@@ -55,38 +77,51 @@ def plan_removal(lake: Lake, periods: Sequence[Partition], is_unwanted: Column)
 
 
 def rewrite_trips(
-    lake: Lake, periods: Sequence[Partition], replaced: DataFrame, trips: DataFrame | None = None
+    lake: Lake, periods: Sequence[Partition], replaced: DataFrame, trips: DataFrame | None = None, job: str = REPLACE
 ) -> DataFrame:
     """Put ``trips`` in the place of the files that ``replaced`` names in ``object_key``, all within ``periods``.
 
     Returns what `refresh_metrics` does.
     """
-    stage_rewrite(lake, periods, replaced, trips)
+    stage_rewrite(lake, periods, replaced, trips, job)
     return finish_rewrite(lake)
 
 
 def stage_rewrite(
-    lake: Lake, periods: Sequence[Partition], replaced: DataFrame, trips: DataFrame | None = None
-) -> None:
+    lake: Lake, periods: Sequence[Partition], replaced: DataFrame, trips: DataFrame | None = None, job: str = REPLACE
+) -> Rewrite:
     """The first two steps. ``periods`` are those whose metrics change, so none if the trips stay the same."""
-    if lake.objects.find(PENDING_KEY):
-        raise RuntimeError(f"{lake.root} has a rewrite under way, and takes one writer at a time")
-    name = new_name()
-    plan = {"name": name, "periods": [{column: period[column] for column in PERIOD} for period in periods]}
-    lake.objects.write(PENDING_KEY, json.dumps(plan).encode())
-
+    rewrite = begin_rewrite(lake, job, periods)
     key = F.col("object_key")
     if lake.root.startswith("file:"):
         # On a local disk Hadoop keeps a hidden checksum file beside each one that it writes.
         checksum = F.regexp_replace(key, r"([^/]+)\z", ".$1.crc")
         replaced = replaced.select(F.explode(F.array(key, checksum)).alias("object_key"))
-    moves = replaced.select(key, names.under(f"{RETIRED_PREFIX}{name}/", key).alias("new_key"))
     if trips is not None:
-        lake.trips.write_to(lake.root + _staging(name), trips)
-        place = names.after(_staging(name), key)
-        staged = lake.list_files(_staging(name)).where(place.startswith("taxi_type=") & ~key.endswith("/"))
-        moves = moves.union(staged.select(key, names.under(names.TRIPS_PREFIX, place)))
-    _manifest(lake, name).record("complete", moves)
+        lake.trips.at(rewrite.incoming).append(trips)
+    commit_rewrite(lake, rewrite, replaced)
+    return rewrite
+
+
+def begin_rewrite(lake: Lake, job: str, periods: Sequence[Partition] | None, undoes: str | None = None) -> Rewrite:
+    """Claim the lake for a new `Rewrite`. It is given up unless `commit_rewrite` follows."""
+    if lake.objects.find(PENDING_KEY):
+        raise RuntimeError(f"{lake.root} has a rewrite under way, and takes one writer at a time")
+    periods = periods and [{column: period[column] for column in PERIOD} for period in periods]
+    rewrite = Rewrite(new_name(), periods, job, undoes)
+    lake.objects.write(PENDING_KEY, json.dumps(rewrite._asdict()).encode())
+    return rewrite
+
+
+def commit_rewrite(lake: Lake, rewrite: Rewrite, replaced: DataFrame | None = None) -> None:
+    """Record that the incoming files take the place of those that ``replaced`` names in ``object_key``."""
+    key = F.col("object_key")
+    place = names.after(rewrite.incoming, key)
+    incoming = lake.list_files(rewrite.incoming).where(place.startswith("taxi_type=") & ~key.endswith("/"))
+    moves = incoming.select(key, names.under(names.TRIPS_PREFIX, place).alias("new_key"))
+    if replaced is not None:
+        moves = moves.union(replaced.select(key, names.under(f"{RETIRED_PREFIX}{rewrite.name}/", key)))
+    _manifest(lake, rewrite.name).record("complete", moves)
 
 
 def finish_rewrite(lake: Lake) -> DataFrame | None:
@@ -94,22 +129,66 @@ def finish_rewrite(lake: Lake) -> DataFrame | None:
 
     Without one this costs a single probe. Returns what `refresh_metrics` does, if a rewrite was carried out.
     """
-    if not lake.objects.find(PENDING_KEY):
+    if not (rewrite := _recorded(lake, PENDING_KEY)):
         return None
-    plan, per_file = json.loads(lake.objects.read(PENDING_KEY)), None
-    manifest = _manifest(lake, plan["name"])
-    if manifest.holds("complete"):
-        moves, retires = manifest.read(), F.col("new_key").startswith(RETIRED_PREFIX)
-        bulk.move_objects(lake.objects, moves.where(~retires))
-        bulk.move_objects(lake.objects, moves.where(retires))
-        per_file = refresh_metrics(lake, plan["periods"])
-    else:
-        lake.objects.retire(_staging(plan["name"]))
-    fate = "abandoned" if per_file is None else "finished"
-    lake.objects.move(PENDING_KEY, f"{REWRITES_PREFIX}{plan['name']}/{fate}.json")
+    per_file = None
+    if _manifest(lake, rewrite.name).holds("complete"):
+        adding, retiring = moves_of(lake, rewrite)
+        bulk.move_objects(lake.objects, adding)
+        bulk.move_objects(lake.objects, retiring)
+        per_file = refresh_metrics(lake, periods_of(lake, rewrite) if rewrite.periods is None else rewrite.periods)
+    elif not rewrite.undoes:
+        lake.objects.retire(rewrite.incoming)
+    lake.objects.move(PENDING_KEY, _record_key(rewrite.name, ABANDONED if per_file is None else FINISHED))
     return per_file
 
 
+def finished_rewrite(lake: Lake, name: str) -> Rewrite | None:
+    """The rewrite of this name, if it has been carried out."""
+    return _recorded(lake, _record_key(name, FINISHED))
+
+
+def moves_of(lake: Lake, rewrite: Rewrite) -> tuple[DataFrame, DataFrame]:
+    """The ``object_key`` and ``new_key`` of the files that a rewrite adds, and of those that it retires."""
+    moves, retires = _manifest(lake, rewrite.name).read(), F.col("new_key").startswith(RETIRED_PREFIX)
+    return moves.where(~retires), moves.where(retires)
+
+
+def periods_of(lake: Lake, rewrite: Rewrite) -> list[Row]:
+    """The periods in which a rewrite adds or retires files."""
+    adding, retiring = moves_of(lake, rewrite)
+    return listings.trip_periods(retiring.select("object_key").union(adding.select("new_key"))).collect()
+
+
+def leave_receipt(lake: Lake, rewrite: Rewrite, result: object) -> None:
+    """Before the commit, note what to answer if this rewrite's job is asked for again. ``result`` is kept as JSON."""
+    lake.objects.write(_receipt_key(rewrite.job), json.dumps([rewrite.name, result]).encode())
+
+
+def earlier_result(lake: Lake, job: str) -> object | None:
+    """The result on the receipt of this job, if its rewrite has been carried out. No folder is listed."""
+    if not lake.objects.find(key := _receipt_key(job)):
+        return None
+    name, result = json.loads(lake.objects.read(key))
+    return result if finished_rewrite(lake, name) else None
+
+
+def committed_trips(lake: Lake, periods: Sequence[Partition] | None = None) -> DataFrame:
+    """The stored trips, or those of ``periods``, with all of a stopped rewrite or none of it. Nothing is moved.
+
+    A plain scan would count some trips twice, or see part of a load, until the next writer comes. Without
+    a pending rewrite this is that scan and one probe. It fails if a writer moves a file before it is read.
+    """
+    rewrite = _recorded(lake, PENDING_KEY)
+    if not rewrite or not _manifest(lake, rewrite.name).holds("complete"):
+        return lake.trips.read(periods)
+    # Files move into the table, so listing that last overlooks none.
+    waiting, stored = lake.trips.at(rewrite.incoming).read(periods), lake.trips.read(periods, "_data_file")
+    replaced = moves_of(lake, rewrite)[1].select(F.col("object_key").alias("_data_file"))
+    keyed = stored.withColumn("_data_file", names.trip_file_key(F.col("_data_file")))
+    return waiting.unionByName(joins.join_lookup(keyed, replaced, ["_data_file"], "left_anti").drop("_data_file"))
+
+
 def refresh_metrics(lake: Lake, periods: Sequence[Partition]) -> DataFrame:
     """Give each period one metrics row, made from its stored trips. One that has none loses its folders.
 
@@ -126,12 +205,21 @@ def refresh_metrics(lake: Lake, periods: Sequence[Partition]) -> DataFrame:
     return per_file
 
 
-def _with_file(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("_data_file", trips.metadataColumn("_metadata")["file_path"])
+def retired_folder(name: str) -> str:
+    """The folder with the files that the rewrite of this name has replaced, laid out like the table."""
+    return f"{RETIRED_PREFIX}{name}/{names.TRIPS_PREFIX}"
+
+
+def _recorded(lake: Lake, key: str) -> Rewrite | None:
+    return lake.objects.find(key) and Rewrite(**json.loads(lake.objects.read(key)))
+
+
+def _record_key(name: str, fate: str) -> str:
+    return f"{REWRITES_PREFIX}{name}/{fate}.json"
 
 
-def _staging(name: str) -> str:
-    return f"{REWRITES_PREFIX}{name}/staged/"
+def _receipt_key(job: str) -> str:
+    return f"{RECEIPTS_PREFIX}{hashlib.sha256(job.encode()).hexdigest()}.json"
 
 
 def _manifest(lake: Lake, name: str) -> Journal:

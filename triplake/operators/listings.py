@@ -87,6 +87,12 @@ def data_files(processed: DataFrame) -> DataFrame:
     return files.withColumn("run_id", F.regexp_extract(names.base_name(F.col("object_key")), _RUN_ID, 0))
 
 
+def trip_periods(keys: DataFrame) -> DataFrame:
+    """The partitions of the trips table that the values of ``object_key`` lie in."""
+    folders = keys.select(_partition_folder().alias("folder")).distinct()
+    return _with_period(folders, F.col("folder")).drop("folder")
+
+
 def leftover_kind() -> Column:
     """What sort of remnant an object of the processed or output zone is, or `OTHER` if it has to stay."""
     key, name = F.col("object_key"), names.base_name(F.col("object_key"))

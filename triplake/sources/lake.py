@@ -1,5 +1,6 @@
 """The lake: the archive of original files, the table of clean trips and the table of metrics."""
 
+import copy
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -105,13 +106,19 @@ class TripsTable(_InLake, PartitionedTable):
         extras = reader.parquet(storage.literal(self._extras_path)).schema
         return StructType(self._declared.fields + extras.fields)
 
-    def read_every_column(self, partitions: Iterable[Partition]) -> DataFrame:
+    def at(self, prefix: str) -> "TripsTable":
+        """Files of this table that lie in another folder of the lake, on their way in or out."""
+        aside = copy.copy(self)
+        aside.path, aside._prefix = self._objects.root + prefix.rstrip("/"), prefix
+        return aside
+
+    def read_every_column(self, partitions: Iterable[Partition], file_column: str | None = None) -> DataFrame:
         """``partitions`` with the columns that other programs have put into their files, too."""
         partitions = self.present(partitions)
         if partitions:
             folders = [storage.literal(self.folder(one)) for one in partitions]
             self._prepare(self._reader().option("mergeSchema", True).parquet(*folders))
-        return self.read(partitions)
+        return self.read(partitions, file_column)
 
     def _roots(self) -> list[str]:
         start = f"{self._prefix}{self.partition_by[0]}="

@@ -48,25 +48,26 @@ class PartitionedTable:
             return []
         return [one for one in partitions if storage.exists(self.spark, self.folder(one))]
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The whole table, or only ``partitions``, in which case no other folder is even listed."""
+    def read(self, partitions: Iterable[Partition] | None = None, file_column: str | None = None) -> DataFrame:
+        """The whole table, or only ``partitions``, in which case no other folder is even listed.
+
+        With ``file_column``, a further column of that name has the path of each row's file.
+        """
         if partitions is None:
             folders = self._roots()
         else:
             folders = [self.folder(one) for one in self.present(partitions)]
         schema = self.schema
         if not folders:
-            return storage.no_rows(self.spark, schema)
+            rows = storage.no_rows(self.spark, schema)
+            return rows.withColumn(file_column, F.lit(None).cast("string")) if file_column else rows
         scan = self._reader().schema(schema).parquet(*map(storage.literal, folders))
-        return self._complete(scan).selectExpr(*map(quoted, schema.names))
+        rows = self._complete(scan).selectExpr(*map(quoted, schema.names))
+        return rows.withColumn(file_column, rows.metadataColumn("_metadata")["file_path"]) if file_column else rows
 
     def append(self, rows: DataFrame) -> None:
         storage.appending(self._writer(rows)).parquet(self.path)
 
-    def write_to(self, folder: str, rows: DataFrame) -> None:
-        """Write ``rows`` to a new folder, as the files and partitions that appending them would make."""
-        self._writer(rows).parquet(folder)
-
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` fall into, and leave all others alone."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
