@@ -75,7 +75,7 @@ def undo_rewrite(lake: Lake, name: str, allow_repeats: bool = False) -> str:
     undoing = rewriting.begin_rewrite(lake, _undo_job(rewrite.name), rewrite.periods, undoes=rewrite.name)
     rewriting.leave_receipt(lake, undoing, undoing.name)
     rewriting.commit_rewrite(lake, undoing, _added_files(lake, rewrite))
-    rewriting.finish_rewrite(lake)
+    rewriting.complete_rewrite(lake, undoing)
     return undoing.name
 
 

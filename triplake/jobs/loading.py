@@ -54,7 +54,8 @@ def load_once(lake: Lake, load_id: str, passes: Iterable[Intake]) -> dict[str, s
     This is the load for a scheduler, which cannot know how far a failed attempt got. It may call again with
     the same id at any time: a load that was committed is finished without reading any delivery, and any other
     starts afresh. Each period that gets trips is left with one metrics row, made from all that it holds.
-    Returns the refused paths with the reason for each, the same in every call.
+    Returns the refused paths with the reason for each, the same in every call. An attempt that is still writing
+    its files when another job starts raises `rewriting.DisplacedError`.
     """
     rewriting.finish_rewrite(lake)
     job = f"load {load_id}"
@@ -66,7 +67,7 @@ def load_once(lake: Lake, load_id: str, passes: Iterable[Intake]) -> dict[str, s
         lake.trips.at(rewrite.incoming).append(intake.clean_trips())
     rewriting.leave_receipt(lake, rewrite, refused)
     rewriting.commit_rewrite(lake, rewrite)
-    rewriting.finish_rewrite(lake)
+    rewriting.complete_rewrite(lake, rewrite)
     return refused
 
 

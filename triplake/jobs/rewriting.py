@@ -1,12 +1,16 @@
 """Change stored trips by a manifest of files, so that a stop at any point loses and doubles nothing.
 
 1. The new data files are written once, to ``rewrites/<name>/staged/``. The table is not touched yet.
-2. The manifest lists them, and the very files that they replace. Once it is complete, the rewrite counts.
+2. The manifest lists them, and the very files that they replace. Then the rewrite's *claim*, an empty file,
+   is renamed, and from that moment it counts.
 3. Tasks move the new files into the table, and then the replaced ones to ``retired/<name>/``.
 4. The metrics of the periods are computed from what the table holds now.
 
 Steps 3 and 4 can be repeated, and every job that writes trips begins with `finish_rewrite`. A file that
 the manifest does not name is never touched, so what any program appends after a stop stays, and is counted.
+
+A job cannot tell a stopped writer from a slow one. It gives up the other's rewrite by renaming the same claim,
+and only one of the two renames can succeed. So the slow writer either counts in full or gets `DisplacedError`.
 """
 
 import hashlib
@@ -14,6 +18,7 @@ import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -33,6 +38,13 @@ PENDING_KEY = "state/pending_rewrite.json"
 FINISHED, ABANDONED = "finished", "abandoned"
 REPLACE = "replace"
 
+# The names of a claim: at first, and after either decision.
+_OPEN, _COMMITTED, _GIVEN_UP = "open", "committed", "given-up"
+
+
+class DisplacedError(RuntimeError):
+    """Another job has given up this rewrite before its commit. It has changed no trip, and can be run again."""
+
 
 class Rewrite(NamedTuple):
     """One change to the stored trips, which ``job`` describes and which may take back the one that ``undoes`` names.
@@ -83,8 +95,7 @@ def rewrite_trips(
 
     Returns what `refresh_metrics` does.
     """
-    stage_rewrite(lake, periods, replaced, trips, job)
-    return finish_rewrite(lake)
+    return complete_rewrite(lake, stage_rewrite(lake, periods, replaced, trips, job))
 
 
 def stage_rewrite(
@@ -109,12 +120,16 @@ def begin_rewrite(lake: Lake, job: str, periods: Sequence[Partition] | None, und
         raise RuntimeError(f"{lake.root} has a rewrite under way, and takes one writer at a time")
     periods = periods and [{column: period[column] for column in PERIOD} for period in periods]
     rewrite = Rewrite(new_name(), periods, job, undoes)
+    lake.objects.overwrite(_claim_key(rewrite, _OPEN), b"")
     lake.objects.write(PENDING_KEY, json.dumps(rewrite._asdict()).encode())
     return rewrite
 
 
 def commit_rewrite(lake: Lake, rewrite: Rewrite, replaced: DataFrame | None = None) -> None:
-    """Record that the incoming files take the place of those that ``replaced`` names in ``object_key``."""
+    """Record that the incoming files take the place of those that ``replaced`` names in ``object_key``.
+
+    Raises `DisplacedError` if another job has come in between.
+    """
     key = F.col("object_key")
     place = names.after(rewrite.incoming, key)
     incoming = lake.list_files(rewrite.incoming).where(place.startswith("taxi_type=") & ~key.endswith("/"))
@@ -122,25 +137,43 @@ def commit_rewrite(lake: Lake, rewrite: Rewrite, replaced: DataFrame | None = No
     if replaced is not None:
         moves = moves.union(replaced.select(key, names.under(f"{RETIRED_PREFIX}{rewrite.name}/", key)))
     _manifest(lake, rewrite.name).record("complete", moves)
+    if not (_is_pending(lake, rewrite) and _decide(lake, rewrite, _COMMITTED)):
+        raise DisplacedError(f"Another job has taken over {lake.root}, so '{rewrite.job}' has changed no trips")
+
+
+def complete_rewrite(lake: Lake, rewrite: Rewrite) -> DataFrame:
+    """Carry out a rewrite after its commit, unless another job has done so. Returns what `refresh_metrics` does."""
+    periods = periods_of(lake, rewrite) if rewrite.periods is None else rewrite.periods
+    if finished_rewrite(lake, rewrite.name):
+        return _measured_files(lake, periods)
+    adding, retiring = moves_of(lake, rewrite)
+    bulk.move_objects(lake.objects, adding)
+    bulk.move_objects(lake.objects, retiring)
+    per_file = refresh_metrics(lake, periods)
+    _close(lake, rewrite, FINISHED)
+    return per_file
 
 
 def finish_rewrite(lake: Lake) -> DataFrame | None:
-    """Carry out the pending rewrite if its manifest is complete, and give it up if not.
+    """Carry out the pending rewrite if it has been committed, and give it up if not.
 
     Without one this costs a single probe. Returns what `refresh_metrics` does, if a rewrite was carried out.
     """
     if not (rewrite := _recorded(lake, PENDING_KEY)):
         return None
-    per_file = None
-    if _manifest(lake, rewrite.name).holds("complete"):
-        adding, retiring = moves_of(lake, rewrite)
-        bulk.move_objects(lake.objects, adding)
-        bulk.move_objects(lake.objects, retiring)
-        per_file = refresh_metrics(lake, periods_of(lake, rewrite) if rewrite.periods is None else rewrite.periods)
-    elif not rewrite.undoes:
+    _decide(lake, rewrite, _GIVEN_UP)
+    if _is_committed(lake, rewrite):
+        return complete_rewrite(lake, rewrite)
+    if not rewrite.undoes:
         lake.objects.retire(rewrite.incoming)
-    lake.objects.move(PENDING_KEY, _record_key(rewrite.name, ABANDONED if per_file is None else FINISHED))
-    return per_file
+    _close(lake, rewrite, ABANDONED)
+    return None
+
+
+def unfinished_rewrite(lake: Lake) -> Rewrite | None:
+    """The rewrite that has been committed but not carried out to its end, if there is one."""
+    rewrite = _recorded(lake, PENDING_KEY)
+    return rewrite if rewrite and _is_committed(lake, rewrite) else None
 
 
 def finished_rewrite(lake: Lake, name: str) -> Rewrite | None:
@@ -161,16 +194,21 @@ def periods_of(lake: Lake, rewrite: Rewrite) -> list[Row]:
 
 
 def leave_receipt(lake: Lake, rewrite: Rewrite, result: object) -> None:
-    """Before the commit, note what to answer if this rewrite's job is asked for again. ``result`` is kept as JSON."""
-    lake.objects.write(_receipt_key(rewrite.job), json.dumps([rewrite.name, result]).encode())
+    """Before the commit, note what to answer if this rewrite's job is asked for again. ``result`` is kept as JSON.
+
+    Each attempt has a receipt of its own, so a slow one cannot erase that of the attempt that counted.
+    """
+    if earlier_result(lake, rewrite.job) is not None:
+        raise DisplacedError(f"Another attempt at '{rewrite.job}' has been carried out in {lake.root} meanwhile")
+    lake.objects.write(f"{_receipts(rewrite.job)}{rewrite.name}", json.dumps(result).encode())
 
 
 def earlier_result(lake: Lake, job: str) -> object | None:
-    """The result on the receipt of this job, if its rewrite has been carried out. No folder is listed."""
-    if not lake.objects.find(key := _receipt_key(job)):
-        return None
-    name, result = json.loads(lake.objects.read(key))
-    return result if finished_rewrite(lake, name) else None
+    """The result of the attempt at this job that has been carried out, if any. Only its own receipts are listed."""
+    for receipt in lake.objects.entries(folder := _receipts(job)):
+        if finished_rewrite(lake, receipt.key.removeprefix(folder)):
+            return json.loads(lake.objects.read(receipt.key))
+    return None
 
 
 def committed_trips(lake: Lake, periods: Sequence[Partition] | None = None) -> DataFrame:
@@ -179,8 +217,7 @@ def committed_trips(lake: Lake, periods: Sequence[Partition] | None = None) -> D
     A plain scan would count some trips twice, or see part of a load, until the next writer comes. Without
     a pending rewrite this is that scan and one probe. It fails if a writer moves a file before it is read.
     """
-    rewrite = _recorded(lake, PENDING_KEY)
-    if not rewrite or not _manifest(lake, rewrite.name).holds("complete"):
+    if not (rewrite := unfinished_rewrite(lake)):
         return lake.trips.read(periods)
     # Files move into the table, so listing that last overlooks none.
     waiting, stored = lake.trips.at(rewrite.incoming).read(periods), lake.trips.read(periods, "_data_file")
@@ -194,7 +231,7 @@ def refresh_metrics(lake: Lake, periods: Sequence[Partition]) -> DataFrame:
 
     Returns the measures of each period and ``source_file``.
     """
-    per_file = storage.settle(lake.trips.read(periods).groupBy(*PERIOD, "source_file").agg(*metrics.measures()))
+    per_file = _measured_files(lake, periods)
     filled = set(map(tuple, storage.distinct(per_file.select(*PERIOD)).collect()))
     emptied = [period for period in periods if tuple(period[column] for column in PERIOD) not in filled]
     if filled:
@@ -210,6 +247,44 @@ def retired_folder(name: str) -> str:
     return f"{RETIRED_PREFIX}{name}/{names.TRIPS_PREFIX}"
 
 
+def _measured_files(lake: Lake, periods: Sequence[Partition]) -> DataFrame:
+    return storage.settle(lake.trips.read(periods).groupBy(*PERIOD, "source_file").agg(*metrics.measures()))
+
+
+def _decide(lake: Lake, rewrite: Rewrite, decision: str) -> bool:
+    """Rename the claim if it is still open. Returns whether it now bears this decision."""
+    claim, decided = _claim_key(rewrite, _OPEN), _claim_key(rewrite, decision)
+    try:
+        lake.objects.move(claim, decided)
+    except (OSError, Py4JJavaError):
+        # If the claim is gone, the other job has merely been faster.
+        if lake.objects.find(claim):
+            raise
+    return bool(lake.objects.find(decided))
+
+
+def _is_committed(lake: Lake, rewrite: Rewrite) -> bool:
+    # A claim only ever leaves its first name, so probing that one first overlooks no decision.
+    in_doubt = any(lake.objects.find(_claim_key(rewrite, name)) for name in (_OPEN, _GIVEN_UP))
+    return not in_doubt and _manifest(lake, rewrite.name).holds("complete")
+
+
+def _is_pending(lake: Lake, rewrite: Rewrite) -> bool:
+    return bool(pending := _recorded(lake, PENDING_KEY)) and pending.name == rewrite.name
+
+
+def _close(lake: Lake, rewrite: Rewrite, fate: str) -> None:
+    """Put a rewrite's fate on record, and free the lake unless another one has claimed it since."""
+    if _is_pending(lake, rewrite):
+        lake.objects.move(PENDING_KEY, _record_key(rewrite.name, fate))
+    elif not lake.objects.find(key := _record_key(rewrite.name, fate)):
+        lake.objects.write(key, json.dumps(rewrite._asdict()).encode())
+
+
+def _claim_key(rewrite: Rewrite, name: str) -> str:
+    return f"{REWRITES_PREFIX}{rewrite.name}/claim.{name}"
+
+
 def _recorded(lake: Lake, key: str) -> Rewrite | None:
     return lake.objects.find(key) and Rewrite(**json.loads(lake.objects.read(key)))
 
@@ -218,8 +293,8 @@ def _record_key(name: str, fate: str) -> str:
     return f"{REWRITES_PREFIX}{name}/{fate}.json"
 
 
-def _receipt_key(job: str) -> str:
-    return f"{RECEIPTS_PREFIX}{hashlib.sha256(job.encode()).hexdigest()}.json"
+def _receipts(job: str) -> str:
+    return f"{RECEIPTS_PREFIX}{hashlib.sha256(job.encode()).hexdigest()}/"
 
 
 def _manifest(lake: Lake, name: str) -> Journal:
