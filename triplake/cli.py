@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from triplake import schemas, storage
 from triplake.functions import names
 from triplake.functions.names import PERIOD
-from triplake.jobs import loading, repair, serving
+from triplake.jobs import loading, repair, serving, verifying
 from triplake.jobs.history import CannotUndoError, list_rewrites, plan_undo, undo_rewrite
 from triplake.jobs.reporting import REPORTS, report_on_lake
 from triplake.jobs.vacuum import vacuum_lake
@@ -137,6 +137,19 @@ def undo(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
+def verify(spark: SparkSession, args: Namespace) -> int:
+    """Show the months whose metrics disagree with the footers of their trip files."""
+    faults = verifying.verify_lake(Lake(spark, args.lake)).where(F.col("verdict") != verifying.SOUND)
+    _emit(faults, args)
+    return 0 if faults.isEmpty() else 1
+
+
+def recount(spark: SparkSession, args: Namespace) -> None:
+    """Compute the metrics anew for the months that hold more trips than they report."""
+    found = verifying.recount_periods(Lake(spark, args.lake))
+    _emit(found.where(F.col("verdict") == verifying.UNCOUNTED_TRIPS), args)
+
+
 def vacuum(spark: SparkSession, args: Namespace) -> None:
     """Retire old leftovers of stopped runs, consumed messages and folders without files."""
     _emit(vacuum_lake(Lake(spark, args.lake), args.cutoff, args.dry_run).where("removed"), args)
@@ -166,7 +179,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a file or an undo was refused."""
+    """Run one command. The exit status is 1 if a file or an undo was refused, or if `verify` found a fault."""
     args = _parser().parse_args(argv)
     if args.command is None:
         for name, plan in all_plans().items():
@@ -249,6 +262,8 @@ def _parser() -> argparse.ArgumentParser:
     undoing.add_argument("name", help="one of those that `history` lists")
     undoing.add_argument("--dry-run", action="store_true", help="only show how many trips would go and come back")
     undoing.add_argument("--allow-repeats", action="store_true", help="also restore files that were loaded again")
+    add(verify, lake, result)
+    add(recount, lake, result)
     cleaning = add(vacuum, lake, result)
     cleaning.add_argument("cutoff", type=datetime.fromisoformat, help="files modified since this time (UTC) stay")
     cleaning.add_argument("--dry-run", action="store_true", help="only show what would go")
