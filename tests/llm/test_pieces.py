@@ -4,10 +4,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.llm.corpus import by_id, odd_rows, table
-from triplake.llm import queries, token_lists
+from triplake.llm import infilling, queries, token_lists
 from triplake.llm.bpe import tokenizer_path
 from triplake.llm.pieces import LibraryMismatchError, PieceModel, decode_pieces, encode_pieces
 
@@ -88,9 +88,57 @@ def test_other_settings_are_followed_or_refused(serialized):
     unspaced = serialized + b"\x1a\x02\x18\x00"
     ids = PieceModel(unspaced).encode(AWKWARD, check_texts=True)
     assert PieceModel(unspaced).decode(ids[1:3]).to_pylist() == AWKWARD[1:3]
-    for unigram_or_squeezing in (b"\x12\x02\x18\x01", b"\x1a\x02\x20\x01"):
+    unigram, space_as_suffix, unused = b"\x12\x02\x18\x01", b"\x12\x03\xc0\x01\x01", b"\x0a\x07\x0a\x03<u>\x18\x05"
+    for setting in (unigram, space_as_suffix, unused):
         with pytest.raises(ValueError, match="supported"):
-            PieceModel(serialized + unigram_or_squeezing)
+            PieceModel(serialized + setting)
+
+
+@pytest.fixture(scope="module", params=["defined", "across words", "squeezing", "folding", "folding unspaced"])
+def variant(request, serialized):
+    """The public model with other settings and with user-defined pieces, and the library's reading of the same."""
+    if request.param == "squeezing":
+        serialized += b"\x1a\x02\x20\x01"
+    elif request.param.startswith("folding"):
+        spaces = dict(add_dummy_prefix=request.param == "folding", remove_extra_whitespaces=True)
+        folding = SentencePieceNormalizer(rule_name="nmt_nfkc_cf", escape_whitespaces=True, **spaces)
+        serialized += folding.serialized_model_proto()
+    pieces = ["<P>", "<P><S>", " <S>", "\n\n", "é" * 100, *["e t"] * (request.param == "across words")]
+    model = PieceModel(serialized).with_pieces(pieces)
+    return model, SentencePieceProcessor(model_proto=model._serialized)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*"<>et \n\t▁Éﬁ½龘\xa0", "<P>", "<S>", "The", "é" * 60])).map("".join)))
+def test_user_defined_pieces_and_normalizers_encode_as_in_the_library(variant, texts):
+    model, library = variant
+    texts = [*texts, *AWKWARD[:5]]
+    ids = model.encode(texts)
+    assert ids.to_pylist() == library.encode(texts)
+    assert model.decode(ids).to_pylist() == [library.decode(one) if one else "" for one in ids.to_pylist()]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([0, 1, 35, 172, 198, 259, 264, 28705, 32000, 32002]), max_size=6)))
+def test_any_ids_of_such_models_decode_as_in_the_library(variant, lists):
+    model, library = variant
+    decoded = model.decode(pa.array([[5], *lists], pa.list_(pa.int32()))[1:])
+    assert decoded.to_pylist() == [library.decode(ids) if ids else "" for ids in lists]
+
+
+@pytest.mark.parametrize("pieces", [[""], ["<P>", "<P>"], [" the"], ["<s>"]])
+def test_only_new_pieces_can_be_added(model, pieces):
+    with pytest.raises(ValueError, match="new"):
+        model.with_pieces(pieces)
+
+
+def test_the_sentinels_of_infilling_become_one_token_each(model, odd):
+    extended = model.with_pieces(infilling.Sentinels())
+    filled = infilling.fill_in_middle(odd, infilling.Infilling(percent=100, suffix_first_percent=0))
+    texts = filled.where("form = 'psm'").selectExpr("doc_id", "output AS text")
+    encoded = encode_pieces(texts, extended, decode=True, check_texts=True).collect()
+    assert {tuple(one for one in row.token_ids if one >= 32000) for row in encoded} == {(32000, 32001, 32002)}
+    assert sorted(row.decoded for row in encoded) == sorted(row.text for row in texts.collect())
 
 
 def test_odd_rows_round_trip_and_empty_tables(spark, serialized, odd, no_documents):

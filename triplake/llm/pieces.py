@@ -3,6 +3,7 @@
 Such a model has no list of merges, only a score for each piece (Kudo and Richardson, 2018). A word starts
 as its characters. Every two neighbours that together spell a piece wait on an agenda, the best score first
 and the leftmost among equals. Merging a pair puts its new neighbours on the agenda and outdates the old ones.
+User-defined pieces, such as the sentinels of infilling, are found first, the longest at each place, and never merge.
 
 Where no piece has a space after another character, no merge crosses such a place. Texts are then cut there,
 and each distinct word is merged once. In every batch the sentencepiece library checks what the agenda made.
@@ -14,7 +15,7 @@ import re
 import struct
 from array import array
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -32,11 +33,12 @@ SPACE_MARK = "▁"
 # Field numbers and values of the protocol buffer in a model file.
 _PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _UNKNOWN_SURFACE, _MERGE_TYPE = 3, 24, 44, 2
 _CHARACTER_MAP, _ADDS_SPACE, _SQUEEZES_SPACES, _MARKS_SPACES = 2, 3, 4, 5
-# Appended to a model, this field keeps the library from putting a space in front.
-_WITHOUT_ADDED_SPACE = bytes([_NORMALIZER << 3 | 2, 2, _ADDS_SPACE << 3, 0])
+_SPELLED_OUT = (_NORMAL, _USER_DEFINED)
+# Appended to a model, this field makes the library take a text just as it is.
+_VERBATIM = bytes([_NORMALIZER << 3 | 2, 6, _CHARACTER_MAP << 3 | 2, 0, _ADDS_SPACE << 3, 0, _SQUEEZES_SPACES << 3, 0])
 
 _CHUNK_BYTES = 2 << 20
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -49,8 +51,9 @@ class LibraryMismatchError(RuntimeError):
 class PieceModel:
     """Encodes and decodes as the sentencepiece library does, without begin or end ids and without sampling.
 
-    ``spellings`` has the bytes that each id stands for. The model must leave its texts as they are but for
-    a space in front. Others, and those with user-defined or unused pieces, raise ``ValueError``.
+    ``spellings`` has the bytes that each id stands for. If the model maps characters or squeezes spaces, the
+    library does that before the merging. Models with unused pieces, with spaces at the ends of pieces or with
+    a map for decoding raise ``ValueError``.
     """
 
     def __init__(self, serialized: bytes):
@@ -58,20 +61,20 @@ class PieceModel:
         trainer, normalizer, denormalizer = (_settings(*model[part]) for part in (_TRAINER, _NORMALIZER, _DENORMALIZER))
         pieces = list(map(_settings, model[_PIECES]))
         texts, kinds = [piece[_TEXT].decode() for piece in pieces], [piece.get(_KIND, _NORMAL) for piece in pieces]
-        if trainer.get(_MODEL_TYPE) != _MERGE_TYPE or set(kinds) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
-            raise ValueError("Only merge-type models without user-defined or unused pieces are supported")
-        maps = normalizer.get(_CHARACTER_MAP) or denormalizer.get(_CHARACTER_MAP)
-        respaces = normalizer.get(_SQUEEZES_SPACES, 1) or trainer.get(_SPACE_AS_SUFFIX)
-        if maps or respaces or not normalizer.get(_MARKS_SPACES, 1) or SPACE_MARK not in texts:
-            raise ValueError("Only models that leave characters and spaces unchanged are supported")
-        self._prefix = " " * normalizer.get(_ADDS_SPACE, 1)
+        if trainer.get(_MODEL_TYPE) != _MERGE_TYPE or _UNUSED in kinds:
+            raise ValueError("Only merge-type models without unused pieces are supported")
+        marks_spaces = normalizer.get(_MARKS_SPACES, 1) and SPACE_MARK in texts
+        if denormalizer.get(_CHARACTER_MAP) or trainer.get(_SPACE_AS_SUFFIX) or not marks_spaces:
+            raise ValueError("Only models that mark the space before a word and decode without a map are supported")
+        self._prefix, squeezes = " " * normalizer.get(_ADDS_SPACE, 1), bool(normalizer.get(_SQUEEZES_SPACES, 1))
+        self._normalizes = squeezes or bool(normalizer.get(_CHARACTER_MAP))
 
         self._ids, self._costs, self._byte_ids, spellings = {}, {}, {}, []
         for number, (text, kind, piece) in enumerate(zip(texts, kinds, pieces)):
             if kind == _BYTE:
                 spellings.append(bytes.fromhex(text[3:5]))
                 self._byte_ids[spellings[-1][0]] = number
-            elif kind == _NORMAL:
+            elif kind in _SPELLED_OUT:
                 spelled = text.replace(SPACE_MARK, " ")
                 spellings.append(spelled.encode())
                 if " " not in text:
@@ -82,9 +85,14 @@ class PieceModel:
         self._unknown, self._is_control = kinds.index(_UNKNOWN), np.equal(kinds, _CONTROL)
         self.spellings = pa.array(spellings)
         # The second half has each id's spelling at the start of a text, where the added space is left out.
-        prefix = self._prefix.encode()
-        openings = [own.removeprefix(prefix) if kind == _NORMAL else own for own, kind in zip(spellings, kinds)]
+        prefix = b" " if squeezes else self._prefix.encode()
+        openings = [own.removeprefix(prefix) if kind in _SPELLED_OUT else own for own, kind in zip(spellings, kinds)]
         self._surfaces = pa.array(spellings + openings)
+        # After these ids, a text is still at its start.
+        self._is_silent = self._is_control.copy()
+        self._is_silent[texts.index(SPACE_MARK)] = squeezes
+        defined = sorted((piece for piece, number in self._ids.items() if kinds[number] == _USER_DEFINED), key=len)
+        self._user_defined = re.compile(f"({'|'.join(map(re.escape, reversed(defined)))})") if defined else None
         self._ends_word = (np.arange(256) != ord(" ")) & all(" " not in piece.lstrip(" ") for piece in self._ids)
         self._memo = token_lists.Memo()
 
@@ -93,13 +101,25 @@ class PieceModel:
         """Read the file where the application runs; the executors get the model by broadcast."""
         return cls(Path(path).read_bytes())
 
+    def with_pieces(self, texts: Iterable[str]) -> "PieceModel":
+        """A model with these user-defined pieces under the next free ids, so that each text is always one token.
+
+        A text that is empty, given twice or a piece already raises ``ValueError``.
+        """
+        marked = [text.replace(" ", SPACE_MARK).encode() for text in texts]
+        known = {_settings(piece)[_TEXT] for piece in _fields(self._serialized)[_PIECES]}
+        if len(set(marked) - known - {b""}) < len(marked):
+            raise ValueError("Each piece must be new and not empty")
+        pieces = (_field(_PIECES, _field(_TEXT, text) + bytes([_KIND << 3, _USER_DEFINED])) for text in marked)
+        return PieceModel(self._serialized + b"".join(pieces))
+
     def encode(self, texts: Sequence[str], check_texts: bool = False) -> pa.ListArray:
         """The ids of each text.
 
         The library checks every word that is merged, and with ``check_texts`` also the whole texts, which
         takes several times as long. A difference raises `LibraryMismatchError`.
         """
-        spaced = [(text and self._prefix + text.replace(SPACE_MARK, " ")).encode() for text in texts]
+        spaced = [self._normalized(text).replace(SPACE_MARK, " ").encode() for text in texts]
         words = token_lists.cut_before_spaces(spaced, self._ends_word)
         ids = token_lists.expanded(words, lambda distinct: self._memo.recall(distinct, self._encode_words))
         if check_texts:
@@ -117,9 +137,9 @@ class PieceModel:
         ids, bounds = ids[is_known], np.append(0, np.cumsum(is_known))[np.append(0, np.cumsum(sizes))]
 
         is_control = self._is_control[ids]
-        spoken = np.append(np.flatnonzero(~is_control), len(ids))
+        spoken = np.append(np.flatnonzero(~self._is_silent[ids]), len(ids))
         firsts = spoken[np.searchsorted(spoken, bounds[:-1])]
-        ids[firsts[firsts < bounds[1:]]] += len(self.spellings)
+        ids[np.arange(len(ids)) <= np.repeat(firsts, np.diff(bounds))] += len(self.spellings)
         # A control id has no text, but the bytes on either side of it never make one character.
         cuts = np.union1d(bounds, np.flatnonzero(is_control))
         runs = token_lists.spelled(pa.ListArray.from_arrays(cuts, ids), self._surfaces)
@@ -148,8 +168,16 @@ class PieceModel:
             symbols.append(word[start : (start := ends[start])])
         return symbols
 
+    def _normalized(self, text: str) -> str:
+        return text and (self._text_library.normalize(text) if self._normalizes else self._prefix + text)
+
+    def _merge_around_user_defined(self, word: str) -> list[str]:
+        parts = enumerate(self._user_defined.split(word))
+        return [symbol for place, part in parts for symbol in ([part] if place % 2 else self.merge(part))]
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        merged = [self._symbol_ids(self.merge(word)) for word in words]
+        merge = self._merge_around_user_defined if self._user_defined else self.merge
+        merged = [self._symbol_ids(merge(word)) for word in words]
         _check(self._word_library, words, merged)
         return [array("i", ids).tobytes() for ids in merged]
 
@@ -173,7 +201,7 @@ class PieceModel:
 
     @functools.cached_property
     def _word_library(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self._serialized + _WITHOUT_ADDED_SPACE)
+        return SentencePieceProcessor(model_proto=self._serialized + _VERBATIM)
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, decode: bool = False, check_texts: bool = False) -> DataFrame:
@@ -217,6 +245,15 @@ def _as_text(data: bytes) -> str:
         return _STRAY_BYTE.sub("�", data.decode(errors="surrogateescape"))
 
 
+def _field(number: int, content: bytes) -> bytes:
+    """A field of a protocol buffer that holds a text or a message."""
+    head, size = [number << 3 | 2], len(content)
+    while size > 0x7F:
+        size, low = divmod(size, 0x80)
+        head.append(low | 0x80)
+    return bytes([*head, size]) + content
+
+
 def _fields(message: bytes) -> dict[int, list]:
     """All values of each field of a protocol buffer: integers where it has varints, and otherwise bytes."""
     fields, at = defaultdict(list), 0
