@@ -9,11 +9,11 @@ import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
 from tests.builders import REWRITE_STEPS, application_calls, files_under, frame, jobs_started, rows_of, stop_once
-from tests.builders import stop_rewrite_at, trip, write_files, write_message, write_trip_file
+from tests.builders import raw_frame, stop_rewrite_at, trip, write_files, write_message, write_trip_file
 from triplake import schemas
 from triplake.jobs import loading, serving
 from triplake.sources import bulk
-from triplake.sources.deliveries import ParquetFiles
+from triplake.sources.deliveries import LandingTables, ParquetFiles
 from triplake.sources.objects import ObjectStore
 from triplake.sources.queues import FolderQueue
 from triplake.streaming.consumer import QueueConsumer, message_files
@@ -247,6 +247,52 @@ def test_many_paths_are_loaded_in_passes(tmp_path, lake, queue, start, monkeypat
     assert rows_of(start().ledger.read(), "outcome") == [("succeeded",)] * 4
 
 
+def recorded_fetches(monkeypatch, kind: type) -> list:
+    calls, fetch = [], kind.fetch
+    monkeypatch.setattr(kind, "fetch", lambda source, paths: calls.append(sorted(paths)) or fetch(source, paths))
+    return calls
+
+
+def test_a_backlog_loads_a_file_once_however_many_batches_name_it(tmp_path, lake, queue, start, monkeypatch):
+    old, new = (write_trip_file(tmp_path / str(n) / "yellow_2024-01.parquet", [trip()] * n) for n in (1, 2))
+    gone = str(tmp_path / "yellow_2024-02.parquet")
+    for number, path in enumerate((new, gone, old, "", new, gone)):
+        write_message(queue / f"{number}.json", path)
+        os.utime(queue / f"{number}.json", (10**9 + number,) * 2)
+    fetches = recorded_fetches(monkeypatch, ParquetFiles)
+
+    start(files_per_batch=2).drain()
+
+    assert fetches == [[old, new, gone]] and totals(lake) == [(1, 2)] and not files_under(queue)
+    ledger = start().ledger.read().orderBy("message_key").collect()
+    assert [row.outcome for row in ledger] == ["succeeded", "failed", "succeeded", "skipped", "succeeded", "failed"]
+    assert len({row.batch_id for row in ledger}) == 3
+
+
+def test_a_backlog_that_is_stopped_after_its_jobs_loses_no_message(tmp_path, lake, queue, start, monkeypatch):
+    for name in "abcd":
+        write_message(queue / f"{name}.json", write_trip_file(tmp_path / f"{name}_2024-01.parquet", [trip()]))
+    stop_once(monkeypatch, ObjectStore, "move", after=True)
+    with pytest.raises(StreamingQueryException):
+        start(files_per_batch=2).drain()
+    start(files_per_batch=2).drain()
+    assert totals(lake) == [(1, 4)] and not files_under(queue)
+    assert rows_of(start().ledger.read(), "outcome") == [("succeeded",)] * 4
+
+
+def test_many_paths_of_a_landed_file_are_one_job(spark, lake, monkeypatch):
+    monkeypatch.setattr(loading, "PATHS_PER_PASS", 3)
+    ends = {"yellow_tripdata_2024-01.parquet": "succeeded", "green_2024-01.parquet": "empty", "undated": "failed"}
+    expected = sorted((f"upload-{n}/{name}", outcome) for n in range(4) for name, outcome in ends.items())
+    jobs = frame(spark, "input_path string, enqueued_at timestamp_ntz", [{"input_path": path} for path, _ in expected])
+    fetches = recorded_fetches(monkeypatch, LandingTables)
+
+    outcomes = loading.run_jobs(lake, LandingTables(raw_frame(spark, [trip()] * 2)), jobs, keep_other_files=True)
+
+    assert rows_of(outcomes, "input_path", "outcome") == expected
+    assert list(map(len, fetches)) == [3] and totals(lake) == [(1, 2)]
+
+
 def test_a_path_that_gives_way_to_another_of_its_name_is_logged(spark, tmp_path, caplog):
     paths = [write_trip_file(tmp_path / folder / "yellow_2024-01.parquet", [trip()]) for folder in "ab"]
     assert ParquetFiles(spark).fetch(paths).rows.count() == 1

@@ -121,3 +121,11 @@ def test_the_catalog_shows_each_files_rows_and_columns_or_its_error(tmp_path, la
         assert (file.n_rows, file.file_columns[-1]) == (number + 1, ("code", ["string", "bigint"][number % 2]))
     refused = {name: (file.error, file.file_columns) for name, file in files.items() if file.error}
     assert refused == dict.fromkeys(["empty.parquet", "text.csv", "cut.parquet"], (footers.NOT_PARQUET, None))
+
+
+def test_all_tasks_share_the_files_of_a_large_folder(tmp_path, store):
+    count = bulk.OBJECTS_PER_FOLDER + 2_000
+    write_files(tmp_path, {f"large/{n}": "x" for n in range(count)} | {f"large/in{n}/ñ": "x" for n in range(50)})
+    listing = bulk.list_objects(ObjectStore(store.spark, str(tmp_path)), "large/")
+    assert rows_of(listing) == sorted(map(tuple, TaskStore(f"file:{tmp_path}/").walk("large/")))
+    assert max(size for _, size in listing.groupBy(F.spark_partition_id()).count().collect()) < count
