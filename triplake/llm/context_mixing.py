@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,8 @@ _MAP_BUCKETS = 2 * _MAX_LOGIT + 1
 _MAP_PRIOR = 20.0
 _FIRST_WEIGHTS = np.array([0.25, 0.3, 0.4, 0.1, 0.0])
 _FIRST_PRECISION = 10.0 * np.eye(_INPUTS)
-_CHUNK_BYTES = 4 << 20
+# Finding units takes some 30 times the bytes of their texts. A task that scores also holds the frequent units.
+_CHUNK_BYTES, _SCORED_BYTES = 4 << 20, 1 << 20
 _LONGEST_FREQUENT_UNIT = 40
 # What a unit adds to its text: bits under the mixing model, and if it is a token's tail, what the baseline knows.
 _PRICE = ("bits", "n_known", "log_counts")
@@ -77,23 +79,26 @@ class FrequentUnits:
     def __init__(self, prices: DataFrame):
         found = prices.select(text_units.is_head().alias("is_head"), "unit", *_PRICE).toArrow()
         heads, tails = (found.filter(pc.equal(found["is_head"], wanted)) for wanted in (True, False))
+        # Of tails with one hash only the first is kept. The others are joined, like any rare unit.
+        hashes, firsts = np.unique(_hashes(tails["unit"]), return_index=True)
+        tails, self._tail_hashes = tails.take(firsts), pd.Index(hashes)
         # An index builds its hash table once in each worker. An odd factor spreads the keys and keeps them apart.
         self.heads = pd.Index(heads["unit"].combine_chunks().cast(pa.binary(8)).view(pa.uint64()).to_numpy() * GOLDEN)
         self.tails = tails["unit"].combine_chunks().cast(pa.binary())
-        # The last price is that of every other unit.
-        self._prices = [[np.append(part[name].to_numpy(), 0) for name in _PRICE] for part in (heads, tails)]
+        # The last price is that of every other unit. A column of zeros is left out.
+        columns = ([part[name].to_numpy() for name in _PRICE] for part in (heads, tails))
+        self._prices = [[np.append(price, 0) if price.any() else None for price in part] for part in columns]
 
     def look_up(self, texts: list[bytes]) -> list:
         """The columns of `SCHEMA`: for each text, the sums over its frequent units, and all its others."""
         streams = list(map(text_units.token_stream, texts))
         heads, head_owners, tails, tail_owners = text_units.find_units(streams)
-        distinct = tails.dictionary.to_numpy(zero_copy_only=False)
-        tail_rows = np.fromiter(map(self._tail_rows.get, distinct, itertools.repeat(-1)), int, len(distinct))
-        head_rows, tail_rows = self.heads.get_indexer(heads * GOLDEN), tail_rows[tails.indices.to_numpy()]
+        head_rows = self.heads.get_indexer(heads * GOLDEN)
+        tail_rows = self._tail_rows(tails.dictionary)[tails.indices.to_numpy()]
         sums = np.zeros((len(_PRICE), len(texts)))
         for rows, owners, prices in zip((head_rows, tail_rows), (head_owners, tail_owners), self._prices):
             for total, price in zip(sums, prices):
-                if price.any():
+                if price is not None:
                     total += np.bincount(owners, price[rows], len(texts))
         rare_tails = tails.filter(tail_rows < 0).dictionary_decode()
         rare = pa.concat_arrays([text_units.as_units(heads[head_rows < 0]), rare_tails])
@@ -102,9 +107,11 @@ class FrequentUnits:
         rare = pa.ListArray.from_arrays(bounds, rare.take(np.argsort(owners, kind="stable")))
         return [list(map(len, streams)), np.bincount(tail_owners), *sums, rare]
 
-    @functools.cached_property
-    def _tail_rows(self) -> dict[bytes, int]:
-        return dict(zip(self.tails.to_numpy(zero_copy_only=False), itertools.count()))
+    def _tail_rows(self, tails: pa.BinaryArray) -> np.ndarray:
+        """The row of each tail, or -1. It is found by its hash and then compared, so no object is kept per tail."""
+        rows = self._tail_hashes.get_indexer(_hashes(tails))
+        is_same = pc.equal(self.tails.take(pa.array(rows, mask=rows < 0)), tails).fill_null(False)
+        return np.where(is_same.to_numpy(zero_copy_only=False), rows, -1)
 
 
 @dataclass(frozen=True)
@@ -157,7 +164,7 @@ def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
     contexts run from its start to its end however long it is. Other columns are ignored, and no rows give none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.frequent)
-    rows = tasks.annotate_ids(docs, lambda texts: shared.value.look_up(texts), FrequentUnits.SCHEMA, _CHUNK_BYTES)
+    rows = tasks.annotate_ids(docs, lambda texts: shared.value.look_up(texts), FrequentUnits.SCHEMA, _SCORED_BYTES)
     rows = storage.spill(rows.withColumn("number", F.monotonically_increasing_id()))
 
     sums = [F.sum(name).alias(name) for name in _PRICE]
@@ -222,6 +229,10 @@ class _Lessons:
         return Mixer(_FIRST_WEIGHTS + change, corrections, int(self._n_bits[0]))
 
 
+def _hashes(units: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, units.to_numpy(zero_copy_only=False)), np.uint64, len(units))
+
+
 def _count_units(batches):
     for _, texts in tasks.chunks(batches, _CHUNK_BYTES):
         units = text_units.find_units(list(map(text_units.token_stream, texts)))
