@@ -2,6 +2,7 @@
 
 import re
 import time
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -106,6 +107,16 @@ def test_a_busy_month_is_sliced_in_step_with_the_shuffle(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
+def test_more_trips_are_deduplicated_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRIPS_PER_TASK", 50)
+    pickup = F.expr("timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, id * 131)")
+    one = clean_frame(spark, [trip()])
+    trips = spark.range(4000).crossJoin(one).withColumn("pickup_datetime", pickup)
+    distinct = quality.deduplicate_trips(trips).select(F.spark_partition_id().alias("task"), "copies").collect()
+    assert len(distinct) == 4000 and {row.copies for row in distinct} == {1}
+    assert max(Counter(row.task for row in distinct).values()) < 6 * 50
+
+
 def test_the_prefilter_drops_most_rows_however_many_keys_there_are(spark, nothing_fits_broadcast):
     keys, rows = spark.range(0, 6_000_000, 2), spark.range(200_000)
     passed = dict(joins.possible_matches(rows, keys, ["id"]).groupBy(F.col("id") % 2).count().collect())

@@ -3,6 +3,7 @@
 ``raw`` stands for normalized rows before cleaning, and ``trips`` for clean trips.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,8 @@ _AMOUNTS = ("trip_distance", "fare_amount", "total_amount")
 # Clean trips that are equal in these columns are copies of one trip.
 TRIP_IDENTITY = ("taxi_type", *_TIMES, *ROUTE, *_AMOUNTS)
 TIME_SLICE = "time_slice"
+# How many trips a task deduplicates on average. It holds each in two hash tables and in the sort of a write.
+TRIPS_PER_TASK = 400_000
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
@@ -91,8 +94,11 @@ def deduplicate_trips(trips: DataFrame) -> DataFrame:
     """One row per distinct trip, with its least ``trip_ref`` and its ``copies`` and ``files``.
 
     Trips are shuffled once, by service and pickup time, which both groupings and a write by period reuse.
+    A batch is counted first, so that more trips make more tasks and not larger ones.
     """
-    sliced = by_time_slice(trips.select(*TRIP_IDENTITY, "source_file", "trip_ref"))
+    cores = trips.sparkSession.sparkContext.defaultParallelism
+    tasks = None if trips.isStreaming else max(math.ceil(trips.count() / TRIPS_PER_TASK), cores)
+    sliced = by_time_slice(trips.select(*TRIP_IDENTITY, "source_file", "trip_ref"), tasks)
     per_file = sliced.groupBy(TIME_SLICE, *TRIP_IDENTITY, "source_file").agg(
         F.min("trip_ref").alias("trip_ref"), F.count("*").alias("copies")
     )
@@ -100,17 +106,19 @@ def deduplicate_trips(trips: DataFrame) -> DataFrame:
     return per_file.groupBy(TIME_SLICE, *TRIP_IDENTITY).agg(*totals).drop(TIME_SLICE)
 
 
-def by_time_slice(trips: DataFrame) -> DataFrame:
+def by_time_slice(trips: DataFrame, tasks: int | None = None) -> DataFrame:
     """Bring all copies of a trip together, under `TIME_SLICE`, a stretch of pickup time in one service.
 
     A month has an eighth as many slices as the shuffle has partitions. One with a third of all trips then
     fills no task more than threefold, and a small job does not scatter each month over all its files.
+    The shuffle has exactly ``tasks`` partitions, or else the session's number, which Spark may merge.
     """
-    slices = max(int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8, 1)
+    slices = max((tasks or int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))) // 8, 1)
     since_first = clock.whole_seconds("pickup_datetime") % clock.DAY + (F.day("pickup_datetime") - 1) * clock.DAY
     place = F.floor(since_first * slices / (31 * clock.DAY))
     month = F.year("pickup_datetime").cast("long") * 12 + F.month("pickup_datetime")
-    return trips.withColumn(TIME_SLICE, month * slices + place).repartition("taxi_type", TIME_SLICE)
+    sliced, keys = trips.withColumn(TIME_SLICE, month * slices + place), ("taxi_type", TIME_SLICE)
+    return sliced.repartition(tasks, *keys) if tasks else sliced.repartition(*keys)
 
 
 def match_reversals(raw: DataFrame) -> DataFrame:
