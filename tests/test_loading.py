@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import time
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -187,3 +189,26 @@ def test_the_leftovers_of_a_killed_load_are_never_committed(spark, tmp_path, lak
     loading.process_trips(spark, [path], lake.root)
 
     assert lake.trips.read().count() == 1
+
+
+def test_trips_reach_their_files_while_a_task_is_still_reading(spark, lake):
+    table = Path(lake.trips.path.removeprefix("file:"))
+
+    def deliver(batches):
+        yield from batches
+        deadline = time.monotonic() + 20
+        while len(list(table.rglob("*.parquet"))) < 12:
+            assert time.monotonic() < deadline, "the rows are being held back"
+            time.sleep(0.05)
+
+    periods = "'yellow' AS taxi_type", "2024 AS year", "int(12 - id % 12) AS month"
+    trips = spark.range(60_000, numPartitions=1).selectExpr("id AS trip_ref", *periods)
+    lake.trips.append(trips.mapInArrow(deliver, trips.schema))
+    assert dict(rows_of(lake.trips.read().groupBy("month").count())) == dict.fromkeys(range(1, 13), 5_000)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_task_with_more_months_than_open_files_stores_every_trip(spark, lake):
+    periods = "'yellow' AS taxi_type", "int(2000 + id % 100) AS year", "1 AS month"
+    lake.trips.append(spark.range(300, numPartitions=1).selectExpr("id AS trip_ref", *periods))
+    assert sorted(rows_of(lake.trips.read(), "trip_ref", "year")) == [(n, 2000 + n % 100) for n in range(300)]
